@@ -1,0 +1,48 @@
+"""Small conveniences around Spark's Parquet reader and writer."""
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+T = TypeVar("T")
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so joins with it fold away."""
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
+def read_folders(
+    spark: SparkSession, base: str, folders: Sequence[str], schema: StructType
+) -> DataFrame:
+    """Read chosen partition folders below `base`. Columns named in their paths are filled in."""
+    if not folders:
+        return no_rows(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", base)
+    return reader.parquet(*folders).select(schema.names)
+
+
+def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Add rows to a folder and count them in passing. `_SUCCESS` is written last."""
+    written = Observation()
+    (
+        rows.observe(written, F.count("*").alias("rows"))
+        .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .parquet(path, mode="append", partitionBy=list(partition_by) or None)
+    )
+    return written.get["rows"]
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions side by side, so that small ones share the cluster.
+
+    All have ended by the time this returns their results, or raises the first one's failure.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]
