@@ -18,6 +18,11 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _INCLUDE = re.compile(r"\{([a-z_]+)\}")
 
 
+def is_defined(name: str) -> bool:
+    """Whether a query has a definition. Estimates and learned results have none."""
+    return name in _texts()
+
+
 def definition(name: str) -> str:
     """The named definition as one statement over the tables of a dataset."""
     return expand(_texts()[name])

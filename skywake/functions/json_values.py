@@ -1,8 +1,4 @@
-"""Read loosely typed JSON values held in VARIANT columns.
-
-A variant keeps what a typed column loses: whether a key was absent or explicitly null, and whether
-a number was written in quotes. None of these expressions raises, whatever the value.
-"""
+"""Read loosely typed JSON values. None of these expressions raises, whatever the value."""
 
 import math
 
@@ -13,41 +9,23 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
-def json_type(value: Column) -> Column:
-    """One of string, number, boolean, array, object and null; SQL null for an absent key."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "STRING", "string")
-        .when(kind == "VOID", "null")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.isNotNull(), "number")
-    )
-
-
-def is_given(value: Column) -> Column:
-    """Whether the key is present with a value other than null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
-def text(value: Column) -> Column:
-    """A string's content, or the JSON form of any other non-null value."""
-    return value.cast("string")
+def json_type(variant: Column) -> Column:
+    """A variant's JSON type: string, number, boolean, array, object or null."""
+    kind = F.substring(F.schema_of_variant(variant), 1, 2)
+    names = {"ST": "string", "BO": "boolean", "AR": "array", "OB": "object", "VO": "null"}
+    lookup = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    return F.coalesce(F.try_element_at(lookup, kind), F.lit("number"))
 
 
-def number(value: Column) -> Column:
-    """A finite JSON number, quoted or not, as a double; anything else gives null."""
-    kind = F.schema_of_variant(value)
-    parsed = value.try_cast("double")
-    quoted_number = text(value).rlike(rf"\A{NUMBER_PATTERN}\z")
-    numeric = F.when(kind == "STRING", quoted_number).otherwise(kind != "BOOLEAN")
-    return F.when((F.abs(parsed) < math.inf) & numeric, parsed)
+def number(text: Column) -> Column:
+    """The text of a finite JSON number as a double; anything else gives null."""
+    parsed = text.try_cast("double")
+    return F.when(text.rlike(rf"\A{NUMBER_PATTERN}\z") & (F.abs(parsed) < math.inf), parsed)
 
 
-def whole_number(value: Column) -> Column:
-    """A JSON number without a fraction as a bigint, so 1200.0 and "100" pass and 0.5 is null."""
-    parsed = number(value)
+def whole_number(text: Column) -> Column:
+    """The text of a JSON number without a fraction as a bigint: 1200.0 passes, 0.5 gives null."""
+    parsed = number(text)
     # The direct cast keeps digits that a double would round away.
-    exact = F.coalesce(value.try_cast("long"), parsed.try_cast("long"))
+    exact = F.coalesce(text.try_cast("long"), parsed.try_cast("long"))
     return F.when(parsed == F.rint(parsed), exact)

@@ -6,8 +6,10 @@ parallel. Times are unique whole milliseconds within a series, so no slice excee
 rows. Results are exactly those of a window over the whole series.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -57,8 +59,9 @@ def with_neighbours(
     local = timeline.within_slice()
 
     def has_rows(before: int, after: int) -> Column:
-        earlier, later = F.lag(timeline.time, before), F.lead(timeline.time, after)
-        return earlier.over(local).isNotNull() & later.over(local).isNotNull()
+        offsets = [offset for offset in (before, -after) if offset]
+        found = [F.lag(timeline.time, offset).over(local).isNotNull() for offset in offsets]
+        return reduce(operator.and_, found)
 
     reach = behind + ahead
     marked = timeline.sliced(rows).withColumns(

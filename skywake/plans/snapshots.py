@@ -16,7 +16,7 @@ from skywake.functions.time import SECOND_MS
 from skywake.sources.dataset import read_landed
 from skywake.sources.landing import SNAPSHOT_MARKER
 
-# The feed's contact keys: the one behind each text column, then those read as numbers or positions.
+# The feed's contact keys: the one behind each text column, then those that hold numbers.
 TEXT_KEYS = {
     "acft_id": "hex",
     "callsign": "flight",
@@ -28,16 +28,21 @@ TEXT_KEYS = {
     "squawk": "squawk",
     "emergency": "emergency",
 }
-VALUE_KEYS = (
-    "lat lon rr_lat rr_lon lastPosition alt_baro alt_geom gs track baro_rate geom_rate seen seen_pos"
-).split()
+NUMBER_KEYS = "lat lon rr_lat rr_lon alt_baro alt_geom gs track geom_rate seen seen_pos".split()
+# These two are read as variants, which tell an explicit null from an absent key and keep objects.
+VARIANT_KEYS = ("baro_rate", "lastPosition")
 
 # What the feed sends in place of an altitude for an aircraft on the ground.
 GROUND = "ground"
 
 FAILED_STATUSES = ("bad_encoding", "bad_content")
 
-_USED_KEYS = ", ".join(f"`{key}` VARIANT" for key in (*TEXT_KEYS.values(), *VALUE_KEYS))
+_RAW_CONTACT = "STRUCT<{}, {}>".format(
+    ", ".join(f"`{key}` STRING" for key in (*TEXT_KEYS.values(), *NUMBER_KEYS)),
+    ", ".join(f"`{key}` VARIANT" for key in VARIANT_KEYS),
+)
+# The forms in which Spark's parser gives back a bare number whose spelling it may have changed.
+_RESPELLED = r'\A(?:-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?|0|"-?Infinity")\z'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -109,7 +114,7 @@ def unnest_snapshots(landed: DataFrame) -> DataFrame:
     both contacts and file counts. `altitude_given` and `speed_given` tell a value that could not be
     read from one that was never sent.
     """
-    files = parse_snapshots(landed, f"STRUCT<{_USED_KEYS}>")
+    files = parse_snapshots(landed, _RAW_CONTACT)
     elements = files.withColumn("contacts", F.array_size("ac").cast("long")).select(
         *schemas.FILE_AUDIT.names,
         "landed_at",
@@ -127,11 +132,10 @@ def _contacts_with_verbatim_text() -> Column:
     """
 
     def has_bare_number(contact: Column) -> Column:
-        bare = [J.json_type(contact[key]) == "number" for key in TEXT_KEYS.values()]
-        return reduce(operator.or_, bare)
+        return reduce(operator.or_, [contact[key].rlike(_RESPELLED) for key in TEXT_KEYS.values()])
 
     bare_number = rf'("(?:{"|".join(TEXT_KEYS.values())})"\s*:\s*)({J.NUMBER_PATTERN})'
-    quoted = _parse(F.regexp_replace("text", bare_number, '$1"$2"'), f"STRUCT<{_USED_KEYS}>")
+    quoted = _parse(F.regexp_replace("text", bare_number, '$1"$2"'), _RAW_CONTACT)
     verbatim = F.get(quoted["documents"], 0)["ac"]
     return F.when(F.exists("ac", has_bare_number), verbatim).otherwise(F.col("ac"))
 
@@ -143,21 +147,23 @@ def _choose_position(raw: Column) -> Column:
         return F.struct(*named(source=F.lit(source), lat=lat, lon=lon))
 
     def if_complete(source: str, lat: Column, lon: Column) -> Column:
-        return F.when(J.is_given(lat) & J.is_given(lon), position(source, lat, lon))
+        return F.when(lat.isNotNull() & lon.isNotNull(), position(source, lat, lon))
 
     last = raw["lastPosition"]
-    last_lat, last_lon = (F.try_variant_get(last, path, "variant") for path in ("$.lat", "$.lon"))
+    last_lat, last_lon = (F.try_variant_get(last, path, "string") for path in ("$.lat", "$.lon"))
     return F.coalesce(
         if_complete("exact", raw["lat"], raw["lon"]),
         if_complete("rounded", raw["rr_lat"], raw["rr_lon"]),
-        F.when(J.is_given(last), position("stale", last_lat, last_lon)),
+        F.when(last.isNotNull() & ~F.is_variant_null(last), position("stale", last_lat, last_lon)),
     )
 
 
 def _contact_columns(raw: Column, position: Column) -> dict[str, Column]:
-    texts = {name: J.text(raw[key]) for name, key in TEXT_KEYS.items()}
-    on_ground = J.text(raw["alt_baro"]).eqNullSafe(GROUND)
+    texts = {name: raw[key] for name, key in TEXT_KEYS.items()}
+    on_ground = raw["alt_baro"].eqNullSafe(GROUND)
     seen = J.number(raw["seen"])
+    # A barometric rate that is present hides the geometric one, even if it is an explicit null.
+    rate = F.nvl2(raw["baro_rate"], raw["baro_rate"].cast("string"), raw["geom_rate"])
     return {
         **texts,
         "callsign": F.regexp_replace(texts["callsign"], r"(?U)\A\s+|\s+\z", ""),
@@ -171,12 +177,11 @@ def _contact_columns(raw: Column, position: Column) -> dict[str, Column]:
         "geom_alt": J.whole_number(raw["alt_geom"]),
         "gs": J.number(raw["gs"]),
         "heading": J.number(raw["track"]),
-        # An explicit null is a value of the variant, so it hides the geometric rate.
-        "climb_rate": J.whole_number(F.coalesce(raw["baro_rate"], raw["geom_rate"])),
+        "climb_rate": J.whole_number(rate),
         "seen": seen,
         "seen_pos": J.number(raw["seen_pos"]),
-        "altitude_given": J.is_given(raw["alt_baro"]),
-        "speed_given": J.is_given(raw["gs"]),
+        "altitude_given": raw["alt_baro"].isNotNull(),
+        "speed_given": raw["gs"].isNotNull(),
     }
 
 

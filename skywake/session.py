@@ -13,6 +13,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a longer method to machine code; better not to fuse such a stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A cycle or micro-batch generates more classes than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every stream's session would compile its own copy of these classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
