@@ -63,7 +63,8 @@ def busy_cells(contacts: DataFrame, share: float = BUSY_SHARE) -> DataFrame:
     pass counts only those, so neither needs a counter for every cell.
     """
     cells = contacts.select(cell_key(*grid_cell(BUSY_CELLS_PER_DEGREE)).alias("cell"))
-    candidates = cells.freqItems(["cell"], share / 2).select(F.explode("cell_freqItems").alias("key"))
+    frequent = cells.freqItems(["cell"], share / 2)
+    candidates = frequent.select(F.explode("cell_freqItems").alias("key"))
     return (
         cells.join(F.broadcast(candidates), F.col("cell") == F.col("key"), "left")
         .groupBy("key")

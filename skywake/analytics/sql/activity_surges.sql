@@ -8,7 +8,8 @@ WITH daily AS (
 ), calendar AS (
     SELECT DISTINCT region, aircraft_type,
         unnest((
-            SELECT generate_series(min(activity_date), max(activity_date), INTERVAL 1 DAY) FROM daily
+            SELECT generate_series(min(activity_date), max(activity_date), INTERVAL 1 DAY)
+            FROM daily
         ))::DATE AS activity_date
     FROM daily
 )

@@ -2,7 +2,9 @@
 WITH minutes AS (
     SELECT acft_id,
         unnest(generate_series(
-            date_trunc('minute', started_at + INTERVAL 59999 MILLISECOND), ended_at, INTERVAL 1 MINUTE
+            date_trunc('minute', started_at + INTERVAL 59999 MILLISECOND),
+            ended_at,
+            INTERVAL 1 MINUTE
         )) AS minute_at
     FROM flight_sessions
 ), blended AS (

@@ -34,7 +34,7 @@ def presence_by_region(observations: DataFrame) -> DataFrame:
 
 def density_grid(observations: DataFrame, levels: Sequence[int] = ZOOM_LEVELS) -> DataFrame:
     """Airborne observations, distinct aircraft and mean altitude per map cell and zoom level."""
-    cells = [F.struct(F.lit(level).alias("cells_per_degree"), *grid_cell(level)) for level in levels]
+    cells = [F.struct(F.lit(zoom).alias("cells_per_degree"), *grid_cell(zoom)) for zoom in levels]
     per_aircraft = (
         airborne(observations)
         .select("acft_id", "alt_baro", F.inline(F.array(*cells)))
@@ -77,7 +77,8 @@ def surges(observations: DataFrame) -> DataFrame:
         F.max(F.max("activity_date")).over(Window.partitionBy()).alias("last_date"),
     )
 
-    days_before = Window.partitionBy(series).orderBy("activity_date").rowsBetween(-BASELINE_DAYS, -1)
+    by_date = Window.partitionBy(series).orderBy("activity_date")
+    days_before = by_date.rowsBetween(-BASELINE_DAYS, -1)
     has_baseline = F.datediff("activity_date", "first_date") >= BASELINE_DAYS
     aircraft, baseline = F.col("aircraft"), F.col("baseline")
     surging = (aircraft >= SURGE_FACTOR * baseline) & (aircraft >= baseline + SURGE_MARGIN)

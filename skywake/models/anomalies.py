@@ -64,7 +64,8 @@ def anomaly_features(observations: DataFrame) -> DataFrame:
         "gap_s": motion.gap_seconds(),
     }
     rows = with_neighbours(observations, neighbours, behind=FEATURE_REACH, ahead=1)
-    return with_features(rows.withColumns(context)).select(*schemas.FEATURES.names, *CONTEXT_FEATURES)
+    features = with_features(rows.withColumns(context))
+    return features.select(*schemas.FEATURES.names, *CONTEXT_FEATURES)
 
 
 def fit_on_verdicts(

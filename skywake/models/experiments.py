@@ -82,7 +82,7 @@ def run_experiments(
     features, labels = materialize(features), verdicts(reviews)
     stored = [partial(_version, features, labels, registry, *item) for item in feature_sets.items()]
     versions = concurrently(spark, *stored)
-    tried = [partial(_trial, version, *candidate) for version in versions for candidate in candidates]
+    tried = [partial(_trial, data, *candidate) for data in versions for candidate in candidates]
     models, trials = zip(*concurrently(spark, *tried))
 
     best = max(range(len(trials)), key=lambda n: trials[n]["validation_roc_area"] or 0)
@@ -96,7 +96,11 @@ def run_experiments(
 
 
 def _version(
-    features: DataFrame, labels: DataFrame, registry: ModelRegistry, name: str, inputs: Sequence[str]
+    features: DataFrame,
+    labels: DataFrame,
+    registry: ModelRegistry,
+    name: str,
+    inputs: Sequence[str],
 ) -> FeatureVersion:
     rows = features.select(*FEATURE_KEY, *inputs)
     data_version = fingerprint(rows)
@@ -107,7 +111,8 @@ def _version(
         .when(F.substring("aircraft_id", -1, 1).isin(*"4567"), "validation")
         .otherwise("training")
     )
-    return FeatureVersion(name, inputs, data_version, materialize(reviewed.withColumn("part", part)))
+    split = materialize(reviewed.withColumn("part", part))
+    return FeatureVersion(name, inputs, data_version, split)
 
 
 def _trial(version: FeatureVersion, algorithm: str, settings: Mapping) -> tuple[Model | None, dict]:

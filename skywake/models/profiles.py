@@ -31,18 +31,19 @@ def flight_shapes(observations: DataFrame) -> DataFrame:
 
 
 def cluster_flights(observations: DataFrame, registry: ModelRegistry) -> DataFrame:
-    """Give each flight a `profile` by k-means on standardised inputs; register scaler and centres."""
+    """Give flights a `profile` by k-means on standardised inputs; register scale and centres."""
     shapes = materialize(flight_shapes(observations))
+    settings = {"inputs": PROFILE_INPUTS, **KMEANS}
+    if shapes.count() < 2:
+        registry.add(None, settings, {})
+        return shapes.withColumn("profile", F.lit(0))
+
     stages = [
         VectorAssembler(inputCols=list(PROFILE_INPUTS), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         KMeans(predictionCol="profile", **KMEANS),
     ]
     model = fit(Pipeline(stages=stages), shapes, FLIGHT_KEY)
-    settings = {"inputs": PROFILE_INPUTS, **KMEANS}
-    if model is None:
-        registry.add(None, settings, {})
-        return shapes.withColumn("profile", F.lit(0))
     registry.add(model, settings, {"squared_distances": model.stages[-1].summary.trainingCost})
     return model.transform(shapes).select(*shapes.columns, "profile")
 

@@ -24,7 +24,8 @@ _PLACE = ["aircraft_type", "level", "cell"]
 
 def route_cells(observations: DataFrame) -> DataFrame:
     """Each flight's `points` per `level` and `cell`, with the class of its last known type code."""
-    rows = materialize(observations.select(*OBSERVATION_KEY, "lat", "lon", "on_ground", "type_code"))
+    needed = (*OBSERVATION_KEY, "lat", "lon", "on_ground", "type_code")
+    rows = materialize(observations.select(*needed))
     classes = flights(rows, type_code=M.latest("type_code", skip_nulls=True)).select(
         *FLIGHT_KEY, aircraft_class().alias("aircraft_type")
     )

@@ -29,7 +29,7 @@ def verdicts(reviews: DataFrame) -> DataFrame:
     """The latest decided verdict on each reviewed observation, as `label`."""
     decided = reviews.where(F.col("is_anomaly").isNotNull())
     latest = first_per_key(decided, OBSERVATION_KEY, [F.desc("reviewed_at"), F.desc("review_id")])
-    return latest.select(*named(aircraft_id="acft_id", observed_at="observed_at", label="is_anomaly"))
+    return latest.select("observed_at", *named(aircraft_id="acft_id", label="is_anomaly"))
 
 
 def magnitude(value: ColumnOrName) -> Column:

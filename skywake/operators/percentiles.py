@@ -11,7 +11,7 @@ from skywake.operators.running import with_position
 def exact_percentiles(
     rows: DataFrame, groups: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
-    """Each group's `count` of non-null values, and one interpolated percentile per fraction.
+    """Per group, `group_size` (its non-null values) and one linear percentile per fraction.
 
     Spark's own `percentile` gathers a group's distinct values in one buffer. Here they are ranked
     across the cluster, and only the two on either side of each wanted position are picked out.
@@ -29,4 +29,4 @@ def exact_percentiles(
         return below + (index - F.floor(index)) * (above - below)
 
     wanted = [percentile(fraction).alias(name) for name, fraction in fractions.items()]
-    return ranked.groupBy(*groups, "group_size").agg(*wanted).withColumnRenamed("group_size", "count")
+    return ranked.groupBy(*groups, "group_size").agg(*wanted)

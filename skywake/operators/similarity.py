@@ -27,7 +27,8 @@ def best_matches(sets: DataFrame, min_similarity: float, slack: float) -> DataFr
     tokens (prefix and position filters; Xiao, Wang, Lin and Yu, WWW 2008).
     """
     sets = sets.withColumn("size", F.size("tokens"))
-    shared = sets.where(F.isnull("owner")).select("id", *named(match_id="id", similarity=F.lit(1.0)))
+    itself = named(match_id="id", similarity=F.lit(1.0))
+    shared = sets.where(F.isnull("owner")).select("id", *itself)
     guessed = _score(_bucket_candidates(sets, min_similarity), sets)
     first_guess = materialize(_best(guessed).unionByName(shared))
 

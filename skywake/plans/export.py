@@ -33,7 +33,7 @@ def number_observations(observations: DataFrame) -> DataFrame:
 
 
 def export_tracks(observations: DataFrame, output_dir: str) -> DataFrame:
-    """Write numbered positions to a new folder whose files, in name order, are in `row_no` order."""
+    """Write numbered positions to a new folder, whose files in name order follow `row_no`."""
     spark = observations.sparkSession
     position = ("lat", "lon", "alt_baro")
     files = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_FILES)

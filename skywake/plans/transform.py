@@ -1,4 +1,4 @@
-"""Clean validated contacts: one observation per aircraft and millisecond, with motion and labels."""
+"""Clean validated contacts: one row per aircraft and millisecond, with motion and labels."""
 
 import logging
 from typing import NamedTuple

@@ -28,7 +28,14 @@ SHARED_JUMPS_PER_HOUR = 10
 LINK_MS = 3 * MINUTE_MS
 LINK_KNOTS = 700
 POSITION_NOISE_NM = 10
+
+# Misfit is counted in nautical miles off course; these convert differences in height and in codes.
 FEET_PER_NM_OF_MISFIT = 1000
+MISFIT_PER_CODE = 5
+CODES = ("squawk", "type_code", "category")
+
+# An airframe that sends its names is unlikely to omit them more than this many times in a row.
+BRIEF_CHAIN = 5
 
 _POSITION = (*OBSERVATION_KEY, "lat", "lon", "alt_baro")
 
@@ -39,7 +46,8 @@ def split_airframes(observations: DataFrame) -> DataFrame:
     An address that is not shared is its own airframe, also across a change of registration.
     """
     names = {name: F.nullif(name, F.lit("")) for name in ("registration", "callsign")}
-    rows = materialize(observations.select(*_POSITION, "position_source", "gs", *named(**names)))
+    evidence = ("position_source", "gs", "source_file", *CODES, *named(**names))
+    rows = materialize(observations.select(*_POSITION, *evidence))
     shared = materialize(_shared_addresses(rows))
 
     identified = materialize(_identify(rows.join(shared, "acft_id", "left_semi")))
@@ -90,24 +98,33 @@ def _identify(rows: DataFrame) -> DataFrame:
 
 
 def _follow_motion(rows: DataFrame) -> DataFrame:
-    """Chain the unnamed observations, and give each chain the airframe that it meets best."""
+    """Chain the unnamed observations. A chain is a gap in a named track, or a track of its own.
+
+    It is a gap if the same airframe lies before and after it, or if it is brief and meets one. A
+    long chain that only brushes another airframe, as on a shared airfield, stays apart.
+    """
     points = rows.withColumn("node", _airframe_id(F.unix_millis("observed_at")))
     links = materialize(_best_neighbours(points))
     unnamed_links = links.where(F.isnull("other.airframe_id"))
     chains = connected_components(unnamed_links.select(*named(src="node", dst="other.node")))
+    chained = materialize(
+        points.where(F.isnull("airframe_id"))
+        .join(chains, "node", "left")
+        .withColumn("chain", F.coalesce("component", "node"))
+    )
 
-    def with_chain(nodes: DataFrame) -> DataFrame:
-        return nodes.join(chains, "node", "left").withColumn("chain", F.coalesce("component", "node"))
-
-    adopted = (
-        with_chain(links.where(F.col("other.airframe_id").isNotNull()))
-        .groupBy("chain")
-        .agg(F.min(F.struct("misfit", "other.airframe_id"))["airframe_id"].alias("adopted"))
+    on_both_sides = F.min("is_later") != F.max("is_later")
+    offers = (
+        links.where(F.col("other.airframe_id").isNotNull())
+        .join(chained, "node")
+        .groupBy("chain", F.col("other.airframe_id").alias("adopted"))
+        .agg(*named(encloses=on_both_sides, misfit=F.min("misfit")))
+        .join(chained.groupBy("chain").count(), "chain")
+        .where(F.col("encloses") | (F.col("count") <= BRIEF_CHAIN))
     )
-    return (
-        with_chain(points.where(F.isnull("airframe_id")))
-        .join(adopted, "chain", "left")
-        .withColumns({"airframe_id": F.coalesce("adopted", "chain"), "assigned_by": F.lit("motion")})
+    adopted = first_per_key(offers, ["chain"], [F.desc("encloses"), "misfit", "adopted"])
+    return chained.join(adopted, "chain", "left").withColumns(
+        {"airframe_id": F.coalesce("adopted", "chain"), "assigned_by": F.lit("motion")}
     )
 
 
@@ -119,21 +136,38 @@ def _best_neighbours(points: DataFrame) -> DataFrame:
 
     axes = space_time_axes(reach_nm(LINK_MS), LINK_MS)
     cells = in_grid(points, axes, cell_width=2)
-    other = F.struct(*_POSITION, "gs", "node", "airframe_id", "spilled").alias("other")
+    other = F.struct(*points.columns, "spilled").alias("other")
 
     offset_ms = millis_between("observed_at", "other.observed_at")
+    apart_ms = F.abs(offset_ms)
     distance = great_circle_nm("lat", "lon", "other.lat", "other.lon")
-    flown = F.coalesce("gs", "other.gs", F.lit(0)) * F.abs(offset_ms) / HOUR_MS
-    height = F.zeroifnull(F.abs(F.col("alt_baro") - F.col("other.alt_baro")))
-    misfit = F.abs(distance - flown) + height / FEET_PER_NM_OF_MISFIT + F.abs(offset_ms) / MINUTE_MS
+    misfit = (
+        F.abs(distance - F.coalesce("gs", "other.gs", F.lit(0)) * apart_ms / HOUR_MS)
+        + F.zeroifnull(F.abs(F.col("alt_baro") - F.col("other.alt_baro"))) / FEET_PER_NM_OF_MISFIT
+        + apart_ms / MINUTE_MS
+    )
+    for code in CODES:
+        misfit += F.when(F.col(code) != F.col(f"other.{code}"), MISFIT_PER_CODE).otherwise(0)
     candidates = (
         cells.where(F.isnull("airframe_id"))
         .join(cells.select("acft_id", *axes, other), ["acft_id", *axes])
         .where(first_shared_cell("spilled", "other.spilled"))
-        .where(F.abs(offset_ms).between(1, LINK_MS) & (distance <= reach_nm(F.abs(offset_ms))))
-        .select("node", "other", *named(is_later=offset_ms > 0, misfit=misfit))
+        .where(apart_ms.between(1, LINK_MS) & (distance <= reach_nm(apart_ms)))
+        .where("source_file <> other.source_file")
+        .select(
+            "node",
+            "source_file",
+            F.struct("other.node", "other.airframe_id").alias("other"),
+            *named(is_later=offset_ms > 0, misfit=misfit),
+        )
+    )
+    # An airframe appears once per snapshot, which tells a nameless wingman from its leader.
+    beside = points.select("source_file", "airframe_id").dropna().distinct()
+    possible = candidates.withColumn("airframe_id", F.col("other.airframe_id")).join(
+        beside, beside.columns, "left_anti"
     )
-    return first_per_key(candidates, ["node", "is_later"], ["misfit", "other.node"])
+    best = first_per_key(possible, ["is_later", "node"], ["misfit", "other.node"])
+    return best.drop(*beside.columns)
 
 
 def split_shared_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,11 @@ def lateness_by_run(contacts: DataFrame) -> DataFrame:
     arrivals = (
         keys.join(horizons, hour, "left")
         .groupBy("run_id")
-        .agg(*named(new_keys=F.count("*"), late_keys=F.count(late_by), max_lateness_ms=F.max(late_by)))
+        .agg(
+            F.count("*").alias("new_keys"),
+            F.count(late_by).alias("late_keys"),
+            F.max(late_by).alias("max_lateness_ms"),
+        )
     )
     sizes = contacts.groupBy("run_id").agg(F.count("*").alias("contacts"))
     return sizes.join(arrivals, "run_id", "left").fillna(0, ["new_keys", "late_keys"])

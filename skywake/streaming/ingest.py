@@ -67,8 +67,8 @@ def stream_validate_snapshots(
 ) -> DataFrame:
     """Stream the landed files through validation, and return all accepted contacts."""
     store = ValidationStore(spark, scratch_path(spark, "validation"))
-    progress = scratch_path(spark, "progress")
-    start_validation(stream_landed(spark, data_dir), store, progress, as_of=as_of).awaitTermination()
+    landed, progress = stream_landed(spark, data_dir), scratch_path(spark, "progress")
+    start_validation(landed, store, progress, as_of=as_of).awaitTermination()
     return store.validated.read().drop("run_id")
 
 

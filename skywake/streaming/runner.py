@@ -45,7 +45,7 @@ class LiveTable(ABC):
 
     @abstractmethod
     def update(self, batch: DataFrame, label: str) -> None:
-        """Take in a micro-batch. Taking the last one again, whole or after a failure, is harmless."""
+        """Take in a micro-batch. Repeating the last one, finished or not, must be harmless."""
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -25,7 +25,7 @@ TRAFFIC = schema(
 
 
 class LiveTraffic(LiveTable):
-    """Exact observations and aircraft per region, in one-hour windows that start every quarter hour.
+    """Exact observations and aircraft per region, in hour-long windows a quarter hour apart.
 
     Distinct counts cannot be added up across batches. So sightings are logged, and the windows
     that a batch of validated contacts touches are counted again from their part of the log.

@@ -57,4 +57,5 @@ def fact_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stored dimensions lack for the facts that a load would leave."""
-    return orphans(read_star(spark, data_dir)._replace(facts=read_loaded_star(spark, data_dir).facts))
+    stored, loaded = read_star(spark, data_dir), read_loaded_star(spark, data_dir)
+    return orphans(Star(stored.aircraft, stored.locations, loaded.facts))

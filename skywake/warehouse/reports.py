@@ -57,7 +57,8 @@ REPORTS = {
 def write_reports(star: Star, reports_dir: str) -> dict[str, DataFrame]:
     """Write each report as a new run of `<reports_dir>/<name>`, and return them by name."""
     writes = [
-        partial(write_run, report(star), f"{reports_dir}/{name}") for name, report in REPORTS.items()
+        partial(write_run, report(star), f"{reports_dir}/{name}")
+        for name, report in REPORTS.items()
     ]
     return dict(zip(REPORTS, concurrently(star.facts.sparkSession, *writes)))
 

@@ -69,7 +69,7 @@ def speed_percentiles(star: Star, fractions: Mapping[str, float] = SPEED_PERCENT
     """Exact percentiles of each class's airborne speeds, and the number of facts behind them."""
     flying = star.facts_with_aircraft().where(~F.col("on_ground"))
     spread = exact_percentiles(flying, ["aircraft_type"], "speed", fractions)
-    return spread.withColumnRenamed("count", "facts")
+    return spread.withColumnRenamed("group_size", "facts")
 
 
 def activity_with_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,10 +28,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for name in actual.column_names:
         left, right = (table[name].to_numpy() for table in (actual, expected))
-        missing, expected_missing = (table[name].is_null().to_numpy() for table in (actual, expected))
+        missing, absent = (table[name].is_null().to_numpy() for table in (actual, expected))
         inexact = pa.types.is_floating(actual[name].type)
         equal = np.isclose(left, right, rtol=1e-9, atol=1e-9) if inexact else left == right
-        wrong = np.flatnonzero((missing != expected_missing) | ~(missing | equal))
+        wrong = np.flatnonzero((missing != absent) | ~(missing | equal))
         assert not wrong.size, (
             f"{name} differs in {wrong.size} rows:\n{actual.take(wrong[:3]).to_pylist()}"
             f"\n--- instead of\n{expected.take(wrong[:3]).to_pylist()}"
