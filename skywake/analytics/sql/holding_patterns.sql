@@ -1,6 +1,7 @@
 -- uses: flight_points
 WITH turns AS (
-    SELECT *, coalesce(fmod(heading - lag(heading) OVER flight + 180, 360) - 180, 0) AS turn
+    SELECT *,
+        coalesce(((heading - lag(heading) OVER flight + 180) % 360 + 360) % 360 - 180, 0) AS turn
     FROM flight_points
     WINDOW flight AS (PARTITION BY acft_id, started_at ORDER BY observed_at)
 ), windings AS (

@@ -12,7 +12,7 @@ WITH minutes AS (
         date_diff('ms', a.observed_at, minute_at)
             / greatest(date_diff('ms', a.observed_at, b.observed_at), 1) AS progress,
         a.lat + progress * (b.lat - a.lat) AS north,
-        a.lon + progress * (fmod(b.lon - a.lon + 180, 360) - 180) AS east,
+        a.lon + progress * (((b.lon - a.lon + 180) % 360 + 360) % 360 - 180) AS east,
         a.alt_baro + progress * (b.alt_baro - a.alt_baro) AS altitude
     FROM minutes
     ASOF JOIN flight_points AS a ON a.acft_id = minutes.acft_id AND minute_at >= a.observed_at

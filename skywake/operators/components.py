@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     for seed in count():
         passes.append(materialize(_stand_ins(edges, seed)))
-        edges = materialize(_contract(edges, passes[-1]))
+        edges = materialize(_merge_nodes(edges, passes[-1]))
         if edges.isEmpty():
             break
 
@@ -66,7 +66,7 @@ def _batch_roots(arcs: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes["node"], "root": found["node"], "rank": found["rank"]})
 
 
-def _contract(edges: DataFrame, stand_ins: DataFrame) -> DataFrame:
+def _merge_nodes(edges: DataFrame, stand_ins: DataFrame) -> DataFrame:
     return (
         edges.join(stand_ins.toDF("src", "a"), "src")
         .join(stand_ins.toDF("dst", "b"), "dst")

@@ -1,6 +1,6 @@
 """Join observations that are close in space and time, through a grid."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,30 +12,28 @@ from skywake.functions.time import millis_between
 Axis = tuple[Column, float]
 
 
-def space_time_axes(max_nm: float, max_ms: int) -> dict[str, Axis]:
+def space_time_axes(max_nm: float, max_ms: int) -> list[Axis]:
     """Time and earth-centred x, y and z, which have no seam at the poles or at longitude 180."""
     lat, lon = F.radians("lat"), F.radians("lon")
-    return {
-        "cell_time": (F.unix_millis("observed_at"), max_ms),
-        "cell_x": (EARTH_RADIUS_NM * F.cos(lat) * F.cos(lon), max_nm),
-        "cell_y": (EARTH_RADIUS_NM * F.cos(lat) * F.sin(lon), max_nm),
-        "cell_z": (EARTH_RADIUS_NM * F.sin(lat), max_nm),
-    }
+    direction = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    space = [(EARTH_RADIUS_NM * component, max_nm) for component in direction]
+    return [(F.unix_millis("observed_at"), max_ms), *space]
 
 
-def in_grid(points: DataFrame, axes: Mapping[str, Axis], cell_width: int) -> DataFrame:
+def in_grid(points: DataFrame, axes: Sequence[Axis], cell_width: int) -> DataFrame:
     """Copy each point into every cell within half a tolerance, so that close points share one.
 
-    Adds a cell number per axis, and `spilled` for `first_shared_cell`. Cells are `cell_width`
+    Adds `cell`, a hash of its place, and `spilled` for `first_shared_cell`. Cells are `cell_width`
     tolerances wide, at least 2: wider ones copy fewer points, narrower ones compare fewer pairs.
     """
     columns, spilled = points.columns, F.lit(0)
-    for cell, (coordinate, tolerance) in axes.items():
+    indexes = [f"_index{number}" for number in range(len(axes))]
+    for index, (coordinate, tolerance) in zip(indexes, axes):
         reach, width = tolerance * 0.500001, tolerance * cell_width
         covered = F.sequence(*[F.floor((coordinate + side) / width) for side in (-reach, reach)])
-        points = points.select("*", F.posexplode(covered).alias(f"{cell}_spill", cell))
-        spilled = spilled * 2 + F.col(f"{cell}_spill")
-    return points.select(*columns, *axes, spilled.alias("spilled"))
+        points = points.select("*", F.posexplode(covered).alias(f"{index}_spill", index))
+        spilled = spilled * 2 + F.col(f"{index}_spill")
+    return points.select(*columns, F.xxhash64(*indexes).alias("cell"), spilled.alias("spilled"))
 
 
 def first_shared_cell(spilled: str, other_spilled: str) -> Column:
@@ -51,15 +49,15 @@ def nearby_pairs(points: DataFrame, max_nm: float, max_feet: int, max_ms: int) -
     Each aircraft's points in a cell, at most one per millisecond, travel as one row, so they are
     never compared with each other.
     """
-    axes = {**space_time_axes(max_nm, max_ms), "cell_height": (F.col("alt_baro"), max_feet)}
+    axes = [*space_time_axes(max_nm, max_ms), (F.col("alt_baro"), max_feet)]
     visits = (
-        in_grid(points, axes, cell_width=6)
-        .groupBy(*axes, "acft_id")
+        in_grid(points, axes, cell_width=4)
+        .groupBy("cell", "acft_id")
         .agg(F.collect_list(F.struct("observed_at", "lat", "lon", "alt_baro", "spilled")))
     )
     return (
-        visits.toDF(*axes, "acft_a", "a")
-        .join(visits.toDF(*axes, "acft_b", "b").hint("merge"), list(axes))
+        visits.toDF("cell", "acft_a", "a")
+        .join(visits.toDF("cell", "acft_b", "b").hint("merge"), "cell")
         .where("acft_a < acft_b")
         .withColumn("a", F.explode("a"))
         .withColumn("b", F.explode("b"))

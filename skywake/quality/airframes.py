@@ -134,8 +134,7 @@ def _best_neighbours(points: DataFrame) -> DataFrame:
     def reach_nm(millis: Column | int) -> Column | float:
         return POSITION_NOISE_NM + LINK_KNOTS * millis / HOUR_MS
 
-    axes = space_time_axes(reach_nm(LINK_MS), LINK_MS)
-    cells = in_grid(points, axes, cell_width=2)
+    cells = in_grid(points, space_time_axes(reach_nm(LINK_MS), LINK_MS), cell_width=2)
     other = F.struct(*points.columns, "spilled").alias("other")
 
     offset_ms = millis_between("observed_at", "other.observed_at")
@@ -150,7 +149,7 @@ def _best_neighbours(points: DataFrame) -> DataFrame:
         misfit += F.when(F.col(code) != F.col(f"other.{code}"), MISFIT_PER_CODE).otherwise(0)
     candidates = (
         cells.where(F.isnull("airframe_id"))
-        .join(cells.select("acft_id", *axes, other), ["acft_id", *axes])
+        .join(cells.select("cell", "acft_id", other), ["cell", "acft_id"])
         .where(first_shared_cell("spilled", "other.spilled"))
         .where(apart_ms.between(1, LINK_MS) & (distance <= reach_nm(apart_ms)))
         .where("source_file <> other.source_file")

@@ -36,12 +36,13 @@ class LiveAlerts(LiveTable):
         hour = period_start(instant("observed_ms"), HOUR_MS)
         return (
             check_contacts(stream, self.as_of)
-            .where(distress_signal().isNotNull() & is_accepted())
-            .select("acft_id", *named(distress=distress_signal(), hour_start=hour))
+            .where(distress_signal().isNotNull())
+            .select("acft_id", "reasons", *named(distress=distress_signal(), hour_start=hour))
         )
 
     def update(self, batch: DataFrame, label: str) -> None:
-        with staged(batch.distinct().join(self.details, "acft_id", "left")) as alerts:
+        signals = batch.where(is_accepted()).distinct()
+        with staged(signals.join(self.details, "acft_id", "left")) as alerts:
             self.alerts.insert_missing(alerts)
 
     def read(self) -> DataFrame:

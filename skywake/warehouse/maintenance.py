@@ -42,6 +42,7 @@ def repair_rates(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
         .where(reduce(operator.or_, map(differs, RATES)))
     )
     warehouse.facts.upsert(outdated)
+    warehouse.read().register_views()
     return outdated.select(*FACT_KEY, *old.values(), *RATES)
 
 
@@ -64,6 +65,7 @@ def refresh_aircraft(warehouse: Warehouse, observations: DataFrame) -> DataFrame
         .select(*schemas.AIRCRAFT.names, "load_id", outcome.alias("outcome"))
     )
     warehouse.aircraft.replace(merged)
+    warehouse.read().register_views()
     return merged.drop("load_id")
 
 

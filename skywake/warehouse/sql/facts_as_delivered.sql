@@ -19,7 +19,7 @@ SELECT acft_id AS aircraft_id, {region} AS region, observed_at, lat, lon,
     gs * 1.15078 AS speed,
     (alt_baro - lag(alt_baro) OVER track) / (gap_s / 60) AS climb_rate,
     (gs - lag(gs) OVER track) / gap_s AS acceleration,
-    fmod(heading - lag(heading) OVER track + 180, 360) - 180 AS heading_change,
+    ((heading - lag(heading) OVER track + 180) % 360 + 360) % 360 - 180 AS heading_change,
     on_ground, loaded_by
 FROM gaps
 WINDOW track AS (PARTITION BY loaded_by, acft_id ORDER BY observed_at)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skywake import schemas
-from skywake.functions import named
 from skywake.functions.aircraft import aircraft_class
 from skywake.functions.time import utc_date
 from skywake.operators.keys import first_per_key
