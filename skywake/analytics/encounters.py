@@ -1,12 +1,16 @@
 """Aircraft that fly close together, as in formation or refuelling, and the groups they form."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywake.functions import named
-from skywake.functions.time import SECOND_MS, activity_date
+from skywake.functions.aircraft import aircraft_class
+from skywake.functions.time import MINUTE_MS, SECOND_MS, activity_date, millis_between
+from skywake.operators import measures as M
 from skywake.operators.components import connected_components
 from skywake.operators.proximity import nearby_pairs
+from skywake.operators.segments import sessions
+from skywake.operators.timeline import Timeline
 from skywake.plans.transform import airborne, read_observations
 from skywake.sources.scratch import materialize
 
@@ -18,13 +22,21 @@ MATCH_MS = 10 * SECOND_MS
 # Two aircraft operate together if they match this often on one day.
 MATCHES_PER_LINK = 5
 
+# A rendezvous ends after this long without a match, and is a mere crossing if shorter than this.
+RENDEZVOUS_GAP_MS = 5 * MINUTE_MS
+MIN_RENDEZVOUS_MS = 2 * MINUTE_MS
+
+
+def _matches(observations: DataFrame) -> DataFrame:
+    precise = airborne(observations).where("position_source = 'exact' AND alt_baro IS NOT NULL")
+    return nearby_pairs(precise, MATCH_NM, MATCH_FEET, MATCH_MS)
+
 
 def encounters(observations: DataFrame) -> DataFrame:
     """Each pair of aircraft with matching exact, airborne positions, by the date of the match."""
-    precise = airborne(observations).where("position_source = 'exact' AND alt_baro IS NOT NULL")
     earlier = F.least("a.observed_at", "b.observed_at")
     return (
-        nearby_pairs(precise, MATCH_NM, MATCH_FEET, MATCH_MS)
+        _matches(observations)
         .groupBy(activity_date(earlier), "acft_a", "acft_b")
         .agg(
             F.count("*").alias("matches"),
@@ -50,6 +62,35 @@ def formations(daily_encounters: DataFrame, min_matches: int = MATCHES_PER_LINK)
     return described.select("acft_id", "group_id", "group_size", "partners")
 
 
+def tanker_rendezvous(observations: DataFrame) -> DataFrame:
+    """Each time that an aircraft stayed close to a tanker, with where it began and how near it got.
+
+    An aircraft is a tanker by its latest known type code. Two tankers together give a row each.
+    """
+    latest_code = {"type_code": M.latest("type_code", skip_nulls=True)}
+    typed = M.summarise(observations, [F.col("acft_id").alias("tanker_id")], latest_code)
+
+    def roles(tanker: str, receiver: str) -> Column:
+        ids = named(tanker_id=f"acft_{tanker}", receiver_id=f"acft_{receiver}")
+        place = F.struct(f"{tanker}.lat", f"{tanker}.lon", f"{tanker}.alt_baro").alias("place")
+        return F.struct(*ids, f"{tanker}.observed_at", place)
+
+    pair = Timeline(("tanker_id", "receiver_id"), "observed_at")
+    accompanied = (
+        _matches(observations)
+        .select("distance_nm", F.inline(F.array(roles("a", "b"), roles("b", "a"))))
+        .join(typed.where(aircraft_class() == "tanker"), "tanker_id", "left_semi")
+        .groupBy(*pair.keys, pair.time, "place")
+        .agg(F.min("distance_nm").alias("distance_nm"))
+    )
+    measures = {"place": M.earliest("place"), "min_distance_nm": M.least("distance_nm")}
+    return (
+        sessions(accompanied, RENDEZVOUS_GAP_MS, measures, pair)
+        .where(millis_between("started_at", "ended_at") >= MIN_RENDEZVOUS_MS)
+        .select(*pair.keys, "started_at", "ended_at", "observations", "place.*", "min_distance_nm")
+    )
+
+
 def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of aircraft that flew close together, per day."""
     return encounters(read_observations(spark, data_dir))
@@ -58,3 +99,8 @@ def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 def formation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of aircraft that operate together, directly or through common partners."""
     return formations(close_encounters(spark, data_dir))
+
+
+def refuelling_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely air-to-air refuellings: who met which tanker, when and where."""
+    return tanker_rendezvous(read_observations(spark, data_dir))

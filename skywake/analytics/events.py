@@ -7,6 +7,7 @@ from skywake.analytics.flights import FLIGHT_GAP_MS
 from skywake.functions import motion, named
 from skywake.functions.aircraft import distress_signal
 from skywake.functions.regions import region_of
+from skywake.functions.time import HOUR_MS
 from skywake.operators import measures as M
 from skywake.operators.segments import runs, sessions
 from skywake.operators.timeline import Timeline, with_neighbours, with_previous, with_recent
@@ -15,6 +16,10 @@ from skywake.plans.transform import OBSERVATION_KEY, read_observations
 # Flight counts as level up to this rate of climb or descent, in feet per minute.
 LEVEL_FPM = 256
 
+# A silence that begins and ends above this altitude, and is no longer than this, was spent flying.
+EN_ROUTE_FT = 5000
+MAX_SILENCE_MS = 6 * HOUR_MS
+
 
 def movements(observations: DataFrame) -> DataFrame:
     """Each change of the ground flag within 15 minutes, with the ground time before a take-off."""
@@ -68,6 +73,25 @@ def distress_episodes(observations: DataFrame) -> DataFrame:
     return episodes.select("acft_id", "started_at", "ended_at", "observations", "onset.*")
 
 
+def silences(observations: DataFrame) -> DataFrame:
+    """The gaps above 15 minutes in which an aircraft flew on unheard, with where it vanished."""
+    en_route = (F.col("alt_baro") > EN_ROUTE_FT) & (F.col("previous_alt_baro") > EN_ROUTE_FT)
+    described = named(
+        lost_at="previous_observed_at",
+        found_at="observed_at",
+        silent_s=motion.gap_seconds(),
+        lat="previous_lat",
+        lon="previous_lon",
+        region=region_of("previous_lat", "previous_lon"),
+        distance_nm=motion.leg_nm(),
+    )
+    return (
+        with_previous(observations, ["observed_at", "lat", "lon", "alt_baro"])
+        .where(en_route & motion.gap_ms().between(FLIGHT_GAP_MS + 1, MAX_SILENCE_MS))
+        .select("acft_id", *described)
+    )
+
+
 def takeoffs_and_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The take-offs and landings in the validated tracks."""
     return movements(read_observations(spark, data_dir))
@@ -86,3 +110,8 @@ def region_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def emergency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The episodes of distress in the validated tracks."""
     return distress_episodes(read_observations(spark, data_dir))
+
+
+def transponder_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where aircraft fall silent in flight, through holes in coverage or by switching off."""
+    return silences(read_observations(spark, data_dir))

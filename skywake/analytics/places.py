@@ -1,15 +1,16 @@
 """The places that flights connect: airfields, the flows between them, and their importance."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skywake.analytics.flights import duration_ms, flights
+from skywake.analytics.flights import FLIGHT_GAP_MS, duration_ms, flights
 from skywake.functions import named
 from skywake.functions.geo import cell_key, cell_of_key, grid_cell, grid_index
-from skywake.functions.time import MINUTE_MS
+from skywake.functions.time import MINUTE_MS, activity_date
 from skywake.operators import measures as M
 from skywake.operators.components import connected_components
 from skywake.operators.pagerank import page_rank
+from skywake.operators.timeline import with_recent
 from skywake.plans.transform import read_observations
 from skywake.sources.scratch import materialize
 
@@ -24,11 +25,17 @@ HUB_DAMPING = 0.85
 _NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
-def airfields(observations: DataFrame) -> DataFrame:
-    """Connected patches of cells with exact ground positions, each named by its lowest cell."""
+def _ground_cell() -> Column:
+    """The cell of an exact position on the ground; null for any other row."""
+    is_fixed = F.col("on_ground") & (F.col("position_source") == "exact")
+    return F.when(is_fixed, cell_key(*grid_cell(AIRFIELD_CELLS_PER_DEGREE)))
+
+
+def _site_visits(observations: DataFrame) -> DataFrame:
+    """Each aircraft's totals per ground `cell`, with the lowest cell of its patch as `site`."""
     visits = materialize(
-        observations.where("on_ground AND position_source = 'exact'")
-        .withColumn("cell", cell_key(*grid_cell(AIRFIELD_CELLS_PER_DEGREE)))
+        observations.withColumn("cell", _ground_cell())
+        .where(F.col("cell").isNotNull())
         .groupBy("cell", "acft_id")
         .agg(*named(rows=F.count("*"), lat_sum=F.sum("lat"), lon_sum=F.sum("lon")))
     )
@@ -36,7 +43,12 @@ def airfields(observations: DataFrame) -> DataFrame:
     neighbours = [F.col("cell") + cell_key(F.lit(n), F.lit(e)) for n, e in _NEIGHBOUR_STEPS]
     steps = cells.select(*named(src="cell", dst=F.explode(F.array(*neighbours))))
     patches = connected_components(steps.join(cells.toDF("dst"), "dst", "left_semi"))
+    placed = visits.join(patches.toDF("cell", "site"), "cell", "left")
+    return placed.withColumn("site", F.coalesce("site", "cell"))
 
+
+def airfields(observations: DataFrame) -> DataFrame:
+    """Connected patches of cells with exact ground positions, each named by its lowest cell."""
     measures = {
         "cells": F.count_distinct("cell"),
         "observations": F.sum("rows"),
@@ -45,14 +57,38 @@ def airfields(observations: DataFrame) -> DataFrame:
         "lon": F.sum("lon_sum") / F.sum("rows"),
     }
     return (
-        visits.join(patches.toDF("cell", "site"), "cell", "left")
-        .groupBy(F.coalesce("site", "cell").alias("site"))
+        _site_visits(observations)
+        .groupBy("site")
         .agg(*named(**measures))
         .where(F.col("observations") >= MIN_AIRFIELD_OBSERVATIONS)
         .select(*cell_of_key("site"), *measures)
     )
 
 
+def movements_by_airfield(observations: DataFrame) -> DataFrame:
+    """Daily take-offs and landings at each of the `airfields`, placed by their ground side."""
+    visits = _site_visits(observations)
+    sizes = visits.groupBy("site").agg(F.sum("rows").alias("rows"))
+    established = sizes.where(F.col("rows") >= MIN_AIRFIELD_OBSERVATIONS)
+    site_of_cell = visits.select("cell", "site").distinct().join(established, "site", "left_semi")
+
+    placed = observations.withColumn("cell", _ground_cell())
+    counts = {
+        "takeoffs": F.count_if("previous_on_ground"),
+        "landings": F.count_if("on_ground"),
+        "aircraft": F.count_distinct("acft_id"),
+    }
+    return (
+        with_recent(placed, ["on_ground", "cell"], FLIGHT_GAP_MS)
+        .where("on_ground <> previous_on_ground")
+        .withColumn("cell", F.coalesce("cell", "previous_cell"))
+        .join(site_of_cell, "cell")
+        .groupBy("site", activity_date())
+        .agg(*named(**counts))
+        .select(*cell_of_key("site"), "activity_date", *counts)
+    )
+
+
 def flows(observations: DataFrame) -> DataFrame:
     """Flights of two or more observations, counted by their first and last one-degree cell."""
     cell = F.struct(*named(lat=grid_index("lat", 1), lon=grid_index("lon", 1)))
@@ -88,6 +124,11 @@ def discover_airfields(spark: SparkSession, data_dir: str) -> DataFrame:
     return airfields(read_observations(spark, data_dir))
 
 
+def airfield_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How busy each discovered airfield is, day by day."""
+    return movements_by_airfield(read_observations(spark, data_dir))
+
+
 def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights between the places where they begin and end."""
     return flows(read_observations(spark, data_dir))

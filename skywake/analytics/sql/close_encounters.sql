@@ -1,16 +1,9 @@
--- uses: dedupe_observations
-WITH precise AS (
-    SELECT acft_id, observed_at, lat, lon, alt_baro
-    FROM dedupe_observations
-    WHERE NOT on_ground AND position_source = 'exact'
-), pairs AS (
-    SELECT *, least(observed_at, other_at) AS earlier, {distance_to_other} AS distance_nm
-    FROM precise JOIN precise AS other(other_id, other_at, other_lat, other_lon, other_alt)
-        ON other_at BETWEEN observed_at - INTERVAL 10 SECOND AND observed_at + INTERVAL 10 SECOND
-    WHERE acft_id < other_id AND abs(alt_baro - other_alt) <= 1000 AND distance_nm <= 2
-)
-SELECT earlier::DATE AS activity_date, acft_id AS acft_a, other_id AS acft_b, count(*) AS matches,
-    min(earlier) AS first_at, max(greatest(observed_at, other_at)) AS last_at,
+-- uses: matching_observations
+SELECT least(observed_at, other_at)::DATE AS activity_date, acft_id AS acft_a, other_id AS acft_b,
+    count(*) AS matches,
+    min(least(observed_at, other_at)) AS first_at,
+    max(greatest(observed_at, other_at)) AS last_at,
     min(distance_nm) AS min_distance_nm
-FROM pairs
+FROM matching_observations
+WHERE acft_id < other_id
 GROUP BY ALL

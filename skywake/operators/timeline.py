@@ -35,6 +35,10 @@ class Timeline:
             return rows
         return rows.withColumn(SLICE, period(self.time, SLICE_MS))
 
+    def partitioned(self, rows: DataFrame) -> DataFrame:
+        """Slice and shuffle once for several steps. The rows may hold a few copies of a time."""
+        return self.sliced(rows).repartition(*self.keys, SLICE)
+
     def within_slice(self) -> WindowSpec:
         """The rows of one slice of one series, in time order."""
         return Window.partitionBy(*self.keys, SLICE).orderBy(self.time)
@@ -67,9 +71,9 @@ def with_neighbours(
     marked = timeline.sliced(rows).withColumns(
         {**columns(local), "_settled": has_rows(behind, ahead), "_edge": ~has_rows(reach, reach)}
     )
-    across = Window.partitionBy(*timeline.keys).orderBy(timeline.time)
-    mended = marked.where("_edge").withColumns(dict(columns(across))).where("NOT _settled")
-    return marked.where("_settled").unionByName(mended).drop(SLICE, "_settled", "_edge")
+    across = dict(columns(Window.partitionBy(*timeline.keys).orderBy(timeline.time)))
+    mended = marked.where("_edge").withColumns(across).where("NOT _settled")
+    return marked.where("_settled").unionByName(mended).select(*rows.columns, *across)
 
 
 def previous_values(names: Sequence[str], window: WindowSpec) -> dict[str, Column]:

@@ -20,24 +20,22 @@ def compact(contacts: DataFrame, output_dir: str) -> DataFrame:
     A written row records in `copies` how many it replaces, and these must add up to the input.
     The runs themselves are left alone. Returns the rows kept and removed per date.
     """
-    spark = contacts.sparkSession
-    if Folder(spark, output_dir).find("*"):
-        raise FileExistsError(f"{output_dir} is not empty")
-
     kept = (
         first_with_totals(contacts, ("source_file", "contact_idx"), ["run_id"], copies=F.count("*"))
         .select(*schemas.VALIDATED_CONTACT.names, "copies")
         .withColumn("poll_date", utc_date(instant("snapshot_ms")))
     )
-    written = append_rows(kept.hint("rebalance", "poll_date"), output_dir, ["poll_date"])
+    reader = contacts.sparkSession.read.schema(kept.schema)
 
-    stored = spark.read.schema(kept.schema).parquet(output_dir)
-    found = tuple(stored.agg(F.count("*"), F.coalesce(F.sum("copies"), F.lit(0))).first())
-    expected = (written, contacts.count())
-    if found != expected:
-        raise OSError(f"{output_dir} holds (rows, copies) {found} instead of {expected}")
+    with Folder(contacts.sparkSession, output_dir).draft() as path:
+        written = append_rows(kept.hint("rebalance", "poll_date"), path, ["poll_date"])
+        found = tuple(reader.parquet(path).agg(F.count("*"), F.zeroifnull(F.sum("copies"))).first())
+        expected = (written, contacts.count())
+        if found != expected:
+            raise OSError(f"{path} holds (rows, copies) {found} instead of {expected}")
 
-    return stored.groupBy("poll_date").agg(
+    by_date = reader.parquet(output_dir).groupBy("poll_date")
+    return by_date.agg(
         *named(
             rows_kept=F.count("*"),
             rows_removed=F.sum(F.col("copies") - 1),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skywake.operators.running import with_position
 from skywake.operators.timeline import SLICE, TRACK
 from skywake.plans.transform import OBSERVATION_KEY, read_observations
+from skywake.sources.folder import Folder
 from skywake.sources.scratch import scratch_path, staged
 
 # Spark pads part numbers to five digits, so the names of more files would not sort in order.
@@ -40,7 +41,8 @@ def export_tracks(observations: DataFrame, output_dir: str) -> DataFrame:
     with staged(observations.select(*OBSERVATION_KEY, *position)) as points:
         rows = number_observations(points).select("row_no", *OBSERVATION_KEY, "point_no", *position)
         ordered = rows.repartitionByRange(files, "row_no").sortWithinPartitions("row_no")
-        ordered.write.parquet(output_dir)
+        with Folder(spark, output_dir).draft() as path:
+            ordered.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(output_dir)
 
 

@@ -51,14 +51,15 @@ class TrackHistory:
         """Store a batch, and renew the edges of its dates."""
         old_edges = self.day_edges.read(dates).select(HISTORY.names)
         candidates = old_edges.unionByName(batch.select(HISTORY.names))
-        observations = first_per_key(candidates, OBSERVATION_KEY, PRECEDENCE)
         day = Window.partitionBy("acft_id", utc_date("observed_at"))
 
         def edge(direction: Column) -> DataFrame:
-            placed = observations.withColumn("place", F.row_number().over(day.orderBy(direction)))
+            # Spark applies this limit before the shuffle, so a busy day is never gathered whole.
+            placed = candidates.withColumn("place", F.dense_rank().over(day.orderBy(direction)))
             return placed.where(F.col("place") <= self.reach)
 
-        edges = edge(F.asc("observed_at")).unionByName(edge(F.desc("observed_at")))
+        both = edge(F.asc("observed_at")).unionByName(edge(F.desc("observed_at")))
+        edges = first_per_key(both, OBSERVATION_KEY, PRECEDENCE)
         concurrently(
             batch.sparkSession,
             lambda: self.contacts.append(batch),

@@ -1,24 +1,26 @@
-"""The health of the feeds, judged from their landed files."""
+"""The health and the worth of the feeds."""
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skywake.functions import named
 from skywake.functions.json_values import json_type
 from skywake.functions.time import (
     HOUR_MS,
+    MINUTE_MS,
     SECOND_MS,
     epoch_ms,
     instant,
     millis_between,
+    period,
     period_start,
 )
 from skywake.operators.timeline import Timeline, with_previous
 from skywake.plans.snapshots import audit_files, is_contact, parse_snapshots
 from skywake.plans.validate import check_contacts, is_rejected
-from skywake.sources.dataset import DATASET_AS_OF, read_landed
+from skywake.sources.dataset import DATASET_AS_OF, read_contacts, read_landed
 
 # How a file's name gives its feed.
 FEED_PATTERN = r"_(f[0-9]{4})"
@@ -26,6 +28,12 @@ FEED_PATTERN = r"_(f[0-9]{4})"
 MAX_POLL_GAP_MS = 150 * SECOND_MS
 
 
+def feed_of(file_name: str) -> Column:
+    """The feed named in a column of file names, else "unknown"."""
+    feed = F.regexp_extract(file_name, FEED_PATTERN, 1)
+    return F.coalesce(F.nullif(feed, F.lit("")), F.lit("unknown"))
+
+
 def hourly_reject_rates(landed: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """For each landing hour and rule, the contacts that broke it and their share of all."""
     outcomes = (
@@ -68,11 +76,10 @@ def outages(
 ) -> DataFrame:
     """The gaps between a feed's usable polls, from a file audit. Future polls do not count."""
     poll_ms = F.col("snapshot_ms").try_cast("long")
-    feed = F.nullif(F.regexp_extract("file_name", FEED_PATTERN, 1), F.lit(""))
     now_ms = epoch_ms(as_of or datetime.now(timezone.utc))
     polls = (
         audit.where(poll_ms.between(epoch_ms(datetime.min), now_ms))
-        .select(*named(feed=F.coalesce(feed, F.lit("unknown")), polled_at=instant(poll_ms)))
+        .select(*named(feed=feed_of("file_name"), polled_at=instant(poll_ms)))
         .distinct()
     )
     gaps = with_previous(polls, ["polled_at"], Timeline(("feed",), "polled_at")).select(
@@ -82,6 +89,24 @@ def outages(
     return measured.where(F.col("gap_ms") > max_gap_ms)
 
 
+def contributions(contacts: DataFrame) -> DataFrame:
+    """Each feed's aircraft, and the aircraft-minutes that it covers at all and as the only feed."""
+    coverage = contacts.groupBy(period(instant("observed_ms"), MINUTE_MS), "acft_id").agg(
+        F.collect_set(feed_of("source_file")).alias("feeds")
+    )
+    return (
+        coverage.withColumn("is_sole", F.size("feeds") == 1)
+        .withColumn("feed", F.explode("feeds"))
+        .groupBy("feed")
+        .agg(
+            F.count_distinct("acft_id").alias("aircraft"),
+            F.count("*").alias("covered_minutes"),
+            F.count_if("is_sole").alias("sole_minutes"),
+        )
+        .withColumn("sole_share", F.col("sole_minutes") / F.col("covered_minutes"))
+    )
+
+
 def reject_rates_by_hour(
     spark: SparkSession, data_dir: str, as_of: datetime = DATASET_AS_OF
 ) -> DataFrame:
@@ -97,3 +122,8 @@ def feed_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_outages(spark: SparkSession, data_dir: str, as_of: datetime = DATASET_AS_OF) -> DataFrame:
     """The stretches in which a feed delivered no usable snapshot."""
     return outages(audit_files(read_landed(spark, data_dir)), as_of)
+
+
+def feed_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much coverage would be lost without each feed, to decide which are worth keeping."""
+    return contributions(read_contacts(spark, data_dir))

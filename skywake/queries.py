@@ -81,6 +81,7 @@ QUERIES = {
         skywake.quality.feeds.reject_rates_by_hour,
         skywake.quality.feeds.feed_key_profile,
         skywake.quality.feeds.feed_outages,
+        skywake.quality.feeds.feed_contribution,
         skywake.quality.tracks.late_arrivals_by_run,
         skywake.quality.tracks.position_jumps,
         skywake.quality.tracks.shared_addresses,
@@ -99,12 +100,15 @@ QUERIES = {
         skywake.analytics.events.flight_phases,
         skywake.analytics.events.region_visits,
         skywake.analytics.events.emergency_episodes,
+        skywake.analytics.events.transponder_gaps,
         skywake.analytics.encounters.close_encounters,
         skywake.analytics.encounters.formation_groups,
+        skywake.analytics.encounters.refuelling_events,
         skywake.analytics.replay.resample_tracks,
         skywake.analytics.replay.hourly_air_picture,
         skywake.analytics.places.origin_destination_flows,
         skywake.analytics.places.discover_airfields,
+        skywake.analytics.places.airfield_movements,
         skywake.analytics.places.hub_rank,
         skywake.analytics.sketches.approx_distinct_aircraft,
         skywake.analytics.sketches.approx_altitude_quantiles,

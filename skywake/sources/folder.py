@@ -1,5 +1,8 @@
 """Folder operations on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -33,13 +36,20 @@ class Folder:
         if not system.mkdirs(path):
             raise OSError(f"cannot create {self.path}")
 
-    def rename(self, target: "Folder") -> None:
-        """Move the folder to a path that is still free."""
-        if target.exists():
-            raise FileExistsError(target.path)
-        system, path = self._resolve()
-        if not system.rename(path, target._resolve()[1]):
-            raise OSError(f"cannot rename {self.path} to {target.path}")
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """Give a hidden path to write to, which becomes this folder if the block succeeds.
+
+        Readers never see part of the result, and a failed attempt does not block the next.
+        """
+        if self.exists():
+            raise FileExistsError(self.path)
+        system, target = self._resolve()
+        parent = Folder(self.spark, system.makeQualified(target).getParent().toString())
+        pending = parent / f"_pending-{uuid.uuid4().hex}"
+        yield pending.path
+        if self.exists() or not system.rename(pending._resolve()[1], target):
+            raise OSError(f"cannot rename {pending.path} to {self.path}")
 
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

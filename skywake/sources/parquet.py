@@ -1,5 +1,6 @@
 """Small conveniences around Spark's Parquet reader and writer."""
 
+import secrets
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -29,12 +30,14 @@ def read_folders(
 
 def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Add rows to a folder and count them in passing. `_SUCCESS` is written last."""
+    committer = {
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+        # Under a shared attempt id, this job would also commit the leftovers of one that died.
+        "mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30)),
+    }
     written = Observation()
-    (
-        rows.observe(written, F.count("*").alias("rows"))
-        .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .parquet(path, mode="append", partitionBy=list(partition_by) or None)
-    )
+    writer = rows.observe(written, F.count("*").alias("rows")).write.options(**committer)
+    writer.parquet(path, mode="append", partitionBy=list(partition_by) or None)
     return written.get["rows"]
 
 

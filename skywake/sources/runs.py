@@ -1,6 +1,5 @@
 """Folders of immutable Parquet runs, each stamped with the UTC second of its writing."""
 
-import uuid
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
@@ -70,9 +69,8 @@ class RunStore:
                 return Run(run_id, self._run_folder(run_id).path, self.read([run_id]).count())
 
         run_id = stamp_after(run_ids) + suffix
-        pending = self.folder / f"_pending-{uuid.uuid4().hex}"
-        written = append_rows(rows.select(self.schema.names), pending.path)
-        pending.rename(self._run_folder(run_id))
+        with self._run_folder(run_id).draft() as path:
+            written = append_rows(rows.select(self.schema.names), path)
         return Run(run_id, self._run_folder(run_id).path, written)
 
     def _run_folder(self, run_id: str) -> Folder:

@@ -69,8 +69,11 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders that updates have replaced. They can go once no running job reads them."""
-        current = self._current()
-        return [self._location(n, name).path for n, name in self._written() if n < current[name]]
+        current, revisions = self._current(), self._revisions()
+        in_use = {*current.values(), *revisions[-1:]}
+        whole = [(n, _WHOLE) for n in revisions if n not in in_use]
+        parts = [(n, name) for n, name in self._written() if n in in_use and n < current[name]]
+        return [self._location(n, name).path for n, name in sorted(whole + parts)]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the given partitions, by default all, with the partition column."""
@@ -124,8 +127,9 @@ class Table:
             changes = changes.unionByName(self._conform(remove).withColumn("_stays", F.lit(False)))
         with staged(changes) as changed:
             partitions = self.partitions_of(changed)
-            kept = self.read(partitions).join(changed, self.key, "left_anti")
-            self.replace(kept.unionByName(changed.where("_stays").drop("_stays")), partitions)
+            if partitions:
+                kept = self.read(partitions).join(changed, self.key, "left_anti")
+                self.replace(kept.unionByName(changed.where("_stays").drop("_stays")), partitions)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> int:
         """Make rows the whole content of the partitions that they lie in, and count them.

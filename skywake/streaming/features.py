@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skywake import schemas
 from skywake.operators.keys import first_with_totals
-from skywake.operators.timeline import with_neighbours
+from skywake.operators.timeline import SLICE, TRACK, with_neighbours
 from skywake.plans.features import FEATURE_KEY, FEATURE_REACH, feature_inputs, with_features
 from skywake.plans.history import HISTORY, TrackHistory
 from skywake.plans.transform import OBSERVATION_KEY, PRECEDENCE, to_observations
@@ -44,7 +44,9 @@ def _affected_features(arrived: DataFrame, known: DataFrame) -> DataFrame:
         return {**feature_inputs(track), "affected": affected}
 
     contacts = arrived.withColumn("new", F.lit(True)).unionByName(known, allowMissingColumns=True)
-    merged = first_with_totals(contacts, OBSERVATION_KEY, PRECEDENCE, touched=F.bool_or("new"))
+    merged = first_with_totals(
+        TRACK.partitioned(contacts), [SLICE, *OBSERVATION_KEY], PRECEDENCE, touched=F.bool_or("new")
+    )
     return with_features(with_neighbours(merged, inputs, behind=FEATURE_REACH).where("affected"))
 
 

@@ -55,11 +55,12 @@ def clean_as_delivered(batch: DataFrame, known: DataFrame, deliveries: Sequence[
         .withColumn("view", F.explode(visible_in))
         .select("acft_id", SLICE, "view", (touched | next_is_touched).alias("needed"))
         .where("needed")
+        .drop("needed")
     )
 
-    visible = contacts.join(views, ["acft_id", SLICE]).where("step <= view").drop(SLICE, "needed")
+    visible = TRACK.partitioned(contacts).join(views, ["acft_id", SLICE]).where("step <= view")
     observations = first_with_totals(
-        visible, ["view", *OBSERVATION_KEY], PRECEDENCE, first_step=F.min("step")
+        visible, ["view", SLICE, *OBSERVATION_KEY], PRECEDENCE, first_step=F.min("step")
     )
     clean = with_labels(with_motion(observations, Timeline(("acft_id", "view"), "observed_at")))
     return clean.where("first_step = view").withColumn("run_id", F.element_at(names, F.col("view")))

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from skywake import schemas
 from skywake.functions import named
+from skywake.functions.motion import mph
+from skywake.functions.regions import region_of
 from skywake.plans.transform import (
     PRECEDENCE,
     read_observations,
-    to_clean,
+    to_observations,
     transform,
     with_labels,
     with_observed_at,
@@ -16,7 +18,7 @@ from skywake.plans.transform import (
 from skywake.sources.dataset import read_contacts, read_table
 from skywake.sources.runs import RunStore, stamp_after
 from skywake.sources.scratch import scratch_path
-from skywake.warehouse.star import FACT_KEY, LoadReport, Star, Warehouse, to_aircraft, to_facts
+from skywake.warehouse.star import FACT_KEY, LoadReport, Star, Warehouse, to_aircraft
 
 
 def load_folder(spark: SparkSession, clean_dir: str, warehouse_dir: str) -> LoadReport:
@@ -41,20 +43,32 @@ def resume_load(warehouse: Warehouse, clean_runs: RunStore) -> DataFrame:
     return warehouse.facts.read().groupBy("activity_date", "region").agg(*summary)
 
 
-def after_load(stored: Star, contacts: DataFrame) -> Star:
-    """The tables as they would stand after loading validated contacts, as lazy DataFrames."""
+def preview_load(stored: Star, contacts: DataFrame) -> Star:
+    """The tables as they would stand after loading validated contacts, as lazy DataFrames.
+
+    Its facts hold only their key, region, altitude and speed. That is all the reports and checks
+    read, and without rates the tracks need no ordering, so a single shuffle is enough.
+    """
 
     def extended(table: DataFrame, incoming: DataFrame, *key: str) -> DataFrame:
         unseen = incoming.join(table, list(key), "left_anti")
         return table.select(incoming.columns).unionByName(unseen)
 
-    clean = to_clean(contacts)
+    facts = to_observations(contacts).select(
+        *named(
+            aircraft_id="acft_id",
+            observed_at="observed_at",
+            region=region_of(),
+            altitude=F.col("alt_baro").cast("double"),
+            speed=mph("gs"),
+        )
+    )
     # An aircraft's first contact in this order is its first observation, so none need merging.
     aircraft = to_aircraft(with_observed_at(contacts), ["observed_at", *PRECEDENCE])
     return Star(
         extended(stored.aircraft, aircraft, "aircraft_id"),
-        extended(stored.locations, clean.select("region").distinct(), "region"),
-        extended(stored.facts, to_facts(clean), *FACT_KEY),
+        extended(stored.locations, facts.select("region").distinct(), "region"),
+        extended(stored.facts, facts, *FACT_KEY),
     )
 
 
@@ -66,7 +80,7 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
 
 def read_loaded_star(spark: SparkSession, data_dir: str) -> Star:
     """A dataset's stored tables as they would stand after loading its validated contacts."""
-    return after_load(read_star(spark, data_dir), read_contacts(spark, data_dir))
+    return preview_load(read_star(spark, data_dir), read_contacts(spark, data_dir))
 
 
 def copy_of_stored_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -44,9 +44,9 @@ def validated_contacts(seed: int = 1) -> list[dict]:
                     rows += [copy, copy, copy | {"run_id": RUNS[-1]}][: rng.choice([1, 1, 2, 3])]
                 seconds += rng.choice(GAPS_S)
     # Three aircraft in line across longitude 180 and midnight; only neighbours are close enough.
-    for acft_id, lon in zip(AIRCRAFT, (179.985, -179.99, -179.965)):
-        for step in range(-8, 8):
-            rows.append(contact(acft_id, 3 * 86400 + 10 * step, lat=5.0, lon=lon, alt_baro=900))
+    for acft_id, lon, code in zip(AIRCRAFT, (179.985, -179.99, -179.965), ("F16", "KC46", "KC10")):
+        values = {"lat": 5.0, "lon": lon, "alt_baro": 9000, "type_code": code}
+        rows += [contact(acft_id, 11 * 86400 + 10 * step, **values) for step in range(-8, 8)]
     return rows
 
 
@@ -72,6 +72,7 @@ def _contact(rng: random.Random, acft_id: str, seconds: float, place, heading: f
         emergency=rng.choice([None, "", "none", "none", "none", "None", "general"]),
         run_id=rng.choice(RUNS),
     )
+    row["source_file"] += ("_f0001", "_f0002", "")[RUNS.index(row["run_id"]) % 3]
     row["observed_ms"] += rng.choice([0, 0, 0.75])
     row["snapshot_ms"] += rng.choice([1000, 1000, 70_000])
     return row

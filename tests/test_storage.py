@@ -103,3 +103,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_an_insert_ignores_the_task_output_of_a_dead_application(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), ROW, ["id"])
+    table.append(rows({1: "a"}))
+    # What stays behind when an application dies after its tasks, but not its job, have committed.
+    left_behind = tmp_path / "_temporary" / "0" / "task_202401010000_0001_m_000000" / "revision=1"
+    rows({2: "b"}).write.parquet(str(left_behind))
+
+    table.insert_missing(rows({2: "b"}))
+    assert values(table) == "ab"
