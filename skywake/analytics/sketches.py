@@ -64,14 +64,13 @@ def busy_cells(contacts: DataFrame, share: float = BUSY_SHARE) -> DataFrame:
     """
     cells = contacts.select(cell_key(*grid_cell(BUSY_CELLS_PER_DEGREE)).alias("cell"))
     frequent = cells.freqItems(["cell"], share / 2)
-    candidates = frequent.select(F.explode("cell_freqItems").alias("key"))
+    candidates = frequent.select(F.explode("cell_freqItems").alias("cell"))
     return (
-        cells.join(F.broadcast(candidates), F.col("cell") == F.col("key"), "left")
-        .groupBy("key")
+        cells.join(F.broadcast(candidates), "cell", "left_semi")
+        .groupBy("cell")
         .agg(F.count("*").alias("contacts"))
-        .withColumn("share", F.col("contacts") / F.sum("contacts").over(Window.partitionBy()))
-        .where(F.col("key").isNotNull() & (F.col("share") >= share))
-        .select(*cell_of_key("key"), "contacts")
+        .where(F.col("contacts") / contacts.agg(F.count("*")).scalar() >= share)
+        .select(*cell_of_key("cell"), "contacts")
     )
 
 

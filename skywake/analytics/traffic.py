@@ -13,6 +13,7 @@ from skywake.functions.regions import region_of
 from skywake.functions.time import activity_date
 from skywake.operators.timeline import with_recent
 from skywake.plans.transform import airborne, read_observations, with_labels
+from skywake.sources.scratch import materialize
 
 # Map cells per degree at each zoom level.
 ZOOM_LEVELS = (1, 4, 16)
@@ -65,29 +66,24 @@ def busiest_aircraft(observations: DataFrame, places: int = 10) -> DataFrame:
 def surges(observations: DataFrame) -> DataFrame:
     """Daily airborne aircraft per region and class, set against the mean of the week before."""
     series = ["region", "aircraft_type"]
-    daily = (
+    daily = materialize(
         with_labels(airborne(observations))
         .groupBy(*series, activity_date())
         .agg(F.count_distinct("acft_id").alias("aircraft"))
     )
-    # One row per region and class, a few dozen in all, from which the shared calendar is taken.
-    calendars = daily.groupBy(series).agg(
-        F.map_from_entries(F.collect_list(F.struct("activity_date", "aircraft"))).alias("counts"),
-        F.min(F.min("activity_date")).over(Window.partitionBy()).alias("first_date"),
-        F.max(F.max("activity_date")).over(Window.partitionBy()).alias("last_date"),
-    )
+    all_dates = daily.agg(F.sequence(F.min("activity_date"), F.max("activity_date"))).scalar()
+    calendars = daily.select(series).distinct().withColumn("activity_date", F.explode(all_dates))
 
     by_date = Window.partitionBy(series).orderBy("activity_date")
     days_before = by_date.rowsBetween(-BASELINE_DAYS, -1)
-    has_baseline = F.datediff("activity_date", "first_date") >= BASELINE_DAYS
+    has_baseline = F.count("*").over(days_before) == BASELINE_DAYS
     aircraft, baseline = F.col("aircraft"), F.col("baseline")
     surging = (aircraft >= SURGE_FACTOR * baseline) & (aircraft >= baseline + SURGE_MARGIN)
     return (
-        calendars.withColumn("activity_date", F.explode(F.sequence("first_date", "last_date")))
-        .withColumn("aircraft", F.zeroifnull(F.try_element_at("counts", "activity_date")))
+        calendars.join(daily, calendars.columns, "left")
+        .fillna({"aircraft": 0})
         .withColumn("baseline", F.when(has_baseline, F.avg("aircraft").over(days_before)))
         .withColumn("is_surge", surging.eqNullSafe(True))
-        .select(*series, "activity_date", "aircraft", "baseline", "is_surge")
     )
 
 

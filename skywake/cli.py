@@ -9,6 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from skywake.models.anomalies import classify_anomalies, classify_with_saved
+from skywake.models.outliers import score_motion, score_with_saved
+from skywake.models.registry import ModelRegistry
 from skywake.plans.compact import compact
 from skywake.plans.cycle import run_cycle
 from skywake.plans.export import export_tracks
@@ -16,7 +19,7 @@ from skywake.plans.features import features_folder
 from skywake.plans.transform import to_clean, to_observations, transform_folder
 from skywake.plans.validate import ValidationStore, readmit, validate_folder
 from skywake.queries import QUERIES
-from skywake.schemas import CONTACT
+from skywake.schemas import CONTACT, REVIEW
 from skywake.session import build_session
 from skywake.sources.landing import stream_landing_folder
 from skywake.sources.runs import Run, RunStore
@@ -33,6 +36,12 @@ from skywake.warehouse.maintenance import refresh_aircraft, repair_rates
 from skywake.warehouse.reports import REPORTS
 from skywake.warehouse.star import Warehouse
 
+# How to train each model, and how to apply a saved one.
+ANOMALY_MODELS = {
+    "classifier": (classify_anomalies, classify_with_saved),
+    "outliers": (score_motion, score_with_saved),
+}
+
 LIVE_TABLES = {
     "features": LiveFeatures,
     "flights": LiveFlights,
@@ -45,6 +54,10 @@ def _validated(spark: SparkSession, validated_dir: str) -> DataFrame:
     return RunStore(spark, validated_dir, CONTACT).read()
 
 
+def _observations(spark: SparkSession, validated_dir: str) -> DataFrame:
+    return to_observations(_validated(spark, validated_dir))
+
+
 def _readmit(spark: SparkSession, output_dir: str, as_of: datetime | None = None) -> Run:
     """Move quarantined contacts that no longer lie in the future into a new validated run."""
     return readmit(ValidationStore(spark, output_dir), as_of)
@@ -57,7 +70,7 @@ def _compact(spark: SparkSession, validated_dir: str, output_dir: str) -> DataFr
 
 def _export(spark: SparkSession, validated_dir: str, output_dir: str) -> None:
     """Export all tracks in order of aircraft and time."""
-    export_tracks(to_observations(_validated(spark, validated_dir)), output_dir)
+    export_tracks(_observations(spark, validated_dir), output_dir)
 
 
 def _repair_rates(spark: SparkSession, validated_dir: str, warehouse_dir: str) -> DataFrame:
@@ -67,7 +80,7 @@ def _repair_rates(spark: SparkSession, validated_dir: str, warehouse_dir: str) -
 
 def _refresh_aircraft(spark: SparkSession, validated_dir: str, warehouse_dir: str) -> DataFrame:
     """Upsert the newest registrations and types into the aircraft dimension."""
-    observations = to_observations(_validated(spark, validated_dir))
+    observations = _observations(spark, validated_dir)
     dimension = refresh_aircraft(Warehouse(spark, warehouse_dir), observations)
     return dimension.groupBy("outcome").count()
 
@@ -107,16 +120,39 @@ def _query(
     return RunStore(spark, output_dir, rows.schema).write(rows) if output_dir else rows
 
 
+def _train(
+    spark: SparkSession, model: str, validated_dir: str, reviews_path: str, registry_dir: str
+) -> DataFrame:
+    """Fit an anomaly model on the validated runs, and add it to its registry."""
+    train, _ = ANOMALY_MODELS[model]
+    registry = ModelRegistry(spark, f"{registry_dir}/{model}")
+    reviews = spark.read.schema(REVIEW).parquet(reviews_path)
+    train(_observations(spark, validated_dir), reviews, registry)
+    return registry.records()
+
+
+def _score(
+    spark: SparkSession, model: str, validated_dir: str, registry_dir: str, output_dir: str
+) -> Run:
+    """Score the validated runs with the newest trained anomaly model, and write the scores."""
+    _, score = ANOMALY_MODELS[model]
+    model_path = ModelRegistry(spark, f"{registry_dir}/{model}").latest_model_path()
+    scores = score(_observations(spark, validated_dir), model_path)
+    return RunStore(spark, output_dir, scores.schema).write(scores)
+
+
 def _stream_validate(
     spark: SparkSession,
     landing_dir: str,
     output_dir: str,
     checkpoint_dir: str,
     interval: str | None = None,
+    max_files: int | None = None,
     as_of: datetime | None = None,
 ) -> StreamingQuery:
     """Validate snapshots as they land."""
-    landed, store = stream_landing_folder(spark, landing_dir), ValidationStore(spark, output_dir)
+    landed = stream_landing_folder(spark, landing_dir, max_files)
+    store = ValidationStore(spark, output_dir)
     return start_validation(landed, store, checkpoint_dir, interval, as_of)
 
 
@@ -126,10 +162,12 @@ def _stream_load(
     warehouse_dir: str,
     checkpoint_dir: str,
     interval: str | None = None,
+    max_files: int | None = None,
     as_of: datetime | None = None,
 ) -> StreamingQuery:
     """Validate snapshots as they land, and keep a warehouse loaded from them."""
-    landed, warehouse = stream_landing_folder(spark, landing_dir), Warehouse(spark, warehouse_dir)
+    landed = stream_landing_folder(spark, landing_dir, max_files)
+    warehouse = Warehouse(spark, warehouse_dir)
     return start_warehouse_load(landed, warehouse, checkpoint_dir, interval, as_of)
 
 
@@ -140,10 +178,12 @@ def _stream_alerts(
     output_dir: str,
     checkpoint_dir: str,
     interval: str | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Raise distress alerts from snapshots as they land."""
     alerts = LiveAlerts(spark, output_dir, Warehouse(spark, warehouse_dir).read().aircraft)
-    return alerts.follow(stream_landing_folder(spark, landing_dir), checkpoint_dir, interval)
+    landed = stream_landing_folder(spark, landing_dir, max_files)
+    return alerts.follow(landed, checkpoint_dir, interval)
 
 
 def _stream_table(
@@ -153,9 +193,10 @@ def _stream_table(
     output_dir: str,
     checkpoint_dir: str,
     interval: str | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Keep a live table current from validated runs."""
-    contacts = RunStore(spark, validated_dir, CONTACT).stream()
+    contacts = RunStore(spark, validated_dir, CONTACT).stream(max_files)
     return LIVE_TABLES[table](spark, output_dir).follow(contacts, checkpoint_dir, interval)
 
 
@@ -169,6 +210,8 @@ COMMANDS: dict[str, Callable] = {
     "report": _report,
     "sql": _sql,
     "query": _query,
+    "train": _train,
+    "score": _score,
     "readmit": _readmit,
     "compact": _compact,
     "export": _export,
@@ -186,6 +229,8 @@ COMMANDS: dict[str, Callable] = {
 _ARGUMENTS = {
     "as_of": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless stated; default now"},
     "interval": {"help": "such as '1 minute'; without it, stop once caught up"},
+    "max_files": {"type": int, "help": "the most files to take into one micro-batch"},
+    "model": {"choices": ANOMALY_MODELS},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
     "report": {"choices": REPORTS},
     "table": {"choices": LIVE_TABLES},

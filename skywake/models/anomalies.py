@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
@@ -104,6 +104,13 @@ def classify_anomalies(
     return with_probability(rows, model).select(*FEATURE_KEY, "label", "held_out", "probability")
 
 
+def classify_with_saved(observations: DataFrame, model_path: str) -> DataFrame:
+    """Give later observations their probability under a saved forest."""
+    model = RandomForestClassificationModel.load(model_path)
+    scored = with_probability(anomaly_features(observations), model)
+    return scored.select(*FEATURE_KEY, "probability")
+
+
 def anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each validated observation's probability of being anomalous, learned from the reviews."""
     reviews = read_table(spark, data_dir, "anomaly_reviews")

@@ -22,8 +22,8 @@ from skywake.models.training import is_held_out, ranking_quality, verdicts
 from skywake.plans.features import FEATURE_KEY, MOTION_FEATURES
 from skywake.plans.transform import read_observations
 from skywake.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, schema
+from skywake.session import concurrently
 from skywake.sources.dataset import read_table
-from skywake.sources.parquet import concurrently
 from skywake.sources.runs import RunStore, write_run
 from skywake.sources.scratch import materialize
 

@@ -1,6 +1,6 @@
 """Forecast each region's hourly number of active aircraft from the calendar."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywake.functions import named
@@ -19,23 +19,20 @@ SMOOTHING = {-2: 1, -1: 2, 0: 3, 1: 2, 2: 1}
 def hourly_activity(observations: DataFrame) -> DataFrame:
     """Distinct `aircraft` per `region` and `hour` since 1970, over whole days, empty hours as 0.
 
-    `days_left` is the number of observed dates after the hour's own. The table has one row per
-    region and hour, so it grows with the calendar only.
+    `hours_left` counts the hours that follow. With one row per region and hour, the table grows
+    with the calendar only.
     """
     counts = materialize(
         observations.groupBy(*named(region=region_of(), hour=period("observed_at", HOUR_MS))).agg(
             F.count_distinct("acft_id").alias("aircraft")
         )
     )
-    day, all_regions = F.floor(F.col("hour") / 24), Window.partitionBy()
-    spans = counts.groupBy("region").agg(
-        F.min(F.min(day)).over(all_regions).alias("first_day"),
-        F.max(F.max(day)).over(all_regions).alias("last_day"),
-    )
-    hours = F.sequence(F.col("first_day") * 24, F.col("last_day") * 24 + 23)
+    day = F.floor(F.col("hour") / 24)
+    all_hours = counts.agg(F.sequence(F.max(day) * 24 + 23, F.min(day) * 24)).scalar()
     return (
-        spans.withColumn("hour", F.explode(hours))
-        .select("region", "hour", (F.col("last_day") - day).alias("days_left"))
+        counts.select("region")
+        .distinct()
+        .select("region", F.posexplode(all_hours).alias("hours_left", "hour"))
         .join(counts, ["region", "hour"], "left")
         .fillna({"aircraft": 0})
     )
@@ -77,9 +74,9 @@ def with_forecast(hours: DataFrame, history: DataFrame) -> DataFrame:
 def backtest(observations: DataFrame, registry: ModelRegistry, days: int = TEST_DAYS) -> DataFrame:
     """Forecast the last `days` from those before; record the error beside that of a plain mean."""
     activity = materialize(hourly_activity(observations))
-    history = activity.where(F.col("days_left") >= days)
+    history = activity.where(F.col("hours_left") >= 24 * days)
     means = history.groupBy("region").agg(F.avg("aircraft").alias("plain_mean"))
-    forecasts = with_forecast(activity.where(F.col("days_left") < days), history)
+    forecasts = with_forecast(activity.where(F.col("hours_left") < 24 * days), history)
     tested = materialize(forecasts.join(means, "region", "left"))
 
     errors = {

@@ -58,7 +58,10 @@ class MotionNorms:
         self.table.write.parquet(path)
 
     def score(self, features: DataFrame) -> DataFrame:
-        """Add `score`. Where a class has no norm of its own, that of all classes stands in."""
+        """Add `score`. Where a class has no norm of its own, that of all classes stands in.
+
+        The norms are broadcast; the class lookup limits them to a handful of rows.
+        """
         overall = self.table.where(F.isnull("aircraft_type")).select("norms").scalar()
 
         def surprise(feature: str) -> Column:
@@ -80,7 +83,8 @@ def flag_highest(scored: DataFrame, one_in: int = FLAG_ONE_IN) -> DataFrame:
     """Add `flagged` for exactly the highest-scoring 1 / `one_in` of each class, rounded up.
 
     An approximate quantile with a safe margin narrows the field. Only those rows are ranked, to
-    find each class's last flagged row, with which all rows are then compared.
+    find each class's last flagged row, with which all rows are then compared. Thresholds and
+    cutoffs take one row per class and are broadcast, so the bulk of the rows is never shuffled.
     """
     margin = F.percentile_approx("score", max(0.0, 1 - 2 / one_in), 10 * one_in)
     fields = scored.groupBy("aircraft_type").agg(
@@ -99,9 +103,9 @@ def flag_highest(scored: DataFrame, one_in: int = FLAG_ONE_IN) -> DataFrame:
     )
 
 
-def score_motion(features: DataFrame, reviews: DataFrame, registry: ModelRegistry) -> DataFrame:
+def score_motion(observations: DataFrame, reviews: DataFrame, registry: ModelRegistry) -> DataFrame:
     """Fit and register the norms, and score and flag every row. Reviews only judge the result."""
-    features = materialize(features)
+    features = materialize(to_features(observations))
     norms = MotionNorms.fit(features)
     scored = materialize(norms.score(features).select(*FEATURE_KEY, "aircraft_type", "score"))
     quality = ranking_quality(scored.join(verdicts(reviews), list(FEATURE_KEY)), "score")
@@ -109,8 +113,13 @@ def score_motion(features: DataFrame, reviews: DataFrame, registry: ModelRegistr
     return flag_highest(scored)
 
 
+def score_with_saved(observations: DataFrame, model_path: str) -> DataFrame:
+    """Score later observations against saved norms."""
+    norms = MotionNorms.load(observations.sparkSession, model_path)
+    return norms.score(to_features(observations)).select(*FEATURE_KEY, "aircraft_type", "score")
+
+
 def motion_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each observation's motion is for its class, with the top percent flagged."""
-    features = to_features(read_observations(spark, data_dir))
     reviews = read_table(spark, data_dir, "anomaly_reviews")
-    return score_motion(features, reviews, scratch_registry(spark))
+    return score_motion(read_observations(spark, data_dir), reviews, scratch_registry(spark))

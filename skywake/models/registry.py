@@ -34,7 +34,7 @@ class ModelRegistry:
         self._records = RunStore(spark, f"{path}/records", RECORD)
 
     def add(self, model: Saveable | None, settings: Mapping, quality: Mapping) -> None:
-        """Save a model, then record it. None stands for a fit that had nothing to learn from."""
+        """Save a model, then record it. With None, only the settings and quality are kept."""
         model_path = None
         if model is not None:
             model_path = f"{self.path}/models/{uuid.uuid4().hex}"
@@ -51,10 +51,13 @@ class ModelRegistry:
         """Every fit: `model_path`, `settings` and `quality` as JSON, and `run_id`."""
         return self._records.read()
 
-    def latest_model_path(self) -> str | None:
-        """Where the newest model lies, if there is any."""
+    def latest_model_path(self) -> str:
+        """Where the newest model lies."""
         saved = self.records().where(F.col("model_path").isNotNull())
-        return saved.agg(F.max_by("model_path", "run_id")).first()[0]
+        path = saved.agg(F.max_by("model_path", "run_id")).first()[0]
+        if path is None:
+            raise FileNotFoundError(f"no model has been saved in {self.path}")
+        return path
 
 
 def scratch_registry(spark: SparkSession) -> ModelRegistry:

@@ -47,6 +47,7 @@ def usual_routes(cells: DataFrame) -> DataFrame:
     aircraft = F.count_distinct("acft_id")
     fleets = cells.groupBy("aircraft_type").agg(aircraft.alias("fleet"))
     visitors = cells.groupBy(_PLACE).agg(aircraft.alias("visitors"))
+    # One row per class, of which the lookup has a handful.
     return visitors.join(F.broadcast(fleets), "aircraft_type")
 
 

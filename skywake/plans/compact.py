@@ -8,8 +8,8 @@ from skywake.functions import named
 from skywake.functions.time import instant, utc_date
 from skywake.operators.keys import first_with_totals
 from skywake.sources.dataset import read_contacts
+from skywake.sources.files import append_rows
 from skywake.sources.folder import Folder
-from skywake.sources.parquet import append_rows
 from skywake.sources.scratch import scratch_path
 
 

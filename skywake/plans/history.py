@@ -9,7 +9,7 @@ from skywake import schemas
 from skywake.functions.time import utc_date
 from skywake.operators.keys import first_per_key
 from skywake.plans.transform import OBSERVATION_KEY, PRECEDENCE
-from skywake.sources.parquet import concurrently
+from skywake.session import concurrently
 from skywake.sources.table import Table, by_date
 
 # All that rates and features need of an earlier contact.

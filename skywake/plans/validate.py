@@ -11,9 +11,9 @@ from skywake import schemas
 from skywake.functions import named
 from skywake.functions.time import epoch_ms
 from skywake.plans.snapshots import FAILED_STATUSES, is_contact, opens_file, unnest_snapshots
+from skywake.session import concurrently
 from skywake.sources.dataset import DATASET_AS_OF, read_landed
 from skywake.sources.landing import read_landing_folder
-from skywake.sources.parquet import concurrently
 from skywake.sources.runs import Run, RunStore
 from skywake.sources.scratch import cached, scratch_path
 from skywake.sources.table import Table, by_run

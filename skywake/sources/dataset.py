@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from skywake import schemas
+from skywake.sources.files import file_stream
 from skywake.sources.landing import read_landing_archive, spread
 
 TABLES = {
@@ -33,7 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a dataset as a stream of its files."""
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-    return spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark, TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,13 @@
-"""Small conveniences around Spark's Parquet reader and writer."""
+"""Small conveniences around Spark's file readers and Parquet writer."""
 
 import secrets
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Sequence
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-T = TypeVar("T")
-
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it fold away."""
@@ -41,11 +37,9 @@ def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return written.get["rows"]
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run independent Spark actions side by side, so that small ones share the cluster.
-
-    All have ended by the time this returns their results, or raises the first one's failure.
-    """
-    with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in started]
+def file_stream(
+    spark: SparkSession, schema: StructType | str, max_files: int | None = None
+) -> DataStreamReader:
+    """A reader that takes files of any age. By default Spark skips those a week behind the rest."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader

@@ -8,25 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywake import schemas
+from skywake.sources.files import file_stream
 
 # What the name of a snapshot file contains. Other files in the landing folder are not snapshots.
 SNAPSHOT_MARKER = "aircraft_"
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
 
-# Spark's file source skips files a week older than its newest, which would lose late deliveries.
-_ANY_AGE = {"maxFileAge": "36500d"}
-
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files directly in a landing folder. Spark leaves out empty and hidden ones."""
     return _as_landed(spark.read.format("binaryFile").load(path))
 
 
-def stream_landing_folder(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Each file of a landing folder once, as it appears, however old its modification time."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _as_landed(reader.options(**{**_ANY_AGE, **options}).load(path))
+def stream_landing_folder(
+    spark: SparkSession, path: str, max_files: int | None = None
+) -> DataFrame:
+    """Each file of a landing folder once, as it appears; at most `max_files` per micro-batch."""
+    return _as_landed(file_stream(spark, _BINARY_FILE, max_files).load(path, "binaryFile"))
 
 
 def read_landing_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skywake import schemas
+from skywake.sources.files import append_rows, file_stream, read_folders
 from skywake.sources.folder import Folder
-from skywake.sources.parquet import append_rows, read_folders
 
 # The format of a run's stamp, in which text order is time order.
 STAMP_FORMAT = "%Y%m%dT%H%M%SZ"
@@ -50,11 +50,10 @@ class RunStore:
         """The rows of one run, as they were written."""
         return self.read([run.run_id]).drop("run_id")
 
-    def stream(self, **options: str) -> DataFrame:
-        """Present and future runs as a stream; `options` are those of Spark's file source."""
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """Present and future runs as a stream of at most `max_files` files per micro-batch."""
         self.folder.create()
-        reader = self.spark.readStream.schema(self._stored_schema).options(**options)
-        return reader.parquet(self.folder.path)
+        return file_stream(self.spark, self._stored_schema, max_files).parquet(self.folder.path)
 
     def write(self, rows: DataFrame, label: str | None = None) -> Run:
         """Add a run that sorts after all earlier ones.

@@ -9,8 +9,8 @@ from pyspark.sql.types import DataType, DateType, StructType
 
 from skywake import schemas
 from skywake.functions.time import utc_date
+from skywake.sources.files import append_rows, read_folders
 from skywake.sources.folder import Folder
-from skywake.sources.parquet import append_rows, read_folders
 from skywake.sources.scratch import staged
 
 _WHOLE = ""

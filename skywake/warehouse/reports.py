@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skywake.functions import ColumnOrName, named
 from skywake.functions.means import mean_parts, merged_mean
-from skywake.sources.parquet import concurrently
+from skywake.session import concurrently
 from skywake.sources.runs import write_run
 from skywake.warehouse.load import read_loaded_star
 from skywake.warehouse.star import Star

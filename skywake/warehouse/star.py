@@ -13,7 +13,7 @@ from skywake import schemas
 from skywake.functions.aircraft import aircraft_class
 from skywake.functions.time import utc_date
 from skywake.operators.keys import first_per_key
-from skywake.sources.parquet import concurrently
+from skywake.session import concurrently
 from skywake.sources.table import Partitioning, Table, by_date
 
 log = logging.getLogger(__name__)

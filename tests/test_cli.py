@@ -29,11 +29,21 @@ def test_the_stages_one_by_one(run, landing_dir, tmp_path):
 
 
 def test_streams_can_be_chained(run, spark, landing_dir, tmp_path):
-    run("stream-validate", landing_dir, tmp_path, tmp_path / "first")
+    run("stream-validate", landing_dir, tmp_path, tmp_path / "first", "--max-files", 2)
+    assert len(list((tmp_path / "validated").glob("run_id=*"))) == 2
     run("stream-table", "state", tmp_path / "validated", tmp_path / "state", tmp_path / "second")
     assert cli.LiveState(spark, str(tmp_path / "state")).read().count() == 5
 
 
+def test_a_trained_model_scores_later_runs(run, landing_dir, small_data, tmp_path):
+    run("validate", landing_dir, tmp_path)
+    validated, registry = tmp_path / "validated", tmp_path / "registry"
+    with pytest.raises(FileNotFoundError, match="no model"):
+        run("score", "outliers", validated, registry, tmp_path / "scores")
+    run("train", "outliers", validated, f"{small_data}/anomaly_reviews.parquet", registry)
+    assert "rows=9" in run("score", "outliers", validated, registry, tmp_path / "scores")
+
+
 def test_a_query_is_shown_or_written(run, small_data, tmp_path):
     assert "aircraft_count" in run("query", "report_aircraft_by_class", small_data)
     assert "run_id=" in run("query", "assign_regions", small_data, "--output-dir", tmp_path)

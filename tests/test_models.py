@@ -4,21 +4,19 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from skywake import schemas
 from skywake.definitions import definition
-from skywake.models.anomalies import anomaly_features, classify_anomalies, with_probability
+from skywake.models.anomalies import anomaly_features, classify_anomalies, classify_with_saved
 from skywake.models.classes import infer_classes
 from skywake.models.experiments import CANDIDATES, fingerprint, run_experiments
 from skywake.models.forecast import backtest
-from skywake.models.outliers import MotionNorms, score_motion
+from skywake.models.outliers import score_motion, score_with_saved
 from skywake.models.profiles import PROFILE_INPUTS, cluster_flights
 from skywake.models.registry import ModelRegistry
 from skywake.models.routes import find_unusual_routes, unusual_routes
 from skywake.models.training import is_held_out, verdicts
-from skywake.plans.features import to_features
 from skywake.plans.transform import read_observations
 from skywake.sources.dataset import read_table
 from tests.compare import assert_same_rows, run_sql
@@ -68,34 +66,31 @@ def test_the_latest_decided_verdict_is_the_label(spark):
     assert column(verdicts(frame(spark, rows, schemas.REVIEW)), "label") == [False]
 
 
-def test_motion_scores_rank_anomalies_higher(spark, observed, reviews, registry):
-    features = to_features(observed)
-    scored = score_motion(features, reviews, registry)
+def test_motion_scores_rank_anomalies_higher(observed, reviews, registry):
+    scored = score_motion(observed, reviews, registry)
     assert_top_percent_flagged(scored)
     area = roc_area(records(scored.join(verdicts(reviews), KEY)), "score")
     assert area >= 0.75 and recorded_quality(registry)["roc_area"] == pytest.approx(area)
 
-    again = MotionNorms.load(spark, registry.latest_model_path()).score(features)
-    assert_same_rows(again.select(*KEY, "score"), scored.select(*KEY, "score"))
+    again = score_with_saved(observed, registry.latest_model_path())
+    assert_same_rows(again, scored.drop("flagged"))
 
 
 def test_tied_scores_are_flagged_by_address_and_time(spark, reviews, registry, scattered):
     rows = [contact(f"ab000{n % 3}", n) for n in range(401)]
     rows.append(contact("ab0009", 0, type_code="U2"))
-    scored = score_motion(to_features(observations(spark, rows)), reviews, registry)
+    scored = score_motion(observations(spark, rows), reviews, registry)
     assert scored.count() == len(rows)
     assert_top_percent_flagged(scored)
 
 
-def test_the_classifier_works_on_aircraft_it_has_not_seen(spark, observed, reviews, registry):
+def test_the_classifier_works_on_aircraft_it_has_not_seen(observed, reviews, registry):
     result = classify_anomalies(observed, reviews, registry)
     area = roc_area(records(result.where("held_out")), "probability")
     assert area >= 0.75 and recorded_quality(registry)["held_out_roc_area"] == pytest.approx(area)
 
     probabilities = result.select(*KEY, "probability")
-    saved = RandomForestClassificationModel.load(registry.latest_model_path())
-    again = with_probability(anomaly_features(observed), saved)
-    assert_same_rows(again.select(probabilities.columns), probabilities)
+    assert_same_rows(classify_with_saved(observed, registry.latest_model_path()), probabilities)
 
     blind = classify_anomalies(observed, reviews.where(~is_held_out("acft_id")), registry)
     assert_same_rows(blind.select(probabilities.columns), probabilities)
