@@ -10,18 +10,20 @@ from skywake.sources.scratch import materialize
 _MINHASHES = 32
 # Wide bands bring near-copies together where sets are crowded; narrow ones reach further.
 _BAND_WIDTHS = (4, 8, 16)
+# One token more or less changes a small set's MinHashes too much, so such sets get exact buckets.
+_SMALL_SET = 16
 _ROUNDING = 1e-9
 
 
 def best_matches(sets: DataFrame, min_similarity: float, slack: float) -> DataFrame:
-    """Match distinct sets, given as `id`, `tokens` and `owner`.
+    """Match distinct sets, given as `id`, sorted `tokens` and `owner`.
 
     A null owner stands for several: such a set is its own match, and can be anyone else's.
     Returns `id`, `match_id` and their exact `similarity`, which is at least `min_similarity`.
     Every set whose best possible match reaches `min_similarity + slack` gets one within `slack` of
     that best.
 
-    A first step, linear in the input, compares each set with the outermost members of its MinHash
+    A first step, linear in the input, compares each set with the outermost members of its hash
     buckets. That settles crowds of near-copies without pairing them all. Sets that could still
     gain more than `slack` then get an exact search for just such a gain, through their rarest
     tokens (prefix and position filters; Xiao, Wang, Lin and Yu, WWW 2008).
@@ -43,7 +45,8 @@ def _wants_match() -> Column:
     return F.col("owner").isNotNull() & ~F.equal_null("owner", "match.owner")
 
 
-def _bucket_candidates(sets: DataFrame, min_similarity: float) -> DataFrame:
+def _in_buckets(sets: DataFrame) -> DataFrame:
+    """A row per set and `bucket`: its MinHash bands, itself and, if small, itself less a token."""
     signature = F.transform(
         F.sequence(F.lit(1), F.lit(_MINHASHES)),
         lambda seed: F.array_min(F.transform("tokens", lambda token: F.xxhash64(seed, token))),
@@ -53,11 +56,16 @@ def _bucket_candidates(sets: DataFrame, min_similarity: float) -> DataFrame:
         for width in _BAND_WIDTHS
         for start in range(0, _MINHASHES, width)
     ]
-    members = materialize(
-        sets.withColumn("signature", signature).select(
-            "owner", "id", "size", F.explode(F.array(*bands)).alias("bucket")
-        )
+    less_one = F.transform("tokens", lambda token: F.xxhash64(F.array_remove("tokens", token)))
+    buckets = F.concat(
+        F.array(*bands, F.xxhash64("tokens")),
+        F.when(F.col("size") <= _SMALL_SET, less_one).otherwise(F.array()),
     )
+    return sets.withColumn("signature", signature).withColumn("bucket", F.explode(buckets))
+
+
+def _bucket_candidates(sets: DataFrame, min_similarity: float) -> DataFrame:
+    members = materialize(_in_buckets(sets).select("owner", "id", "size", "bucket"))
     # If a bucket has several owners, its first or its last member is of another than one's own.
     member = F.struct("owner", "id", "size")
     ends = members.groupBy("bucket").agg(F.array(F.min(member), F.max(member)).alias("ends"))
@@ -78,7 +86,9 @@ def _prefix_candidates(sets: DataFrame, lowest_target: float) -> DataFrame:
         .withColumn("left", F.col("size") - F.row_number().over(rarest_first) + 1)
         .where(F.col("left") >= lowest_target * F.col("size") - _ROUNDING)
     )
-    probes = prefixes.where(F.col("left") >= F.col("target") * F.col("size") - _ROUNDING)
+    # No other set comes closer than one with a single token more.
+    own_ceiling = F.least(F.col("left") / F.col("size"), F.col("size") / (F.col("size") + 1))
+    probes = prefixes.where(own_ceiling >= F.col("target") - _ROUNDING)
     index = prefixes.select("token", F.struct("id", "owner", "size", "left").alias("match"))
 
     most_shared = F.least("left", "match.left")

@@ -1,6 +1,5 @@
 """The whole chain in one call: validate, clean, load and report."""
 
-import logging
 from datetime import datetime
 from typing import NamedTuple
 
@@ -26,8 +25,6 @@ from skywake.warehouse.load import copy_of_stored_warehouse, read_star
 from skywake.warehouse.reports import write_reports
 from skywake.warehouse.star import FACT_KEY, LoadReport, Star, Warehouse
 
-log = logging.getLogger(__name__)
-
 
 class CycleReport(NamedTuple):
     """What each stage of one cycle did."""
@@ -59,7 +56,9 @@ class Cycle:
             history = history.unionByName(self.archive.select(history.columns))
         cleaning = transform(history, self.clean_runs)
         load = self.warehouse.load(self.clean_runs.read([cleaning.run.run_id]))
-        write_reports(self.warehouse.read(), f"{self.warehouse.path}/reports")
+        star = self.warehouse.read()
+        star.register_views()
+        write_reports(star, f"{self.warehouse.path}/reports")
         return CycleReport(validation, cleaning, load)
 
 

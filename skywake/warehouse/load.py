@@ -22,8 +22,14 @@ from skywake.warehouse.star import FACT_KEY, LoadReport, Star, Warehouse, to_air
 
 
 def load_folder(spark: SparkSession, clean_dir: str, warehouse_dir: str) -> LoadReport:
-    """Load every clean run into a warehouse, creating it if absent. A second load adds nothing."""
-    return Warehouse(spark, warehouse_dir).load(RunStore(spark, clean_dir, schemas.CLEAN).read())
+    """Load every clean run into a warehouse, creating it if absent. A second load adds nothing.
+
+    Afterwards the three tables can be queried by name in the session.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    report = warehouse.load(RunStore(spark, clean_dir, schemas.CLEAN).read())
+    warehouse.read().register_views()
+    return report
 
 
 def resume_load(warehouse: Warehouse, clean_runs: RunStore) -> DataFrame:

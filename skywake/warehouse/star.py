@@ -50,7 +50,7 @@ class Star(NamedTuple):
         return facts.join(self.aircraft.select(schemas.AIRCRAFT.names), "aircraft_id")
 
     def register_views(self) -> None:
-        """Make the tables, and the flat `activity_with_aircraft`, queryable in this session."""
+        """Name these contents, and the flat `activity_with_aircraft`, for SQL in this session."""
         self.aircraft.createOrReplaceTempView("dim_aircraft")
         self.locations.createOrReplaceTempView("dim_location")
         self.facts.createOrReplaceTempView("fact_aircraft_activity")
@@ -133,7 +133,6 @@ class Warehouse:
         rows = clean.withColumnRenamed("run_id", "load_id")
         aircraft_added, regions_added = self.insert_dimensions(rows)
         facts_added = self.insert_facts(to_facts(rows, "load_id"))
-        self.read().register_views()
         report = LoadReport(aircraft_added, regions_added, facts_added)
         log.info("loaded: %s", report)
         return report

@@ -1,5 +1,8 @@
 """Parsing and unnesting. The damaged files here are made up on purpose."""
 
+import json
+import random
+
 import pytest
 
 from skywake.plans.snapshots import audit_files, is_contact, opens_file, unnest_snapshots
@@ -74,6 +77,44 @@ def test_every_file_gets_its_status(spark):
     assert_same_rows(unnest_snapshots(files).where(opens_file()).select(audit.columns), audit)
 
 
+def mutations(count):
+    """Every prefix of a sound snapshot, and copies of it with a few bytes changed."""
+    sound = (
+        b'{"msg": [1, {"a": "\\u00e9"}], "ac": [{"hex": "ab0001", "gs": -1.5e2, "x": [true, "y"],'
+        b' "baro_rate": 64, "lastPosition": {"lat": 0.5, "n": null}}, {"r": "\xc3\xa9"}],'
+        b' "now": 10}'
+    )
+    rng = random.Random(10)
+    yield from (sound[:length] for length in range(1, len(sound) + 1))
+    for _ in range(count):
+        changed = bytearray(sound)
+        for _ in range(rng.randint(1, 3)):
+            start = rng.randrange(len(changed))
+            junk = rng.choices(b'{}[]",:\\ \n\x00\x0c01.e-+/#\xc3', k=rng.randint(0, 2))
+            changed[start : start + rng.randint(0, 2)] = junk
+        yield bytes(changed)
+
+
+def status_by_python(payload):
+    try:
+        document = json.loads(payload.decode())
+        contacts = document["ac"]
+        sound = type(document["now"]) in (int, float) and isinstance(contacts, list)
+    except UnicodeDecodeError:
+        return "bad_encoding"
+    except (ValueError, KeyError, TypeError):
+        return "bad_content"
+    return "read" if sound and all(isinstance(raw, dict) for raw in contacts) else "bad_content"
+
+
+def test_damaged_files_are_judged_as_python_would(spark):
+    files = {f"aircraft_{n}": payload for n, payload in enumerate(mutations(5000))}
+    rows = landed(spark, files)
+    for judged in (audit_files(rows), unnest_snapshots(rows).where(opens_file())):
+        statuses = {files[row["file_name"]]: row["status"] for row in records(judged)}
+        assert statuses == {payload: status_by_python(payload) for payload in files.values()}
+
+
 def test_only_snapshot_names_are_read(spark):
     names = ["AIRCRAFT_1.json", "other.json", "x_aircraft_1.bak"]
     audit = audit_files(landed(spark, dict.fromkeys(names, b'{"now": 7, "ac": [{}, {}]}')))
