@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skywake.functions import named
 from skywake.functions.geo import EARTH_RADIUS_NM, great_circle_nm
 from skywake.functions.time import millis_between
+from skywake.sources.scratch import materialize
+
+BLOCK_SIZE = 250
 
 # An axis of the grid: a point's coordinate, and how far apart two close points may be on it.
 Axis = tuple[Column, float]
@@ -41,23 +45,36 @@ def first_shared_cell(spilled: str, other_spilled: str) -> Column:
     return F.col(spilled).bitwiseAND(F.col(other_spilled)) == 0
 
 
-def nearby_pairs(points: DataFrame, max_nm: float, max_feet: int, max_ms: int) -> DataFrame:
+def nearby_pairs(
+    points: DataFrame, max_nm: float, max_feet: int, max_ms: int, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Each pair of observations of different aircraft within all three tolerances, once.
 
     The columns are `acft_a` < `acft_b`, their observations as the structs `a` and `b`, and
     `distance_nm`. The grid splits a busy place by time and height, and a busy moment by place.
     Each aircraft's points in a cell, at most one per millisecond, travel as one row, so they are
-    never compared with each other.
+    never compared with each other. Most cells hold a single aircraft and never reach the join. A
+    crowded one is cut into blocks of aircraft, and each pair of blocks is a join key of its own.
     """
     axes = [*space_time_axes(max_nm, max_ms), (F.col("alt_baro"), max_feet)]
-    visits = (
+    point = F.struct("observed_at", "lat", "lon", "alt_baro", "spilled")
+    cell = Window.partitionBy("cell")
+    visits = materialize(
         in_grid(points, axes, cell_width=4)
+        .repartition("cell")
         .groupBy("cell", "acft_id")
-        .agg(F.collect_list(F.struct("observed_at", "lat", "lon", "alt_baro", "spilled")))
+        .agg(F.collect_list(point).alias("points"))
+        .withColumn("company", F.count("*").over(cell) - 1)
+        .where("company > 0")
+        .withColumn("block", F.floor((F.rank().over(cell.orderBy("acft_id")) - 1) / block_size))
     )
+    later_blocks = F.explode(F.sequence("block", F.floor(F.col("company") / block_size)))
+    earlier_blocks = F.explode(F.sequence(F.lit(0), "block"))
+    lower = named(block_a="block", block_b=later_blocks, acft_a="acft_id", a="points")
+    higher = named(block_a=earlier_blocks, block_b="block", acft_b="acft_id", b="points")
     return (
-        visits.toDF("cell", "acft_a", "a")
-        .join(visits.toDF("cell", "acft_b", "b").hint("merge"), "cell")
+        visits.select("cell", *lower)
+        .join(visits.select("cell", *higher).hint("merge"), ["cell", "block_a", "block_b"])
         .where("acft_a < acft_b")
         .withColumn("a", F.explode("a"))
         .withColumn("b", F.explode("b"))

@@ -119,11 +119,10 @@ def runs(
 
     local = Window.partitionBy(*in_slice).orderBy("started_at")
     enclosed = F.lag(label).over(local).isNotNull() & F.lead(label).over(local).isNotNull()
-    pieces = pieces.withColumn("_enclosed", enclosed)
-    joined = _merge_adjacent(
-        pieces.where("NOT _enclosed"), timeline.keys, label, continues_across_slices, measures
-    )
-    whole = pieces.where("_enclosed").select(joined.columns).unionByName(joined)
+    # Enclosed runs are complete and stay with their slice. The others meet under a null slice.
+    pieces = pieces.withColumn("_home", F.when(enclosed, F.col(SLICE)))
+    homes = (*timeline.keys, "_home")
+    whole = _merge_adjacent(pieces, homes, label, continues_across_slices, measures)
     return whole.select(*timeline.keys, label, *M.results(measures))
 
 

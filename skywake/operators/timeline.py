@@ -36,8 +36,8 @@ class Timeline:
         return rows.withColumn(SLICE, period(self.time, SLICE_MS))
 
     def partitioned(self, rows: DataFrame) -> DataFrame:
-        """Slice and shuffle once for several steps. The rows may hold a few copies of a time."""
-        return self.sliced(rows).repartition(*self.keys, SLICE)
+        """Like `sliced`, but shuffle now, so that later steps and branches share the shuffle."""
+        return rows if SLICE in rows.columns else self.sliced(rows).repartition(*self.keys, SLICE)
 
     def within_slice(self) -> WindowSpec:
         """The rows of one slice of one series, in time order."""
@@ -68,7 +68,7 @@ def with_neighbours(
         return reduce(operator.and_, found)
 
     reach = behind + ahead
-    marked = timeline.sliced(rows).withColumns(
+    marked = timeline.partitioned(rows).withColumns(
         {**columns(local), "_settled": has_rows(behind, ahead), "_edge": ~has_rows(reach, reach)}
     )
     across = dict(columns(Window.partitionBy(*timeline.keys).orderBy(timeline.time)))

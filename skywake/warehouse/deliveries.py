@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skywake import schemas
-from skywake.operators.keys import first_per_key, first_with_totals
+from skywake.operators.keys import first_per_key
 from skywake.operators.timeline import SLICE, TRACK, Timeline
 from skywake.plans.history import HISTORY, TrackHistory
 from skywake.plans.transform import (
@@ -40,31 +40,43 @@ def clean_as_delivered(batch: DataFrame, known: DataFrame, deliveries: Sequence[
     follows the size of the batch. The result's `run_id` names the delivery.
     """
     names = F.lit(list(deliveries))
-    contacts = TRACK.sliced(
+    contacts = (
         batch.withColumn("step", F.array_position(names, F.col("delivery")).cast("int"))
         .drop("delivery")
         .unionByName(known.withColumn("step", F.lit(0)), allowMissingColumns=True)
     )
 
-    visible_in = F.sequence(F.greatest(F.array_min("steps"), F.lit(1)), F.lit(len(deliveries)))
+    # A contact is its key's observation from its own step until one of higher precedence arrives.
+    copies = Window.partitionBy("observed_at", "acft_id", SLICE).orderBy(*PRECEDENCE)
+    better = copies.rowsBetween(Window.unboundedPreceding, -1)
+    every = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    arrival = F.min("step")
+    observations = (
+        TRACK.partitioned(contacts)
+        .withColumns({"beaten_at": arrival.over(better), "first_step": arrival.over(every)})
+        .join(_views(contacts, len(deliveries)), ["acft_id", SLICE])
+        .where("step <= view AND (beaten_at IS NULL OR view < beaten_at)")
+    )
+    clean = with_labels(with_motion(observations, Timeline(("acft_id", "view"), "observed_at")))
+    new = clean.where("first_step = view").withColumn("run_id", F.element_at(names, F.col("view")))
+    return new.select(*[name for name in schemas.CLEAN.names if name in new.columns], "run_id")
+
+
+def _views(contacts: DataFrame, steps: int) -> DataFrame:
+    """Each aircraft's hours, once for every `view`, numbered from 1, that needs them."""
+    visible_in = F.sequence(F.greatest(F.array_min("steps"), F.lit(1)), F.lit(steps))
     touched = F.array_contains("steps", F.col("view"))
     next_is_touched = F.lead(touched).over(Window.partitionBy("acft_id", "view").orderBy(SLICE))
-    views = (
-        contacts.groupBy("acft_id", SLICE)
+    return (
+        TRACK.sliced(contacts)
+        .groupBy("acft_id", SLICE)
         .agg(F.collect_set("step").alias("steps"))
         .withColumn("view", F.explode(visible_in))
-        .select("acft_id", SLICE, "view", (touched | next_is_touched).alias("needed"))
+        .withColumn("needed", touched | next_is_touched)
         .where("needed")
-        .drop("needed")
+        .select("acft_id", SLICE, "view")
     )
 
-    visible = TRACK.partitioned(contacts).join(views, ["acft_id", SLICE]).where("step <= view")
-    observations = first_with_totals(
-        visible, ["view", SLICE, *OBSERVATION_KEY], PRECEDENCE, first_step=F.min("step")
-    )
-    clean = with_labels(with_motion(observations, Timeline(("acft_id", "view"), "observed_at")))
-    return clean.where("first_step = view").withColumn("run_id", F.element_at(names, F.col("view")))
-
 
 def load_deliveries(
     contacts: DataFrame, deliveries: Sequence[str], warehouse: Warehouse

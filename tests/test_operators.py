@@ -128,7 +128,8 @@ def test_page_rank_equals_the_matrix_iteration(spark):
     assert [row["score"] for row in records(ranked, "node")] == pytest.approx(scores, rel=1e-12)
 
 
-def test_nearby_pairs_equal_brute_force_at_the_seams(spark, scattered):
+@pytest.mark.parametrize("block_size", [2, 250])
+def test_nearby_pairs_equal_brute_force_at_the_seams(spark, scattered, block_size):
     rng = random.Random(7)
     rows = []
     for number in range(450):
@@ -154,9 +155,9 @@ def test_nearby_pairs_equal_brute_force_at_the_seams(spark, scattered):
         and abs(a["alt_baro"] - b["alt_baro"]) <= 1000
         and 2 * 3440 * math.asin(math.dist(direction(a), direction(b)) / 2) <= 2
     ]
-    pairs = nearby_pairs(observations(spark, rows), 2, 1000, 10_000).select("a.lat", "b.lat")
+    pairs = nearby_pairs(observations(spark, rows), 2, 1000, 10_000, block_size)
     assert len(expected) > 500
-    assert sorted(map(sorted, pairs.collect())) == sorted(expected)
+    assert sorted(map(sorted, pairs.select("a.lat", "b.lat").collect())) == sorted(expected)
 
 
 @pytest.mark.parametrize("max_broadcast_edges", [0, 10**6])

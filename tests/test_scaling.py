@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from skywake.operators.timeline import with_previous, with_recent
-from skywake.plans.transform import read_observations, to_clean
+from skywake.plans.features import to_features
+from skywake.plans.transform import read_observations, with_motion
 from skywake.queries import QUERIES
-from skywake.sources.dataset import read_contacts
 from skywake.sources.scratch import materialize
 from skywake.warehouse.load import read_star
 
@@ -42,9 +42,11 @@ def test_no_python_no_cross_join_and_no_single_partition(spark, small_data, fina
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_cleaning_scans_once_and_merges_copies_before_shuffling(spark, small_data, final_plan):
-    plan = final_plan(to_clean(read_contacts(spark, small_data)))
-    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+@pytest.mark.parametrize("step", [with_motion, to_features])
+def test_tracks_are_scanned_and_sliced_once(spark, small_data, final_plan, step):
+    plan = final_plan(step(read_observations(spark, small_data)))
+    assert plan.count("FileScan") == 1
+    assert re.search("ReusedExchange.*time_slice", plan)
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
