@@ -50,7 +50,10 @@ def density_grid(observations: DataFrame, levels: Sequence[int] = ZOOM_LEVELS) -
 
 
 def busiest_aircraft(observations: DataFrame, places: int = 10) -> DataFrame:
-    """The aircraft with the most flying time in each region; ties go to the lower address."""
+    """The aircraft with the most flying time in each region; ties go to the lower address.
+
+    Spark keeps only `places` rows per region and partition before it gathers a region's ranking.
+    """
     ranking = Window.partitionBy("region").orderBy(F.desc("airborne_ms"), "acft_id")
     return (
         with_recent(observations, ["observed_at", "on_ground"], FLIGHT_GAP_MS)

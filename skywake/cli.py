@@ -90,6 +90,11 @@ def _verify(spark: SparkSession, warehouse_dir: str) -> None:
     Warehouse(spark, warehouse_dir).verify()
 
 
+def _merge_files(spark: SparkSession, warehouse_dir: str, date: str) -> str:
+    """Rewrite the facts of a date (yyyy-mm-dd) into few files, after a stream has added many."""
+    return f"{Warehouse(spark, warehouse_dir).facts.merge_files([date])} facts rewritten"
+
+
 def _superseded(spark: SparkSession, warehouse_dir: str) -> str:
     """List the warehouse folders that updates have replaced, for housekeeping."""
     tables = Warehouse(spark, warehouse_dir).tables.values()
@@ -218,6 +223,7 @@ COMMANDS: dict[str, Callable] = {
     "repair-rates": _repair_rates,
     "refresh-aircraft": _refresh_aircraft,
     "verify": _verify,
+    "merge-files": _merge_files,
     "superseded": _superseded,
     "publish": _publish,
     "stream-validate": _stream_validate,

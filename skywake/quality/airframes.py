@@ -63,7 +63,8 @@ def split_airframes(observations: DataFrame) -> DataFrame:
 
 
 def _shared_addresses(rows: DataFrame) -> DataFrame:
-    by_registration = registration_switches(rows).where("is_shared")
+    # One airframe can be re-registered and change back. Several keep taking turns.
+    by_registration = registration_switches(rows).where("switches >= 2 * registrations")
     hourly_jumps = impossible_moves(rows).groupBy("acft_id", period("observed_at", HOUR_MS)).count()
     by_position = hourly_jumps.where(F.col("count") >= SHARED_JUMPS_PER_HOUR)
     return by_registration.select("acft_id").union(by_position.select("acft_id")).distinct()

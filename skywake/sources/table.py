@@ -143,6 +143,10 @@ class Table:
         path = self._location(revision, _WHOLE).path
         return append_rows(self._arrange(rows), path, self._partition_columns)
 
+    def merge_files(self, partitions: Collection[str]) -> int:
+        """Rewrite partitions that many small inserts have fragmented, and count their rows."""
+        return self.replace(self.read(partitions)) if self.locations().keys() & partitions else 0
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self.partitioning:
             rows = rows.withColumn(self.partitioning.name, self.partitioning.value)

@@ -20,6 +20,9 @@ from skywake.sources.runs import RunStore, stamp_after
 from skywake.sources.scratch import scratch_path
 from skywake.warehouse.star import FACT_KEY, LoadReport, Star, Warehouse, to_aircraft
 
+# An aircraft's first contact in this order is its first observation, so copies need no merging.
+_FIRST_CONTACT = ("observed_at", *PRECEDENCE)
+
 
 def load_folder(spark: SparkSession, clean_dir: str, warehouse_dir: str) -> LoadReport:
     """Load every clean run into a warehouse, creating it if absent. A second load adds nothing.
@@ -69,8 +72,7 @@ def preview_load(stored: Star, contacts: DataFrame) -> Star:
             speed=mph("gs"),
         )
     )
-    # An aircraft's first contact in this order is its first observation, so none need merging.
-    aircraft = to_aircraft(with_observed_at(contacts), ["observed_at", *PRECEDENCE])
+    aircraft = to_aircraft(with_observed_at(contacts), _FIRST_CONTACT)
     return Star(
         extended(stored.aircraft, aircraft, "aircraft_id"),
         extended(stored.locations, facts.select("region").distinct(), "region"),
@@ -105,9 +107,8 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.facts.read().select(schemas.FACT.names)
 
 
-def _as_one_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    observations = with_labels(read_observations(spark, data_dir))
-    return observations.withColumn("load_id", F.lit(stamp_after([])))
+def _as_one_load(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("load_id", F.lit(stamp_after([])))
 
 
 def _marking_new(dimension: DataFrame) -> DataFrame:
@@ -118,7 +119,8 @@ def load_aircraft_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add newly seen aircraft to the stored dimension, leaving stored ones as they are."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     warehouse.create(aircraft=read_table(spark, data_dir, "stored_aircraft"))
-    warehouse.insert_aircraft(_as_one_load(spark, data_dir))
+    contacts = with_observed_at(read_contacts(spark, data_dir))
+    warehouse.insert_aircraft(_as_one_load(contacts), _FIRST_CONTACT)
     return _marking_new(warehouse.aircraft.read())
 
 
@@ -126,5 +128,5 @@ def load_location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the regions in which aircraft were observed to the stored dimension."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     warehouse.create(locations=read_table(spark, data_dir, "stored_locations"))
-    warehouse.insert_regions(_as_one_load(spark, data_dir))
+    warehouse.insert_regions(_as_one_load(with_labels(read_observations(spark, data_dir))))
     return _marking_new(warehouse.locations.read())

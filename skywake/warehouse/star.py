@@ -142,10 +142,10 @@ class Warehouse:
         inserts = (self.insert_aircraft, self.insert_regions)
         return concurrently(self.spark, *[partial(insert, observations) for insert in inserts])
 
-    def insert_aircraft(self, observations: DataFrame) -> int:
-        """Add each unseen aircraft as it was first observed, nulls included."""
-        identified = observations.where(F.col("acft_id").isNotNull())
-        first_seen = to_aircraft(identified, ["load_id", "observed_at"], "load_id")
+    def insert_aircraft(self, rows: DataFrame, order: Sequence[str] = ("observed_at",)) -> int:
+        """Add each unseen aircraft as its first row in `order` shows it, nulls included."""
+        identified = rows.where(F.col("acft_id").isNotNull())
+        first_seen = to_aircraft(identified, ["load_id", *order], "load_id")
         return self.aircraft.insert_missing(first_seen)
 
     def insert_regions(self, observations: DataFrame) -> int:

@@ -37,7 +37,7 @@ def test_interleaved_airframes_are_told_apart(spark):
         *flying("000001", 14, 5.0, 10.0, 10001, sometimes(callsign="THREE")),
         *flying("000002", 0, 0.0, 178.0, 10002, sometimes()),
         *flying("000002", 30, 9.0, 50.0, 10003, sometimes()),
-        *flying("ab0001", 0, 0.0, 0.0, 10004, lambda minute: {"registration": f"R-{minute // 30}"}),
+        *flying("ab0001", 0, 0.0, 0.0, 10004, lambda minute: {"registration": "ABA"[minute // 20]}),
     ]
     assigned = records(split_airframes(observations(spark, rows)))
     tracks = Counter((row["alt_baro"], row["airframe_id"]) for row in assigned)

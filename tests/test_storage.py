@@ -62,6 +62,14 @@ def test_updates_leave_earlier_readers_and_files_alone(table, rows):
     assert len(table.superseded()) == 1
 
 
+def test_merging_files_keeps_the_rows(table, rows):
+    for number, value in enumerate("abc"):
+        table.append(rows({number: value}))
+    assert table.merge_files(["1999-01-01"]) == 0
+    assert table.merge_files(table.locations()) == 3
+    assert values(table) == "abc" and len(table.read().inputFiles()) == 1
+
+
 def test_a_failed_update_is_not_seen(table, rows):
     table.append(rows({1: "a", 11: "b"}))
     with pytest.raises(PySparkException):
