@@ -16,7 +16,7 @@ from skywake.sources.scratch import cached, staged
 
 SEED = 7
 
-_ROWS_PER_TASK = 250_000
+_ROWS_PER_TASK = 20_000
 _LARGEST_INPUT = 1e30
 
 

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns exactly what its SQL definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skywake.definitions import definition, is_defined
@@ -9,10 +11,25 @@ from tests.compare import assert_same_rows, run_sql
 DEFINED = [name for name in QUERIES if is_defined(name)]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The results of the selected cases. Each leaves most cores idle, so several run at once."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (name, data): pool.submit(run, name, request.getfixturevalue(data))
+        for name, data in ((case["name"], case["data"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    expected = run_sql(data_dir, definition(name))
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+def test_query_matches_its_definition(results, request, name, data):
+    expected = run_sql(request.getfixturevalue(data), definition(name))
+    assert_same_rows(results[name, data].result(), expected)
     assert len(expected) or data == "small_data", "the awkward data should exercise every query"
