@@ -22,7 +22,7 @@ TAIL = 0.1
 # One observation in this many is flagged.
 FLAG_ONE_IN = 100
 
-_ACCURACY = 2000
+_ACCURACY = 500
 
 
 @dataclass(frozen=True)

@@ -28,7 +28,7 @@ def with_containing(
     index = index.drop("_edges").hint("broadcast" if small else "merge")
 
     cell = cell_key(_cell_of(F.col("lat")), _cell_of(F.col("lon")))
-    holding = F.filter("_candidates", lambda candidate: _encloses(candidate["edges"]))
+    holding = F.filter("_candidates", lambda c: c["edges"].isNull() | _encloses(c["edges"]))
     return (
         points.withColumn("_cell", cell)
         .join(index, "_cell", "left")
@@ -41,7 +41,11 @@ def _cell_of(coordinate: Column) -> Column:
 
 
 def _edge_index(polygons: DataFrame) -> DataFrame:
-    """For each grid cell, the polygons that may reach it, with the edges in or due east of it."""
+    """For each grid cell, the polygons that reach it, with their edges in or due east of it.
+
+    A cell that no edge enters is wholly inside or outside, as its centre is. It is then listed with
+    null edges, or not at all, so only points near an outline are tested.
+    """
     following = F.concat(F.slice("vertices", 2, F.size("vertices")), F.slice("vertices", 1, 1))
     outline = F.zip_with(
         "vertices",
@@ -56,6 +60,10 @@ def _edge_index(polygons: DataFrame) -> DataFrame:
     def reaches_cell(edge: Column) -> Column:
         return _cell_of(F.greatest(edge["lon1"], edge["lon2"])) >= F.col("cell_lon")
 
+    def enters_cell(edge: Column) -> Column:
+        return _cell_of(F.least(edge["lon1"], edge["lon2"])) <= F.col("cell_lon")
+
+    centre = {axis: (F.col(f"cell_{axis}") + 0.5) / _CELLS_PER_DEGREE for axis in ("lat", "lon")}
     return (
         polygons.select(attributes.alias("polygon"), F.explode(outline).alias("edge"))
         .withColumn("cell_lat", F.explode(bands))
@@ -63,10 +71,13 @@ def _edge_index(polygons: DataFrame) -> DataFrame:
         .agg(*named(edges=F.collect_list("edge"), span=F.sequence(west, east)))
         .withColumn("cell_lon", F.explode("span"))
         .withColumn("edges", F.filter("edges", reaches_cell))
+        .withColumns({**centre, "on_outline": F.exists("edges", enters_cell)})
+        .where(F.col("on_outline") | _encloses(F.col("edges")))
+        .withColumn("edges", F.when(F.col("on_outline"), F.col("edges")))
         .groupBy(cell_key("cell_lat", "cell_lon").alias("_cell"))
         .agg(
             F.collect_list(F.struct("polygon", "edges")).alias("_candidates"),
-            F.sum(F.size("edges")).alias("_edges"),
+            F.sum(F.coalesce(F.array_size("edges"), F.lit(1))).alias("_edges"),
         )
     )
 
@@ -75,15 +86,14 @@ def _encloses(edges: Column) -> Column:
     """Whether a ray due east from the point crosses an odd number of edges, or starts on one."""
     lat, lon = F.col("lat"), F.col("lon")
 
-    def side(e: Column) -> Column:
-        return (e.lon2 - e.lon1) * (lat - e.lat1) - (e.lat2 - e.lat1) * (lon - e.lon1)
-
-    def crosses(e: Column) -> Column:
-        return ((e.lat1 > lat) != (e.lat2 > lat)) & ((side(e) > 0) == (e.lat2 > e.lat1))
-
-    def touches(e: Column) -> Column:
+    def crossings(e: Column) -> Column:
+        """1 or 0, or null for a point on the edge, which then makes the whole sum null."""
+        side = (e.lon2 - e.lon1) * (lat - e.lat1) - (e.lat2 - e.lat1) * (lon - e.lon1)
         within_lat = lat.between(F.least(e.lat1, e.lat2), F.greatest(e.lat1, e.lat2))
         within_lon = lon.between(F.least(e.lon1, e.lon2), F.greatest(e.lon1, e.lon2))
-        return (side(e) == 0) & within_lat & within_lon
+        crosses = ((e.lat1 > lat) != (e.lat2 > lat)) & ((side > 0) == (e.lat2 > e.lat1))
+        touches = within_lon & (side == 0)
+        return F.when(~within_lat, 0).when(touches, None).when(crosses, 1).otherwise(0)
 
-    return (F.size(F.filter(edges, crosses)) % 2 == 1) | F.exists(edges, touches)
+    total = F.aggregate(edges, F.lit(0), lambda so_far, edge: so_far + crossings(edge))
+    return F.coalesce(total % 2 == 1, F.lit(True))
