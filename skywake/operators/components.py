@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from itertools import count
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -11,23 +11,25 @@ from skywake import schemas
 from skywake.operators.batches import map_batches
 from skywake.sources.scratch import materialize
 
+# What one task joins up in about a second and 100 MB.
+TASK_EDGES = 250_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """For undirected edges `src` to `dst`, each `node` with `component`, the lowest it can reach.
 
     Each pass merges every node into a stand-in, the node of lowest hash that it is known to reach.
     That shrinks the graph by a constant share in expectation, so the number of passes grows with
-    the logarithm of a component's size, whatever its shape. No task ever holds a whole component.
+    the logarithm of a component's size, whatever its shape. Once no more than `task_edges` edges
+    are left, one task ends the work; none ever holds more, however large a component is.
     """
     edges = materialize(edges.select("src", "dst"))
     passes = []
-    for seed in count():
-        passes.append(materialize(_stand_ins(edges, seed)))
+    while edges.count() > task_edges:
+        passes.append(materialize(_stand_ins(edges, seed=len(passes))))
         edges = materialize(_merge_nodes(edges, passes[-1]))
-        if edges.isEmpty():
-            break
 
-    labels = passes.pop()
+    labels = materialize(_last_stand_ins(edges))
     while passes:
         later = labels.toDF("stand_in", "later")
         traced = passes.pop().join(later, "stand_in", "left")
@@ -37,17 +39,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _stand_ins(edges: DataFrame, seed: int) -> DataFrame:
-    ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
     # Ranges keep nearby nodes together, and spread the edges of a hub over several tasks.
     arcs = (
         edges.union(edges.select("dst", "src"))
         .repartitionByRange("src", "dst")
         .sortWithinPartitions("src")
-        .withColumns(ranks)
     )
-    kind = edges.schema["src"].dataType
-    roots = map_batches(arcs, _batch_roots, schemas.schema(node=kind, root=kind, rank=schemas.LONG))
-    return roots.groupBy("node").agg(F.min_by("root", "rank").alias("stand_in"))
+    return _roots(arcs, seed).groupBy("node").agg(F.min_by("root", "rank").alias("stand_in"))
+
+
+def _last_stand_ins(edges: DataFrame) -> DataFrame:
+    together = edges.coalesce(1).withColumn("batch", F.lit(0))
+    return _roots(together, seed=0, whole=["batch"]).select("node", F.col("root").alias("stand_in"))
+
+
+def _roots(arcs: DataFrame, seed: int, whole: Sequence[str] = ()) -> DataFrame:
+    ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
+    kind = arcs.schema["src"].dataType
+    schema = schemas.schema(node=kind, root=kind, rank=schemas.LONG)
+    return map_batches(arcs.withColumns(ranks), _batch_roots, schema, whole)
 
 
 def _batch_roots(arcs: pd.DataFrame) -> pd.DataFrame:

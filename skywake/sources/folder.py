@@ -23,6 +23,11 @@ class Folder:
         system, path = self._resolve()
         return system.exists(path)
 
+    def uri(self) -> str:
+        """The path with its scheme and host, for libraries that do not know Hadoop's defaults."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a glob pattern."""
         system, path = (self / pattern)._resolve()

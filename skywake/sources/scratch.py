@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skywake.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -35,8 +36,8 @@ class _Intermediate(Folder):
     def __init__(self, spark: SparkSession):
         super().__init__(spark, scratch_path(spark, "intermediate"))
 
-    def hold(self, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(self.path)
+    def hold(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
+        rows.write.parquet(self.path, compression=compression)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def remove(self) -> None:
@@ -60,11 +61,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """Like `materialize`, but the table goes when the block ends, as a long stream needs."""
     folder = _Intermediate(rows.sparkSession)
     try:
-        yield folder.hold(rows)
+        yield folder.hold(rows, compression)
     finally:
         folder.remove()
 
@@ -76,3 +77,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as the action ends.
+
+    Otherwise they stay until a garbage collection, and a chain of steps needs the disk of all.
+    """
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
