@@ -1,6 +1,7 @@
 """A robust-pruned proximity graph over one shard of vectors (Vamana; Subramanya et al., 2019).
 
-Points are unit vectors, so that a larger inner product means a smaller distance. Nodes are row
+The graph links `points`, the vectors' directions, so that short vectors are as well connected as
+long ones. Queries walk it by their inner products with the vectors themselves. Nodes are row
 numbers, and rows of edges are filled up with -1. Every step serves a whole batch of points.
 """
 
@@ -13,20 +14,13 @@ _ENTRIES = 32
 _EXPANDED_PER_STEP = 4
 
 
-def lifted(vectors: np.ndarray) -> np.ndarray:
-    """Unit vectors with one more component, whose products with (query, 0) rank as the originals'."""
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.square(scaled).sum(axis=1)
-    points = np.column_stack([scaled, np.sqrt(squares.max() - squares)])
-    return (points / np.sqrt(squares.max())).astype(np.float32)
-
-
-def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.ndarray:
-    """Insert points in their order, which should be random, and return each one's edges.
+def build_graph(vectors: np.ndarray, degree: int, beam: int, alpha: float) -> np.ndarray:
+    """Insert vectors in their order, which should be random, and return each one's edges.
 
     A greedy search for a new point proposes the nodes that it passed through. `degree` of them
     survive pruning, and link back. A node is pruned again when it has half as many edges more.
     """
+    points = _directions(vectors)
     edges = np.full((len(points), degree + degree // 2), -1, np.int32)
     done = 1
     while done < len(points):
@@ -40,14 +34,16 @@ def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.
     return np.column_stack([np.roll(np.arange(len(points), dtype=np.int32), -1), edges])
 
 
-def search_graph(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+def search_graph(
+    vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int
+) -> np.ndarray:
     """For each query, the `beam` nodes of largest inner product that a beam search finds."""
-    scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-    flat = np.pad(scaled, ((0, 0), (0, 1))).astype(np.float32)
+    scaled = (vectors / np.abs(vectors).max()).astype(np.float32)
     # The oldest nodes have the longest edges, and the longest vectors win most inner products.
-    longest = np.argsort(points[:, -1], kind="stable")[:_ENTRIES]
-    entries = np.union1d(np.arange(len(longest)), longest)
-    return _beam_search(points, edges, entries, flat, beam)[0]
+    longest = np.argsort(-np.square(scaled).sum(axis=1), kind="stable")[:beam]
+    entries = np.union1d(np.arange(min(len(vectors), _ENTRIES)), longest)
+    batches = np.split(_directions(queries), range(_BATCH, len(queries), _BATCH))
+    return np.vstack([_beam_search(scaled, edges, entries, batch, beam)[0] for batch in batches])
 
 
 def robust_prune(
@@ -55,8 +51,9 @@ def robust_prune(
 ) -> np.ndarray:
     """Up to `degree` of each node's distinct candidates, nearest first, in diverse directions.
 
-    A candidate is dropped if a nearer one that was chosen is `alpha` times closer to it than the node
-    is. Those that no chosen one is closer to at all come first, so long edges outlast a dense cluster.
+    A candidate is dropped if a nearer one that was chosen is `alpha` times closer to it than the
+    node is. Those that no chosen one is closer to at all come first, so that long edges outlast a
+    dense cluster.
     """
     rows = np.arange(len(nodes))
     products = np.matmul(points[candidates], points[nodes, :, None])[:, :, 0]
@@ -81,6 +78,11 @@ def robust_prune(
     return chosen
 
 
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
+
+
 def _beam_search(
     points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,6 @@ no null or non-finite component. Vectors only meet those of their own length. Of
 id, the lexicographically smallest counts. Other columns are ignored; empty tables give no rows.
 """
 
-from functools import partial
 from math import ceil
 
 import numpy as np
@@ -25,7 +24,7 @@ from skywake.sources.scratch import materialize
 SHARD_ROWS = 8_192
 BLOCK_QUERIES = 8_192
 
-_SEARCH_BATCH = 128
+_SEARCH_BATCH = 1_024
 
 
 def build_index(
@@ -44,10 +43,10 @@ def build_index(
     usable = _usable(vectors)
     sharded = usable.withColumn("shard", _dealt(ceil(usable.count() / shard_rows)))
     kind = usable.schema["embedding"].dataType.simpleString()
-    build = partial(_index_shard, degree=degree, beam=beam, alpha=alpha)
     index = sharded.groupBy("shard", "dimensions").applyInArrow(
-        shipped(lambda shard: build(shard)),
-        f"shard int, dimensions int, embedding {kind}, node int, vec_ids array<long>, edges array<int>",
+        shipped(lambda shard: _index_shard(shard, degree, beam, alpha)),
+        f"shard int, dimensions int, embedding {kind}, "
+        "node int, vec_ids array<long>, edges array<int>",
     )
     return materialize(index)
 
@@ -61,8 +60,8 @@ def search_index(
 ) -> DataFrame:
     """The `k` nearest rows found for each query, other than the row of its own id.
 
-    Returns `query_id`, `rank` from 1, `vec_id` and `score`: the inner product of the original vectors
-    in double precision. Ties go to the smaller id. A wider `beam` finds more of the true nearest.
+    Returns `query_id`, `rank` from 1, `vec_id` and `score`: the inner product of the original
+    vectors in double precision. Ties go to the smaller id. A wider `beam` misses fewer.
     """
     usable = _usable(queries)
     n_blocks = max(1, ceil(usable.count() / block_queries))
@@ -113,7 +112,7 @@ def _index_shard(shard: pa.Table, degree: int, beam: int, alpha: float) -> pa.Ta
     shuffled = np.random.default_rng(0).permutation(len(vectors))
     nodes = np.argsort(shuffled)[kinds.ravel()]
     ids = shard["vec_id"].to_numpy()[np.argsort(nodes, kind="stable")]
-    edges = graph.build_graph(graph.lifted(vectors[shuffled]), degree, beam, alpha)
+    edges = graph.build_graph(vectors[shuffled], degree, beam, alpha)
     return (
         shard.select(["shard", "dimensions", "embedding"])
         .take(rows[shuffled])
@@ -133,7 +132,6 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Tab
         return schema.empty_table()
     shard, block = shard.sort_by("node"), block.sort_by("vec_id")
     vectors = _matrix(shard)
-    points = graph.lifted(vectors)
     lists = shard["edges"].combine_chunks()
     degrees = lists.value_lengths().to_numpy()
     edges = np.full((len(shard), degrees.max()), -1, np.int32)
@@ -144,8 +142,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Tab
     for start in range(0, len(block), _SEARCH_BATCH):
         part = block.slice(start, _SEARCH_BATCH)
         queries = _matrix(part)
-        beams = graph.search_graph(points, edges, queries, beam)
-        scores = np.stack([(vectors[nodes] * query).sum(axis=1) for nodes, query in zip(beams, queries)])
+        beams = graph.search_graph(vectors, edges, queries, beam)
+        scores = np.stack([(vectors[at] * query).sum(axis=1) for at, query in zip(beams, queries)])
         best = _best_members(part["vec_id"].to_numpy(), beams, scores, members, k)
         batches.append(pa.record_batch(best, schema=schema))
     return pa.Table.from_batches(batches)
