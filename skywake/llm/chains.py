@@ -1,4 +1,8 @@
-"""Classifier chains of sparse logistic models over the words of a text (Read et al., 2011)."""
+"""Classifier chains of sparse logistic models over the terms of a text (Read et al., 2011).
+
+A term is a word, or a word's first few bytes, which lets inflected forms share their evidence.
+Each term gives two binary features: that a text has it at all, and that it has it often.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -7,77 +11,89 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skywake.llm.arrays import binary_array, distinct_pairs, flat_bytes, sigmoid, split_words
+from skywake.llm.arrays import binary_array, byte_lengths, changes, flat_bytes, sigmoid, split_words
+
+_STEM_BYTES = (4, 6, 8)
+# A term is frequent in a text if it is repeated and makes up this share of the words.
+_FREQUENT_SHARE = 0.005
 
-# The G statistic that a word unrelated to a label passes once in a thousand times.
+# The G statistic that a feature unrelated to a label passes once in a thousand times.
 _MIN_EVIDENCE = 10.83
-_L1_PENALTY = 0.3
-_ITERATIONS = 300
+_L1_PENALTY = 0.5
+_SWEEPS = 40
 
 _WITHOUT_PUNCTUATION = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256))
 # In UTF-8: the General Punctuation block, and the signs of Latin-1 from U+00A0 to U+00BF.
 _WIDE_PUNCTUATION = ((0xE2, 0x80, 0x81, 3), (0xC2, 0xA0, 0xBF, 2))
 
 
-class WordMatrix(NamedTuple):
-    """Which of `vocabulary` each of `n_texts` texts contains, as coordinates."""
+class TermMatrix(NamedTuple):
+    """The features of `n_texts` texts as coordinates. Term t has the features 2t and 2t + 1."""
 
     rows: np.ndarray
-    words: np.ndarray
-    vocabulary: pa.Array
+    features: np.ndarray
+    terms: pa.Array
     n_texts: int
 
 
 class Link(NamedTuple):
-    """One category's model: weights for some words, for earlier probabilities, and a bias."""
+    """One category's model: weights for some features, for earlier probabilities, and a bias."""
 
-    words: np.ndarray
-    word_weights: np.ndarray
+    features: np.ndarray
+    feature_weights: np.ndarray
     earlier_weights: np.ndarray
     bias: float
 
-    def predict(self, matrix: WordMatrix, earlier: np.ndarray) -> np.ndarray:
+    def predict(self, matrix: TermMatrix, earlier: np.ndarray) -> np.ndarray:
         """Each text's probability, given those of the categories before this one."""
-        weights = np.zeros(len(matrix.vocabulary))
-        weights[self.words] = self.word_weights
-        from_words = np.bincount(matrix.rows, weights[matrix.words], matrix.n_texts)
-        return sigmoid(from_words + (earlier * self.earlier_weights).sum(axis=1) + self.bias)
+        weights = np.zeros(2 * len(matrix.terms), np.float32)
+        weights[self.features] = self.feature_weights
+        found = weights[matrix.features]
+        used = np.flatnonzero(found)
+        from_terms = np.bincount(matrix.rows[used], found[used], matrix.n_texts)
+        return sigmoid(from_terms + (earlier * self.earlier_weights).sum(axis=1) + self.bias)
 
 
 class Chain(NamedTuple):
-    """The links of `categories`, in order, and the words that any of them uses."""
+    """The links of `categories`, in order, and the terms that any of them uses."""
 
     categories: tuple[str, ...]
     links: tuple[Link, ...]
-    vocabulary: pa.Array
+    terms: pa.Array
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability of each category, by text and category."""
-        matrix = word_matrix(texts, self.vocabulary)
+        matrix = term_matrix(texts, self.terms)
         probabilities = np.empty((len(texts), len(self.links)))
         for place, link in enumerate(self.links):
             probabilities[:, place] = link.predict(matrix, probabilities[:, :place])
         return probabilities
 
 
-def word_matrix(texts: pa.Array, vocabulary: pa.Array | None = None) -> WordMatrix:
-    """The words between white space and punctuation; all, or those of a given vocabulary."""
-    offsets, data = flat_bytes(texts)
-    plain = np.frombuffer(bytearray(data).translate(_WITHOUT_PUNCTUATION), np.uint8)
-    for lead, lowest, highest, length in _WIDE_PUNCTUATION:
-        leads = np.flatnonzero(data[: 1 - length] == lead)
-        leads = leads[(data[leads + 1] >= lowest) & (data[leads + 1] <= highest)]
-        plain[leads[:, None] + np.arange(length)] = 0x20
-    rows, words, found = split_words(binary_array(offsets, plain))
-    if vocabulary is None:
-        return WordMatrix(*distinct_pairs(rows, words), found, len(texts))
-    words = pc.index_in(found, vocabulary).fill_null(-1).to_numpy()[words]
-    known = words >= 0
-    return WordMatrix(*distinct_pairs(rows[known], words[known]), vocabulary, len(texts))
+def term_matrix(texts: pa.Array, terms: pa.Array | None = None) -> TermMatrix:
+    """The features of all terms, or of given ones. Words end at white space and punctuation."""
+    rows, words, found = split_words(_without_punctuation(texts))
+    forms = pa.concat_arrays([found, *(_stems(found, length) for length in _STEM_BYTES)])
+    terms = forms.drop_null().unique() if terms is None else terms
+    term_of_form = pc.index_in(forms, terms).fill_null(-1).to_numpy()
+    frequent_from = np.maximum(2, _FREQUENT_SHARE * np.bincount(rows, minlength=len(texts)))
+
+    coordinates = []
+    for term_of_word in np.split(term_of_form, 1 + len(_STEM_BYTES)):
+        occurring = term_of_word[words]
+        known = occurring >= 0
+        pairs = rows[known] << 32
+        pairs |= occurring[known]
+        pairs.sort()
+        starts = np.flatnonzero(changes(pairs))
+        term, row = pairs[starts].view("<i4").reshape(-1, 2).T
+        often = np.diff(starts, append=len(pairs)) >= frequent_from[row]
+        coordinates += [np.stack([row, 2 * term]), np.stack([row[often], 2 * term[often] + 1])]
+    return TermMatrix(*np.hstack(coordinates), terms, len(texts))
 
 
 def fit_chain(
-    matrix: WordMatrix, labels: np.ndarray, categories: Sequence[str], folds: int, max_words: int
+    matrix: TermMatrix, labels: np.ndarray, categories: Sequence[str], folds: int, max_features: int
 ) -> Chain:
     """Fit one link per column of `labels`, in which NaN means unknown.
 
@@ -87,84 +103,105 @@ def fit_chain(
     earlier = np.empty((matrix.n_texts, 0))
     links = []
     for target in labels.T:
-        links.append(_fit_link(matrix, earlier, target, max_words))
+        links.append(_fit_link(matrix, earlier, target, max_features))
         if len(links) < len(categories):
-            unseen = out_of_fold(matrix, earlier, target, folds, max_words)
+            unseen = out_of_fold(matrix, earlier, target, folds, max_features)
             earlier = np.column_stack([earlier, unseen])
-    used = np.unique(np.concatenate([link.words for link in links]))
-    links = [link._replace(words=used.searchsorted(link.words)) for link in links]
-    return Chain(tuple(categories), tuple(links), matrix.vocabulary.take(used))
+    used = np.unique(np.concatenate([link.features // 2 for link in links]))
+    renumbered = (
+        link._replace(features=2 * used.searchsorted(link.features // 2) + link.features % 2)
+        for link in links
+    )
+    return Chain(tuple(categories), tuple(renumbered), matrix.terms.take(used))
 
 
 def out_of_fold(
-    matrix: WordMatrix, earlier: np.ndarray, target: np.ndarray, folds: int, max_words: int
+    matrix: TermMatrix, earlier: np.ndarray, target: np.ndarray, folds: int, max_features: int
 ) -> np.ndarray:
-    """Each text's probability by a link whose words and weights come from the other folds."""
+    """Each text's probability by a link whose features and weights come from the other folds."""
     probabilities = np.empty(matrix.n_texts)
     for fold in range(folds):
         held = np.arange(matrix.n_texts) % folds == fold
-        link = _fit_link(matrix, earlier, np.where(held, np.nan, target), max_words)
+        link = _fit_link(matrix, earlier, np.where(held, np.nan, target), max_features)
         probabilities[held] = link.predict(matrix, earlier)[held]
     return probabilities
 
 
-def _fit_link(matrix: WordMatrix, earlier: np.ndarray, target: np.ndarray, max_words: int) -> Link:
+def _without_punctuation(texts: pa.Array) -> pa.Array:
+    offsets, data = flat_bytes(texts)
+    plain = np.frombuffer(bytearray(data).translate(_WITHOUT_PUNCTUATION), np.uint8)
+    for lead, lowest, highest, length in _WIDE_PUNCTUATION:
+        leads = np.flatnonzero(data[: 1 - length] == lead)
+        leads = leads[(data[leads + 1] >= lowest) & (data[leads + 1] <= highest)]
+        plain[leads[:, None] + np.arange(length)] = 0x20
+    return binary_array(offsets, plain)
+
+
+def _stems(words: pa.Array, length: int) -> pa.Array:
+    """Each word's first bytes and an asterisk; null for a shorter word."""
+    mark, nothing = (pa.scalar(value, words.type) for value in (b"*", b""))
+    marked = pc.binary_join_element_wise(pc.binary_slice(words, 0, length), mark, nothing)
+    return pc.if_else(byte_lengths(words) >= length, marked, None)
+
+
+def _fit_link(
+    matrix: TermMatrix, earlier: np.ndarray, target: np.ndarray, max_features: int
+) -> Link:
     positives, negatives = (target == 1).sum(), (target == 0).sum()
     if not (positives and negatives):
         bias = np.log((positives + 0.5) / (negatives + 1))
         return Link(np.empty(0, np.int64), np.empty(0), np.zeros(earlier.shape[1]), bias)
 
-    words = _telling_words(matrix, target, max_words)
-    column_of = np.full(len(matrix.vocabulary), -1, np.int32)
-    column_of[words] = np.arange(len(words))
-    columns = column_of[matrix.words]
-    used = np.flatnonzero(columns >= 0)
-    dense = np.column_stack([earlier, np.ones(matrix.n_texts)])
-    weights = _fit_logistic(matrix.rows[used], columns[used], len(words), dense, target)
-    kept = np.flatnonzero(weights[: len(words)])
-    return Link(words[kept], weights[kept], weights[len(words) : -1], weights[-1])
+    features = _telling_features(matrix, target, max_features)
+    known = np.isfinite(target)
+    is_chosen = np.zeros(2 * len(matrix.terms), bool)
+    is_chosen[features] = True
+    used = np.flatnonzero(is_chosen[matrix.features])
+    used = used[known[matrix.rows[used]]]
+    used = used[np.argsort(matrix.features[used], kind="stable")]
+    by_feature = np.split(matrix.rows[used], matrix.features[used].searchsorted(features))[1:]
 
+    everywhere = np.flatnonzero(known)
+    columns = [(rows, 1.0) for rows in (everywhere, *by_feature)]
+    columns += [(everywhere, probabilities[known]) for probabilities in earlier.T]
+    bias, own, of_earlier = np.split(_fit_logistic(columns, target), [1, 1 + len(features)])
+    return Link(features[own != 0], own[own != 0], of_earlier, bias[0])
 
-def _telling_words(matrix: WordMatrix, target: np.ndarray, max_words: int) -> np.ndarray:
-    """The words most surely over-represented in positive texts, by a likelihood-ratio test.
 
-    Words that speak against the label are left out, so harmless text cannot dilute a finding.
+def _telling_features(matrix: TermMatrix, target: np.ndarray, max_features: int) -> np.ndarray:
+    """The features most surely over-represented in positive texts, by a likelihood-ratio test.
+
+    Those that speak against the label are left out, so harmless words cannot outweigh a finding.
     """
-    size = len(matrix.vocabulary)
-    positive, negative = (
-        np.bincount(matrix.words[(target == label)[matrix.rows]], minlength=size) for label in (1, 0)
-    )
+    positive, negative = np.zeros((2, 2 * len(matrix.terms)), np.int64)
+    np.add.at(positive, matrix.features[(target == 1)[matrix.rows]], 1)
+    np.add.at(negative, matrix.features[(target == 0)[matrix.rows]], 1)
     rate = np.nanmean(target)
-    words = np.flatnonzero(positive > rate * (positive + negative))
-    positive, negative = positive[words], negative[words]
+    features = np.flatnonzero(positive > rate * (positive + negative))
+    positive, negative = positive[features], negative[features]
     total = positive + negative
     evidence = 2 * positive * np.log(positive / (total * rate))
     evidence += 2 * negative * np.log(np.maximum(negative, 1) / (total * (1 - rate)))
-    best = np.argsort(-evidence, kind="stable")[:max_words]
-    return words[best[evidence[best] >= _MIN_EVIDENCE]]
+    best = np.argsort(-evidence, kind="stable")[:max_features]
+    return np.sort(features[best[evidence[best] >= _MIN_EVIDENCE]])
 
 
 def _fit_logistic(
-    rows: np.ndarray, columns: np.ndarray, n_sparse: int, dense: np.ndarray, target: np.ndarray
+    columns: Sequence[tuple[np.ndarray, np.ndarray | float]], target: np.ndarray
 ) -> np.ndarray:
-    """L1-penalised weights for binary columns, then dense ones, of which the last is the bias.
+    """Weights for sparse columns of (rows, values), by Newton steps on one weight at a time.
 
-    Accelerated proximal gradient descent, with steps from a diagonal bound on the curvature.
+    All but the first, the bias, have an L1 penalty.
     """
-    known = np.isfinite(target)
-    target = np.nan_to_num(target)
-
-    def by_row(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, weights[columns], len(target)) + dense @ weights[n_sparse:]
-
-    def by_column(values: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(columns, values[rows], n_sparse), values @ dense)
-
-    weights = ahead = np.zeros(n_sparse + dense.shape[1])
-    steps = 4 / np.maximum(by_column(by_row(np.ones_like(weights)) * known), 1)
-    shrink = np.append(steps[:-1] * _L1_PENALTY, 0)
-    for iteration in range(_ITERATIONS):
-        moved = ahead - steps * by_column((sigmoid(by_row(ahead)) - target) * known)
-        moved -= moved.clip(-shrink, shrink)
-        weights, ahead = moved, moved + iteration / (iteration + 3) * (moved - weights)
+    weights, logits = np.zeros(len(columns)), np.zeros(len(target))
+    for _ in range(_SWEEPS):
+        for index, (rows, values) in enumerate(columns):
+            predicted = sigmoid(logits[rows])
+            curvature = (predicted * (1 - predicted) * values**2).sum() + 1e-6
+            best = weights[index] - ((predicted - target[rows]) * values).sum() / curvature
+            shrink = _L1_PENALTY / curvature if index else 0.0
+            best -= min(max(best, -shrink), shrink)
+            best = min(max(best, weights[index] - 1), weights[index] + 1)
+            logits[rows] += (best - weights[index]) * values
+            weights[index] = best
     return weights

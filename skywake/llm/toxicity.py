@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from skywake.functions import ColumnOrName
-from skywake.llm.chains import Chain, WordMatrix, fit_chain, word_matrix
+from skywake.llm.chains import Chain, TermMatrix, fit_chain, term_matrix
 from skywake.llm.tasks import apply_kernel, text_bytes
 from skywake.llm.training import MAX_EXAMPLE_BYTES, MAX_EXAMPLES, sample_examples
 
 # Common English cues for kinds of abuse. They only sort toxic training examples into kinds.
 CATEGORY_CUES = {
     "insult": "clown dumb fool idiot idiots ignorant imbecile jerk loser moron stupid ugly",
-    "degradation": "disgusting filth garbage parasite pathetic scum subhuman trash vermin worthless",
+    "degradation": "disgusting filth garbage pathetic scum subhuman trash vermin worthless",
     "obscenity": "asshole bastard bitch bullshit crap damn fuck fucking piss shit",
     "threat": "destroy hurt kill murder punch shoot stab strangle",
 }
@@ -28,7 +28,7 @@ def train_toxicity_chain(
     categories: Sequence[str] = ("toxic",),
     cues: Mapping[str, str] | None = None,
     folds: int = 5,
-    max_words: int = 2_000,
+    max_features: int = 2_000,
     max_examples: int = MAX_EXAMPLES,
     max_bytes: int = MAX_EXAMPLE_BYTES,
 ) -> Chain:
@@ -36,7 +36,7 @@ def train_toxicity_chain(
 
     Where only an overall label exists, `cues` adds finer categories at the head of the chain: an
     example belongs to one if it has the last of `categories` and one of the space-separated cue
-    words. Every link still picks its own words, at most `max_words`, from the data.
+    words. Every link still picks its own features, at most `max_features`, from the data.
 
     The chain is fitted on the sample that `sample_examples` draws within the two bounds. A null
     label leaves the row out for that category alone. A category that lacks a class gets a constant,
@@ -46,10 +46,10 @@ def train_toxicity_chain(
         raise ValueError("out-of-fold predictions need at least two folds")
     cues = cues or {}
     texts, given = sample_examples(docs, labels, categories, max_examples, max_bytes)
-    matrix = word_matrix(texts)
+    matrix = term_matrix(texts)
     derived = [given[:, -1] * _contains_any(matrix, words.split()) for words in cues.values()]
     targets = np.column_stack([*derived, given])
-    return fit_chain(matrix, targets, [*cues, *categories], folds, max_words)
+    return fit_chain(matrix, targets, [*cues, *categories], folds, max_features)
 
 
 def toxicity_scores(chain: Chain, text: ColumnOrName = "text") -> Column:
@@ -66,7 +66,7 @@ def toxicity_scores(chain: Chain, text: ColumnOrName = "text") -> Column:
     return apply_kernel(kernel, text_bytes(text), result)
 
 
-def _contains_any(matrix: WordMatrix, words: list[str]) -> np.ndarray:
-    wanted = pc.is_in(matrix.vocabulary, pa.array(words, pa.large_binary()))
-    found = wanted.to_numpy(zero_copy_only=False)[matrix.words]
+def _contains_any(matrix: TermMatrix, words: list[str]) -> np.ndarray:
+    wanted = pc.is_in(matrix.terms, pa.array(words, pa.large_binary()))
+    found = wanted.to_numpy(zero_copy_only=False).repeat(2)[matrix.features]
     return np.bincount(matrix.rows[found], minlength=matrix.n_texts) > 0
