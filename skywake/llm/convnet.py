@@ -41,16 +41,15 @@ class Weights(NamedTuple):
 
 def initial_weights(random: np.random.Generator) -> Weights:
     """Random filters under an output layer that says 0.5 to everything."""
-    hidden = random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN_UNITS))
-    weights = Weights(
-        filters=random.normal(0, 0.3, (FILTER_WIDTH, _PADDING + 1, FILTERS)),
-        # Peaks are all positive; centred weights keep that from switching units off.
-        hidden=hidden - hidden.mean(axis=0),
+    # A maximum over many windows lies well above the mean; this mean makes peaks start near 0.
+    filters = random.normal(-0.36, 0.3, (FILTER_WIDTH, _PADDING + 1, FILTERS))
+    return Weights(
+        filters=filters.astype(np.float32),
+        hidden=random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN_UNITS)),
         hidden_bias=np.full(HIDDEN_UNITS, 0.1),
         output=np.zeros(2 * HIDDEN_UNITS),
         output_bias=np.zeros(1),
     )
-    return weights._replace(filters=weights.filters.astype(np.float32))
 
 
 def chunked(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,9 +99,8 @@ def gradients(weights: Weights, texts: pa.Array, labels: np.ndarray) -> Weights:
         seen = np.take_along_axis(chunks, places + tap, axis=1)
         cells = (seen * FILTERS + np.arange(FILTERS)).ravel()
         table[:] = np.bincount(cells, at_peaks, table.size).reshape(table.shape)
-    return Weights(
-        filters, peaks.T @ at_units, at_units.sum(axis=0), errors @ pooled, errors.sum(keepdims=True)
-    )
+    hidden = peaks.T @ at_units, at_units.sum(axis=0)
+    return Weights(filters, *hidden, errors @ pooled, errors.sum(keepdims=True))
 
 
 def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> Weights:
