@@ -32,7 +32,7 @@ _BLOCK_BYTES = 8 << 20
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `token_ids`. The names of special tokens are ordinary text."""
-    encode = _encoder(vocabulary)
+    encode = block_encoder(vocabulary)
     ids = apply_kernel(
         lambda texts: _id_lists(encode(texts)), text_bytes(), "array<int>", _BLOCK_BYTES
     )
@@ -56,7 +56,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The checksum is over the ids as little-endian 32-bit integers.
     """
-    encode = _encoder(vocabulary)
+    encode = block_encoder(vocabulary)
 
     def kernel(texts: pa.Array) -> pa.Array:
         packed = encode(texts)
@@ -70,7 +70,8 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_fields(docs, apply_kernel(kernel, text_bytes(), result, _BLOCK_BYTES))
 
 
-def _encoder(vocabulary: Vocabulary) -> WordwiseEncoder:
+def block_encoder(vocabulary: Vocabulary) -> WordwiseEncoder:
+    """The kernel from a block of UTF-8 texts to their packed ids."""
     return WordwiseEncoder(partial(_encode_words, vocabulary=vocabulary))
 
 

@@ -53,8 +53,8 @@ def document_key() -> dict[str, Column]:
 
 def plain_columns(rows: DataFrame) -> list[Column]:
     """The numbers and strings among the columns: a repeatable order for rows that tie."""
-    plain = (NumericType, StringType)
-    return [rows[i] for i, field in enumerate(rows.schema) if isinstance(field.dataType, plain)]
+    plain = (field for field in rows.schema if isinstance(field.dataType, NumericType | StringType))
+    return [F.col("`" + field.name.replace("`", "``") + "`") for field in plain]
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -14,12 +14,10 @@ Tasks write shards through pyarrow's file systems, under names that no other att
 commits the manifest last; a shard that it does not list, such as a lost executor's, is never read.
 """
 
-import json
 import uuid
 from collections.abc import Iterator
-from functools import cached_property, partial
+from functools import partial
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +26,13 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from skywake.llm import varbyte
 from skywake.llm.arrays import binary_array, blocks, byte_lengths, flat_bytes, offsets_of
 from skywake.llm.columns import with_fields
 from skywake.llm.tasks import BLOCK_BYTES, apply_kernel, shipped, text_bytes
-from skywake.llm.words import TOKEN_ID, WordwiseEncoder, word_starts
+from skywake.llm.tokenizing import TextTokenizer
+from skywake.llm.words import TOKEN_ID
 from skywake.operators.running import with_position
 from skywake.sources.folder import Folder
 from skywake.sources.scratch import staged
@@ -44,7 +42,6 @@ SHARD_BYTES = 32 << 20
 _MAGIC = b"SKYTOK01"
 _HEADER = np.dtype([("magic", "S8"), ("n_ranks", "<i8"), ("n_documents", "<i8")])
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8"), ("n_bytes", "<i8"), ("has_id", "?")])
-_WORDS_PER_CALL = 64
 
 
 def write_token_files(
@@ -68,8 +65,7 @@ def write_token_files(
     if (folder / "manifest").exists():
         raise FileExistsError(path)
     folder.create()
-    definition = Path(tokenizer_file).read_text("utf-8")
-    tokenize = _TextTokenizer(definition, end_id, special_tokens_as_text)
+    tokenize = TextTokenizer(tokenizer_file, end_id, special_tokens_as_text)
     ids = apply_kernel(tokenize, text_bytes(F.make_valid_utf8("text")), "binary", 4 * BLOCK_BYTES)
 
     # Tokenizing is the dear step, and its result is needed twice: to count and to code.
@@ -140,83 +136,6 @@ def read_shard(uri: str, start: int = 0) -> Iterator[pa.RecordBatch]:
             )
 
 
-class _TextTokenizer:
-    """A kernel from texts to their ids and the end id, packed as narrowly as the ids allow."""
-
-    def __init__(self, definition: str, end_id: int, special_tokens_as_text: bool):
-        library = _Library(definition, special_tokens_as_text)
-        wordwise = _splits_at_spaces(json.loads(definition))
-        self._encode = WordwiseEncoder(library.encode_words) if wordwise else library.encode_texts
-        highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self.id_type = np.min_scalar_type(highest)
-        self._end = np.array(end_id, self.id_type).tobytes()
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        offsets, data = flat_bytes(self._encode(texts))
-        ids = binary_array(offsets // TOKEN_ID.itemsize, data.view(TOKEN_ID).astype(self.id_type))
-        return pc.binary_join_element_wise(ids.cast(pa.binary()), self._end, b"")
-
-
-class _Library:
-    """Calls to the tokenizers library, which is loaded in the task that first needs it."""
-
-    def __init__(self, definition: str, special_tokens_as_text: bool):
-        self._definition = definition
-        self._special_tokens_as_text = special_tokens_as_text
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = self._special_tokens_as_text
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        """A byte-level token is spelled with one character per byte."""
-        vocabulary = self._tokenizer.get_vocab()
-        lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        return lengths
-
-    def encode_texts(self, texts: pa.Array) -> pa.Array:
-        # One text per call, since the library would spread a batch over all cores of the machine.
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        lists = (encode([text.decode()])[0].ids for text in texts.to_numpy(zero_copy_only=False))
-        return pa.array([np.array(ids, TOKEN_ID).tobytes() for ids in lists], pa.large_binary())
-
-    def encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode runs of words as one text, then part their ids by counting bytes."""
-        offsets, data = flat_bytes(words)
-        begins_run = ~word_starts(data)[offsets]
-        begins_run[:-1] |= np.diff(offsets) == 1
-        begins_run[::_WORDS_PER_CALL] = True
-        _, packed = flat_bytes(self.encode_texts(binary_array(offsets[begins_run], data)))
-        ids = packed.view(TOKEN_ID)
-        return binary_array(offsets_of(self._token_bytes[ids]).searchsorted(offsets), ids)
-
-
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether a tokenizer is byte-level BPE that gives a word the same ids wherever it stands."""
-    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
-    return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space", True)
-        and "merges" in model
-        and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and all(
-            token["content"].isascii()
-            and " " not in token["content"]
-            and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
-            for token in definition.get("added_tokens", [])
-        )
-    )
-
-
 def _ids_by_frequency(tokenized: DataFrame, id_type: np.dtype) -> np.ndarray:
     """The ids that occur, most frequent first, then ascending; no more than the vocabulary."""
 
