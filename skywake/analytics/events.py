@@ -6,20 +6,23 @@ from pyspark.sql import functions as F
 from skywake.analytics.flights import FLIGHT_GAP_MS
 from skywake.functions import motion, named
 from skywake.functions.aircraft import distress_signal
+from skywake.functions.geo import great_circle_nm
 from skywake.functions.regions import region_of
-from skywake.functions.time import HOUR_MS
+from skywake.functions.time import millis_between, seconds_between
 from skywake.operators import measures as M
 from skywake.operators.segments import runs, sessions
-from skywake.operators.timeline import Timeline, with_neighbours, with_previous, with_recent
-from skywake.plans.transform import OBSERVATION_KEY, read_observations
+from skywake.operators.timeline import (
+    Timeline,
+    next_values,
+    with_neighbours,
+    with_previous,
+    with_recent,
+)
+from skywake.plans.transform import OBSERVATION_KEY, airborne, read_observations
 
 # Flight counts as level up to this rate of climb or descent, in feet per minute.
 LEVEL_FPM = 256
 
-# A silence that begins and ends above this altitude, and is no longer than this, was spent flying.
-EN_ROUTE_FT = 5000
-MAX_SILENCE_MS = 6 * HOUR_MS
-
 
 def movements(observations: DataFrame) -> DataFrame:
     """Each change of the ground flag within 15 minutes, with the ground time before a take-off."""
@@ -74,20 +77,31 @@ def distress_episodes(observations: DataFrame) -> DataFrame:
 
 
 def silences(observations: DataFrame) -> DataFrame:
-    """The gaps above 15 minutes in which an aircraft flew on unheard, with where it vanished."""
-    en_route = (F.col("alt_baro") > EN_ROUTE_FT) & (F.col("previous_alt_baro") > EN_ROUTE_FT)
+    """Every gap above 15 minutes after an airborne observation, with where the aircraft vanished.
+
+    `ending` tells how it was next heard: airborne, on_ground, or unheard so far. A silence of the
+    last kind has no `found_at`, and is measured up to the latest observation of any aircraft.
+    """
+    ends = ["observed_at", "lat", "lon", "alt_baro", "on_ground"]
+    until = F.coalesce("next_observed_at", observations.agg(F.max("observed_at")).scalar())
+    grounded = F.col("next_on_ground")
+    distance = great_circle_nm("lat", "lon", "next_lat", "next_lon")
     described = named(
-        lost_at="previous_observed_at",
-        found_at="observed_at",
-        silent_s=motion.gap_seconds(),
-        lat="previous_lat",
-        lon="previous_lon",
-        region=region_of("previous_lat", "previous_lon"),
-        distance_nm=motion.leg_nm(),
+        lost_at="observed_at",
+        found_at="next_observed_at",
+        silent_s=seconds_between("observed_at", "until"),
+        ending=F.when(grounded, "on_ground").when(~grounded, "airborne").otherwise("unheard"),
+        lost_altitude="alt_baro",
+        found_altitude="next_alt_baro",
+        lat="lat",
+        lon="lon",
+        region=region_of(),
+        distance_nm=F.when(F.isnotnull("next_observed_at"), distance),
     )
     return (
-        with_previous(observations, ["observed_at", "lat", "lon", "alt_baro"])
-        .where(en_route & motion.gap_ms().between(FLIGHT_GAP_MS + 1, MAX_SILENCE_MS))
+        airborne(with_neighbours(observations, lambda track: next_values(ends, track), ahead=1))
+        .withColumn("until", until)
+        .where(millis_between("observed_at", "until") > FLIGHT_GAP_MS)
         .select("acft_id", *described)
     )
 
