@@ -1,13 +1,19 @@
 """Thin flights to few points that still reproduce their paths, for maps and long-term storage."""
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from skywake import schemas
 from skywake.analytics.flights import FLIGHT_KEY, with_flight
+from skywake.functions import named
+from skywake.operators import measures as M
 from skywake.operators.batches import map_batches
+from skywake.operators.running import with_preceding
+from skywake.operators.timeline import SLICE, Timeline, with_neighbours
 from skywake.plans.transform import read_observations
 from skywake.sources.runs import write_run
 from skywake.sources.scratch import materialize, scratch_path
@@ -15,7 +21,8 @@ from skywake.sources.scratch import materialize, scratch_path
 TOLERANCE_DEG = 0.01
 PIECE_ROWS = 100_000
 
-_TIMES = ("observed_at", "started_at")
+# A segment holds the points after the kept point `start`, up to and including the next kept one.
+_SEGMENT = [*FLIGHT_KEY, "start"]
 
 
 def simplify(
@@ -24,31 +31,103 @@ def simplify(
     """Mark as `kept` enough points of each flight to bring all others within `tolerance` degrees.
 
     A dropped point's error is its distance from where the kept points around it place the aircraft
-    at that time. The flight of a shared address may never end, so one that exceeds `piece_rows` is
-    thinned in pieces of about that size. This keeps the bound and costs two points per piece.
+    at that time. The flight of a shared address may never end. One of more than `piece_rows` points
+    is first split, by all tasks together, at points that are kept anyway, until each piece fits a
+    task. The result is the same for any `piece_rows`.
     """
+    point = F.struct(F.unix_millis("observed_at").alias("time"), "lat", "lon").alias("point")
+    points = materialize(with_flight(observations).select(*FLIGHT_KEY, "observed_at", point))
+    long = materialize(points.groupBy(*FLIGHT_KEY).count().where(F.col("count") > piece_rows))
+    short = points.join(long, list(FLIGHT_KEY), "left_anti")
+    marked = _thinned(short.withColumn("piece", F.lit(0)), tolerance)
+    if not long.isEmpty():
+        rest = points.join(long, list(FLIGHT_KEY), "left_semi")
+        marked = marked.drop("piece").unionByName(_thinned_in_pieces(rest, tolerance, piece_rows))
+    observed_at = F.timestamp_millis("point.time").alias("observed_at")
+    return marked.select("acft_id", observed_at, "started_at", "point.lat", "point.lon", "kept")
+
+
+def _thinned(pieces: DataFrame, tolerance: float) -> DataFrame:
+    """Thin each `piece` of a flight in a task, keeping its ends."""
     piece = [*FLIGHT_KEY, "piece"]
-    points = (
-        with_flight(observations)
-        .withColumn("piece", F.floor(F.col("rows_before") / piece_rows))
-        .select(*piece, "observed_at", "lat", "lon")
-        .withColumns({name: F.unix_millis(name) for name in _TIMES})
+    rows = (
+        pieces.select(*piece, "point.*")
+        .withColumn("started_at", F.unix_millis("started_at"))
         .repartition(*piece)
-        .sortWithinPartitions(*piece, "observed_at")
+        .sortWithinPartitions(*piece, "time")
     )
 
     def thin(batch: pd.DataFrame) -> pd.DataFrame:
         opens = ~batch.duplicated(piece).to_numpy()
-        path = batch[["observed_at", "lat", "lon"]].to_numpy(float)
+        path = batch[["time", "lat", "lon"]].to_numpy(float)
         return batch.assign(kept=_points_to_keep(path, opens | np.roll(opens, -1), tolerance))
 
     return (
-        map_batches(points, thin, schemas.schema(points.schema, kept=schemas.BOOLEAN), whole=piece)
-        .withColumns({name: F.timestamp_millis(name) for name in _TIMES})
-        .select("acft_id", *_TIMES, "lat", "lon", "kept")
+        map_batches(rows, thin, schemas.schema(rows.schema, kept=schemas.BOOLEAN), whole=piece)
+        .withColumn("started_at", F.timestamp_millis("started_at"))
+        .select(*piece, F.struct("time", "lat", "lon").alias("point"), "kept")
     )
 
 
+def _thinned_in_pieces(points: DataFrame, tolerance: float, piece_rows: int) -> DataFrame:
+    """Take the steps of `_points_to_keep` as Spark jobs while segments are large, then in tasks."""
+    marked = materialize(_with_first_starts(points, tolerance))
+    parts = [marked.where(F.isnull("start")).withColumn("kept", F.lit(True))]
+    rows, small = marked.where(F.isnotnull("start")), []
+    while True:
+        extent = named(size=F.count("*"), end=F.max("point"))
+        segments = materialize(rows.groupBy(_SEGMENT).agg(*extent))
+        large = segments.where(F.col("size") > piece_rows)
+        openings = segments.where(F.col("size") <= piece_rows).withColumn("point", F.col("start"))
+        small += [rows.join(large, _SEGMENT, "left_anti"), openings]
+        if large.isEmpty():
+            break
+        error = F.when(F.col("point") != F.col("end"), _error("point", "start", "end"))
+        worst = F.max(F.struct(*named(error=error, earliness=-F.col("point.time")), "point"))
+        judged = materialize(
+            rows.join(large, _SEGMENT).groupBy(*_SEGMENT, "end").agg(worst.alias("worst"))
+        )
+        rows, too_far = rows.join(judged, _SEGMENT), F.col("worst.error") > tolerance
+        parts.append(rows.where(~too_far).withColumn("kept", F.col("point") == F.col("end")))
+        start = F.expr("if(point.time > worst.point.time, worst.point, start)").alias("start")
+        rows = materialize(rows.where(too_far).select(*FLIGHT_KEY, start, "point"))
+
+    piece = F.col("start.time").alias("piece")
+    pieces = reduce(DataFrame.union, (part.select(*FLIGHT_KEY, piece, "point") for part in small))
+    parts.append(_thinned(pieces, tolerance).where("point.time > piece"))
+    return reduce(DataFrame.union, (part.select(*FLIGHT_KEY, "point", "kept") for part in parts))
+
+
+def _with_first_starts(points: DataFrame, tolerance: float) -> DataFrame:
+    """Add `start`: the last earlier point that begins the flight or is far off its neighbours."""
+    flight = Timeline(FLIGHT_KEY, "observed_at")
+
+    def neighbours(path: WindowSpec) -> dict[str, Column]:
+        return {"before": F.lag("point").over(path), "after": F.lead("point").over(path)}
+
+    is_sure = F.isnull("before") | (_error("point", "before", "after") > 2 * tolerance)
+    start = {"start": M.greatest(F.when(is_sure, F.col("point")))}
+    rows = flight.sliced(with_neighbours(points, neighbours, behind=1, ahead=1, timeline=flight))
+    started = with_preceding(rows, FLIGHT_KEY, SLICE, ["observed_at"], start)
+    return started.select(*_SEGMENT, "point")
+
+
+def _error(at: str, start: str, end: str) -> Column:
+    """`_errors` on columns, with the same roundings."""
+
+    def shorter_way(degrees: Column) -> Column:
+        return F.pmod(degrees + 180, F.lit(360.0)) - 180
+
+    def since_start(point: str) -> list[Column]:
+        return [F.col(point)[axis] - F.col(start)[axis] for axis in ("time", "lat", "lon")]
+
+    (elapsed, north, east), (duration, leg_north, leg_east) = since_start(at), since_start(end)
+    progress = F.try_divide(elapsed, duration)
+    off_north = north - progress * leg_north
+    off_east = shorter_way(east - progress * shorter_way(leg_east))
+    return F.sqrt(off_north * off_north + off_east * off_east)
+
+
 def _points_to_keep(path: np.ndarray, ends: np.ndarray, tolerance: float) -> np.ndarray:
     """Douglas-Peucker on many paths at once: every open segment keeps its worst point per pass."""
     kept = ends.copy()
@@ -75,8 +154,9 @@ def _errors(path: np.ndarray, at: np.ndarray, start: np.ndarray, end: np.ndarray
     elapsed, north, east = (path[at] - path[start]).T
     duration, leg_north, leg_east = (path[end] - path[start]).T
     progress = elapsed / duration
+    off_north = north - progress * leg_north
     off_east = shorter_way(east - progress * shorter_way(leg_east))
-    return np.hypot(north - progress * leg_north, off_east)
+    return np.sqrt(off_north * off_north + off_east * off_east)
 
 
 def write_simplified(observations: DataFrame, output_dir: str) -> DataFrame:

@@ -75,17 +75,11 @@ def sessions(
 
 
 def with_session(rows: DataFrame, max_gap_ms: int, timeline: Timeline = TRACK) -> DataFrame:
-    """Give every row its session's `started_at`, and `rows_before`, its rows in earlier slots."""
-    earlier_slots = (
-        Window.partitionBy(*timeline.keys, "started_at")
-        .orderBy(SLOT)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    """Give every row its session's `started_at`."""
     slots = (
         session_slots(rows, max_gap_ms, {}, timeline)
         .withColumn("started_at", _session_start(max_gap_ms, timeline))
-        .withColumn("rows_before", F.coalesce(F.sum("observations").over(earlier_slots), F.lit(0)))
-        .select(*timeline.keys, SLOT, "started_at", "rows_before")
+        .select(*timeline.keys, SLOT, "started_at")
     )
     slotted = rows.withColumn(SLOT, period(timeline.time, max_gap_ms))
     return slotted.join(slots, [*timeline.keys, SLOT]).drop(SLOT)
