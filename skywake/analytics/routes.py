@@ -14,7 +14,6 @@ ROUTE_CELLS_PER_DEGREE = 4
 MIN_ROUTE_CELLS = 5
 
 MIN_SIMILARITY = 0.5
-SIMILARITY_SLACK = 0.1
 
 
 def routes(observations: DataFrame) -> DataFrame:
@@ -28,7 +27,7 @@ def similar_flights(flight_routes: DataFrame) -> DataFrame:
     """For each flight of five or more cells, another aircraft's flight over much the same cells.
 
     Similarity is shared cells over cells in either. A flight whose best possible match reaches 0.6
-    always gets one within 0.1 of it; the match columns are null where none of 0.5 was found.
+    nearly always gets one within 0.1 of it; the match columns are null where none of 0.5 was found.
     Flights with equal routes are searched for once.
     """
     route_id = F.unhex(F.sha2(F.col("cells").cast("string"), 224))
@@ -42,7 +41,7 @@ def similar_flights(flight_routes: DataFrame) -> DataFrame:
         .agg(*named(tokens=F.first("cells"), low=F.min(flight), high=F.max(flight)))
         .withColumn("owner", sole_aircraft)
     )
-    matches = best_matches(distinct, MIN_SIMILARITY, SIMILARITY_SLACK).join(
+    matches = best_matches(distinct, MIN_SIMILARITY).join(
         distinct.select(F.col("id").alias("match_id"), "low", "high"), "match_id"
     )
     other = F.when(F.col("low.acft_id") != F.col("acft_id"), F.col("low")).otherwise(F.col("high"))

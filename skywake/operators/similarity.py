@@ -1,114 +1,81 @@
 """Find for every set a nearly most similar set of another owner, by Jaccard similarity."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skywake.functions import named
 from skywake.operators.keys import first_per_key
 from skywake.sources.scratch import materialize
 
-_MINHASHES = 32
-# Wide bands bring near-copies together where sets are crowded; narrow ones reach further.
-_BAND_WIDTHS = (4, 8, 16)
+_MINHASHES = 64
+# Band widths, and how far apart such bands begin. Sets of similarity 0.6 miss all the narrowest
+# less than once in a million; where sets are crowded, the wider ones single out the nearest.
+_BANDS = {2: 2, 3: 2, 4: 2, 5: 2, 6: 2, 8: 4, 16: 16}
 # One token more or less changes a small set's MinHashes too much, so such sets get exact buckets.
 _SMALL_SET = 16
-_ROUNDING = 1e-9
 
 
-def best_matches(sets: DataFrame, min_similarity: float, slack: float) -> DataFrame:
+def best_matches(sets: DataFrame, min_similarity: float) -> DataFrame:
     """Match distinct sets, given as `id`, sorted `tokens` and `owner`.
 
     A null owner stands for several: such a set is its own match, and can be anyone else's.
     Returns `id`, `match_id` and their exact `similarity`, which is at least `min_similarity`.
-    Every set whose best possible match reaches `min_similarity + slack` gets one within `slack` of
-    that best.
-
-    A first step, linear in the input, compares each set with the outermost members of its hash
-    buckets. That settles crowds of near-copies without pairing them all. Sets that could still
-    gain more than `slack` then get an exact search for just such a gain, through their rarest
-    tokens (prefix and position filters; Xiao, Wang, Lin and Yu, WWW 2008).
+    The match is the best of the set's `candidate_pairs`, and so very likely, but not surely, close
+    to the best of all.
     """
-    sets = sets.withColumn("size", F.size("tokens"))
     itself = named(match_id="id", similarity=F.lit(1.0))
     shared = sets.where(F.isnull("owner")).select("id", *itself)
-    guessed = _score(_bucket_candidates(sets, min_similarity), sets)
-    first_guess = materialize(_best(guessed).unionByName(shared))
-
-    lowest_target = min_similarity + slack
-    target = F.greatest(F.col("similarity") + slack, F.lit(lowest_target))
-    searching = sets.join(first_guess, "id", "left").withColumn("target", target)
-    improved = _score(_prefix_candidates(searching, lowest_target), sets)
-    return _best(first_guess.unionByName(improved)).where(F.col("similarity") >= min_similarity)
-
-
-def _wants_match() -> Column:
-    return F.col("owner").isNotNull() & ~F.equal_null("owner", "match.owner")
-
-
-def _in_buckets(sets: DataFrame) -> DataFrame:
-    """A row per set and `bucket`: its MinHash bands, itself and, if small, itself less a token."""
-    signature = F.transform(
-        F.sequence(F.lit(1), F.lit(_MINHASHES)),
-        lambda seed: F.array_min(F.transform("tokens", lambda token: F.xxhash64(seed, token))),
-    )
-    bands = [
-        F.xxhash64(F.slice("signature", start + 1, width))
-        for width in _BAND_WIDTHS
-        for start in range(0, _MINHASHES, width)
-    ]
-    less_one = F.transform("tokens", lambda token: F.xxhash64(F.array_remove("tokens", token)))
-    buckets = F.concat(
-        F.array(*bands, F.xxhash64("tokens")),
-        F.when(F.col("size") <= _SMALL_SET, less_one).otherwise(F.array()),
+    tokens = sets.select("id", "tokens")
+    common = F.size(F.array_intersect("tokens", "match_tokens"))
+    similarity = common / (F.size("tokens") + F.size("match_tokens") - common)
+    scored = (
+        candidate_pairs(sets, min_similarity)
+        .join(tokens, "id")
+        .join(tokens.toDF("match_id", "match_tokens"), "match_id")
+        .select("id", "match_id", *named(similarity=similarity))
     )
-    return sets.withColumn("signature", signature).withColumn("bucket", F.explode(buckets))
+    best = first_per_key(scored, ["id"], [F.desc("similarity"), "match_id"])
+    return best.where(F.col("similarity") >= min_similarity).unionByName(shared)
+
 
+def candidate_pairs(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Pair each set's `id` with the `match_id` of two members of each of its MinHash buckets.
 
-def _bucket_candidates(sets: DataFrame, min_similarity: float) -> DataFrame:
+    The two are the ends of a random order that is drawn anew for each bucket. The work per bucket
+    is thus linear, however crowded it is.
+    """
     members = materialize(_in_buckets(sets).select("owner", "id", "size", "bucket"))
     # If a bucket has several owners, its first or its last member is of another than one's own.
-    member = F.struct("owner", "id", "size")
+    draws = named(owner_draw=F.xxhash64("bucket", "owner"), draw=F.xxhash64("bucket", "id"))
+    member = F.struct(*draws, "owner", "id", "size")
     ends = members.groupBy("bucket").agg(F.array(F.min(member), F.max(member)).alias("ends"))
     size_ratio = F.least("size", "match.size") / F.greatest("size", "match.size")
     return (
-        members.join(ends.where("ends[0].id <> ends[1].id"), "bucket")
+        members.where(F.isnotnull("owner"))
+        .join(ends.where("ends[0].id <> ends[1].id"), "bucket")
         .withColumn("match", F.explode("ends"))
-        .where(_wants_match() & (size_ratio >= min_similarity))
+        .where(~F.equal_null("owner", "match.owner") & (size_ratio >= min_similarity))
+        .select("id", F.col("match.id").alias("match_id"))
+        .distinct()
     )
 
 
-def _prefix_candidates(sets: DataFrame, lowest_target: float) -> DataFrame:
-    """All pairs that could reach the first set's `target`, judged by their rarest shared token."""
-    tokens = sets.select("id", "owner", "size", "target", F.explode("tokens").alias("token"))
-    rarest_first = Window.partitionBy("id").orderBy("count", "token")
-    prefixes = materialize(
-        tokens.join(tokens.groupBy("token").count(), "token")
-        .withColumn("left", F.col("size") - F.row_number().over(rarest_first) + 1)
-        .where(F.col("left") >= lowest_target * F.col("size") - _ROUNDING)
+def _in_buckets(sets: DataFrame) -> DataFrame:
+    """A row per set and `bucket`: its MinHash bands, itself and, if small, itself less a token."""
+    signature = F.transform(
+        F.sequence(F.lit(1), F.lit(_MINHASHES)),
+        lambda seed: F.array_min(F.transform("tokens", lambda token: F.xxhash64(seed, token))),
     )
-    # No other set comes closer than one with a single token more.
-    own_ceiling = F.least(F.col("left") / F.col("size"), F.col("size") / (F.col("size") + 1))
-    probes = prefixes.where(own_ceiling >= F.col("target") - _ROUNDING)
-    index = prefixes.select("token", F.struct("id", "owner", "size", "left").alias("match"))
-
-    most_shared = F.least("left", "match.left")
-    ceiling = most_shared / (F.col("size") + F.col("match.size") - most_shared)
-    reachable = ceiling >= F.col("target") - _ROUNDING
-    return probes.join(index, "token").where(reachable & _wants_match())
 
+    def bands(width: int, step: int) -> Column:
+        starts = F.sequence(F.lit(1), F.lit(_MINHASHES - width + 1), F.lit(step))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice("signature", start, width)))
 
-def _score(candidates: DataFrame, sets: DataFrame) -> DataFrame:
-    tokens = sets.select("id", "tokens")
-    shared = F.size(F.array_intersect("tokens", "match_tokens"))
-    similarity = shared / (F.size("tokens") + F.size("match_tokens") - shared)
-    return (
-        candidates.select("id", F.col("match.id").alias("match_id"))
-        .distinct()
-        .join(tokens, "id")
-        .join(tokens.toDF("match_id", "match_tokens"), "match_id")
-        .select("id", "match_id", *named(similarity=similarity))
+    less_one = F.transform("tokens", lambda token: F.xxhash64(F.array_remove("tokens", token)))
+    buckets = F.concat(
+        *(bands(width, step) for width, step in _BANDS.items()),
+        F.array(F.xxhash64("tokens")),
+        F.when(F.col("size") <= _SMALL_SET, less_one).otherwise(F.array()),
     )
-
-
-def _best(scored: DataFrame) -> DataFrame:
-    return first_per_key(scored, ["id"], [F.desc("similarity"), "match_id"])
+    signed = sets.withColumns({"size": F.size("tokens"), "signature": signature})
+    return signed.withColumn("bucket", F.explode(buckets))

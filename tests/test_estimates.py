@@ -6,6 +6,7 @@ from datetime import timedelta
 from math import floor, hypot
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,10 +20,12 @@ from skywake.analytics.sketches import (
     trailing_aircraft,
 )
 from skywake.definitions import definition, expand
+from skywake.operators.similarity import candidate_pairs
 from skywake.plans.transform import read_observations
 from skywake.sources.dataset import read_contacts
+from skywake.sources.scratch import materialize
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import START_MS, at, contact, observations, records
+from tests.rows import START_MS, at, column, contact, observations, records
 
 
 @pytest.fixture(params=["medium_data", "awkward_data"])
@@ -168,4 +171,24 @@ def test_an_endless_flight_is_simplified_in_pieces(spark, scattered):
         contact("000001", 30 * n, lat=float(np.sin(n / 40)), lon=(350 + n / 50) % 360 - 180)
         for n in range(1500)
     ]
-    assert_thinned_well(simplify(observations(spark, rows), piece_rows=300))
+    rows[700]["lat"] += 1
+    in_pieces = materialize(simplify(observations(spark, rows), piece_rows=300))
+    assert_thinned_well(in_pieces)
+    assert_same_rows(in_pieces, simplify(observations(spark, rows)))
+
+
+def test_a_straight_flight_keeps_two_points_however_long(spark):
+    rows = [contact("000001", n, lat=n / 1000) for n in range(2500)]
+    marked = simplify(observations(spark, rows), piece_rows=1000)
+    assert column(marked, "kept", "observed_at") == [True, *[False] * 2498, True]
+
+
+def test_candidates_grow_with_the_routes_of_a_crowded_area_not_with_their_pairs(spark):
+    rng = random.Random(10)
+
+    def candidates(n_routes):
+        tokens = [sorted(rng.sample(range(30), 18)) for _ in range(n_routes)]
+        sets = pa.table({"id": range(n_routes), "owner": range(n_routes), "tokens": tokens})
+        return candidate_pairs(spark.createDataFrame(sets), 0.5).count()
+
+    assert candidates(3000) < 2 * 4 * candidates(750)
