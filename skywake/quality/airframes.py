@@ -5,7 +5,7 @@ without one follows the sortie of its callsign. One with neither joins the track
 explains its position best.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skywake.analytics.flights import FLIGHT_GAP_MS
@@ -14,7 +14,7 @@ from skywake.functions.geo import great_circle_nm
 from skywake.functions.time import HOUR_MS, MINUTE_MS, millis_between, period
 from skywake.operators.components import connected_components
 from skywake.operators.keys import first_per_key
-from skywake.operators.proximity import first_shared_cell, in_grid, space_time_axes
+from skywake.operators.proximity import BLOCK_SIZE, first_shared_cell, in_grid, space_time_axes
 from skywake.operators.segments import with_session
 from skywake.operators.timeline import Timeline
 from skywake.plans.transform import OBSERVATION_KEY, read_observations
@@ -37,6 +37,10 @@ CODES = ("squawk", "type_code", "category")
 # An airframe that sends its names is unlikely to omit them more than this many times in a row.
 BRIEF_CHAIN = 5
 
+# The search for links starts where cells hold about so many points, and widens by this factor.
+QUIET_CELL = 64
+WIDENING = 8
+
 _POSITION = (*OBSERVATION_KEY, "lat", "lon", "alt_baro")
 
 
@@ -105,7 +109,7 @@ def _follow_motion(rows: DataFrame) -> DataFrame:
     long chain that only brushes another airframe, as on a shared airfield, stays apart.
     """
     points = rows.withColumn("node", _airframe_id(F.unix_millis("observed_at")))
-    links = materialize(_best_neighbours(points))
+    links = materialize(best_neighbours(points))
     unnamed_links = links.where(F.isnull("other.airframe_id"))
     chains = connected_components(unnamed_links.select(*named(src="node", dst="other.node")))
     chained = materialize(
@@ -129,14 +133,62 @@ def _follow_motion(rows: DataFrame) -> DataFrame:
     )
 
 
-def _best_neighbours(points: DataFrame) -> DataFrame:
-    """For each unnamed `node`, the `other` observation that fits best before it, and after it."""
+def best_neighbours(points: DataFrame) -> DataFrame:
+    """For each unnamed `node`, the `other` observation that fits best before it, and after it.
+
+    The search widens in time. A misfit is at least the minutes between the two, so a fit within the
+    window's length cannot be beaten from outside, and that side of the node is settled. A crowded
+    place is thereby settled in narrow windows, with the result of comparing all its pairs.
+    """
+    # An airframe appears once per snapshot, which tells a nameless wingman from its leader.
+    beside = points.select("source_file", "airframe_id").dropna().distinct()
+    sides = F.explode(F.array(F.lit(False), F.lit(True)))
+    seeking = points.where(F.isnull("airframe_id")).withColumn("is_later", sides)
+    side, settled = ["is_later", "node"], None
+    for window_ms in _search_windows(points):
+        candidates = link_candidates(seeking, points, window_ms)
+        possible = candidates.withColumn("airframe_id", F.col("other.airframe_id")).join(
+            beside, beside.columns, "left_anti"
+        )
+        best = first_per_key(possible, side, ["misfit", "other.node"]).drop(*beside.columns)
+        if window_ms < LINK_MS:
+            best = materialize(best.where(F.col("misfit") <= window_ms / MINUTE_MS))
+            seeking = seeking.join(best, side, "left_anti")
+        settled = best if settled is None else settled.unionByName(best)
+    return settled
+
+
+def _reach_nm(millis: Column | int) -> Column | float:
+    return POSITION_NOISE_NM + LINK_KNOTS * millis / HOUR_MS
+
+
+def _in_cells(points: DataFrame, window_ms: int) -> DataFrame:
+    return in_grid(points, space_time_axes(_reach_nm(window_ms), window_ms), cell_width=2)
 
-    def reach_nm(millis: Column | int) -> Column | float:
-        return POSITION_NOISE_NM + LINK_KNOTS * millis / HOUR_MS
 
-    cells = in_grid(points, space_time_axes(reach_nm(LINK_MS), LINK_MS), cell_width=2)
-    other = F.struct(*points.columns, "spilled").alias("other")
+def _search_windows(points: DataFrame) -> list[int]:
+    """Widening windows up to `LINK_MS`, from one that thins out even the most crowded cell."""
+    cells = _in_cells(points, LINK_MS).groupBy("cell", "acft_id").count()
+    crowd = cells.agg(F.max("count")).first()[0] or 0
+    windows = [LINK_MS]
+    while crowd * windows[0] > QUIET_CELL * LINK_MS and windows[0] >= WIDENING:
+        windows.insert(0, windows[0] // WIDENING)
+    return windows
+
+
+def link_candidates(seeking: DataFrame, points: DataFrame, window_ms: int) -> DataFrame:
+    """The points that each seeking row could reach within a window, on its side `is_later`.
+
+    A cell's seekers are cut into blocks, each a join key of its own.
+    """
+    cell = ["cell", "acft_id"]
+    place = F.row_number().over(Window.partitionBy(*cell).orderBy("node", "is_later"))
+    blocks = _in_cells(seeking, window_ms).withColumn("block", F.floor(place / BLOCK_SIZE))
+    others = (
+        _in_cells(points, window_ms)
+        .select(*cell, F.struct(*points.columns, "spilled").alias("other"))
+        .join(blocks.select(*cell, "block").distinct(), cell)
+    )
 
     offset_ms = millis_between("observed_at", "other.observed_at")
     apart_ms = F.abs(offset_ms)
@@ -148,26 +200,20 @@ def _best_neighbours(points: DataFrame) -> DataFrame:
     )
     for code in CODES:
         misfit += F.when(F.col(code) != F.col(f"other.{code}"), MISFIT_PER_CODE).otherwise(0)
-    candidates = (
-        cells.where(F.isnull("airframe_id"))
-        .join(cells.select("cell", "acft_id", other), ["cell", "acft_id"])
+    return (
+        blocks.join(others, [*cell, "block"])
         .where(first_shared_cell("spilled", "other.spilled"))
-        .where(apart_ms.between(1, LINK_MS) & (distance <= reach_nm(apart_ms)))
+        .where(F.col("is_later") == (offset_ms > 0))
+        .where(apart_ms.between(1, window_ms) & (distance <= _reach_nm(apart_ms)))
         .where("source_file <> other.source_file")
         .select(
             "node",
             "source_file",
             F.struct("other.node", "other.airframe_id").alias("other"),
-            *named(is_later=offset_ms > 0, misfit=misfit),
+            "is_later",
+            misfit.alias("misfit"),
         )
     )
-    # An airframe appears once per snapshot, which tells a nameless wingman from its leader.
-    beside = points.select("source_file", "airframe_id").dropna().distinct()
-    possible = candidates.withColumn("airframe_id", F.col("other.airframe_id")).join(
-        beside, beside.columns, "left_anti"
-    )
-    best = first_per_key(possible, ["is_later", "node"], ["misfit", "other.node"])
-    return best.drop(*beside.columns)
 
 
 def split_shared_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from skywake.plans.transform import read_observations
+from skywake.quality import airframes
 from skywake.quality.airframes import split_airframes, split_shared_tracks
 from tests.compare import assert_same_rows
 from tests.rows import contact, observations, records
@@ -68,3 +69,28 @@ def test_every_awkward_observation_gets_one_airframe(spark, awkward_data):
     assigned = split_shared_tracks(spark, awkward_data).where("airframe_id IS NOT NULL")
     key = ["acft_id", "observed_at"]
     assert_same_rows(assigned.select(key), read_observations(spark, awkward_data).select(key))
+
+
+def test_a_crowded_place_is_linked_as_if_by_all_pairs_but_with_few(spark, monkeypatch):
+    crowd = spark.range(600).selectExpr(
+        "'000001' acft_id",
+        "timestamp_millis(id * 300) observed_at",
+        "string(id) node",
+        "40 + id % 7 / 1e5 lat",
+        "9d lon",
+        "0L alt_baro",
+        "20d gs",
+        "string(id) source_file",
+        *(f"string(NULL) {name}" for name in ("airframe_id", *airframes.CODES)),
+    )
+    link_candidates, counts = airframes.link_candidates, []
+
+    def counting(*arguments):
+        counts.append(link_candidates(*arguments).count())
+        return link_candidates(*arguments)
+
+    monkeypatch.setattr(airframes, "link_candidates", counting)
+    widening = airframes.best_neighbours(crowd)
+    monkeypatch.setattr(airframes, "QUIET_CELL", 10**6)
+    assert set(widening.collect()) == set(airframes.best_neighbours(crowd).collect())
+    assert sum(counts[:-1]) < 30 * 600 and counts[-1] == 599 * 600
