@@ -1,6 +1,6 @@
 """Aircraft that fly close together, as in formation or refuelling, and the groups they form."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywake.functions import named
@@ -27,9 +27,9 @@ RENDEZVOUS_GAP_MS = 5 * MINUTE_MS
 MIN_RENDEZVOUS_MS = 2 * MINUTE_MS
 
 
-def _matches(observations: DataFrame) -> DataFrame:
+def _matches(observations: DataFrame, seen_from: DataFrame | None = None) -> DataFrame:
     precise = airborne(observations).where("position_source = 'exact' AND alt_baro IS NOT NULL")
-    return nearby_pairs(precise, MATCH_NM, MATCH_FEET, MATCH_MS)
+    return nearby_pairs(precise, MATCH_NM, MATCH_FEET, MATCH_MS, seen_from=seen_from)
 
 
 def encounters(observations: DataFrame) -> DataFrame:
@@ -68,19 +68,13 @@ def tanker_rendezvous(observations: DataFrame) -> DataFrame:
     An aircraft is a tanker by its latest known type code. Two tankers together give a row each.
     """
     latest_code = {"type_code": M.latest("type_code", skip_nulls=True)}
-    typed = M.summarise(observations, [F.col("acft_id").alias("tanker_id")], latest_code)
-
-    def roles(tanker: str, receiver: str) -> Column:
-        ids = named(tanker_id=f"acft_{tanker}", receiver_id=f"acft_{receiver}")
-        place = F.struct(f"{tanker}.lat", f"{tanker}.lon", f"{tanker}.alt_baro").alias("place")
-        return F.struct(*ids, f"{tanker}.observed_at", place)
-
+    typed = M.summarise(observations, [F.col("acft_id")], latest_code)
+    tankers = typed.where(aircraft_class() == "tanker").select("acft_id")
+    roles = named(tanker_id="acft_a", receiver_id="acft_b", observed_at="a.observed_at")
     pair = Timeline(("tanker_id", "receiver_id"), "observed_at")
     accompanied = (
-        _matches(observations)
-        .select("distance_nm", F.inline(F.array(roles("a", "b"), roles("b", "a"))))
-        .join(typed.where(aircraft_class() == "tanker"), "tanker_id", "left_semi")
-        .groupBy(*pair.keys, pair.time, "place")
+        _matches(observations, seen_from=tankers)
+        .groupBy(*roles, F.struct("a.lat", "a.lon", "a.alt_baro").alias("place"))
         .agg(F.min("distance_nm").alias("distance_nm"))
     )
     measures = {"place": M.earliest("place"), "min_distance_nm": M.least("distance_nm")}

@@ -46,7 +46,12 @@ def first_shared_cell(spilled: str, other_spilled: str) -> Column:
 
 
 def nearby_pairs(
-    points: DataFrame, max_nm: float, max_feet: int, max_ms: int, block_size: int = BLOCK_SIZE
+    points: DataFrame,
+    max_nm: float,
+    max_feet: int,
+    max_ms: int,
+    block_size: int = BLOCK_SIZE,
+    seen_from: DataFrame | None = None,
 ) -> DataFrame:
     """Each pair of observations of different aircraft within all three tolerances, once.
 
@@ -55,6 +60,8 @@ def nearby_pairs(
     Each aircraft's points in a cell, at most one per millisecond, travel as one row, so they are
     never compared with each other. Most cells hold a single aircraft and never reach the join. A
     crowded one is cut into blocks of aircraft, and each pair of blocks is a join key of its own.
+
+    With `seen_from`, a table of `acft_id`, only those aircraft are paired, as `a`, with all others.
     """
     axes = [*space_time_axes(max_nm, max_ms), (F.col("alt_baro"), max_feet)]
     point = F.struct("observed_at", "lat", "lon", "alt_baro", "spilled")
@@ -68,14 +75,19 @@ def nearby_pairs(
         .where("company > 0")
         .withColumn("block", F.floor((F.rank().over(cell.orderBy("acft_id")) - 1) / block_size))
     )
-    later_blocks = F.explode(F.sequence("block", F.floor(F.col("company") / block_size)))
-    earlier_blocks = F.explode(F.sequence(F.lit(0), "block"))
-    lower = named(block_a="block", block_b=later_blocks, acft_a="acft_id", a="points")
-    higher = named(block_a=earlier_blocks, block_b="block", acft_b="acft_id", b="points")
+    first, last = F.lit(0), F.floor(F.col("company") / block_size)
+    if seen_from is None:
+        asking, wanted = visits, "acft_a < acft_b"
+        blocks_b, blocks_a = F.sequence("block", last), F.sequence(first, "block")
+    else:
+        asking, wanted = visits.join(seen_from, "acft_id", "left_semi"), "acft_a <> acft_b"
+        blocks_b = blocks_a = F.sequence(first, last)
+    side_a = named(block_a="block", block_b=F.explode(blocks_b), acft_a="acft_id", a="points")
+    side_b = named(block_a=F.explode(blocks_a), block_b="block", acft_b="acft_id", b="points")
     return (
-        visits.select("cell", *lower)
-        .join(visits.select("cell", *higher).hint("merge"), ["cell", "block_a", "block_b"])
-        .where("acft_a < acft_b")
+        asking.select("cell", *side_a)
+        .join(visits.select("cell", *side_b).hint("merge"), ["cell", "block_a", "block_b"])
+        .where(wanted)
         .withColumn("a", F.explode("a"))
         .withColumn("b", F.explode("b"))
         .where(first_shared_cell("a.spilled", "b.spilled"))

@@ -101,7 +101,8 @@ def test_regrouping_keeps_every_group_whole(keys, size):
     assert sum(len(set(batch)) for batch in regrouped) == len(set(keys))
 
 
-def test_components_of_chains_stars_and_loops(spark, scattered):
+@pytest.mark.parametrize("task_edges", [0, 50, 10**6])
+def test_components_of_chains_stars_and_loops(spark, scattered, task_edges):
     shuffled = random.Random(6).sample(range(300), 300)
     parts = [
         list(zip(shuffled, shuffled[1:])),
@@ -111,7 +112,7 @@ def test_components_of_chains_stars_and_loops(spark, scattered):
         [(4000, 4000)],
     ]
     edges = [dict(src=src, dst=dst) for part in parts for src, dst in part]
-    found = connected_components(frame(spark, edges, schema(src=LONG, dst=LONG)))
+    found = connected_components(frame(spark, edges, schema(src=LONG, dst=LONG)), task_edges)
     expected = {(node, min(map(min, part))) for part in parts for edge in part for node in edge}
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
