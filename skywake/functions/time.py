@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skywake.functions import ColumnOrName, as_column
@@ -46,6 +46,15 @@ def period_start(time: ColumnOrName, width_ms: int) -> Column:
     return F.timestamp_millis(period(time, width_ms) * width_ms)
 
 
+def within_periods_of(rows: DataFrame, time: str, width_ms: int) -> Column:
+    """A filter, with bounds that can prune files, from the rows' first period to their last."""
+    first, last = rows.agg(*(end(period(time, width_ms)) for end in (F.min, F.max))).first()
+    if first is None:
+        return F.lit(False)
+    bounds = (F.timestamp_millis(F.lit(ms)) for ms in (first * width_ms, (last + 1) * width_ms - 1))
+    return F.col(time).between(*bounds)
+
+
 def utc_date(time: ColumnOrName) -> Column:
     """The UTC calendar date of a timestamp."""
     return F.date_from_unix_date(period(time, DAY_MS).cast("int"))

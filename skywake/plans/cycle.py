@@ -54,7 +54,8 @@ class Cycle:
         history = self.store.validated.read()
         if self.archive is not None:
             history = history.unionByName(self.archive.select(history.columns))
-        cleaning = transform(history, self.clean_runs)
+        withdrawn = F.col("run_id").isin(list(self.warehouse.withdrawals()))
+        cleaning = transform(history.where(~withdrawn), self.clean_runs)
         load = self.warehouse.load(self.clean_runs.read([cleaning.run.run_id]))
         star = self.warehouse.read()
         star.register_views()
@@ -72,8 +73,8 @@ def run_cycle(
 
 def preview_cycle(landed: DataFrame, stored: Star, as_of: datetime | None = None) -> DataFrame:
     """One row with what each stage would take in, drop and add. No table is changed."""
-    needed = "status reasons source_file contact_idx snapshot_ms acft_id observed_ms".split()
-    checked = check_contacts(landed, as_of).select(*needed, region_of().alias("region"))
+    needed = "file_name status reasons source_file contact_idx snapshot_ms acft_id observed_ms"
+    checked = check_contacts(landed, as_of).select(*needed.split(), region_of().alias("region"))
     checked = materialize(checked)
     accepted = checked.where(is_accepted()).withColumn("run_id", F.lit("preview"))
     clean = to_observations(accepted).withColumnRenamed("acft_id", "aircraft_id")

@@ -4,13 +4,16 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DateType
 
 from skywake import schemas
 from skywake.functions.time import utc_date
 from skywake.operators.keys import first_per_key
 from skywake.plans.transform import OBSERVATION_KEY, PRECEDENCE
 from skywake.session import concurrently
-from skywake.sources.table import Table, by_date
+from skywake.sources.changes import ChangeLog
+from skywake.sources.scratch import staged
+from skywake.sources.table import Partitioning, by_date
 
 # All that rates and features need of an earlier contact.
 HISTORY = schemas.subset(
@@ -18,50 +21,111 @@ HISTORY = schemas.subset(
     [*OBSERVATION_KEY, "lat", "lon", "alt_baro", "gs", "heading", "type_code", *PRECEDENCE],
 )
 
+_AIRCRAFT_DAY = ["acft_id", "day"]
+_DAY_EDGES = schemas.schema(acft_id=schemas.STRING, day=DateType(), edges=ArrayType(HISTORY))
+_CALENDAR = schemas.schema(acft_id=schemas.STRING, days=ArrayType(DateType()))
+
 
 class TrackHistory:
-    """The contacts seen so far by date, and the edges of every aircraft's days.
+    """The contacts seen so far by date, the edges of every aircraft's days, and its calendar.
 
     A contact's neighbours in its track can be of any age. But they lie either on its own date, or
-    among the first or last `reach` observations of another date. Those edges are kept in a second,
-    much smaller table, so a batch reads in full only the dates that it touches.
+    among the first or last `reach` observations of the aircraft's nearest other days. The calendar
+    names those days, so a batch opens its own dates, a few dates of edges, and nothing else.
 
-    Contacts may be stored more than once, which makes adding a batch twice harmless.
+    Adding a batch twice is harmless.
     """
 
     def __init__(self, spark: SparkSession, path: str, reach: int):
         self.reach = reach
-        self.contacts, self.day_edges = (
-            Table(spark, f"{path}/{name}", HISTORY, OBSERVATION_KEY, by_date("observed_at"))
-            for name in ("contacts", "day_edges")
-        )
+        contact = (*OBSERVATION_KEY, *PRECEDENCE)
+        by_day = Partitioning("activity_date", DateType(), F.col("day"))
+        by_time = by_date("observed_at")
+        self.contacts = ChangeLog(spark, f"{path}/contacts", HISTORY, contact, by_time)
+        self.day_edges = ChangeLog(spark, f"{path}/day_edges", _DAY_EDGES, _AIRCRAFT_DAY, by_day)
+        self.calendar = ChangeLog(spark, f"{path}/calendar", _CALENDAR, ["acft_id"])
 
     def dates_of(self, batch: DataFrame) -> list[str]:
         """The dates that a batch touches."""
-        return self.contacts.partitions_of(batch)
+        return self.contacts.partitioning.names_in(batch)
 
     def around(self, batch: DataFrame, dates: Collection[str]) -> DataFrame:
-        """The stored contacts of a batch's aircraft: all on its dates, and the edges of others."""
-        other_dates = self.day_edges.locations().keys() - set(dates)
-        stored = self.contacts.read(dates).unionByName(self.day_edges.read(other_dates))
+        """The stored contacts of a batch's aircraft: all on its dates, and the adjoining edges."""
+        other_dates = self._neighbouring_dates(batch, dates) - set(dates)
+        edges = self.day_edges.read(other_dates).select(F.inline("edges"))
         aircraft = batch.select("acft_id").distinct()
-        return stored.join(aircraft, "acft_id", "left_semi").select(HISTORY.names)
+        return self.contacts.read(dates).unionByName(edges).join(aircraft, "acft_id", "left_semi")
 
     def add(self, batch: DataFrame, dates: Collection[str]) -> None:
-        """Store a batch, and renew the edges of its dates."""
-        old_edges = self.day_edges.read(dates).select(HISTORY.names)
-        candidates = old_edges.unionByName(batch.select(HISTORY.names))
+        """Store a batch, and renew the edges and calendars of just the days that it touches."""
+        days = _days_of(batch)
+        old_edges = self.day_edges.read(dates).join(days, _AIRCRAFT_DAY, "left_semi")
+        candidates = old_edges.select(F.inline("edges")).unionByName(batch.select(HISTORY.names))
+        known = F.coalesce("days", F.array())
+        calendars = (
+            days.groupBy("acft_id")
+            .agg(F.collect_set("day").alias("touched"))
+            .join(self.calendar.read(), "acft_id", "left")
+            .where(F.size(F.array_except("touched", known)) > 0)
+            .withColumn("days", F.sort_array(F.array_union("touched", known)))
+        )
+        concurrently(
+            batch.sparkSession,
+            lambda: self.contacts.put(batch, dates),
+            lambda: self.day_edges.put(self._edges(candidates), dates),
+            lambda: self.calendar.put(calendars),
+        )
+
+    def forget(self, run_id: str, dates: Collection[str]) -> None:
+        """Take out a run's contacts on the given dates. They go last, so this can be repeated."""
+        stored = self.contacts.read(dates)
+        gone = stored.where(F.col("run_id") == run_id)
+        if gone.isEmpty():
+            return
+        with staged(_days_of(gone)) as days:
+            others = stored.where(F.col("run_id") != run_id).withColumn("day", _day())
+            left = others.join(days, _AIRCRAFT_DAY, "left_semi")
+            emptied = days.join(left, _AIRCRAFT_DAY, "left_anti")
+            self.day_edges.put(self._edges(left), dates)
+            self.day_edges.remove(emptied.withColumn("edges", F.lit(None)), dates)
+            closed = emptied.groupBy("acft_id").agg(F.collect_set("day").alias("closed"))
+            calendars = self.calendar.read().join(closed, "acft_id")
+            self.calendar.put(calendars.withColumn("days", F.array_except("days", "closed")))
+        self.contacts.remove(gone, dates)
+
+    def _neighbouring_dates(self, batch: DataFrame, dates: Collection[str]) -> set[str]:
+        """Each aircraft's next days, and its previous ones where its own day is too short."""
+        if not self.calendar.folder.exists():
+            return set()
+        preceding = F.filter("edges.observed_at", lambda time: time < F.col("since"))
+        lacking = F.greatest(self.reach - F.zeroifnull(F.array_size(preceding)), F.lit(0))
+        earlier = F.slice(F.reverse(F.filter("days", lambda day: day < F.col("day"))), 1, lacking)
+        later = F.slice(F.filter("days", lambda day: day > F.col("day")), 1, self.reach)
+        wanted = (
+            batch.groupBy("acft_id", _day())
+            .agg(F.min("observed_at").alias("since"))
+            .join(self.calendar.read(), "acft_id")
+            .join(self.day_edges.read(dates), _AIRCRAFT_DAY, "left")
+            .select(F.explode(F.concat(earlier, later)).alias("day"))
+        )
+        return set(self.day_edges.partitioning.names_in(wanted))
+
+    def _edges(self, contacts: DataFrame) -> DataFrame:
         day = Window.partitionBy("acft_id", utc_date("observed_at"))
 
         def edge(direction: Column) -> DataFrame:
             # Spark applies this limit before the shuffle, so a busy day is never gathered whole.
-            placed = candidates.withColumn("place", F.dense_rank().over(day.orderBy(direction)))
+            placed = contacts.withColumn("place", F.dense_rank().over(day.orderBy(direction)))
             return placed.where(F.col("place") <= self.reach)
 
         both = edge(F.asc("observed_at")).unionByName(edge(F.desc("observed_at")))
-        edges = first_per_key(both, OBSERVATION_KEY, PRECEDENCE)
-        concurrently(
-            batch.sparkSession,
-            lambda: self.contacts.append(batch),
-            lambda: self.day_edges.replace(edges),
-        )
+        by_day = first_per_key(both, OBSERVATION_KEY, PRECEDENCE).groupBy("acft_id", _day())
+        return by_day.agg(F.collect_list(F.struct(*HISTORY.names)).alias("edges"))
+
+
+def _day() -> Column:
+    return utc_date("observed_at").alias("day")
+
+
+def _days_of(contacts: DataFrame) -> DataFrame:
+    return contacts.select("acft_id", _day()).distinct()

@@ -4,6 +4,7 @@ A snapshot is one JSON object with the poll time in `now` and the contacts in th
 """
 
 import operator
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from skywake.functions import json_values as J
 from skywake.functions import named
 from skywake.functions.time import SECOND_MS
 from skywake.sources.dataset import read_landed
-from skywake.sources.landing import SNAPSHOT_MARKER
+from skywake.sources.landing import SNAPSHOT_MARKER, one_per_file
 
 # The feed's contact keys: the one behind each text column, then those that hold numbers.
 TEXT_KEYS = {
@@ -35,7 +36,8 @@ VARIANT_KEYS = ("baro_rate", "lastPosition")
 # What the feed sends in place of an altitude for an aircraft on the ground.
 GROUND = "ground"
 
-FAILED_STATUSES = ("bad_encoding", "bad_content")
+# Drawn anew by each application and never written out, so that no file can hold it.
+_END_MARK = secrets.token_hex(16)
 
 _RAW_CONTACT = "STRUCT<{}, {}>".format(
     ", ".join(f"`{key}` STRING" for key in (*TEXT_KEYS.values(), *NUMBER_KEYS)),
@@ -53,11 +55,11 @@ _STRICT_JSON = {
 def parse_snapshots(landed: DataFrame, contact_type: str = "STRUCT<>") -> DataFrame:
     """One row per landed file, with its `status`, `size_bytes` and `text`.
 
-    The status is ignored (not named like a snapshot, or empty), bad_encoding, bad_content or read.
-    Files that are read also have `snapshot_ms` and `ac`, an array of `contact_type`. The default
-    type checks the contacts' syntax but keeps none of their keys.
+    The status is ignored (not named like a snapshot, or empty), unreadable (a null payload),
+    bad_encoding, bad_content or read. Files that are read also have `snapshot_ms` and `ac`, an
+    array of `contact_type`. The default type checks the contacts' syntax but keeps no keys.
     """
-    wanted = F.col("file_name").contains(SNAPSHOT_MARKER) & (F.length("payload") > 0)
+    wanted = F.col("file_name").contains(SNAPSHOT_MARKER) & ~F.length("payload").eqNullSafe(0)
     files = landed.select(
         "file_name",
         "landed_at",
@@ -74,12 +76,13 @@ def parse_snapshots(landed: DataFrame, contact_type: str = "STRUCT<>") -> DataFr
     sound = (
         F.col("damage").isNull()
         & (F.size("documents") == 2)
-        & F.get("documents", 1)["end_of_file"]
+        & (F.get("documents", 1)["end_of_file"] == _END_MARK)
         & snapshot["now"].isNotNull()
         & F.forall(snapshot["ac"], lambda contact: contact.isNotNull())
     )
     status = (
         F.when(~F.col("wanted"), "ignored")
+        .when(F.col("size_bytes").isNull(), "unreadable")
         .when(F.col("text").isNull(), "bad_encoding")
         .when(sound, "read")
         .otherwise("bad_content")
@@ -96,15 +99,16 @@ def _parse(text: Column, contact_type: str) -> Column:
     Spark stops reading after a file's first JSON value. Finding our own closing document right
     behind it proves that nothing else followed.
     """
-    wrapped = F.concat(F.lit('{"documents": ['), text, F.lit(', {"end_of_file": true}]}'))
-    document = f"STRUCT<now DOUBLE, ac ARRAY<{contact_type}>, end_of_file BOOLEAN>"
+    closing = F.lit(f', {{"end_of_file": "{_END_MARK}"}}]}}')
+    wrapped = F.concat(F.lit('{"documents": ['), text, closing)
+    document = f"STRUCT<now DOUBLE, ac ARRAY<{contact_type}>, end_of_file STRING>"
     return F.from_json(wrapped, f"documents ARRAY<{document}>, damage STRING", _STRICT_JSON)
 
 
 def audit_files(landed: DataFrame) -> DataFrame:
     """Each landed file's status and size and, if it was read, its poll time and contact count."""
     counted = parse_snapshots(landed).withColumn("contacts", F.array_size("ac").cast("long"))
-    return counted.select(schemas.FILE_AUDIT.names)
+    return one_per_file(counted.select(schemas.FILE_AUDIT.names))
 
 
 def unnest_snapshots(landed: DataFrame) -> DataFrame:
@@ -191,7 +195,7 @@ def is_contact() -> Column:
 
 
 def opens_file() -> Column:
-    """True on exactly one row of `unnest_snapshots` per file."""
+    """True on exactly one row of `unnest_snapshots` per landed row."""
     return F.coalesce("contact_idx", F.lit(0)) == 0
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from skywake import schemas
 from skywake.functions import named
 from skywake.functions.time import epoch_ms
-from skywake.plans.snapshots import FAILED_STATUSES, is_contact, opens_file, unnest_snapshots
+from skywake.plans.snapshots import is_contact, opens_file, unnest_snapshots
 from skywake.session import concurrently
 from skywake.sources.dataset import DATASET_AS_OF, read_landed
-from skywake.sources.landing import read_landing_folder
+from skywake.sources.landing import one_per_file, read_landing_folder
 from skywake.sources.runs import Run, RunStore
 from skywake.sources.scratch import cached, scratch_path
 from skywake.sources.table import Table, by_run
@@ -90,17 +90,24 @@ def is_rejected() -> Column:
 
 def validation_counts(checked: DataFrame) -> DataFrame:
     """One row with the file and contact counts of a `ValidationReport`."""
-    status = F.when(opens_file(), F.col("status"))
-    return checked.agg(
+    status, contact_counts = F.col("status"), ("contacts", "rejected", "accepted")
+    files = checked.groupBy("file_name").agg(
         *named(
-            files_ignored=F.count_if(status == "ignored"),
-            files_read=F.count_if(status == "read"),
-            files_failed=F.count_if(status.isin(*FAILED_STATUSES)),
+            is_ignored=F.bool_or(status == "ignored"),
+            is_read=F.bool_or(status == "read"),
             contacts=F.count("contact_idx"),
             rejected=F.count_if(is_rejected()),
             accepted=F.count_if(is_accepted()),
         )
     )
+    return files.agg(
+        *named(
+            files_ignored=F.count_if("is_ignored"),
+            files_read=F.count_if("is_read"),
+            files_failed=F.count_if(~F.col("is_ignored") & ~F.col("is_read")),
+            **{name: F.zeroifnull(F.sum(name)) for name in contact_counts},
+        )
+    )
 
 
 def store_checked(
@@ -115,8 +122,8 @@ def store_checked(
     counts, *_ = concurrently(
         checked.sparkSession,
         lambda: validation_counts(checked).first(),
-        lambda: store.quarantine.replace(stamped.where(is_rejected())),
-        lambda: store.files.replace(stamped.where(opens_file())),
+        lambda: store.quarantine.add_partition(run.run_id, stamped.where(is_rejected())),
+        lambda: store.files.add_partition(run.run_id, one_per_file(stamped.where(opens_file()))),
     )
     report = ValidationReport(run, **counts.asDict())
     log.info("validated: %s", report)

@@ -54,5 +54,5 @@ def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's landed files as a stream, ready for parsing."""
-    archive_files = len(read_table(spark, data_dir, "raw_snapshots").inputFiles())
-    return spread(stream_table(spark, data_dir, "raw_snapshots"), archive_files)
+    landed = stream_table(spark, data_dir, "raw_snapshots")
+    return spread(landed, f"{data_dir}/raw_snapshots.parquet")

@@ -4,7 +4,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,22 @@ class Folder:
         system, path = self._resolve()
         return system.makeQualified(path).toUri().toASCIIString()
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
+    def modified_at(self) -> datetime | None:
+        """When the file at the path was last written; None if there is none."""
+        system, path = self._resolve()
+        try:
+            millis = system.getFileStatus(path).getModificationTime()
+        except Py4JJavaError:
+            if self.exists():
+                raise
+            return None
+        return datetime.fromtimestamp(millis / 1000, timezone.utc)
+
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a glob pattern."""
         system, path = (self / pattern)._resolve()

@@ -2,47 +2,125 @@
 
 Files come either from a landing folder, where a poller drops one per poll, or from an archive: a
 Parquet table with one row per file, which spares the file system millions of small objects.
+
+A folder gives a row with a null payload for each file that it lists, and a second row for each
+snapshot that could be read. `one_per_file` folds these after parsing, when the rows are small. So
+an unreadable snapshot is counted, and yet no payload is shuffled or read twice.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywake import schemas
+from skywake.functions import named
+from skywake.operators.keys import first_per_key
 from skywake.sources.files import file_stream
+from skywake.sources.folder import Folder
+from skywake.sources.scratch import materialize
 
 # What the name of a snapshot file contains. Other files in the landing folder are not snapshots.
 SNAPSHOT_MARKER = "aircraft_"
 
+# A larger file could not be held as one value while it is parsed, and counts as unreadable.
+MAX_SNAPSHOT_BYTES = 1 << 30
+
+# Below this size per core, an archive has too few row groups to keep every core busy.
+_ROW_GROUP_BYTES = 128 << 20
+
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
+_FOLDER_OPTIONS = {
+    # Otherwise a `key=value` subfolder is taken for a partition, and hides all files beside it.
+    "recursiveFileLookup": "true",
+    "ignoreCorruptFiles": "true",
+    "ignoreMissingFiles": "true",
+}
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files directly in a landing folder. Spark leaves out empty and hidden ones."""
-    return _as_landed(spark.read.format("binaryFile").load(path))
+    files = spark.read.load(path, "binaryFile", **_FOLDER_OPTIONS)
+    listed, opened = _listed_and_opened(files, path)
+    # Written down now, the listing still has a file that vanishes before it is opened.
+    return materialize(listed).union(opened)
 
 
 def stream_landing_folder(
     spark: SparkSession, path: str, max_files: int | None = None
 ) -> DataFrame:
     """Each file of a landing folder once, as it appears; at most `max_files` per micro-batch."""
-    return _as_landed(file_stream(spark, _BINARY_FILE, max_files).load(path, "binaryFile"))
+    reader = file_stream(spark, _BINARY_FILE, max_files)
+    listed, opened = _listed_and_opened(reader.load(path, "binaryFile", **_FOLDER_OPTIONS), path)
+    return listed.union(opened)
+
+
+def vanished_snapshots(batch: DataFrame, checkpoint_dir: str, batch_id: int) -> DataFrame | None:
+    """Landed rows for the snapshots that a stream chose for a batch, but that were gone by then.
+
+    Only the stream's own log of its files still knows them. Returns None if there are none.
+    """
+    spark = batch.sparkSession
+    logs = (Folder(spark, f"{checkpoint_dir}/sources/0/{batch_id}{x}") for x in ("", ".compact"))
+    paths = [log.path for log in logs if log.exists()]
+    absent = (
+        spark.read.json(paths, "path STRING, timestamp LONG, batchId LONG")
+        .withColumn("file_name", F.substring_index("path", "/", -1))
+        .where((F.col("batchId") == batch_id) & F.col("file_name").contains(SNAPSHOT_MARKER))
+        .join(batch.select("file_name").distinct(), "file_name", "left_anti")
+        .toArrow()
+    )
+    rows = [
+        (unquote(file["file_name"]), datetime.fromtimestamp(file["timestamp"] / 1000, UTC), None)
+        for file in absent.to_pylist()
+        if not Folder(spark, unquote(file["path"])).exists()
+    ]
+    return spark.createDataFrame(rows, schemas.LANDED_FILE) if rows else None
+
+
+def read_empty_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """The snapshots without any bytes directly in a folder, which Spark lists but never scans."""
+    files = spark.read.load(path, "binaryFile", **_FOLDER_OPTIONS)
+    folder = Folder(spark, path)
+    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
+    unscanned = (
+        listed.where(_lies_in(folder, "uri") & F.col("uri").contains(SNAPSHOT_MARKER))
+        .select(F.substring_index("uri", "/", -1))
+        .subtract(files.where(_lies_in(folder)).select("_metadata.file_name"))
+    )
+    names = [unquote(name) for (name,) in unscanned.toLocalIterator()]
+    rows = [(name, (folder / name).modified_at(), b"") for name in names]
+    return spark.createDataFrame(rows, schemas.LANDED_FILE).where(F.isnotnull("landed_at"))
 
 
 def read_landing_archive(spark: SparkSession, path: str) -> DataFrame:
     """The files held in a Parquet archive."""
-    landed = spark.read.schema(schemas.LANDED_FILE).parquet(path)
-    return spread(landed, len(landed.inputFiles()))
+    return spread(spark.read.schema(schemas.LANDED_FILE).parquet(path), path)
 
 
-def spread(landed: DataFrame, archive_files: int) -> DataFrame:
-    """Deal out an archive of fewer files than cores, since parsing costs far more than reading."""
+def spread(landed: DataFrame, archive_path: str) -> DataFrame:
+    """Deal a small archive out to all cores, since parsing costs far more than reading."""
     cores = landed.sparkSession.sparkContext.defaultParallelism
-    return landed.repartition(cores, "file_name") if archive_files < cores else landed
+    is_small = Folder(landed.sparkSession, archive_path).size() < cores * _ROW_GROUP_BYTES
+    return landed.repartition(cores, "file_name") if is_small else landed
 
 
-def _as_landed(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").alias("payload"),
-    )
+def one_per_file(files: DataFrame) -> DataFrame:
+    """Of each file's rows, the one with a payload's `size_bytes`, if there is one."""
+    return first_per_key(files, ["file_name"], [F.desc_nulls_last("size_bytes")])
+
+
+def _lies_in(folder: Folder, uri: str = "_metadata.file_path") -> Column:
+    """Whether a file below a folder is directly in it. Spark tests that before opening it."""
+    depth = urlsplit(folder.uri()).path.rstrip("/").count("/") + 1
+    return F.col(uri).rlike(rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth}}}\z")
+
+
+def _listed_and_opened(files: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    own = files.where(_lies_in(Folder(files.sparkSession, path)))
+    is_snapshot = F.col("_metadata.file_name").contains(SNAPSHOT_MARKER)
+    opened = own.where(is_snapshot & (F.col("length") <= MAX_SNAPSHOT_BYTES))
+    identity = named(file_name=F.substring_index("path", "/", -1), landed_at="modificationTime")
+    listed = own.select(*identity, F.lit(None).cast("binary").alias("payload"))
+    return listed, opened.select(*identity, F.col("content").alias("payload"))

@@ -14,6 +14,8 @@ from skywake.sources.folder import Folder
 # The format of a run's stamp, in which text order is time order.
 STAMP_FORMAT = "%Y%m%dT%H%M%SZ"
 
+_WITHDRAWN = "_withdrawn"
+
 
 class Run(NamedTuple):
     """A written run."""
@@ -35,10 +37,21 @@ class RunStore:
         self.folder = Folder(spark, path)
         self.schema = schema
         self._stored_schema = schemas.schema(schema, run_id=schemas.STRING)
+        self._by_label: dict[str, str] | None = None
+        self._newest: list[str] = []
 
     def run_ids(self) -> list[str]:
-        """The ids of all finished runs, oldest first."""
-        return [name.removeprefix("run_id=") for name in self.folder.find("run_id=*")]
+        """The ids of all finished runs that have not been withdrawn, oldest first."""
+        withdrawn = set((self.folder / _WITHDRAWN).find("*"))
+        return [run_id for run_id in self._stored_ids() if run_id not in withdrawn]
+
+    def withdraw(self, run_id: str) -> None:
+        """Hide a run from readers that do not ask for it by id. Its files stay."""
+        (self.folder / _WITHDRAWN / run_id).create()
+
+    def holds(self, run_id: str) -> bool:
+        """Whether a run is stored, be it withdrawn or not."""
+        return self._run_folder(run_id).exists()
 
     def read(self, run_ids: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given runs, by default all, with their `run_id`."""
@@ -59,19 +72,25 @@ class RunStore:
         """Add a run that sorts after all earlier ones.
 
         A `label` is appended to the stamp and makes the write repeatable: if a run with this label
-        exists, it is returned and nothing is written.
+        exists, it is returned and nothing is written. A series of labelled writes, as a stream
+        makes, lists the earlier runs only once.
         """
-        run_ids = self.run_ids()
-        suffix = f"-{label}" if label else ""
-        for run_id in run_ids:
-            if label and run_id.endswith(suffix):
-                return Run(run_id, self._run_folder(run_id).path, self.read([run_id]).count())
-
-        run_id = stamp_after(run_ids) + suffix
+        if self._by_label is None or not label:
+            run_ids = self._stored_ids()
+            self._by_label = {run_id.partition("-")[2]: run_id for run_id in run_ids}
+            self._newest = run_ids[-1:]
+        if label and (run_id := self._by_label.get(label)):
+            return Run(run_id, self._run_folder(run_id).path, self.read([run_id]).count())
+
+        run_id = stamp_after(self._newest) + (f"-{label}" if label else "")
         with self._run_folder(run_id).draft() as path:
             written = append_rows(rows.select(self.schema.names), path)
+        self._by_label[label or ""], self._newest = run_id, [run_id]
         return Run(run_id, self._run_folder(run_id).path, written)
 
+    def _stored_ids(self) -> list[str]:
+        return [name.removeprefix("run_id=") for name in self.folder.find("run_id=*")]
+
     def _run_folder(self, run_id: str) -> Folder:
         return self.folder / f"run_id={run_id}"
 

@@ -23,6 +23,10 @@ class Partitioning(NamedTuple):
     kind: DataType
     value: Column
 
+    def names_in(self, rows: DataFrame) -> list[str]:
+        """The partitions in which rows belong: one name per date or run, so a short list."""
+        return sorted(rows.agg(F.collect_set(self.value.cast("string"))).first()[0])
+
 
 def by_date(time: str) -> Partitioning:
     """One partition per UTC date of a timestamp column."""
@@ -41,6 +45,8 @@ class Table:
     which counts once Spark has marked it with `_SUCCESS`; a partition is read from the newest
     revision that has it. Nothing is overwritten, so an update that dies midway loses no rows and
     running readers are not disturbed. Partitions are named by the text of their values.
+
+    Updates are meant to be rare. A table that a stream updates in every batch is a `ChangeLog`.
     """
 
     def __init__(
@@ -63,46 +69,56 @@ class Table:
         """Whether the table has been written to, even if without rows."""
         return bool(self._revisions())
 
-    def locations(self) -> dict[str, str]:
+    def locations(self, partitions: Collection[str] | None = None) -> dict[str, str]:
         """The current folder of each partition. An unpartitioned table has one, named ""."""
-        return {name: self._location(n, name).path for name, n in self._current().items()}
+        return {name: self._location(n, name).path for name, n in self._current(partitions).items()}
 
     def superseded(self) -> list[str]:
         """Folders that updates have replaced. They can go once no running job reads them."""
         current, revisions = self._current(), self._revisions()
         in_use = {*current.values(), *revisions[-1:]}
         whole = [(n, _WHOLE) for n in revisions if n not in in_use]
-        parts = [(n, name) for n, name in self._written() if n in in_use and n < current[name]]
+        parts = [(n, name) for n, name in self._written(sorted(in_use)) if n < current[name]]
         return [self._location(n, name).path for n, name in sorted(whole + parts)]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the given partitions, by default all, with the partition column."""
-        folders = [
-            path
-            for name, path in self.locations().items()
-            if partitions is None or name in partitions
-        ]
+        folders = list(self.locations(partitions).values())
         return read_folders(self.spark, self.folder.path, folders, self.schema)
 
+    def as_sql(self) -> str:
+        """A query for the rows of a table that has some. It sees later inserts, but no updates."""
+        newest, older = self._newest_and_older()
+        cases = "".join(f"WHEN '{name}' THEN {revision} " for name, revision in older.items())
+        current = f"CASE {self.partitioning.name} {cases}ELSE {newest} END" if older else newest
+        files = self.folder.path.replace("`", "``")
+        columns = ", ".join(self.schema.names)
+        return f"SELECT {columns} FROM parquet.`{files}` WHERE revision = {current}"
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions in which rows belong: one name per date or run, so a short list."""
-        if not self.partitioning:
-            return [_WHOLE]
-        return sorted(rows.agg(F.collect_set(self.partitioning.value.cast("string"))).first()[0])
+        """The partitions in which rows belong."""
+        return self.partitioning.names_in(rows) if self.partitioning else [_WHOLE]
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without looking at keys, and count them."""
-        revisions = self._revisions()
-        if not revisions:
+        if not self.exists():
             return self.replace(rows, [])
-        revision = F.lit(revisions[-1])
-        older = {name: n for name, n in self._current().items() if n != revisions[-1]}
+        newest, older = self._newest_and_older()
+        revision = F.lit(newest)
         if older:
             lookup = F.map_from_arrays(F.lit(list(older)), F.lit(list(older.values())))
             revision = F.coalesce(lookup[self.partitioning.value.cast("string")], revision)
         placed = self._arrange(rows, revision=revision)
         return append_rows(placed, self.folder.path, ["revision", *self._partition_columns])
 
+    def add_partition(self, name: str, rows: DataFrame) -> None:
+        """Write all rows of a new partition at once. If it is there already, do nothing."""
+        if not self.exists():
+            self.replace(rows, [name])
+        elif not self.locations([name]):
+            with self._location(self._revisions()[-1], name).draft() as path:
+                append_rows(self._arrange(rows).drop(*self._partition_columns), path)
+
     def insert_missing(self, rows: DataFrame, partitions: Collection[str] | None = None) -> int:
         """Add the rows, one per key, whose keys are not stored, and count them.
 
@@ -145,7 +161,7 @@ class Table:
 
     def merge_files(self, partitions: Collection[str]) -> int:
         """Rewrite partitions that many small inserts have fragmented, and count their rows."""
-        return self.replace(self.read(partitions)) if self.locations().keys() & partitions else 0
+        return self.replace(self.read(partitions)) if self.locations(partitions) else 0
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self.partitioning:
@@ -161,18 +177,30 @@ class Table:
     def _revisions(self) -> list[int]:
         return sorted(_revision_number(name) for name in self.folder.find("revision=*/_SUCCESS"))
 
-    def _written(self) -> list[tuple[int, str]]:
-        """Every finished revision with each of its partitions, oldest first."""
-        revisions = self._revisions()
+    def _written(self, revisions: Sequence[int]) -> list[tuple[int, str]]:
+        """Each of the revisions with each of its partitions."""
         if not self.partitioning:
             return [(revision, _WHOLE) for revision in revisions]
-        found = self.folder.find(f"revision=*/{self.partitioning.name}=*")
-        written = ((_revision_number(path), path.rpartition("=")[2]) for path in found)
-        finished = set(revisions)
-        return sorted((revision, name) for revision, name in written if revision in finished)
+        return [
+            (revision, found.partition("=")[2])
+            for revision in revisions
+            for found in self._location(revision, _WHOLE).find(f"{self.partitioning.name}=*")
+        ]
 
-    def _current(self) -> dict[str, int]:
-        return {name: revision for revision, name in self._written()}
+    def _current(self, partitions: Collection[str] | None = None) -> dict[str, int]:
+        """The newest revision of each partition. Given ones are found without listing others."""
+        revisions = self._revisions()
+        if partitions is None or not self.partitioning:
+            current = {name: revision for revision, name in self._written(revisions)}
+            return current if partitions is None or _WHOLE in partitions else {}
+        places = ((revision, name) for revision in revisions for name in partitions)
+        return {name: n for n, name in places if self._location(n, name).exists()}
+
+    def _newest_and_older(self) -> tuple[int, dict[str, int]]:
+        """The newest revision, and the partitions that are still read from an earlier one."""
+        *earlier, newest = self._revisions()
+        current = self._current() if earlier else {}
+        return newest, {name: revision for name, revision in current.items() if revision != newest}
 
     def _location(self, revision: int, partition: str) -> Folder:
         folder = self.folder / f"revision={revision}"

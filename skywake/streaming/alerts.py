@@ -1,5 +1,6 @@
 """Raise distress alerts from snapshots as they land."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +23,19 @@ class LiveAlerts(LiveTable):
     """One alert per aircraft, distress signal and hour, from a stream of landed files.
 
     An alert is appended when its first contact arrives, with the details in the `aircraft`
-    dimension. An aircraft that is not in it still alerts.
+    dimension; pass a function to have that read anew for each batch. An aircraft that is not in it
+    still alerts.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, aircraft: DataFrame, as_of: datetime | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        aircraft: DataFrame | Callable[[], DataFrame],
+        as_of: datetime | None = None,
     ):
         self.alerts = Table(spark, path, ALERT, ALERT_KEY.names, by_date("hour_start"))
-        self.details = aircraft.withColumnRenamed("aircraft_id", "acft_id")
+        self.read_aircraft = aircraft if callable(aircraft) else lambda: aircraft
         self.as_of = as_of
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -42,7 +48,8 @@ class LiveAlerts(LiveTable):
 
     def update(self, batch: DataFrame, label: str) -> None:
         signals = batch.where(is_accepted()).distinct()
-        with staged(signals.join(self.details, "acft_id", "left")) as alerts:
+        details = self.read_aircraft().withColumnRenamed("aircraft_id", "acft_id")
+        with staged(signals.join(details, "acft_id", "left")) as alerts:
             self.alerts.insert_missing(alerts)
 
     def read(self) -> DataFrame:

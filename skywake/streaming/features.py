@@ -9,9 +9,10 @@ from skywake.operators.timeline import SLICE, TRACK, with_neighbours
 from skywake.plans.features import FEATURE_KEY, FEATURE_REACH, feature_inputs, with_features
 from skywake.plans.history import HISTORY, TrackHistory
 from skywake.plans.transform import OBSERVATION_KEY, PRECEDENCE, to_observations
+from skywake.sources.changes import ChangeLog
 from skywake.sources.dataset import stream_contacts
 from skywake.sources.scratch import scratch_path, staged
-from skywake.sources.table import Table, by_date
+from skywake.sources.table import by_date
 from skywake.streaming.runner import LiveTable
 
 
@@ -24,18 +25,18 @@ class LiveFeatures(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str):
         self.history = TrackHistory(spark, f"{path}/track_history", FEATURE_REACH)
-        self.features = Table(
+        self.features = ChangeLog(
             spark, f"{path}/features", schemas.FEATURES, FEATURE_KEY, by_date("observed_at")
         )
 
     def update(self, batch: DataFrame, label: str) -> None:
         with staged(to_observations(batch).select(HISTORY.names)) as arrived:
             dates = self.history.dates_of(arrived)
-            self.features.upsert(_affected_features(arrived, self.history.around(arrived, dates)))
+            self.features.put(_affected_features(arrived, self.history.around(arrived, dates)))
             self.history.add(arrived, dates)
 
     def read(self) -> DataFrame:
-        return self.features.read().select(schemas.FEATURES.names)
+        return self.features.read()
 
 
 def _affected_features(arrived: DataFrame, known: DataFrame) -> DataFrame:

@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skywake.analytics.flights import FLIGHT_GAP_MS, FLIGHT_KEY
-from skywake.functions.time import period, utc_date
+from skywake.analytics.flights import FLIGHT_GAP_MS
+from skywake.functions import named
+from skywake.functions.time import period, utc_date, within_periods_of
 from skywake.operators import measures as M
 from skywake.operators.segments import SLOT, join_slots, session_slots
 from skywake.plans.transform import OBSERVATION_KEY, airborne, with_observed_at
 from skywake.schemas import LONG, STRING, TIMESTAMP, schema
+from skywake.sources.changes import ChangeLog
 from skywake.sources.dataset import stream_contacts
 from skywake.sources.scratch import scratch_path, staged
-from skywake.sources.table import Table, by_date
+from skywake.sources.table import by_date
 from skywake.streaming.runner import LiveTable
 
-POINT = schema(acft_id=STRING, observed_at=TIMESTAMP, alt_baro=LONG)
+POINT = schema(observed_at=TIMESTAMP, acft_id=STRING, alt_baro=LONG)
 FLIGHT = schema(
     acft_id=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP, observations=LONG, max_altitude=LONG
 )
@@ -24,51 +26,64 @@ class LiveFlights(LiveTable):
     """The flights in all validated contacts so far, including those that are still open.
 
     Airborne points are logged, and summarised per aircraft and quarter hour. A batch recounts the
-    quarter hours that it touches, then joins them anew from the first flight that it can affect. A
-    flight's older points are not read again, however long it has grown.
+    quarter hours that it touches, then joins them anew into the flights that it can affect. A
+    flight's older points are not read again, however long it has grown. Flights lie under the date
+    on which they end, so a batch opens none that ended before it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        by_start = by_date("started_at")
+        by_end = by_date("ended_at")
         slot = schema(FLIGHT, **{SLOT: LONG})
-        self.points = Table(spark, f"{path}/points", POINT, OBSERVATION_KEY, by_date("observed_at"))
-        self.slots = Table(spark, f"{path}/slots", slot, ("acft_id", SLOT), by_start)
-        self.flights = Table(spark, f"{path}/flights", FLIGHT, FLIGHT_KEY, by_start)
+        self.points = ChangeLog(spark, f"{path}/points", POINT, POINT.names, by_date("observed_at"))
+        self.slots = ChangeLog(spark, f"{path}/slots", slot, ("acft_id", SLOT), by_end)
+        self.flights = ChangeLog(spark, f"{path}/flights", FLIGHT, ("acft_id", "ended_at"), by_end)
         self._measures = {"max_altitude": M.greatest("alt_baro")}
 
     def update(self, batch: DataFrame, label: str) -> None:
         with staged(_distinct_points(airborne(with_observed_at(batch)))) as arrived:
-            self.points.append(arrived)
-            self._recount_slots(arrived)
-            self._rejoin_flights(arrived)
+            dates = self.points.partitioning.names_in(arrived)
+            if dates:
+                self.points.put(arrived, dates)
+                self._recount_slots(arrived, dates)
+                self._rejoin_flights(arrived)
 
     def read(self) -> DataFrame:
-        return self.flights.read().select(FLIGHT.names)
+        return self.flights.read()
 
-    def _recount_slots(self, arrived: DataFrame) -> None:
+    def _recount_slots(self, arrived: DataFrame, dates: list[str]) -> None:
         slot = period("observed_at", FLIGHT_GAP_MS).alias(SLOT)
         touched = arrived.select("acft_id", slot).distinct()
-        logged = self.points.read(self.points.partitions_of(arrived)).select("*", slot)
+        in_reach = within_periods_of(arrived, "observed_at", FLIGHT_GAP_MS)
+        logged = self.points.read(dates).where(in_reach).select("*", slot)
         points = _distinct_points(logged.join(touched, touched.columns, "left_semi"))
-        self.slots.upsert(session_slots(points, FLIGHT_GAP_MS, self._measures))
+        self.slots.put(session_slots(points, FLIGHT_GAP_MS, self._measures), dates)
 
     def _rejoin_flights(self, arrived: DataFrame) -> None:
-        reach = F.timestamp_millis(F.unix_millis(F.min("observed_at")) - FLIGHT_GAP_MS)
-        reaches = arrived.groupBy("acft_id").agg(reach.alias("since"))
-        reopened = (
-            self.flights.read()
-            .where(F.col("ended_at") >= arrived.agg(reach).scalar())
-            .join(reaches, "acft_id")
-            .where("ended_at >= since")
+        time = F.unix_millis("observed_at")
+        reaches = arrived.groupBy("acft_id").agg(
+            F.timestamp_millis(F.min(time) - FLIGHT_GAP_MS).alias("since"),
+            F.timestamp_millis(F.max(time) + FLIGHT_GAP_MS).alias("until"),
         )
-        starts = reaches.union(reopened.select("acft_id", "started_at"))
-        slots = (
-            self.slots.read()
-            .where(F.col("activity_date") >= starts.agg(utc_date(F.min("since"))).scalar())
-            .join(starts.groupBy("acft_id").agg(F.min("since").alias("since")), "acft_id")
-            .where("ended_at >= since")
-        )
-        self.flights.upsert(join_slots(slots, FLIGHT_GAP_MS, self._measures), remove=reopened)
+        with staged(_overlapping(self.flights, reaches)) as reopened:
+            spans = (
+                reaches.union(reopened.select("acft_id", "started_at", "ended_at"))
+                .groupBy("acft_id")
+                .agg(*named(since=F.min("since"), until=F.max("until")))
+            )
+            slots = _overlapping(self.slots, spans)
+            with staged(join_slots(slots, FLIGHT_GAP_MS, self._measures)) as joined:
+                dates = self.flights.partitioning.names_in(joined.unionByName(reopened))
+                # The new flights go first, so that a replay still finds where each one begins.
+                self.flights.put(joined.subtract(reopened), dates)
+                self.flights.remove(reopened.join(joined, self.flights.key, "left_anti"), dates)
+
+
+def _overlapping(stretches: ChangeLog, spans: DataFrame) -> DataFrame:
+    """The stored flights or slots that meet their aircraft's span from `since` to `until`."""
+    first_date = spans.agg(utc_date(F.min("since")).cast("string")).first()[0]
+    stored = stretches.read([date for date in stretches.partitions() if date >= first_date])
+    met = stored.join(spans, "acft_id").where("ended_at >= since AND started_at <= until")
+    return met.select(stored.columns)
 
 
 def _distinct_points(rows: DataFrame) -> DataFrame:

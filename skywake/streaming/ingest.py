@@ -1,5 +1,6 @@
 """Validate snapshots as they land, and keep a warehouse loaded from them."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,10 @@ from skywake import schemas
 from skywake.functions.time import utc_date
 from skywake.plans.validate import ValidationStore, check_contacts, is_accepted, store_checked
 from skywake.sources.dataset import DATASET_AS_OF, stream_landed
+from skywake.sources.landing import vanished_snapshots
+from skywake.sources.runs import Run
 from skywake.sources.scratch import cached, scratch_path
-from skywake.streaming.runner import start
+from skywake.streaming.runner import batch_id_of, start
 from skywake.warehouse.deliveries import load_deliveries
 from skywake.warehouse.star import Warehouse
 
@@ -30,7 +33,7 @@ def start_validation(
 
     def job(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            store_checked(batch, store, label)
+            _store_batch(batch, label, store, checkpoint_dir)
 
     return start(check_contacts(landed, as_of), job, checkpoint_dir, interval)
 
@@ -41,27 +44,43 @@ def start_warehouse_load(
     checkpoint_dir: str,
     interval: str | None = None,
     as_of: datetime | None = None,
+    after_delivery: Callable[[str, str], object] | None = None,
 ) -> StreamingQuery:
     """Validate landed files as `start_validation` does, and insert their new rows in a warehouse.
 
     The files of one landing date within a micro-batch are one delivery. So a stream that catches up
-    on several days gives the same facts as if it had run at the end of each.
+    on several days gives the same facts as if it had run at the end of each; for that, `landed`
+    must have no limit per batch. The tables can be queried by name from the start on.
+
+    `after_delivery(date, label)` is called after each delivery, and again if it is replayed.
     """
     store = ValidationStore(warehouse.spark, warehouse.path)
     landing_date = utc_date("landed_at").cast("string")
 
     def job(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            run = store_checked(batch, store, label).run
+            run = _store_batch(batch, label, store, checkpoint_dir)
             accepted = batch.where(is_accepted()).withColumns(
                 {"run_id": F.lit(run.run_id), "delivery": landing_date}
             )
-            dates = accepted.agg(F.collect_set("delivery")).first()[0]
-            load_deliveries(accepted, sorted(dates), warehouse)
-
+            dates = sorted(batch.agg(F.collect_set(landing_date)).first()[0])
+            for together in [[date] for date in dates] if after_delivery else [dates]:
+                load_deliveries(accepted, together, warehouse)
+                warehouse.register_views(only_changed=True)
+                if after_delivery:
+                    after_delivery(together[0], f"{label}-{together[0]}")
+
+    warehouse.register_views()
     return start(check_contacts(landed, as_of), job, checkpoint_dir, interval)
 
 
+def _store_batch(batch: DataFrame, label: str, store: ValidationStore, checkpoint_dir: str) -> Run:
+    vanished = vanished_snapshots(batch, checkpoint_dir, batch_id_of(label))
+    if vanished is not None:
+        batch = batch.unionByName(check_contacts(vanished))
+    return store_checked(batch, store, label).run
+
+
 def stream_validate_snapshots(
     spark: SparkSession, data_dir: str, as_of: datetime = DATASET_AS_OF
 ) -> DataFrame:

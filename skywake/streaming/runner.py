@@ -34,6 +34,11 @@ def start(
     )
 
 
+def batch_id_of(label: str) -> int:
+    """The number of the micro-batch that has this label."""
+    return int(label.rpartition("-")[2])
+
+
 class LiveTable(ABC):
     """A table that a stream keeps current."""
 

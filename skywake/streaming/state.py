@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from skywake.functions.regions import region_of
 from skywake.plans.transform import PRECEDENCE, with_observed_at
 from skywake.schemas import STRING, TELEMETRY, TIMESTAMP, schema, subset
+from skywake.sources.changes import ChangeLog
 from skywake.sources.dataset import stream_contacts
 from skywake.sources.scratch import scratch_path
-from skywake.sources.table import Table
 from skywake.streaming.runner import LiveTable
 
 REPORTED = ("lat", "lon", "alt_baro", "gs", "heading", "on_ground", "callsign")
@@ -29,7 +29,7 @@ class LiveState(LiveTable):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.states = Table(spark, path, STATE, ["acft_id"])
+        self.states = ChangeLog(spark, path, STATE, ["acft_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         newest_first = F.struct((-F.unix_millis("observed_at")).alias("age"), *PRECEDENCE)
@@ -43,7 +43,7 @@ class LiveState(LiveTable):
         )
 
     def update(self, batch: DataFrame, label: str) -> None:
-        self.states.upsert(batch)
+        self.states.put(batch)
 
     def read(self) -> DataFrame:
         return self.states.read()

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from skywake.functions import named
 from skywake.functions.means import mean_parts
 from skywake.schemas import DOUBLE, LONG, STRING, schema
+from skywake.sources.changes import ChangeLog
 from skywake.sources.dataset import read_table, stream_table
 from skywake.sources.scratch import scratch_path
-from skywake.sources.table import Table
 from skywake.streaming.runner import LiveTable
 from skywake.warehouse.reports import subtotals_with_class
 
@@ -22,18 +22,16 @@ TOTALS = schema(GROUP, SUMS, min_speed=DOUBLE, max_speed=DOUBLE, last_batch=STRI
 class LiveTotals(LiveTable):
     """Altitude and speed figures per region and class, from a stream of appended facts.
 
-    Each batch is added to stored sums. The sums are written together with the batch's label, so a
+    Each batch is added to stored sums. A group's sums are written with the batch's label, so a
     replayed batch is recognised and not added twice. Classes come from the `aircraft` dimension.
     """
 
     def __init__(self, spark: SparkSession, path: str, aircraft: DataFrame):
-        self.totals = Table(spark, path, TOTALS, GROUP.names)
+        self.totals = ChangeLog(spark, path, TOTALS, GROUP.names)
         self.aircraft = aircraft
 
     def update(self, batch: DataFrame, label: str) -> None:
         stored = self.totals.read()
-        if not stored.where(F.col("last_batch") == label).isEmpty():
-            return
         added = subtotals_with_class(
             batch,
             self.aircraft,
@@ -48,10 +46,12 @@ class LiveTotals(LiveTable):
             **{name: F.sum(name) for name in SUMS.names},
             min_speed=F.min("min_speed"),
             max_speed=F.max("max_speed"),
-            last_batch=F.lit(label),
+            is_counted=F.bool_or(F.col("last_batch").eqNullSafe(label)),
+            is_touched=F.bool_or(F.isnull("last_batch")),
         )
         both = stored.unionByName(added, allowMissingColumns=True)
-        self.totals.replace(both.groupBy(GROUP.names).agg(*merged))
+        changed = both.groupBy(GROUP.names).agg(*merged).where("is_touched AND NOT is_counted")
+        self.totals.put(changed.withColumn("last_batch", F.lit(label)))
 
     def read(self) -> DataFrame:
         return self.totals.read().select(

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from skywake.functions import named
 from skywake.functions.regions import region_of
-from skywake.functions.time import HOUR_MS, MINUTE_MS, period_start
+from skywake.functions.time import HOUR_MS, MINUTE_MS, period_start, within_periods_of
 from skywake.plans.transform import OBSERVATION_KEY, with_observed_at
 from skywake.schemas import LONG, STRING, TIMESTAMP, schema
+from skywake.sources.changes import ChangeLog
 from skywake.sources.dataset import stream_contacts
 from skywake.sources.scratch import scratch_path, staged
-from skywake.sources.table import Table, by_date
+from skywake.sources.table import by_date
 from skywake.streaming.runner import LiveTable
 
 WINDOW_MS = HOUR_MS
@@ -32,10 +33,10 @@ class LiveTraffic(LiveTable):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.sightings = Table(
-            spark, f"{path}/sightings", SIGHTING, ("quarter", "region"), by_date("quarter")
+        self.sightings = ChangeLog(
+            spark, f"{path}/sightings", SIGHTING, SIGHTING.names, by_date("quarter")
         )
-        self.windows = Table(
+        self.windows = ChangeLog(
             spark, f"{path}/windows", TRAFFIC, ("window_start", "region"), by_date("window_start")
         )
 
@@ -43,13 +44,13 @@ class LiveTraffic(LiveTable):
         place = named(quarter=period_start("observed_at", SLIDE_MS), region=region_of())
         sightings = with_observed_at(batch).groupBy(*place, *OBSERVATION_KEY)
         with staged(sightings.agg(F.max("alt_baro").alias("alt_baro"))) as arrived:
-            self.sightings.append(arrived)
+            self.sightings.put(arrived, self.sightings.partitioning.names_in(arrived))
             quarters = arrived.select("quarter", "region").distinct()
             with staged(quarters.select(_window_start(), "region").distinct()) as touched:
-                self.windows.upsert(self._count(touched))
+                self.windows.put(self._count(touched), self.windows.partitioning.names_in(touched))
 
     def read(self) -> DataFrame:
-        return self.windows.read().select(TRAFFIC.names)
+        return self.windows.read()
 
     def _count(self, windows: DataFrame) -> DataFrame:
         """Count the given windows. They are broadcast: a day has at most 96 per region."""
@@ -59,7 +60,8 @@ class LiveTraffic(LiveTable):
             "quarter", F.timestamp_millis("quarter")
         )
         return (
-            self.sightings.read(self.sightings.partitions_of(quarters))
+            self.sightings.read(self.sightings.partitioning.names_in(quarters))
+            .where(within_periods_of(quarters, "quarter", SLIDE_MS))
             .join(F.broadcast(quarters), quarters.columns, "left_semi")
             .groupBy("quarter", "region", "acft_id")
             .agg(*named(times=F.count_distinct("observed_at"), alt_baro=F.max("alt_baro")))

@@ -78,6 +78,11 @@ def _views(contacts: DataFrame, steps: int) -> DataFrame:
     )
 
 
+def track_history(warehouse: Warehouse) -> TrackHistory:
+    """The contacts delivered to a warehouse, among which later ones find their predecessors."""
+    return TrackHistory(warehouse.spark, f"{warehouse.path}/track_history", reach=1)
+
+
 def load_deliveries(
     contacts: DataFrame, deliveries: Sequence[str], warehouse: Warehouse
 ) -> LoadReport:
@@ -86,7 +91,7 @@ def load_deliveries(
     The track history is extended only after the facts are in, so an interrupted call can be
     repeated, and a delivery that is presented again adds nothing.
     """
-    history = TrackHistory(warehouse.spark, f"{warehouse.path}/track_history", reach=1)
+    history = track_history(warehouse)
     needed = with_observed_at(contacts).select(
         *HISTORY.names, "on_ground", "registration", "delivery"
     )
@@ -103,13 +108,17 @@ def load_deliveries(
 
 
 def load_new_runs(contacts: DataFrame, run_ids: Sequence[str], warehouse: Warehouse) -> LoadReport:
-    """Load, oldest first, those of the validated runs that the warehouse has not recorded yet."""
+    """Load, oldest first, those of the validated runs that the warehouse has not recorded yet.
+
+    Withdrawn runs stay out. Afterwards the three tables can be queried by name in the session.
+    """
     schema = schemas.schema(run_id=schemas.STRING)
     ledger = Table(warehouse.spark, f"{warehouse.path}/loaded_runs", schema, ["run_id"])
-    pending = sorted(set(run_ids) - set(_run_ids(ledger.read())))
+    pending = sorted(set(run_ids) - set(_run_ids(ledger.read())) - warehouse.withdrawals().keys())
     report = load_deliveries(contacts.withColumn("delivery", F.col("run_id")), pending, warehouse)
     if pending:
         ledger.append(warehouse.spark.range(1).select(F.explode(F.lit(pending)).alias("run_id")))
+    warehouse.read().register_views()
     return report
 
 

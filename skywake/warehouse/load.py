@@ -27,10 +27,13 @@ _FIRST_CONTACT = ("observed_at", *PRECEDENCE)
 def load_folder(spark: SparkSession, clean_dir: str, warehouse_dir: str) -> LoadReport:
     """Load every clean run into a warehouse, creating it if absent. A second load adds nothing.
 
+    Clean runs from before the latest withdrawal may hold withdrawn rows, and are left out.
     Afterwards the three tables can be queried by name in the session.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    report = warehouse.load(RunStore(spark, clean_dir, schemas.CLEAN).read())
+    runs = RunStore(spark, clean_dir, schemas.CLEAN)
+    since = max(warehouse.withdrawals().values(), default="")
+    report = warehouse.load(runs.read([run_id for run_id in runs.run_ids() if run_id > since]))
     warehouse.read().register_views()
     return report
 

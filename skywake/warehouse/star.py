@@ -14,6 +14,9 @@ from skywake.functions.aircraft import aircraft_class
 from skywake.functions.time import utc_date
 from skywake.operators.keys import first_per_key
 from skywake.session import concurrently
+from skywake.sources.folder import Folder
+from skywake.sources.runs import stamp_after
+from skywake.sources.scratch import cached
 from skywake.sources.table import Partitioning, Table, by_date
 
 log = logging.getLogger(__name__)
@@ -88,6 +91,8 @@ class Warehouse:
         self.spark = spark
         self.path = path
         self.tables: dict[str, Table] = {}
+        self._views: dict[str, str] = {}
+        self._withdrawn = Folder(spark, path) / "withdrawn_runs"
         self.aircraft = self._table("dim_aircraft", schemas.AIRCRAFT, ["aircraft_id"])
         self.locations = self._table("dim_location", schemas.LOCATION, ["region"])
         self.facts = self._table(
@@ -124,6 +129,39 @@ class Warehouse:
         """The tables as they stand now."""
         return Star(self.aircraft.read(), self.locations.read(), self.facts.read())
 
+    def register_views(self, only_changed: bool = False) -> None:
+        """Name the tables, and the flat `activity_with_aircraft`, for SQL in this session.
+
+        The views find their files when they are queried, and so follow later inserts. A stream can
+        therefore ask for `only_changed` ones, and need not list the tables' files in every batch.
+        """
+        for name, table in self.tables.items():
+            query = table.as_sql() if table.exists() else None
+            if only_changed and query and query == self._views.get(name):
+                continue
+            rows = table.read()
+            if rows.inputFiles():
+                self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {query}")
+                self._views[name] = query
+            else:
+                rows.createOrReplaceTempView(name)
+            only_changed = False
+        if not only_changed:
+            columns = ", ".join(dict.fromkeys([*schemas.FACT.names, *schemas.AIRCRAFT.names]))
+            self.spark.sql(
+                f"CREATE OR REPLACE TEMP VIEW activity_with_aircraft AS SELECT {columns} "
+                "FROM fact_aircraft_activity JOIN dim_aircraft USING (aircraft_id)"
+            )
+
+    def withdrawals(self) -> dict[str, str]:
+        """The validated runs that must stay out, each with the stamp of its withdrawal."""
+        return dict(found.split("/") for found in self._withdrawn.find("*/*"))
+
+    def record_withdrawal(self, run_id: str) -> None:
+        """Keep a validated run out of all later loads."""
+        if run_id not in self.withdrawals():
+            (self._withdrawn / run_id / stamp_after([])).create()
+
     def load(self, clean: DataFrame) -> LoadReport:
         """Add the unseen aircraft, regions and facts of clean rows that carry their `run_id`.
 
@@ -131,16 +169,20 @@ class Warehouse:
         dimensions go first, so a load that stops anywhere leaves no orphan and can be repeated.
         """
         rows = clean.withColumnRenamed("run_id", "load_id")
-        aircraft_added, regions_added = self.insert_dimensions(rows)
-        facts_added = self.insert_facts(to_facts(rows, "load_id"))
-        report = LoadReport(aircraft_added, regions_added, facts_added)
+        facts = to_facts(rows, "load_id")
+        with cached(_references(facts)) as references:
+            added = self.insert_dimensions(rows, references)
+            report = LoadReport(*added, self.insert_facts(facts, references))
         log.info("loaded: %s", report)
         return report
 
-    def insert_dimensions(self, observations: DataFrame) -> list[int]:
-        """Add the unseen aircraft and regions, and count each."""
-        inserts = (self.insert_aircraft, self.insert_regions)
-        return concurrently(self.spark, *[partial(insert, observations) for insert in inserts])
+    def insert_dimensions(self, rows: DataFrame, references: DataFrame | None = None) -> list[int]:
+        """Add the unseen aircraft and regions, and count each. `references` can spare a scan."""
+        return concurrently(
+            self.spark,
+            partial(self.insert_aircraft, rows),
+            partial(self.insert_regions, rows if references is None else references),
+        )
 
     def insert_aircraft(self, rows: DataFrame, order: Sequence[str] = ("observed_at",)) -> int:
         """Add each unseen aircraft as its first row in `order` shows it, nulls included."""
@@ -153,10 +195,14 @@ class Warehouse:
         regions = observations.groupBy("region").agg(F.min("load_id").alias("load_id"))
         return self.locations.insert_missing(regions.where(F.col("region").isNotNull()))
 
-    def insert_facts(self, facts: DataFrame) -> int:
-        """Add the facts with unseen keys, or none at all if any is malformed or an orphan."""
-        dates = self._check_references(facts)
-        return self.facts.insert_missing(first_per_key(facts, FACT_KEY, ["load_id"]), dates)
+    def insert_facts(self, facts: DataFrame, references: DataFrame | None = None) -> int:
+        """Add the facts with unseen keys, or none at all if any is malformed or an orphan.
+
+        The facts of one `load_id` have unique keys, as a clean run has.
+        """
+        dates, loads = self._check(_references(facts) if references is None else references)
+        unique = first_per_key(facts, FACT_KEY, ["load_id"]) if loads > 1 else facts
+        return self.facts.insert_missing(unique, dates)
 
     def verify(self) -> None:
         """Raise unless all keys are unique and non-null, and every loaded fact has its dimensions.
@@ -165,7 +211,7 @@ class Warehouse:
         """
         loaded = self.facts.read().where(F.col("load_id").isNotNull())
         key_checks = [partial(self._check_key, name) for name in self.tables]
-        concurrently(self.spark, *key_checks, lambda: self._check_references(loaded))
+        concurrently(self.spark, *key_checks, lambda: self._check(_references(loaded)))
 
     def _check_key(self, name: str) -> None:
         table = self.tables[name]
@@ -173,23 +219,21 @@ class Warehouse:
         if broken:
             raise IntegrityError(f"{name} has {broken} null or repeated keys")
 
-    def _check_references(self, facts: DataFrame) -> list[str]:
-        """Raise on facts without a key or a dimension row; else return the dates they lie on."""
+    def _check(self, references: DataFrame) -> tuple[list[str], int]:
+        """Raise on facts without a key or a dimension row; else give their dates and load count."""
         aircraft = self.aircraft.read().select("aircraft_id", F.lit(True).alias("has_aircraft"))
         regions = self.locations.read().select("region", F.lit(True).alias("has_region"))
-        date = utc_date("observed_at").alias("date")
         problems = {
             "a null key": F.col("aircraft_id").isNull() | F.col("date").isNull(),
             "no aircraft": F.col("has_aircraft").isNull(),
             "no region": F.col("has_region").isNull(),
         }
-        dates, *counts = (
-            facts.groupBy("aircraft_id", "region", date)
-            .count()
-            .join(regions, "region", "left")
+        dates, loads, *counts = (
+            references.join(regions, "region", "left")
             .join(aircraft, "aircraft_id", "left")
             .agg(
                 F.collect_set(F.col("date").cast("string")),
+                F.size(F.collect_set("load_id")),
                 *[F.sum(F.when(problem, F.col("count"))) for problem in problems.values()],
             )
             .first()
@@ -197,7 +241,13 @@ class Warehouse:
         found = [f"{count} facts with {name}" for name, count in zip(problems, counts) if count]
         if found:
             raise IntegrityError(", ".join(found))
-        return dates
+        return dates, loads
+
+
+def _references(facts: DataFrame) -> DataFrame:
+    """The facts counted by all that the region insert and the checks need of them."""
+    date = utc_date("observed_at").alias("date")
+    return facts.groupBy("aircraft_id", "region", date, "load_id").count()
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -12,7 +12,10 @@ from tests.rows import column, landed, records
 STATUSES = {
     b'{"now": 1, "ac": []}': "read",
     b' {\n"ac": [{}, {"x": [null]}],\r\n"more": 1, "now": 1.5e3}\n': "read",
+    b'{"now":1,"ac":[],"end_of_file":"x"}': "read",
+    b'{"now":1,"ac":[]},{"end_of_file":true}]} junk': "bad_content",
     b"": "ignored",
+    None: "unreadable",
     b'\xff{"now": 1, "ac": []}': "bad_encoding",
     b'{"now": 1, "ac": [{"r": "\xed\xa0\x80"}]}': "bad_encoding",
     b" ": "bad_content",
