@@ -1,9 +1,10 @@
 """Learn from analysts' verdicts which observations are anomalous."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
@@ -42,6 +43,25 @@ FOREST = {"numTrees": 30, "maxDepth": 6, "minInstancesPerNode": 3, "seed": SEED}
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+class SavedClassifier(NamedTuple):
+    """A fitted classifier of any kind, stored together with the names of its inputs."""
+
+    model: Model
+    inputs: Sequence[str]
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SavedClassifier":
+        """Read what `save` wrote."""
+        inputs = spark.read.parquet(f"{path}/inputs").first()[0]
+        return cls(PipelineModel.load(f"{path}/model").stages[0], inputs)
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder. A pipeline records the class of its stages."""
+        PipelineModel([self.model]).save(f"{path}/model")
+        one_row = SparkSession.active().range(1, numPartitions=1)
+        one_row.select(F.lit(list(self.inputs)).alias("inputs")).write.parquet(f"{path}/inputs")
+
+
 def anomaly_features(observations: DataFrame) -> DataFrame:
     """The feature rows, with context that tells a faulty reading from a real manoeuvre.
 
@@ -100,14 +120,15 @@ def classify_anomalies(
 
     model = fit_on_verdicts(RandomForestClassifier(**FOREST), reviewed.where("NOT held_out"))
     quality = ranking_quality(with_probability(reviewed.where("held_out"), model), "probability")
-    registry.add(model, {"inputs": ANOMALY_INPUTS, **FOREST}, {"held_out_roc_area": quality})
+    saved = model and SavedClassifier(model, ANOMALY_INPUTS)
+    registry.add(saved, {"inputs": ANOMALY_INPUTS, **FOREST}, {"held_out_roc_area": quality})
     return with_probability(rows, model).select(*FEATURE_KEY, "label", "held_out", "probability")
 
 
 def classify_with_saved(observations: DataFrame, model_path: str) -> DataFrame:
-    """Give later observations their probability under a saved forest."""
-    model = RandomForestClassificationModel.load(model_path)
-    scored = with_probability(anomaly_features(observations), model)
+    """Give later observations their probability under a saved classifier, of whatever kind."""
+    saved = SavedClassifier.load(observations.sparkSession, model_path)
+    scored = with_probability(anomaly_features(observations), *saved)
     return scored.select(*FEATURE_KEY, "probability")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skywake.models.anomalies import (
     ANOMALY_INPUTS,
     FOREST,
+    SavedClassifier,
     anomaly_features,
     fit_on_verdicts,
     with_probability,
@@ -89,7 +90,8 @@ def run_experiments(
     quality = {name: value for name, value in trials[best].items() if name.endswith("roc_area")}
     settings = {name: value for name, value in trials[best].items() if name not in quality}
     settings["inputs"] = feature_sets[settings["feature_set"]]
-    registry.add(models[best], settings, quality)
+    saved = models[best] and SavedClassifier(models[best], settings["inputs"])
+    registry.add(saved, settings, quality)
 
     rows = [{"trial": n + 1, **trial, "is_best": n == best} for n, trial in enumerate(trials)]
     return write_run(spark.createDataFrame(rows, TRIAL).repartition(1), f"{registry.path}/trials")

@@ -45,8 +45,15 @@ class MotionNorms:
             spread = F.nullifzero((quantiles[2] - quantiles[0]) / 2)
             return F.struct(*named(centre=quantiles[1], spread=spread)).alias(feature)
 
+        def typical(feature: str) -> Column:
+            parts = {part: F.median(f"norms.{feature}.{part}") for part in ("centre", "spread")}
+            return F.struct(*named(**parts)).alias(feature)
+
         norms = F.struct(*map(norm, MOTION_FEATURES)).alias("norms")
-        return cls(materialize(features.rollup("aircraft_type").agg(norms)))
+        classes = features.groupBy("aircraft_type").agg(norms)
+        # A class is its own median, and the extra row of the rollup is that of all classes.
+        medians = F.struct(*map(typical, MOTION_FEATURES)).alias("norms")
+        return cls(materialize(classes.rollup("aircraft_type").agg(medians)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MotionNorms":
@@ -62,21 +69,22 @@ class MotionNorms:
 
         The norms are broadcast; the class lookup limits them to a handful of rows.
         """
-        overall = self.table.where(F.isnull("aircraft_type")).select("norms").scalar()
+        overall = self.table.where(F.isnull("aircraft_type")).select("norms.*").first()
 
         def surprise(feature: str) -> Column:
             centre, spread = (
-                F.coalesce(f"norms.{feature}.{part}", f"overall.{feature}.{part}", F.lit(default))
+                F.coalesce(
+                    f"norms.{feature}.{part}",
+                    F.lit(overall[feature][part] if overall else None),
+                    F.lit(default),
+                )
                 for part, default in (("centre", 0.0), ("spread", 1.0))
             )
             return F.zeroifnull(F.log1p(magnitude((F.col(feature) - centre) / spread) ** 2))
 
         score = reduce(operator.add, map(surprise, MOTION_FEATURES))
-        return (
-            features.join(F.broadcast(self.table), "aircraft_type", "left")
-            .withColumn("overall", overall)
-            .select(*features.columns, score.alias("score"))
-        )
+        with_norms = features.join(F.broadcast(self.table), "aircraft_type", "left")
+        return with_norms.select(*features.columns, score.alias("score"))
 
 
 def flag_highest(scored: DataFrame, one_in: int = FLAG_ONE_IN) -> DataFrame:
@@ -107,7 +115,7 @@ def score_motion(observations: DataFrame, reviews: DataFrame, registry: ModelReg
     """Fit and register the norms, and score and flag every row. Reviews only judge the result."""
     features = materialize(to_features(observations))
     norms = MotionNorms.fit(features)
-    scored = materialize(norms.score(features).select(*FEATURE_KEY, "aircraft_type", "score"))
+    scored = norms.score(features).select(*FEATURE_KEY, "aircraft_type", "score")
     quality = ranking_quality(scored.join(verdicts(reviews), list(FEATURE_KEY)), "score")
     registry.add(norms, {"inputs": MOTION_FEATURES, "tail": TAIL}, {"roc_area": quality})
     return flag_highest(scored)

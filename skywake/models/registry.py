@@ -51,12 +51,18 @@ class ModelRegistry:
         """Every fit: `model_path`, `settings` and `quality` as JSON, and `run_id`."""
         return self._records.read()
 
+    def latest_fit(self) -> tuple[str, str | None]:
+        """The `run_id` and path of the newest model, or the newest record if none has a model."""
+        fit = self.records().orderBy(F.isnull("model_path"), F.desc("run_id")).first()
+        if fit is None:
+            raise FileNotFoundError(f"no model has been saved in {self.path}")
+        return fit.run_id, fit.model_path
+
     def latest_model_path(self) -> str:
         """Where the newest model lies."""
-        saved = self.records().where(F.col("model_path").isNotNull())
-        path = saved.agg(F.max_by("model_path", "run_id")).first()[0]
+        _, path = self.latest_fit()
         if path is None:
-            raise FileNotFoundError(f"no model has been saved in {self.path}")
+            raise FileNotFoundError(f"no model could be fitted in {self.path}")
         return path
 
 

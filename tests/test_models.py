@@ -16,11 +16,14 @@ from skywake.models.outliers import score_motion, score_with_saved
 from skywake.models.profiles import PROFILE_INPUTS, cluster_flights
 from skywake.models.registry import ModelRegistry
 from skywake.models.routes import find_unusual_routes, unusual_routes
+from skywake.models.scoring import score_landed, score_new_snapshots
 from skywake.models.training import is_held_out, verdicts
-from skywake.plans.transform import read_observations
+from skywake.plans.transform import read_observations, to_observations
+from skywake.plans.validate import validate_snapshots
 from skywake.sources.dataset import read_table
+from tests import golden
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import at, column, contact, frame, observations, records
+from tests.rows import at, column, contact, contacts, frame, landed, observations, records
 
 KEY = ["aircraft_id", "observed_at"]
 
@@ -195,3 +198,23 @@ def test_experiments_keep_the_trial_that_validates_best(spark, observed, reviews
     stored = spark.read.parquet(f"{registry.path}/features/{best['feature_set']}").drop("run_id")
     assert fingerprint(stored.repartition(3)) == best["data_version"]
     assert fingerprint(stored.fillna(0)) != best["data_version"]
+
+
+def test_a_winning_trial_of_any_kind_and_inputs_scores_new_files(
+    spark, observed, reviews, registry, tmp_path
+):
+    inputs = ["climb_rate", "gap_s"]
+    run_experiments(anomaly_features(observed), reviews, registry, {"few": inputs}, CANDIDATES[:1])
+    files, history = landed(spark, golden.FILES), contacts(spark, [])
+    scores = records(score_landed(files, history, registry, str(tmp_path), golden.AS_OF))
+    assert len(scores) == 9 and len({row["probability"] for row in scores}) > 1
+    assert {row["model_version"] for row in scores} == {registry.records().first().run_id}
+
+
+def test_new_rows_with_disagreeing_altimeters_score_higher(spark, medium_data):
+    new = to_observations(validate_snapshots(spark, medium_data).withColumn("run_id", F.lit("")))
+    suspect = (F.abs(F.col("alt_baro") - F.col("geom_alt")) > 2000).alias("label")
+    judged = new.select(F.col("acft_id").alias("aircraft_id"), "observed_at", suspect)
+    rows = records(score_new_snapshots(spark, medium_data).join(judged, KEY, "full"))
+    assert len(rows) == judged.count() and all(0 <= row["probability"] <= 1 for row in rows)
+    assert roc_area(rows, "probability") >= 0.75
