@@ -21,13 +21,25 @@ from skywake.streaming.alerts import LiveAlerts
 from skywake.streaming.features import LiveFeatures
 from skywake.streaming.flights import LiveFlights
 from skywake.streaming.ingest import start_validation, start_warehouse_load
+from skywake.streaming.reports import ReportHistory
 from skywake.streaming.state import LiveState
 from skywake.streaming.totals import LiveTotals
 from skywake.streaming.traffic import LiveTraffic
 from skywake.warehouse.star import Warehouse
 from tests import awkward
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import START_MS, arrow, at, column, contact, contacts, records
+from tests.rows import (
+    START_MS,
+    arrow,
+    at,
+    column,
+    contact,
+    contacts,
+    frame,
+    landed,
+    records,
+    snapshot,
+)
 
 
 @contextmanager
@@ -173,3 +185,30 @@ def test_the_warehouse_follows_a_landing_folder(spark, awkward_data, landing, tm
     loaded_on = F.to_date("load_id").alias("loaded_on")
     facts = warehouse.facts.read().select(*schemas.FACT.names, loaded_on)
     assert_same_rows(facts, run_sql(awkward_data, definition("stream_warehouse_load")))
+
+
+def test_no_report_is_lost_or_doubled_by_a_crash(spark, awkward_data, landing, tmp_path):
+    def catch_up(session):
+        history = ReportHistory(Warehouse(session, str(tmp_path / "warehouse")))
+        files = stream_landing_folder(session, str(landing))
+        history.follow(files, f"{tmp_path}/progress", as_of=DATASET_AS_OF).awaitTermination()
+        return history.read()
+
+    list(daily_landings(landing))
+    with crash_after(ReportHistory, "record"):
+        catch_up(spark)
+    assert_same_rows(catch_up(spark), run_sql(awkward_data, definition("reports_after_each_load")))
+
+    restarted = spark.newSession()
+    catch_up(restarted)
+    assert not restarted.table("dim_aircraft").isEmpty()
+
+
+def test_alerts_know_aircraft_that_were_loaded_after_they_started(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    live = LiveAlerts(spark, f"{tmp_path}/alerts", warehouse.aircraft.read)
+    known = dict(aircraft_id="ab0001", registration="R-1", aircraft_type="tanker")
+    warehouse.create(aircraft=frame(spark, [known], schemas.AIRCRAFT))
+    mayday = snapshot(0, {"hex": "ab0001", "lat": 1, "lon": 1, "seen": 0, "squawk": "7700"})
+    live.update(live.prepare(landed(spark, {"aircraft_0": mayday})), "0")
+    assert column(live.read(), "registration") == ["R-1"]
