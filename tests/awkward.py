@@ -25,7 +25,8 @@ PLACES = [
     (1.5, 1.0),
     (0.25, 0.5),
 ]
-RUNS = [f"2024020{day}T000000Z" for day in range(1, 6)]
+# The middle one is the run that `withdraw_run` takes out by default.
+RUNS = [f"2024012{day}T001021Z" for day in range(1, 6)]
 AIRCRAFT = [f"ab00{number:02x}" for number in range(14)]
 
 

@@ -10,10 +10,11 @@ from skywake.sources.dataset import read_contacts
 from skywake.sources.runs import RunStore
 from skywake.warehouse import deliveries
 from skywake.warehouse.catalog import publish
-from skywake.warehouse.deliveries import load_new_runs
+from skywake.warehouse.deliveries import load_new_runs, load_runs_folder
 from skywake.warehouse.load import resume_load
 from skywake.warehouse.maintenance import refresh_aircraft, repair_rates
 from skywake.warehouse.star import IntegrityError, Warehouse, to_facts
+from skywake.warehouse.withdrawal import withdraw_from_folder
 from tests import golden
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import column, contact, contacts, observations, records
@@ -145,3 +146,26 @@ def test_runs_load_alike_in_any_grouping(spark, awkward_data, warehouse, monkeyp
 
     facts = warehouse.facts.read().select(*schemas.FACT.names, F.col("load_id").alias("loaded_run"))
     assert_same_rows(facts, run_sql(awkward_data, definition("incremental_run_loads")))
+
+
+def test_a_withdrawn_run_leaves_no_trace_and_stays_out(spark, warehouse, tmp_path):
+    day, folders = 86400, (str(tmp_path / "validated"), warehouse.path)
+    runs = RunStore(spark, folders[0], schemas.CONTACT)
+    faulty = [
+        contact("ab0001", 0, alt_baro=9, type_code="F16"),
+        contact("ab0001", 2 * day, alt_baro=9),
+        contact("ab0002", 0, lat=-80.0),
+    ]
+    run_id = runs.write(contacts(spark, faulty)).run_id
+    runs.write(contacts(spark, [contact("ab0001", day, alt_baro=0, type_code="C17")]))
+    load_runs_folder(spark, *folders)
+
+    def withdraw():
+        return column(withdraw_from_folder(spark, *folders, run_id), "outcome", "observed_at")
+
+    assert withdraw() == ["deleted", "deleted", "updated", "deleted"]
+    runs.write(contacts(spark, [contact("ab0001", 3 * day, alt_baro=2880)]))
+    assert load_runs_folder(spark, *folders) == (0, 0, 1) and withdraw() == []
+    assert column(spark.table("fact_aircraft_activity"), "climb_rate", "observed_at") == [None, 1]
+    assert column(spark.table("dim_aircraft"), "aircraft_type") == ["transport"]
+    assert column(spark.table("dim_location"), "region") == ["CONUS"]
