@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from skywake.models.anomalies import classify_anomalies, classify_with_saved
 from skywake.models.outliers import score_motion, score_with_saved
 from skywake.models.registry import ModelRegistry
+from skywake.models.scoring import score_folder, train_live_classifier
+from skywake.plans.archive import SnapshotArchive, archive_folder
 from skywake.plans.compact import compact
 from skywake.plans.cycle import run_cycle
 from skywake.plans.export import export_tracks
@@ -19,14 +21,16 @@ from skywake.plans.features import features_folder
 from skywake.plans.transform import to_clean, to_observations, transform_folder
 from skywake.plans.validate import ValidationStore, readmit, validate_folder
 from skywake.queries import QUERIES
-from skywake.schemas import CONTACT, REVIEW
+from skywake.schemas import CONTACT, LANDED_FILE, REVIEW
 from skywake.session import build_session
+from skywake.sources.housekeeping import superseded_folders
 from skywake.sources.landing import stream_landing_folder
 from skywake.sources.runs import Run, RunStore
 from skywake.streaming.alerts import LiveAlerts
 from skywake.streaming.features import LiveFeatures
 from skywake.streaming.flights import LiveFlights
 from skywake.streaming.ingest import start_validation, start_warehouse_load
+from skywake.streaming.reports import ReportHistory
 from skywake.streaming.state import LiveState
 from skywake.streaming.traffic import LiveTraffic
 from skywake.warehouse.catalog import publish
@@ -35,10 +39,12 @@ from skywake.warehouse.load import load_folder
 from skywake.warehouse.maintenance import refresh_aircraft, repair_rates
 from skywake.warehouse.reports import REPORTS
 from skywake.warehouse.star import Warehouse
+from skywake.warehouse.withdrawal import withdraw_from_folder
 
 # How to train each model, and how to apply a saved one.
 ANOMALY_MODELS = {
     "classifier": (classify_anomalies, classify_with_saved),
+    "live": (train_live_classifier, classify_with_saved),
     "outliers": (score_motion, score_with_saved),
 }
 
@@ -73,6 +79,14 @@ def _export(spark: SparkSession, validated_dir: str, output_dir: str) -> None:
     export_tracks(_observations(spark, validated_dir), output_dir)
 
 
+def _restore(
+    spark: SparkSession, archive_dir: str, output_dir: str, version: int | None = None
+) -> Run:
+    """Write the files of an archive's version, by default the last, as a table of landed files."""
+    files = SnapshotArchive(spark, archive_dir).restore(version)
+    return RunStore(spark, output_dir, LANDED_FILE).write(files)
+
+
 def _repair_rates(spark: SparkSession, validated_dir: str, warehouse_dir: str) -> DataFrame:
     """Correct the stored rates that late rows have made wrong."""
     return repair_rates(Warehouse(spark, warehouse_dir), to_clean(_validated(spark, validated_dir)))
@@ -95,10 +109,9 @@ def _merge_files(spark: SparkSession, warehouse_dir: str, date: str) -> str:
     return f"{Warehouse(spark, warehouse_dir).facts.merge_files([date])} facts rewritten"
 
 
-def _superseded(spark: SparkSession, warehouse_dir: str) -> str:
-    """List the warehouse folders that updates have replaced, for housekeeping."""
-    tables = Warehouse(spark, warehouse_dir).tables.values()
-    return "\n".join(folder for table in tables for folder in table.superseded())
+def _superseded(spark: SparkSession, folder: str) -> str:
+    """List what updates have replaced in a warehouse, validation output or live table."""
+    return "\n".join(superseded_folders(spark, folder))
 
 
 def _publish(spark: SparkSession, warehouse_dir: str, database: str) -> None:
@@ -152,7 +165,7 @@ def _stream_validate(
     output_dir: str,
     checkpoint_dir: str,
     interval: str | None = None,
-    max_files: int | None = None,
+    max_files: int = 100_000,
     as_of: datetime | None = None,
 ) -> StreamingQuery:
     """Validate snapshots as they land."""
@@ -167,15 +180,31 @@ def _stream_load(
     warehouse_dir: str,
     checkpoint_dir: str,
     interval: str | None = None,
-    max_files: int | None = None,
     as_of: datetime | None = None,
 ) -> StreamingQuery:
-    """Validate snapshots as they land, and keep a warehouse loaded from them."""
-    landed = stream_landing_folder(spark, landing_dir, max_files)
+    """Validate snapshots as they land, and keep a warehouse loaded from them.
+
+    There is no limit per batch, since it would cut a landing date into several deliveries.
+    """
+    landed = stream_landing_folder(spark, landing_dir)
     warehouse = Warehouse(spark, warehouse_dir)
     return start_warehouse_load(landed, warehouse, checkpoint_dir, interval, as_of)
 
 
+def _stream_reports(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str,
+    checkpoint_dir: str,
+    interval: str | None = None,
+    as_of: datetime | None = None,
+) -> StreamingQuery:
+    """Do what stream-load does, and keep the reports as they stand after each delivery."""
+    history = ReportHistory(Warehouse(spark, warehouse_dir))
+    landed = stream_landing_folder(spark, landing_dir)
+    return history.follow(landed, checkpoint_dir, interval, as_of)
+
+
 def _stream_alerts(
     spark: SparkSession,
     landing_dir: str,
@@ -186,7 +215,7 @@ def _stream_alerts(
     max_files: int | None = None,
 ) -> StreamingQuery:
     """Raise distress alerts from snapshots as they land."""
-    alerts = LiveAlerts(spark, output_dir, Warehouse(spark, warehouse_dir).read().aircraft)
+    alerts = LiveAlerts(spark, output_dir, Warehouse(spark, warehouse_dir).aircraft.read)
     landed = stream_landing_folder(spark, landing_dir, max_files)
     return alerts.follow(landed, checkpoint_dir, interval)
 
@@ -217,6 +246,10 @@ COMMANDS: dict[str, Callable] = {
     "query": _query,
     "train": _train,
     "score": _score,
+    "score-landed": score_folder,
+    "archive": archive_folder,
+    "restore": _restore,
+    "withdraw": withdraw_from_folder,
     "readmit": _readmit,
     "compact": _compact,
     "export": _export,
@@ -228,6 +261,7 @@ COMMANDS: dict[str, Callable] = {
     "publish": _publish,
     "stream-validate": _stream_validate,
     "stream-load": _stream_load,
+    "stream-reports": _stream_reports,
     "stream-alerts": _stream_alerts,
     "stream-table": _stream_table,
 }
@@ -240,6 +274,7 @@ _ARGUMENTS = {
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
     "report": {"choices": REPORTS},
     "table": {"choices": LIVE_TABLES},
+    "version": {"type": int},
 }
 
 
@@ -255,7 +290,8 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             optional = parameter.default is not parameter.empty
             flag = "--" + parameter.name.replace("_", "-") if optional else parameter.name
-            command.add_argument(flag, **_ARGUMENTS.get(parameter.name, {}))
+            default = parameter.default if optional else None
+            command.add_argument(flag, default=default, **_ARGUMENTS.get(parameter.name, {}))
     return parser
 
 

@@ -17,6 +17,8 @@ import skywake.models.forecast
 import skywake.models.outliers
 import skywake.models.profiles
 import skywake.models.routes
+import skywake.models.scoring
+import skywake.plans.archive
 import skywake.plans.compact
 import skywake.plans.cycle
 import skywake.plans.export
@@ -32,6 +34,7 @@ import skywake.streaming.alerts
 import skywake.streaming.features
 import skywake.streaming.flights
 import skywake.streaming.ingest
+import skywake.streaming.reports
 import skywake.streaming.state
 import skywake.streaming.totals
 import skywake.streaming.traffic
@@ -41,6 +44,7 @@ import skywake.warehouse.load
 import skywake.warehouse.maintenance
 import skywake.warehouse.reports
 import skywake.warehouse.summaries
+import skywake.warehouse.withdrawal
 
 QUERIES = {
     query.__name__: query
@@ -58,6 +62,7 @@ QUERIES = {
         skywake.plans.snapshots.flatten_contacts,
         skywake.plans.export.sorted_track_export,
         skywake.plans.compact.compact_validated_runs,
+        skywake.plans.archive.version_raw_snapshots,
         skywake.warehouse.load.load_warehouse,
         skywake.warehouse.load.load_aircraft_dimension,
         skywake.warehouse.load.load_location_dimension,
@@ -68,6 +73,7 @@ QUERIES = {
         skywake.warehouse.integrity.orphan_references,
         skywake.warehouse.deliveries.incremental_run_loads,
         skywake.warehouse.maintenance.repair_late_rates,
+        skywake.warehouse.withdrawal.withdraw_run,
         skywake.warehouse.maintenance.refresh_aircraft_dimension,
         skywake.warehouse.maintenance.aircraft_attribute_history,
         skywake.warehouse.summaries.activity_with_aircraft,
@@ -117,6 +123,7 @@ QUERIES = {
         skywake.analytics.simplify.simplify_tracks,
         skywake.streaming.ingest.stream_validate_snapshots,
         skywake.streaming.ingest.stream_warehouse_load,
+        skywake.streaming.reports.reports_after_each_load,
         skywake.streaming.features.stream_feature_updates,
         skywake.streaming.traffic.stream_region_traffic,
         skywake.streaming.state.stream_latest_state,
@@ -125,6 +132,7 @@ QUERIES = {
         skywake.streaming.totals.stream_report_totals,
         skywake.models.outliers.motion_anomaly_scores,
         skywake.models.anomalies.anomaly_classifier,
+        skywake.models.scoring.score_new_snapshots,
         skywake.models.classes.predict_unknown_class,
         skywake.models.profiles.cluster_flight_profiles,
         skywake.models.forecast.forecast_region_activity,

@@ -1,6 +1,9 @@
+import os
+
 import pytest
 
 from skywake import cli
+from tests.rows import at, column, snapshot
 
 
 @pytest.fixture
@@ -54,3 +57,18 @@ def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([command, "--help"])
     assert f"usage: skywake {command}" in capsys.readouterr().out
+
+
+def test_a_landing_date_is_one_delivery_and_its_tables_are_named(run, spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for number, (seconds, feet) in enumerate([(0, 1000), (120, 3000), (60, 2500)]):
+        heard = {"hex": "ab0001", "lat": 1, "lon": 1, "seen": 0, "alt_baro": feet}
+        (landing / f"aircraft_{number}").write_bytes(snapshot(seconds, heard))
+        os.utime(landing / f"aircraft_{number}", (at(number).timestamp(),) * 2)
+    command = "stream-load", landing, tmp_path / "warehouse", tmp_path / "progress"
+    with pytest.raises(SystemExit, match="2"):
+        run(*command, "--max-files", 2)
+    run(*command)
+    facts = spark.table("activity_with_aircraft")
+    assert column(facts, "climb_rate", "observed_at") == [None, 1500, 500]
