@@ -41,7 +41,7 @@ def build_index(
     build, and make each query visit fewer.
     """
     usable = _usable(vectors)
-    sharded = usable.withColumn("shard", _dealt(ceil(usable.count() / shard_rows)))
+    sharded = usable.withColumn("shard", _dealt(ceil(vectors.count() / shard_rows)))
     kind = usable.schema["embedding"].dataType.simpleString()
     index = sharded.groupBy("shard", "dimensions").applyInArrow(
         shipped(lambda shard: _index_shard(shard, degree, beam, alpha)),
@@ -64,7 +64,7 @@ def search_index(
     vectors in double precision. Ties go to the smaller id. A wider `beam` misses fewer.
     """
     usable = _usable(queries)
-    n_blocks = max(1, ceil(usable.count() / block_queries))
+    n_blocks = max(1, ceil(queries.count() / block_queries))
     last_shard = index.agg(F.max("shard")).first()[0] or 0
     asked = usable.withColumn("block", _dealt(n_blocks)).withColumn("shard", _each(last_shard + 1))
     served = index.withColumn("block", _each(n_blocks))
