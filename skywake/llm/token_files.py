@@ -83,7 +83,8 @@ def write_token_files(
         )
         with staged(shards) as written, (folder / "manifest").draft() as manifest:
             placed = with_position(written, [], ["file"], F.col("n_tokens"))
-            placed.select(*written.columns, F.col("position").alias("start")).write.parquet(manifest)
+            start = F.col("position").alias("start")
+            placed.select(*written.columns, start).write.parquet(manifest)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
