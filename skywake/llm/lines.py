@@ -4,7 +4,7 @@
    counter only seem more common; the result is the same under any order.
 2. Each line sends small postings for its rarest words, packed by cell, and without its text. The
    length, positional and parity filters leave the postings that have a possible partner. Postings
-   of very common words skip this step, so that no cell grows with one word.
+   of a word that could fill a cell by itself skip this step.
 3. Those postings fetch their lines and meet by word, where Jaccard similarity is verified. The
    lines of a crowded word first search only their own part, which settles most of a crowd of near
    copies. The rest then search all other parts. No pairs are ever written or shuffled.
@@ -29,10 +29,9 @@ from skywake.llm.tiles import crowded_keys, map_tiles
 from skywake.sources.scratch import materialize, short_lived_shuffles, staged
 
 THRESHOLD = 0.8
-COMMON_WORD = 8_192
 TILE_LINES = 1_024
+CELL_POSTINGS = 250_000
 
-_CELL_POSTINGS = 250_000
 # A line of so many words weighs on a tile as two short ones do.
 _LONG_LINE = 512
 _POSITION = ["doc", "variant", "line"]
@@ -44,7 +43,7 @@ _POSTING_SCHEMA = ", ".join(
 def remove_repeated_lines(
     docs: DataFrame,
     threshold: float = THRESHOLD,
-    common_word: int = COMMON_WORD,
+    common_word: int = CELL_POSTINGS,
     tile_lines: int = TILE_LINES,
 ) -> DataFrame:
     """Take out of `text` each line similar to any earlier line; list them in `removed_lines`.
@@ -121,7 +120,7 @@ def _word_frequency(texts: DataFrame) -> tuple[np.ndarray, int, int]:
 def _suspects(texts: DataFrame, threshold: float, common_word: int) -> DataFrame:
     """The postings that the filters cannot clear, and the marks of plain copies."""
     frequency, n_words, n_lines = _word_frequency(texts)
-    n_cells = max(1, ceil(((1 - threshold) * n_words + n_lines) / _CELL_POSTINGS))
+    n_cells = max(1, ceil(((1 - threshold) * n_words + n_lines) / CELL_POSTINGS))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

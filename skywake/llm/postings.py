@@ -4,9 +4,13 @@ With the words of every line in one global order, two similar lines share a word
 of each (prefix filter). A posting stands for one such word of one line. It carries enough to bound
 from below how many words two lines do not share, supposing that this word is the first they do:
 their sizes (length filter), the words before and after it (positional filter; Xiao, Wang, Lin and
-Yu, 2008), and 128 parity bits of the words after it (Sandes, Teodoro and Melo, 2017).
+Yu, 2008), and 128 parity bits of the words after it (Sandes, Teodoro and Melo, 2017). It also names
+the two words before it. Lines that share one of those have met already, so that even very long near
+copies meet under few words.
 """
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +27,7 @@ POSTING = np.dtype(
         ("size", "i4"),
         ("place", "i4"),
         ("previous", "i8"),
+        ("second_previous", "i8"),
         ("rest_low", "i8"),
         ("rest_high", "i8"),
     ]
@@ -94,13 +99,20 @@ def with_candidates(postings: np.ndarray, threshold: float) -> np.ndarray:
     largest = np.minimum(filters.size / threshold + _ROUNDING, highest_size).astype(np.int64)
     ends = by_size[firsts].searchsorted(lists[firsts] | largest, "right")
     shorter = np.flatnonzero(filters.place <= filters.slack)
-    longer = shorter + 1
-    while len(shorter):
-        within = longer < ends[shorter]
-        shorter, longer = shorter[within], longer[within]
-        passed = filters.passed(shorter, longer)
-        paired[shorter[passed]] = paired[longer[passed]] = True
-        longer += 1
+
+    def search(seeking: np.ndarray, others: np.ndarray, at: np.ndarray, until: np.ndarray) -> None:
+        """Let each posting go through its range of `others` until it has a partner."""
+        while len(seeking):
+            going = (at < until) & ~paired[seeking]
+            seeking, at, until = seeking[going], at[going], until[going]
+            passed = filters.passed(seeking, others[at])
+            paired[seeking[passed]] = paired[others[at[passed]]] = True
+            at += 1
+
+    search(shorter, np.arange(len(ends)), shorter + 1, ends[shorter])
+    # Those that stopped early may have had further partners, which now look back for them.
+    stopped, alone = shorter[paired[shorter]], np.flatnonzero(~paired)
+    search(alone, stopped, ends[stopped].searchsorted(alone, "right"), stopped.searchsorted(alone))
     return postings[order[paired[kinds]]]
 
 
@@ -153,7 +165,9 @@ def _prefixes(
     postings["token"] = hashes[words[at]] >> 32
     postings["size"] = sizes[owners]
     postings["place"] = at - cuts[owners]
-    postings["previous"] = np.where(at > cuts[owners], hashes[words[at - 1]], 0)
+    for back, name in enumerate(("previous", "second_previous"), start=1):
+        earlier = hashes[words.take(at - back, mode="clip")]
+        postings[name] = np.where(postings["place"] >= back, earlier, 0)
     for half, name in enumerate(("rest_low", "rest_high")):
         bits = (hashes >> 6 & 1 == half).astype(np.int64) << (hashes & 63)
         parities = np.bitwise_xor.accumulate(bits[words])
@@ -164,10 +178,10 @@ def _prefixes(
 class _Filters:
     """Rules out pairs of postings whose token cannot be the first that two similar lines share."""
 
-    FIELDS = ("size", "place", "previous", "rest_low", "rest_high")
+    FIELDS = ("size", "place", "previous", "second_previous", "rest_low", "rest_high")
 
     def __init__(self, fields: dict[str, np.ndarray], threshold: float):
-        self.size, self.place, self._previous, low, high = map(fields.get, self.FIELDS)
+        self.size, self.place, *self._earlier, low, high = map(fields.get, self.FIELDS)
         self._low, self._high = low.view(np.uint64), high.view(np.uint64)
         # Two lines are similar if they differ in no more words than their slacks add up to.
         self.slack = self.size * (1 - threshold) / (1 + threshold) + _ROUNDING
@@ -183,8 +197,10 @@ class _Filters:
         a, b, left, differing = (values[remaining] for values in (a, b, left, differing))
         differing = differing + np.bitwise_count(self._high[a] ^ self._high[b])
         surplus = np.abs(self.size[a] - self.place[a] - self.size[b] + self.place[b])
-        may_be_first = (self._previous[a] != self._previous[b]) | (self.place[a] == 0)
-        return remaining[(np.maximum(differing, surplus) <= left) & may_be_first]
+        possible = np.maximum(differing, surplus) <= left
+        for own, other in product(self._earlier, repeat=2):
+            possible &= (own[a] != other[b]) | (own[a] == 0)
+        return remaining[possible]
 
 
 class _WordSets:

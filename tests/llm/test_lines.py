@@ -68,6 +68,14 @@ def test_the_filters_lose_no_match_under_any_word_order(threshold):
     assert len(left) < (~is_copy).sum()
 
 
+def test_very_long_near_copies_meet_under_few_words():
+    words = [f"w{number}" for number in range(50_000)]
+    texts = [" ".join(words), " ".join(random.Random(0).sample(words, 49_000))]
+    docs = pa.record_batch({"doc": [1, 2], "variant": [0, 0], "text": texts})
+    made = postings.make_postings(docs, np.ones(1 << postings.COUNTER_BITS, np.uint8), 0.8)
+    assert len(made) > 19_000 and 2 <= len(postings.with_candidates(made, 0.8)) < 30
+
+
 def test_the_threshold_chains_blank_lines_and_odd_rows(spark):
     rows = [
         (1, "a b c d\n\nkept line here\nA  b\tc d d"),
