@@ -12,6 +12,8 @@ from skywake.llm.arrays import changes
 _BATCH = 256
 _ENTRIES = 32
 _EXPANDED_PER_STEP = 4
+# So many queries' candidate vectors fit the processor's cache.
+_CACHED_QUERIES = 8
 
 
 def build_graph(vectors: np.ndarray, degree: int, beam: int, alpha: float) -> np.ndarray:
@@ -56,11 +58,11 @@ def robust_prune(
     dense cluster.
     """
     rows = np.arange(len(nodes))
-    products = np.matmul(points[candidates], points[nodes, :, None])[:, :, 0]
-    distances = np.where(candidates < 0, np.inf, np.maximum(2 - 2 * products, 0))
+    distances = np.maximum(2 - 2 * _products(points, candidates, points[nodes]), 0)
     order = np.argsort(distances, axis=1)[:, : max(1, (candidates >= 0).sum(axis=1).max())]
     candidates, distances = candidates[rows[:, None], order], distances[rows[:, None], order]
     vectors = points[candidates]
+    between = np.matmul(vectors, vectors.transpose(0, 2, 1))
 
     chosen = np.full((len(nodes), degree), -1, np.int32)
     to_chosen = np.full(distances.shape, np.inf, np.float32)
@@ -71,7 +73,7 @@ def robust_prune(
         if not found.any():
             break
         chosen[found, slot] = candidates[rows, picks][found]
-        to_pick = 2 - 2 * np.matmul(vectors, vectors[rows, picks, :, None])[:, :, 0]
+        to_pick = 2 - 2 * between[rows, picks]
         further = np.arange(order.shape[1]) > picks[:, None]
         to_chosen = np.where(further, np.minimum(to_chosen, to_pick), to_chosen)
         to_chosen[rows, picks] = 0
@@ -83,6 +85,15 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
 
+def _products(points: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Each query's inner products with its own row of nodes; minus infinity for the filler."""
+    products = np.empty((*nodes.shape, 1), np.float32)
+    for start in range(0, len(nodes), _CACHED_QUERIES):
+        part = slice(start, start + _CACHED_QUERIES)
+        np.matmul(points.take(nodes[part], axis=0), queries[part, :, None], out=products[part])
+    return np.where(nodes < 0, -np.inf, products[:, :, 0])
+
+
 def _beam_search(
     points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -91,26 +102,25 @@ def _beam_search(
     beams = np.full((len(queries), beam), -1, np.int32)
     scores = np.full(beams.shape, -np.inf, np.float32)
     is_open = np.zeros(beams.shape, bool)
-    # The extra last column is where the filler -1 counts as seen.
-    seen = np.zeros((len(queries), len(points) + 1), bool)
-    seen[:, -1] = True
+    # The extra first column is where the filler -1 counts as seen.
+    seen = np.zeros((len(queries), len(points) + 1), np.int8)
+    seen[:, 0] = 1
     active = np.arange(len(queries))
     reached = [np.tile(entries, (len(queries), 1))]
     paths = []
     while len(active):
         for nodes in reached:
-            nodes[seen[active[:, None], nodes]] = -1
-            seen[active[:, None], nodes] = True
+            marks = (active * (len(points) + 1) + 1)[:, None] + nodes
+            nodes |= -seen.take(marks)
+            seen.put(marks, 1)
         fresh = np.sort(np.hstack(reached), axis=1)
         fresh = fresh[:, (fresh < 0).sum(axis=1).min() :]
-        products = np.matmul(points.take(fresh, axis=0), queries[active, :, None])[:, :, 0]
-
-        rows = np.arange(len(active))[:, None]
-        pool = np.hstack([scores[active], np.where(fresh < 0, -np.inf, products)])
-        best = np.argsort(-pool, axis=1)[:, :beam]
-        scores[active] = pool[rows, best]
-        beams[active] = np.hstack([beams[active], fresh])[rows, best]
-        is_open[active] = np.hstack([is_open[active], fresh >= 0])[rows, best]
+
+        pool = np.hstack([scores[active], _products(points, fresh, queries[active])])
+        best = np.argsort(-pool, axis=1)[:, :beam] + np.arange(0, pool.size, pool.shape[1])[:, None]
+        scores[active] = pool.take(best)
+        beams[active] = np.hstack([beams[active], fresh]).take(best)
+        is_open[active] = np.hstack([is_open[active], fresh >= 0]).take(best)
 
         active = active[is_open[active].any(axis=1)]
         first_open = np.argsort(~is_open[active], axis=1, kind="stable")[:, :_EXPANDED_PER_STEP]
