@@ -86,7 +86,7 @@ def _splits_at_spaces(definition: dict) -> bool:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
             token["content"].isascii()
-            and " " not in token["content"]
+            and set(" ,.").isdisjoint(token["content"])
             and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
             for token in definition.get("added_tokens", [])
         )

@@ -1,8 +1,8 @@
 """Tokenize each distinct word once, for byte-level tokenizers of the GPT-2 family.
 
-Their split pattern always begins a new match at a space that stands before a visible character,
-and what it matches on either side of that place does not depend on the other. Texts can so be cut
-there, and most of the resulting words, each with its leading space, have been seen before.
+Their split pattern always begins a new match at a space before a visible character, and at a comma
+or full stop after a letter. What it matches on either side of such a place does not depend on the
+other. Texts can so be cut there, and most of the resulting words have been seen before.
 """
 
 import numpy as np
@@ -19,13 +19,16 @@ _MEMORY_BYTES = 32 << 20
 # The bytes with which no white-space character begins in UTF-8.
 _VISIBLE = np.ones(256, bool)
 _VISIBLE[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = False
+_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def word_starts(data: np.ndarray) -> np.ndarray:
-    """Whether each byte is a space before a visible character."""
+    """Whether each byte is a space before a visible character, or a stop after a letter."""
     starts = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     starts[spaces] = _VISIBLE[data[spaces + 1]]
+    stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    starts[stops + 1] = _LETTER[data[stops]]
     return starts
 
 

@@ -47,7 +47,7 @@ def expected():
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text(" \n\t\u00a0\u2003\u3000\x1c\x85'stael1=é漢🙂", max_size=30), min_size=1))
+@given(st.lists(st.text(" \n\t\u00a0\u2003\u3000\x1c\x85'stael1=.,é漢🙂", max_size=30), min_size=1))
 def test_awkward_texts_encode_as_in_the_library(vocabulary, expected, texts):
     assert encoded(vocabulary, texts) == list(map(expected, texts))
 

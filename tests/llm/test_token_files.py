@@ -43,7 +43,7 @@ def test_any_sequences_decode_to_themselves(sequences):
 )
 def test_awkward_texts_tokenize_as_in_the_library(name, as_text):
     rng = random.Random(2)
-    pieces = [*"   \n\t\u00a0\u2003\x1c'stael1=é漢🙂", "<|endoftext|>"]
+    pieces = [*"   \n\t\u00a0\u2003\x1c'stael1=.,é漢🙂", "<|endoftext|>"]
     tokenize = TextTokenizer(tokenizer_file(name), 70_000, as_text)
     expected = library(name, as_text)
     for _ in range(3):
