@@ -36,6 +36,7 @@ _CODE_BITS = 31
 _CHECK_BITS = 5
 _COVERING_RADIUS = 1
 _HASHES_PER_SUM = 1 << 15
+_FINGERPRINTS_PER_TASK = 100_000
 
 
 def simhash(text: ColumnOrName = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -63,7 +64,8 @@ def near_duplicate_groups(
     ignored, and an empty table stays empty.
     """
     prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
-    firsts = _first_of_groups(prints, F.col("doc_id"), max_distance)
+    # Only a join of two plain tables lets Spark split the rows of a much-copied fingerprint.
+    firsts = materialize(_first_of_groups(prints, F.col("doc_id"), max_distance))
     return prints.join(firsts, "fingerprint").select(
         "doc_id", "fingerprint", F.col("first").alias("component_id")
     )
@@ -101,7 +103,10 @@ def spanning_links(
     """
     if not 0 <= max_distance <= 7:
         raise ValueError("max_distance must be from 0 to 7; beyond, the copies run into thousands")
-    halves = fingerprints.select(
+    # Copying multiplies the rows over a hundredfold, so tasks are sized by rows, not by bytes read.
+    cores = fingerprints.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, fingerprints.count() // _FINGERPRINTS_PER_TASK)
+    halves = fingerprints.repartition(tasks).select(
         "fingerprint", F.explode(F.array(_half(0), _half(1))).alias("half")
     ).withColumn("syndrome", _syndrome(F.col("half")))
     nearest = F.get(json_literal(_corrections(_COVERING_RADIUS), "array<array<long>>"), "syndrome")
