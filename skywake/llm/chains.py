@@ -191,11 +191,18 @@ def _fit_logistic(
 ) -> np.ndarray:
     """Weights for sparse columns of (rows, values), by Newton steps on one weight at a time.
 
-    All but the first, the bias, have an L1 penalty.
+    All but the first, the bias, have an L1 penalty. Most so stay at 0, and a sweep passes over
+    those whose slope does not exceed the penalty.
     """
     weights, logits = np.zeros(len(columns)), np.zeros(len(target))
+    all_rows = np.concatenate([rows for rows, _ in columns])
+    all_values = np.concatenate([np.broadcast_to(values, len(rows)) for rows, values in columns])
+    owners = np.repeat(np.arange(len(columns)), [len(rows) for rows, _ in columns])
     for _ in range(_SWEEPS):
-        for index, (rows, values) in enumerate(columns):
+        slopes = np.bincount(owners, (sigmoid(logits) - target)[all_rows] * all_values)
+        active = np.flatnonzero(((weights != 0) | (np.abs(slopes) > _L1_PENALTY))[1:]) + 1
+        for index in (0, *active):
+            rows, values = columns[index]
             predicted = sigmoid(logits[rows])
             curvature = (predicted * (1 - predicted) * values**2).sum() + 1e-6
             best = weights[index] - ((predicted - target[rows]) * values).sum() / curvature
