@@ -82,8 +82,12 @@ def write_dataset(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 def records(rows: DataFrame, *order: str) -> list[dict]:
     """A result as dictionaries, with timestamps in UTC."""
-    table = rows.toArrow()
-    return (table.sort_by([(name, "ascending") for name in order]) if order else table).to_pylist()
+    found = rows.toArrow()
+    return (found.sort_by([(name, "ascending") for name in order]) if order else found).to_pylist()
+
+
+def table(rows: DataFrame, *order: str) -> list[tuple]:
+    return [tuple(row.values()) for row in records(rows, *order)]
 
 
 def column(rows: DataFrame, name: str, *order: str) -> list:

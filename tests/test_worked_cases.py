@@ -7,16 +7,12 @@ import pytest
 from skywake import schemas
 from skywake.analytics import encounters, events, flights, places
 from skywake.quality import feeds
-from tests.rows import START_MS, at, contact, contacts, frame, observations, records
+from tests.rows import START_MS, at, contact, contacts, frame, observations, table
 
 DAY = 86400
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 2)
 
 
-def table(rows, *order):
-    return [tuple(row.values()) for row in records(rows, *order)]
-
-
 def test_silences_of_any_length_height_and_ending(spark):
     rows = [
         contact("ab0001", 0, alt_baro=30_000, lat=0.0, lon=179.5),
