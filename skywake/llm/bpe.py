@@ -20,22 +20,17 @@ from pyspark.sql import functions as F
 from skywake.llm.arrays import concatenated, flat_bytes, offsets_of
 from skywake.llm.columns import with_fields
 from skywake.llm.merges import Vocabulary, replay_merges
-from skywake.llm.tasks import apply_kernel, shipped, text_bytes
+from skywake.llm.tasks import apply_kernel, release_memory, shipped, text_bytes
 from skywake.llm.words import TOKEN_ID, WordwiseEncoder
 
 # The split pattern of the GPT-2 family. No merge crosses the border of a match.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# A replay has a fixed cost per merge, which large blocks share.
-_BLOCK_BYTES = 8 << 20
-
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `token_ids`. The names of special tokens are ordinary text."""
     encode = block_encoder(vocabulary)
-    ids = apply_kernel(
-        lambda texts: _id_lists(encode(texts)), text_bytes(), "array<int>", _BLOCK_BYTES
-    )
+    ids = apply_kernel(lambda texts: _id_lists(encode(texts)), text_bytes(), "array<int>")
     return docs.withColumn("token_ids", ids)
 
 
@@ -67,7 +62,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         )
 
     result = "token_ids array<int>, decoded binary, ids_sha256 string"
-    return with_fields(docs, apply_kernel(kernel, text_bytes(), result, _BLOCK_BYTES))
+    return with_fields(docs, apply_kernel(kernel, text_bytes(), result))
 
 
 def block_encoder(vocabulary: Vocabulary) -> WordwiseEncoder:
@@ -76,6 +71,8 @@ def block_encoder(vocabulary: Vocabulary) -> WordwiseEncoder:
 
 
 def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    # The replay allocates through numpy, which cannot reuse what the word lookup has just freed.
+    release_memory()
     split = regex.compile(SPLIT_PATTERN).findall
     matches, ends = [], [0]
     for word in words.to_numpy(zero_copy_only=False):

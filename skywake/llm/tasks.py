@@ -30,16 +30,23 @@ def text_bytes(text: ColumnOrName = "text") -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def release_memory() -> None:
+    """Hand freed Arrow buffers back to the system. A reused worker would keep its peak size."""
+    pa.default_memory_pool().release_unused()
+
+
 def apply_kernel(
     kernel: Kernel, values: Column, result: DataType | str, block_bytes: int = BLOCK_BYTES
 ) -> Column:
     """The column that `kernel` computes from non-null binary `values`, a block at a time."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         for batch in batches:
             batch = batch.cast(pa.large_binary())
             for block in blocks(byte_lengths(batch), block_bytes):
                 yield kernel(batch[block])
+        release_memory()
 
     # Kernels do repeat their results. The flag keeps Spark from running one again for a filter.
     return F.arrow_udf(shipped(run), result).asNondeterministic()(values)
