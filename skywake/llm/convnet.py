@@ -4,15 +4,19 @@ A text is covered by overlapping chunks. Filters slide over each chunk's bytes a
 and a hidden layer describes the chunk by which patterns it has and lacks. The mean and the maximum
 of these descriptions over the text give one probability, so both its general state and a single
 bad passage count.
+
+A filter is narrower than two words, and could not see that a word is repeated. The space after such
+a word is therefore read as a symbol of its own, whose meaning is learned like that of any byte.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from skywake.llm.arrays import flat_bytes, offsets_of, ranges, sigmoid
+from skywake.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, sigmoid
 
 CHUNK_BYTES = 128
 CHUNK_STRIDE = 112
@@ -20,7 +24,9 @@ FILTER_WIDTH = 4
 FILTERS = 32
 HIDDEN_UNITS = 16
 
-_PADDING = 256
+# The symbols that follow the 256 bytes.
+PADDING, ECHO = 256, 257
+
 _WINDOWS = CHUNK_BYTES - FILTER_WIDTH + 1
 # So many chunks' activations fit the processor's cache.
 _SLAB = 16
@@ -41,8 +47,10 @@ class Weights(NamedTuple):
 
 def initial_weights(random: np.random.Generator) -> Weights:
     """Random filters under an output layer that says 0.5 to everything."""
+    # A symbol learns only where it attains a maximum, so the rare echo starts with wide weights.
+    spread = np.where(np.arange(ECHO + 1) == ECHO, 1.5, 0.3)
     # A maximum over many windows lies well above the mean; this mean makes peaks start near 0.
-    filters = random.normal(-0.36, 0.3, (FILTER_WIDTH, _PADDING + 1, FILTERS))
+    filters = random.normal(-0.36, spread[:, None], (FILTER_WIDTH, len(spread), FILTERS))
     return Weights(
         filters=filters.astype(np.float32),
         hidden=random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN_UNITS)),
@@ -63,11 +71,12 @@ def chunked(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     counts = 1 - (-last_start // CHUNK_STRIDE)
     owner = np.repeat(np.arange(len(texts)), counts)
     starts = np.minimum(ranges(np.zeros_like(counts), counts) * CHUNK_STRIDE, last_start[owner])
-    windows = sliding_window_view(np.append(data, np.zeros(CHUNK_BYTES, np.uint8)), CHUNK_BYTES)
-    chunks = windows[offsets[owner] + starts].astype(np.int16)
+    symbols = np.append(data, np.zeros(CHUNK_BYTES, np.int16))
+    symbols[_echoes(offsets, data)] = ECHO
+    chunks = sliding_window_view(symbols, CHUNK_BYTES)[offsets[owner] + starts]
     short = np.flatnonzero(lengths[owner] < CHUNK_BYTES)
     inside = np.arange(CHUNK_BYTES) < lengths[owner[short], None]
-    chunks[short] = np.where(inside, chunks[short], _PADDING)
+    chunks[short] = np.where(inside, chunks[short], PADDING)
     return chunks, offsets_of(counts)
 
 
@@ -125,6 +134,17 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> Weights
     return weights._replace(output_bias=weights.output_bias + np.log(odds))
 
 
+def _echoes(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The places of the spaces after words that equal the word before them in the same text."""
+    begins = np.append(False, data == ord(" "))
+    begins[offsets] = True
+    cuts = np.flatnonzero(begins)
+    words = binary_array(cuts, data)
+    repeats = np.flatnonzero(pc.equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)) + 1
+    starts, spaces = cuts[repeats], cuts[repeats + 1] - 1
+    return spaces[(starts < spaces) & ~np.isin(starts, offsets)]
+
+
 def _slabs(chunks: np.ndarray) -> list[np.ndarray]:
     return [chunks[start : start + _SLAB] for start in range(0, len(chunks), _SLAB)]
 

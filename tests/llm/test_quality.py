@@ -42,6 +42,24 @@ def test_the_chunks_hold_every_window_of_a_text_and_nothing_of_others(length):
     assert all(any(text[i : i + convnet.FILTER_WIDTH] in c for c in own) for i in range(length))
 
 
+def test_only_the_space_after_a_word_repeated_within_its_text_is_an_echo():
+    chunks, _ = convnet.chunked(utf8(["é é é b é ", "é b   b ", "", "b b", "ab ba ba "]))
+    echoes = [np.flatnonzero(chunk == convnet.ECHO).tolist() for chunk in chunks]
+    assert echoes == [[5, 8], [], [], [], [8]]
+
+
+def test_repetition_is_learned_from_few_examples_and_holds_for_other_words():
+    rng = random.Random(21)
+
+    def stutter():
+        return " ".join(word for word in prose(rng, 8).split() for _ in range(rng.randint(3, 9)))
+
+    labels = np.arange(160) % 8 > 0
+    texts = utf8(prose(rng, 50) if good else stutter() for good in labels)
+    weights = convnet.train(texts[:40], labels[:40], steps=150, seed=0)
+    assert ((convnet.predict(weights, texts[40:]) >= 0.3) == labels[40:]).all()
+
+
 def test_the_gradients_equal_finite_differences():
     random_numbers = np.random.default_rng(0)
     weights = convnet.initial_weights(random_numbers)
