@@ -1,10 +1,11 @@
 """Classifier chains of sparse logistic models over the terms of a text (Read et al., 2011).
 
-A term is a word, or a word's first few bytes, which lets inflected forms share their evidence.
-Each term gives two binary features: that a text has it at all, and that it has it often.
+A term is a word; or a word's first few bytes, which lets inflected forms share their evidence; or
+the family that a lexicon gives the word, which does the same for words of like meaning. Each term
+gives two binary features: that a text has it at all, and that it has it often.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,7 @@ class TermMatrix(NamedTuple):
     features: np.ndarray
     terms: pa.Array
     n_texts: int
+    lexicon: Mapping[str, str]
 
 
 class Link(NamedTuple):
@@ -60,26 +62,34 @@ class Chain(NamedTuple):
     categories: tuple[str, ...]
     links: tuple[Link, ...]
     terms: pa.Array
+    lexicon: Mapping[str, str]
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability of each category, by text and category."""
-        matrix = term_matrix(texts, self.terms)
+        matrix = term_matrix(texts, self.lexicon, self.terms)
         probabilities = np.empty((len(texts), len(self.links)))
         for place, link in enumerate(self.links):
             probabilities[:, place] = link.predict(matrix, probabilities[:, :place])
         return probabilities
 
 
-def term_matrix(texts: pa.Array, terms: pa.Array | None = None) -> TermMatrix:
-    """The features of all terms, or of given ones. Words end at white space and punctuation."""
+def term_matrix(
+    texts: pa.Array, lexicon: Mapping[str, str] | None = None, terms: pa.Array | None = None
+) -> TermMatrix:
+    """The features of all terms, or of given ones. Words end at white space and punctuation.
+
+    `lexicon` maps lower-case words to the names of their families.
+    """
+    lexicon = lexicon or {}
     rows, words, found = split_words(_without_punctuation(texts))
-    forms = pa.concat_arrays([found, *(_stems(found, length) for length in _STEM_BYTES)])
+    kinds = [_families(found, lexicon), found, *(_stems(found, length) for length in _STEM_BYTES)]
+    forms = pa.concat_arrays(kinds)
     terms = forms.drop_null().unique() if terms is None else terms
     term_of_form = pc.index_in(forms, terms).fill_null(-1).to_numpy()
     frequent_from = np.maximum(2, _FREQUENT_SHARE * np.bincount(rows, minlength=len(texts)))
 
     coordinates = []
-    for term_of_word in np.split(term_of_form, 1 + len(_STEM_BYTES)):
+    for term_of_word in np.split(term_of_form, len(kinds)):
         occurring = term_of_word[words]
         known = occurring >= 0
         pairs = rows[known] << 32
@@ -89,7 +99,7 @@ def term_matrix(texts: pa.Array, terms: pa.Array | None = None) -> TermMatrix:
         term, row = pairs[starts].view("<i4").reshape(-1, 2).T
         often = np.diff(starts, append=len(pairs)) >= frequent_from[row]
         coordinates += [np.stack([row, 2 * term]), np.stack([row[often], 2 * term[often] + 1])]
-    return TermMatrix(*np.hstack(coordinates), terms, len(texts))
+    return TermMatrix(*np.hstack(coordinates), terms, len(texts), lexicon)
 
 
 def fit_chain(
@@ -112,7 +122,7 @@ def fit_chain(
         link._replace(features=2 * used.searchsorted(link.features // 2) + link.features % 2)
         for link in links
     )
-    return Chain(tuple(categories), tuple(renumbered), matrix.terms.take(used))
+    return Chain(tuple(categories), tuple(renumbered), matrix.terms.take(used), matrix.lexicon)
 
 
 def out_of_fold(
@@ -144,6 +154,12 @@ def _stems(words: pa.Array, length: int) -> pa.Array:
     return pc.if_else(byte_lengths(words) >= length, marked, None)
 
 
+def _families(words: pa.Array, lexicon: Mapping[str, str]) -> pa.Array:
+    """Each word's family in brackets, which no word contains; null for a word without one."""
+    families = pa.array([f"[{family}]" for family in lexicon.values()], words.type)
+    return families.take(pc.index_in(words, pa.array(list(lexicon), words.type)))
+
+
 def _fit_link(
     matrix: TermMatrix, earlier: np.ndarray, target: np.ndarray, max_features: int
 ) -> Link:

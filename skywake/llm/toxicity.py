@@ -13,7 +13,7 @@ from skywake.llm.chains import Chain, TermMatrix, fit_chain, term_matrix
 from skywake.llm.tasks import apply_kernel, text_bytes
 from skywake.llm.training import MAX_EXAMPLE_BYTES, MAX_EXAMPLES, sample_examples
 
-# Common English cues for kinds of abuse. They only sort toxic training examples into kinds.
+# Common English cues for kinds of abuse. What each kind counts for is learned from the labels.
 CATEGORY_CUES = {
     "insult": "clown dumb fool idiot idiots ignorant imbecile jerk loser moron stupid ugly",
     "degradation": "disgusting filth garbage pathetic scum subhuman trash vermin worthless",
@@ -36,7 +36,8 @@ def train_toxicity_chain(
 
     Where only an overall label exists, `cues` adds finer categories at the head of the chain: an
     example belongs to one if it has the last of `categories` and one of the space-separated cue
-    words. Every link still picks its own features, at most `max_features`, from the data.
+    words. A category's cues also share a feature, so that rare ones gain from the examples of the
+    others. Every link still picks its own features, at most `max_features`, from the data.
 
     The chain is fitted on the sample that `sample_examples` draws within the two bounds. A null
     label leaves the row out for that category alone. A category that lacks a class gets a constant,
@@ -46,7 +47,8 @@ def train_toxicity_chain(
         raise ValueError("out-of-fold predictions need at least two folds")
     cues = cues or {}
     texts, given = sample_examples(docs, labels, categories, max_examples, max_bytes)
-    matrix = term_matrix(texts)
+    lexicon = {word: category for category, words in cues.items() for word in words.split()}
+    matrix = term_matrix(texts, lexicon)
     derived = [given[:, -1] * _contains_any(matrix, words.split()) for words in cues.values()]
     targets = np.column_stack([*derived, given])
     return fit_chain(matrix, targets, [*cues, *categories], folds, max_features)

@@ -40,6 +40,19 @@ def test_a_later_link_builds_on_earlier_probabilities(examples):
     assert ((chain.predict(utf8(unseen)) >= 0.5) == truth).mean(axis=0).min() >= 0.99
 
 
+def test_a_word_without_examples_counts_as_its_family_does(examples):
+    texts, labels = examples
+    lexicon = dict.fromkeys(["blorf", "snarg", "gruk", "wuzz"], "insult") | {"quib": "unlabelled"}
+
+    def flagged(matrix):
+        chain = fit_chain(matrix, labels, ["insult", "threat", "toxic"], 5, 100)
+        return (chain.predict(utf8(["you Wuzz!", "you quib", "[insult]"])) >= 0.5).tolist()
+
+    clean = [False] * 3
+    assert flagged(term_matrix(utf8(texts))) == [clean] * 3
+    assert flagged(term_matrix(utf8(texts), lexicon)) == [[True, False, True], clean, clean]
+
+
 def test_an_out_of_fold_probability_ignores_the_rows_own_label(examples):
     texts, labels = examples
     matrix, none = term_matrix(utf8(texts)), np.empty((len(texts), 0))
