@@ -8,7 +8,8 @@ table stays empty. A null text counts as empty and has no ids. Texts of any leng
 """
 
 import hashlib
-from functools import partial
+import sys
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from skywake.llm.words import TOKEN_ID, WordwiseEncoder
 # The split pattern of the GPT-2 family. No merge crosses the border of a match.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+_SPLITTER = regex.compile(SPLIT_PATTERN)
+
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `token_ids`. The names of special tokens are ordinary text."""
@@ -67,17 +70,32 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def block_encoder(vocabulary: Vocabulary) -> WordwiseEncoder:
     """The kernel from a block of UTF-8 texts to their packed ids."""
-    return WordwiseEncoder(partial(_encode_words, vocabulary=vocabulary))
+    return WordwiseEncoder(partial(_encode_words, vocabulary=vocabulary, signs=_recent_letters()))
+
+
+@cache
+def _recent_letters() -> frozenset[str]:
+    """The letters and digits that only `regex` knows. Arrow and tiktoken have an older Unicode."""
+    everything = np.arange(sys.maxunicode, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    letters = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+    return frozenset(letters.filter(pc.invert(pc.utf8_is_alnum(letters))).to_pylist())
+
+
+def _split(text: str, signs: frozenset[str]) -> list[str]:
+    """The matches of the split pattern, with `signs` counting as neither letters nor digits."""
+    if signs.isdisjoint(text):
+        return _SPLITTER.findall(text)
+    masked = "".join("?" if character in signs else character for character in text)
+    return [text[match.start() : match.end()] for match in _SPLITTER.finditer(masked)]
 
 
-def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+def _encode_words(words: pa.Array, vocabulary: Vocabulary, signs: frozenset[str]) -> pa.Array:
     # The replay allocates through numpy, which cannot reuse what the word lookup has just freed.
     release_memory()
-    split = regex.compile(SPLIT_PATTERN).findall
     matches, ends = [], [0]
     for word in words.to_numpy(zero_copy_only=False):
         # Escapes carry bytes that are not UTF-8 through the pattern unchanged.
-        for match in split(word.decode(errors="surrogateescape")):
+        for match in _split(word.decode(errors="surrogateescape"), signs):
             matches.append(match.encode(errors="surrogateescape"))
         ends.append(len(matches))
     coded = pa.array(matches, pa.large_binary()).dictionary_encode()

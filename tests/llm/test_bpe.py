@@ -1,12 +1,15 @@
 import base64
 import hashlib
 import random
+import sys
+import unicodedata
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -59,6 +62,14 @@ def test_long_runs_and_many_scripts_encode_as_in_the_library():
     assert encoded(Vocabulary(ranks), texts) == list(map(library(ranks).encode_ordinary, texts))
 
 
+def test_recently_assigned_letters_and_digits_encode_as_in_the_library(vocabulary, expected):
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode))))
+    recent = [letter for letter in letters if unicodedata.category(letter) == "Cn"]
+    # After a letter or digit "'s" is one token; a sign takes the apostrophe for itself.
+    texts = [f"a{letter}'s" for letter in ["b", "?", *recent]]
+    assert encoded(vocabulary, texts) == list(map(expected, texts))
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_ranks_in_any_order_encode_as_in_the_library(seed):
     rng = random.Random(seed)
