@@ -62,7 +62,7 @@ class SavedClassifier(NamedTuple):
         one_row.select(F.lit(list(self.inputs)).alias("inputs")).write.parquet(f"{path}/inputs")
 
 
-def anomaly_features(observations: DataFrame) -> DataFrame:
+def anomaly_features(observations: DataFrame, *carried: str) -> DataFrame:
     """The feature rows, with context that tells a faulty reading from a real manoeuvre.
 
     A faulty value jumps away and straight back, and disagrees with the aircraft's other sensors.
@@ -85,7 +85,7 @@ def anomaly_features(observations: DataFrame) -> DataFrame:
     }
     rows = with_neighbours(observations, neighbours, behind=FEATURE_REACH, ahead=1)
     features = with_features(rows.withColumns(context))
-    return features.select(*schemas.FEATURES.names, *CONTEXT_FEATURES)
+    return features.select(*schemas.FEATURES.names, *CONTEXT_FEATURES, *carried)
 
 
 def fit_on_verdicts(

@@ -16,8 +16,16 @@ from skywake.models.anomalies import (
 )
 from skywake.models.registry import ModelRegistry, scratch_registry
 from skywake.models.training import is_held_out, ranking_quality, verdicts
-from skywake.plans.features import FEATURE_KEY, MOTION_FEATURES, to_features
-from skywake.plans.transform import to_observations, with_observed_at
+from skywake.operators.keys import without_crowds
+from skywake.operators.timeline import TRACK, slices_around
+from skywake.plans.features import FEATURE_KEY, FEATURE_REACH, MOTION_FEATURES, to_features
+from skywake.plans.transform import (
+    OBSERVATION_KEY,
+    PRECEDENCE,
+    merged_in_slices,
+    to_sliced_observations,
+    with_observed_at,
+)
 from skywake.plans.validate import ValidationStore, validate
 from skywake.sources.dataset import DATASET_AS_OF, read_contacts, read_landed, read_table
 from skywake.sources.landing import read_landing_folder
@@ -61,20 +69,28 @@ def score_landed(
 
     store = ValidationStore(spark, output_dir)
     new = store.validated.read_run(validate(landed, store, as_of).run)
-    known = history.join(new.select("acft_id").distinct(), "acft_id", "left_semi")
-    contacts = known.unionByName(new.withColumn("run_id", F.lit(_NEWEST_RUN)))
-    new_keys = with_observed_at(new).select("acft_id", "observed_at").toDF(*FEATURE_KEY)
-    columns = dict.fromkeys([*schemas.FEATURES.names, *inputs])
-    features = write_run(
-        anomaly_features(to_observations(contacts))
-        .join(new_keys, list(FEATURE_KEY), "left_semi")
-        .select(*columns),
-        f"{output_dir}/features",
-    )
+    columns = list(dict.fromkeys([*schemas.FEATURES.names, *inputs]))
+    features = _write_new_features(new, history, columns, f"{output_dir}/features")
     scores = with_probability(features, model, inputs).withColumn("model_version", F.lit(version))
     return write_run(scores, f"{output_dir}/scores")
 
 
+def _write_new_features(
+    new: DataFrame, history: DataFrame, columns: list[str], path: str
+) -> DataFrame:
+    """Write the features of the keys in `new`, from just the hours that can hold a neighbour.
+
+    A mark on the rows tells the new keys, so that no task has to hold them for a join.
+    """
+    is_new = F.col("run_id") == _NEWEST_RUN
+    contacts = with_observed_at(history.unionByName(new.withColumn("run_id", F.lit(_NEWEST_RUN))))
+    thinned = TRACK.sliced(without_crowds(contacts, ["run_id", *OBSERVATION_KEY], PRECEDENCE))
+    with staged(slices_around(contacts, is_new, behind=FEATURE_REACH, ahead=1)) as hours:
+        nearby = thinned.join(hours, hours.columns, "left_semi").repartition(*hours.columns)
+        features = anomaly_features(merged_in_slices(nearby, is_new=F.bool_or(is_new)), "is_new")
+        return write_run(features.where("is_new").select(columns), path)
+
+
 def score_folder(
     spark: SparkSession,
     landing_dir: str,
@@ -95,6 +111,6 @@ def score_new_snapshots(
     """Train on the validated contacts; return the landed files' features and probabilities."""
     history, registry = read_contacts(spark, data_dir), scratch_registry(spark)
     reviews = read_table(spark, data_dir, "anomaly_reviews")
-    train_live_classifier(to_observations(history), reviews, registry)
+    train_live_classifier(to_sliced_observations(history), reviews, registry)
     landed, output_dir = read_landed(spark, data_dir), scratch_path(spark, "scored")
     return score_landed(landed, history, registry, output_dir, as_of).drop("model_version")

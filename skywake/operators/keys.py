@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from skywake.functions import ColumnOrName, named
 
+# A key with about this many rows is a crowd. One row in `_SAMPLED_ONE_IN` is enough to find it.
+_CROWD_ROWS = 20_000
+_SAMPLED_ONE_IN = 1000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key in `order`. Columns that go unused later are never read."""
@@ -21,6 +25,22 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def without_crowds(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Apply `first_per_key` to just the keys with very many rows, and leave the rest unshuffled.
+
+    This keeps a later shuffle even, after which the other copies can be merged. The crowded keys
+    are found right away, in a sample; it decides where a key is merged, never which row wins.
+    """
+    digest = F.xxhash64(*key)
+    sample = rows.select(digest.alias("digest")).sample(1 / _SAMPLED_ONE_IN, seed=0)
+    crowds = sample.groupBy("digest").count().where(F.col("count") * _SAMPLED_ONE_IN >= _CROWD_ROWS)
+    digests = [row.digest for row in crowds.collect()]
+    if not digests:
+        return rows
+    crowded = digest.isin(digests)
+    return rows.where(~crowded).unionByName(first_per_key(rows.where(crowded), key, order))
+
+
 def first_with_totals(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:

@@ -76,6 +76,17 @@ def with_neighbours(
     return marked.where("_settled").unionByName(mended).select(*rows.columns, *across)
 
 
+def slices_around(
+    rows: DataFrame, wanted: Column, behind: int, ahead: int, timeline: Timeline = TRACK
+) -> DataFrame:
+    """The slices that `with_neighbours` needs for the `wanted` rows, as series keys and number."""
+    in_slice = (*timeline.keys, SLICE)
+    served = Window.partitionBy(*timeline.keys).orderBy(SLICE).rowsBetween(-ahead, behind)
+    slices = timeline.sliced(rows).groupBy(*in_slice).agg(F.bool_or(wanted).alias("_wanted"))
+    needed = slices.withColumn("_needed", F.bool_or("_wanted").over(served)).where("_needed")
+    return needed.select(*in_slice)
+
+
 def previous_values(names: Sequence[str], window: WindowSpec) -> dict[str, Column]:
     """`previous_<name>` for each name: its value one row earlier."""
     return {f"previous_{name}": F.lag(name).over(window) for name in names}

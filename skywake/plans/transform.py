@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skywake import schemas
@@ -11,8 +11,8 @@ from skywake.functions import motion, named
 from skywake.functions.aircraft import aircraft_class
 from skywake.functions.regions import region_of
 from skywake.functions.time import instant
-from skywake.operators.keys import first_per_key, first_with_totals
-from skywake.operators.timeline import TRACK, Timeline, with_previous
+from skywake.operators.keys import first_per_key, first_with_totals, without_crowds
+from skywake.operators.timeline import SLICE, TRACK, Timeline, with_previous
 from skywake.sources.dataset import read_contacts
 from skywake.sources.runs import Run, RunStore
 from skywake.sources.scratch import scratch_path
@@ -42,6 +42,22 @@ def to_observations(contacts: DataFrame) -> DataFrame:
     return first_per_key(with_observed_at(contacts), OBSERVATION_KEY, PRECEDENCE)
 
 
+def to_sliced_observations(contacts: DataFrame) -> DataFrame:
+    """The rows of `to_observations`, in one shuffle that later windows along the tracks share."""
+    return merged_in_slices(without_crowds(with_observed_at(contacts), OBSERVATION_KEY, PRECEDENCE))
+
+
+def merged_in_slices(contacts: DataFrame, **totals: Column) -> DataFrame:
+    """Slice timed contacts, and keep each key's observation, with aggregates over its copies.
+
+    Nothing is sorted before the shuffle, so crowds of copies should have been taken out.
+    """
+    copies = Window.partitionBy("acft_id", SLICE, "observed_at")
+    columns = {name: total.over(copies) for name, total in totals.items()}
+    columns["_place"] = F.row_number().over(copies.orderBy(*PRECEDENCE))
+    return TRACK.partitioned(contacts).withColumns(columns).where("_place = 1").drop("_place")
+
+
 def airborne(observations: DataFrame) -> DataFrame:
     """The rows without the ground flag. An altitude of 0 alone does not ground an aircraft."""
     return observations.where(~F.col("on_ground"))

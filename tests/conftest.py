@@ -62,6 +62,22 @@ def scattered(settings):
         yield
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch, capsys):
+    """A list that gains the physical plan of every DataFrame that is written."""
+    plans, frame_type = [], type(spark.range(0))
+    write = frame_type.write.fget
+
+    def recording(rows):
+        capsys.readouterr()
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return write(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(recording))
+    return plans
+
+
 def dataset(name):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
