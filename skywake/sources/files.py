@@ -24,6 +24,11 @@ def read_folders(
     return reader.parquet(*folders).select(schema.names)
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The codec that the session names, else zstd, which packs tighter than Spark's default."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Add rows to a folder and count them in passing. `_SUCCESS` is written last."""
     committer = {
@@ -33,7 +38,8 @@ def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     }
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write.options(**committer)
-    writer.parquet(path, mode="append", partitionBy=list(partition_by) or None)
+    codec = parquet_codec(rows.sparkSession)
+    writer.parquet(path, mode="append", partitionBy=list(partition_by) or None, compression=codec)
     return written.get["rows"]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skywake import schemas
-from skywake.operators.keys import first_per_key
+from skywake.operators.keys import without_crowds
 from skywake.operators.timeline import SLICE, TRACK, Timeline
 from skywake.plans.history import HISTORY, TrackHistory
 from skywake.plans.transform import (
@@ -22,6 +22,7 @@ from skywake.plans.transform import (
     with_observed_at,
 )
 from skywake.sources.dataset import read_contacts
+from skywake.sources.files import parquet_codec
 from skywake.sources.runs import RunStore
 from skywake.sources.scratch import scratch_path, staged
 from skywake.sources.table import Table
@@ -89,7 +90,8 @@ def load_deliveries(
     """Load validated contacts in the order of `deliveries`, the values of their `delivery` column.
 
     The track history is extended only after the facts are in, so an interrupted call can be
-    repeated, and a delivery that is presented again adds nothing.
+    repeated, and a delivery that is presented again adds nothing. The contacts are read several
+    times, so they should be stored or cached.
     """
     history = track_history(warehouse)
     needed = with_observed_at(contacts).select(
@@ -99,11 +101,12 @@ def load_deliveries(
     for start in range(0, len(deliveries), DELIVERIES_PER_PASS):
         group = list(deliveries[start : start + DELIVERIES_PER_PASS])
         rows = needed.where(F.col("delivery").isin(group))
-        with staged(first_per_key(rows, ["delivery", *OBSERVATION_KEY], PRECEDENCE)) as batch:
-            dates = history.dates_of(batch)
-            with staged(clean_as_delivered(batch, history.around(batch, dates), group)) as clean:
-                reports.append(warehouse.load(clean))
-            history.add(batch, dates)
+        batch = without_crowds(rows, ["delivery", *OBSERVATION_KEY], PRECEDENCE)
+        dates = history.dates_of(batch)
+        delivered = clean_as_delivered(batch, history.around(batch, dates), group)
+        with staged(delivered, parquet_codec(warehouse.spark)) as clean:
+            reports.append(warehouse.load(clean))
+        history.add(batch, dates)
     return LoadReport(*map(sum, zip(*reports)))
 
 
