@@ -85,7 +85,7 @@ def with_motion(observations: DataFrame, timeline: Timeline = TRACK) -> DataFram
 
 def to_clean(contacts: DataFrame) -> DataFrame:
     """The clean rows of validated contacts. Repeating or reordering the input changes nothing."""
-    return with_labels(with_motion(to_observations(contacts))).select(schemas.CLEAN.names)
+    return with_labels(with_motion(to_sliced_observations(contacts))).select(schemas.CLEAN.names)
 
 
 def transform(contacts: DataFrame, clean_runs: RunStore) -> TransformReport:

@@ -126,8 +126,8 @@ class Table:
         interrupted insert adds just what is still missing.
         """
         if self.exists():
-            stored = self.read(self.partitions_of(rows) if partitions is None else partitions)
-            rows = rows.join(stored, self.key, "left_anti")
+            partitions = self.partitions_of(rows) if partitions is None else partitions
+            rows = self._missing(rows, partitions)
         return self.append(rows)
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
@@ -163,6 +163,16 @@ class Table:
         """Rewrite partitions that many small inserts have fragmented, and count their rows."""
         return self.replace(self.read(partitions)) if self.locations(partitions) else 0
 
+    def _missing(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """The rows whose keys are not stored. Those of new partitions skip the join's shuffle."""
+        present = list(self._current(partitions))
+        stored = self.read(present)
+        if len(present) in (0, len(partitions)):
+            return rows.join(stored, self.key, "left_anti")
+        in_doubt = self.partitioning.value.cast("string").isin(present).eqNullSafe(True)
+        unseen = rows.where(in_doubt).join(stored, self.key, "left_anti")
+        return unseen.unionByName(rows.where(~in_doubt))
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self.partitioning:
             rows = rows.withColumn(self.partitioning.name, self.partitioning.value)

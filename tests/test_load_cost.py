@@ -4,7 +4,10 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from skywake.plans.transform import to_clean
+from skywake.sources.scratch import materialize
 from skywake.warehouse.deliveries import load_new_runs
 from skywake.warehouse.star import Warehouse
 from tests.rows import column, contact, contacts
@@ -32,3 +35,21 @@ def test_runs_are_cleaned_without_a_merged_copy_of_them(spark, warehouse, tmp_pa
     assert re.search(r"lag\(alt_baro", written_plans[0])
     facts = next(tmp_path.glob("*/fact_aircraft_activity/*/*/*.parquet"))
     assert pq.read_metadata(facts).row_group(0).column(0).compression == "ZSTD"
+
+
+def stored_clean_run(spark):
+    return materialize(to_clean(contacts(spark, TWO_RUNS)).withColumn("run_id", F.lit("1")))
+
+
+def test_cleaning_merges_copies_in_the_shuffle_that_slices_the_tracks(spark, written_plans):
+    assert column(stored_clean_run(spark), "alt_baro", "observed_at") == [1000, 2500, 3000, 4440]
+    assert not re.search(r"hashpartitioning\([^)]*observed_at", written_plans[-1])
+
+
+def test_facts_of_a_new_date_pass_by_the_join_with_stored_ones(spark, warehouse, written_plans):
+    clean = stored_clean_run(spark)
+    warehouse.load(clean.where("alt_baro = 1000"))
+
+    assert warehouse.load(clean) == (0, 0, 3)
+    assert re.search("Union.*LeftAnti", written_plans[-1], re.DOTALL)
+    assert column(warehouse.facts.read(), "altitude", "observed_at") == [1000, 2500, 3000, 4440]
