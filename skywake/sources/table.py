@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StructType
 
@@ -144,24 +144,43 @@ class Table:
         with staged(changes) as changed:
             partitions = self.partitions_of(changed)
             if partitions:
-                kept = self.read(partitions).join(changed, self.key, "left_anti")
-                self.replace(kept.unionByName(changed.where("_stays").drop("_stays")), partitions)
+                self._write_revision(self._merged(self.read(partitions), changed), partitions)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> int:
         """Make rows the whole content of the partitions that they lie in, and count them.
 
         Any of `partitions` that gets no row is left empty.
         """
+        return self._write_revision(self._arrange(rows), partitions)
+
+    def merge_files(self, partitions: Collection[str]) -> int:
+        """Rewrite partitions that many small inserts have fragmented, and count their rows."""
+        return self.replace(self.read(partitions)) if self.locations(partitions) else 0
+
+    def _write_revision(self, arranged: DataFrame, partitions: Collection[str]) -> int:
         attempts = [_revision_number(name) for name in self.folder.find("revision=*")]
         revision = max(attempts, default=0) + 1
         for name in partitions:
             self._location(revision, name).create()
         path = self._location(revision, _WHOLE).path
-        return append_rows(self._arrange(rows), path, self._partition_columns)
+        return append_rows(arranged, path, self._partition_columns)
 
-    def merge_files(self, partitions: Collection[str]) -> int:
-        """Rewrite partitions that many small inserts have fragmented, and count their rows."""
-        return self.replace(self.read(partitions)) if self.locations(partitions) else 0
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows after the changes, sorted for writing. As in a join, a null key matches none.
+
+        One shuffle by range both brings each change to its stored row and sizes the files.
+        """
+        order = [*self._partition_columns, *self.key]
+        has_null = F.array_contains(F.array(*[F.isnull(name) for name in self.key]), True)
+        untouched = (F.count("_stays").over(Window.partitionBy(*order)) == 0) | has_null
+        return (
+            stored.unionByName(changes, allowMissingColumns=True)
+            .repartitionByRange(*order)
+            .withColumn("_stays", F.coalesce("_stays", untouched))
+            .where("_stays")
+            .select(self.schema.names)
+            .sortWithinPartitions(order)
+        )
 
     def _missing(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
         """The rows whose keys are not stored. Those of new partitions skip the join's shuffle."""

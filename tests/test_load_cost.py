@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from skywake.plans.transform import to_clean
+from skywake.schemas import LONG, STRING, schema
 from skywake.sources.scratch import materialize
+from skywake.sources.table import Table
 from skywake.warehouse.deliveries import load_new_runs
 from skywake.warehouse.star import Warehouse
-from tests.rows import column, contact, contacts
+from skywake.warehouse.withdrawal import withdraw
+from tests.rows import column, contact, contacts, frame
 
 DAY = 86400
 TWO_RUNS = [
@@ -53,3 +56,26 @@ def test_facts_of_a_new_date_pass_by_the_join_with_stored_ones(spark, warehouse,
     assert warehouse.load(clean) == (0, 0, 3)
     assert re.search("Union.*LeftAnti", written_plans[-1], re.DOTALL)
     assert column(warehouse.facts.read(), "altitude", "observed_at") == [1000, 2500, 3000, 4440]
+
+
+def test_a_withdrawal_shuffles_the_rewritten_facts_once(spark, warehouse, settings, written_plans):
+    warehouse.load(stored_clean_run(spark))
+    written_plans.clear()
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        withdraw(warehouse, contacts(spark, TWO_RUNS), "2")
+
+    assert column(warehouse.facts.read(), "climb_rate", "observed_at") == [None, 1000]
+    (rewrite,) = [plan for plan in written_plans if "Sort [activity_date" in plan]
+    assert rewrite.count("Exchange") == 1
+
+
+def test_an_upsert_leaves_null_keys_and_repeats_of_other_keys(spark, tmp_path):
+    columns = schema(id=LONG, value=STRING)
+
+    def rows(*pairs):
+        return frame(spark, [dict(id=key, value=value) for key, value in pairs], columns)
+
+    table = Table(spark, str(tmp_path), columns, ["id"])
+    table.replace(rows((None, "a"), (1, "b"), (1, "c"), (2, "d"), (2, "e"), (3, "f")))
+    table.upsert(rows((None, "g"), (2, "h")), remove=rows((2, "d"), (3, "f")))
+    assert column(table.read(), "value", "value") == list("abcgh")
