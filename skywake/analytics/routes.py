@@ -18,8 +18,10 @@ MIN_SIMILARITY = 0.5
 
 def routes(observations: DataFrame) -> DataFrame:
     """Each flight's route, as the sorted array `cells`. The map's million cells bound its size."""
-    cell = cell_key(*grid_cell(ROUTE_CELLS_PER_DEGREE))
-    by_flight = with_flight(observations).withColumn("cell", cell).groupBy(*FLIGHT_KEY)
+    cell = cell_key(*grid_cell(ROUTE_CELLS_PER_DEGREE)).alias("cell")
+    # Finding the flights reads its input twice, which would merge the contacts' copies twice.
+    points = materialize(observations.select("acft_id", "observed_at", "on_ground", cell))
+    by_flight = with_flight(points).groupBy(*FLIGHT_KEY)
     return by_flight.agg(F.sort_array(F.collect_set("cell")).alias("cells"))
 
 

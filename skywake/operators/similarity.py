@@ -1,6 +1,6 @@
 """Find for every set a nearly most similar set of another owner, by Jaccard similarity."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skywake.functions import named
@@ -25,37 +25,44 @@ def best_matches(sets: DataFrame, min_similarity: float) -> DataFrame:
     """
     itself = named(match_id="id", similarity=F.lit(1.0))
     shared = sets.where(F.isnull("owner")).select("id", *itself)
-    tokens = sets.select("id", "tokens")
+    # An id can be long, and would be shuffled once for each bucket and pair of its set.
+    number = F.monotonically_increasing_id().alias("number")
+    numbered = materialize(sets.select(number, "id", "tokens", "owner"))
+    tokens = numbered.drop("owner")
     common = F.size(F.array_intersect("tokens", "match_tokens"))
     similarity = common / (F.size("tokens") + F.size("match_tokens") - common)
     scored = (
-        candidate_pairs(sets, min_similarity)
-        .join(tokens, "id")
-        .join(tokens.toDF("match_id", "match_tokens"), "match_id")
-        .select("id", "match_id", *named(similarity=similarity))
+        candidate_pairs(numbered, min_similarity, "number")
+        .join(tokens.toDF("match_number", "match_id", "match_tokens"), "match_number")
+        .join(tokens, "number")
+        .select("number", "id", "match_id", *named(similarity=similarity))
     )
-    best = first_per_key(scored, ["id"], [F.desc("similarity"), "match_id"])
+    best = first_per_key(scored, ["number"], [F.desc("similarity"), "match_id"]).drop("number")
     return best.where(F.col("similarity") >= min_similarity).unionByName(shared)
 
 
-def candidate_pairs(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """Pair each set's `id` with the `match_id` of two members of each of its MinHash buckets.
+def candidate_pairs(sets: DataFrame, min_similarity: float, name: str = "id") -> DataFrame:
+    """Pair each set with two members of each of its MinHash buckets, as `name` and `match_<name>`.
 
     The two are the ends of a random order that is drawn anew for each bucket. The work per bucket
-    is thus linear, however crowded it is.
+    is thus linear, however crowded it is. Every set lies in over 170 buckets, so even one that
+    holds all sets has less than a hundredth of the rows.
     """
-    members = materialize(_in_buckets(sets).select("owner", "id", "size", "bucket"))
+    draw = F.xxhash64("bucket", "id").alias("draw")
+    members = _in_buckets(sets).select("bucket", draw, "owner", name, "size")
+    # Arranged first, or else each row would be shuffled and sorted with the structs built below.
+    members = members.repartition("bucket").sortWithinPartitions("bucket")
     # If a bucket has several owners, its first or its last member is of another than one's own.
-    draws = named(owner_draw=F.xxhash64("bucket", "owner"), draw=F.xxhash64("bucket", "id"))
-    member = F.struct(*draws, "owner", "id", "size")
-    ends = members.groupBy("bucket").agg(F.array(F.min(member), F.max(member)).alias("ends"))
+    owner_draw = F.xxhash64("bucket", "owner").alias("owner_draw")
+    member = F.struct(owner_draw, "draw", "owner", name, "size")
+    bucket = Window.partitionBy("bucket")
     size_ratio = F.least("size", "match.size") / F.greatest("size", "match.size")
     return (
-        members.where(F.isnotnull("owner"))
-        .join(ends.where("ends[0].id <> ends[1].id"), "bucket")
+        members.withColumn("ends", F.array(F.min(member).over(bucket), F.max(member).over(bucket)))
+        .where(f"owner IS NOT NULL AND ends[0].{name} <> ends[1].{name}")
         .withColumn("match", F.explode("ends"))
         .where(~F.equal_null("owner", "match.owner") & (size_ratio >= min_similarity))
-        .select("id", F.col("match.id").alias("match_id"))
+        .select(name, F.col("match")[name].alias(f"match_{name}"))
         .distinct()
     )
 

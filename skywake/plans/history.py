@@ -50,11 +50,15 @@ class TrackHistory:
         return self.contacts.partitioning.names_in(batch)
 
     def around(self, batch: DataFrame, dates: Collection[str]) -> DataFrame:
-        """The stored contacts of a batch's aircraft: all on its dates, and the adjoining edges."""
+        """The stored contacts of a batch's aircraft: all on its dates, and the adjoining edges.
+
+        A contact that was added more than once may come more than once.
+        """
         other_dates = self._neighbouring_dates(batch, dates) - set(dates)
         edges = self.day_edges.read(other_dates).select(F.inline("edges"))
         aircraft = batch.select("acft_id").distinct()
-        return self.contacts.read(dates).unionByName(edges).join(aircraft, "acft_id", "left_semi")
+        stored = self.contacts.read_with_repeats(dates).unionByName(edges)
+        return stored.join(aircraft, "acft_id", "left_semi")
 
     def add(self, batch: DataFrame, dates: Collection[str]) -> None:
         """Store a batch, and renew the edges and calendars of just the days that it touches."""

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from skywake import schemas
 from skywake.operators.keys import first_per_key
 from skywake.session import concurrently
-from skywake.sources.files import append_rows, read_folders
+from skywake.sources.files import append_rows, read_folders, rebalanced
 from skywake.sources.folder import Folder
 from skywake.sources.scratch import staged
 from skywake.sources.table import Partitioning
@@ -54,12 +54,27 @@ class ChangeLog:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the given partitions, by default all. Filters on the key prune."""
+        return self._resolved(self._changes(partitions))
+
+    def read_with_repeats(self, partitions: Collection[str]) -> DataFrame:
+        """Like `read`, for a log whose keys never get other values. A row put twice may come twice.
+
+        That needs no shuffle, unless rows of these partitions have been removed.
+        """
+        changes = self._changes(partitions)
+        if changes.where("removed").count():
+            return self._resolved(changes)
+        return changes.select(self.schema.names)
+
+    def _changes(self, partitions: Collection[str] | None) -> DataFrame:
         if partitions is None:
             partitions = self._fixed_partitions or self.partitions()
         generations = {name: self._generation(name) for name in partitions}
         folders = [self._location(name, n).path for name, n in generations.items() if n]
         stored = schemas.schema(self.schema, version=schemas.INT, removed=schemas.BOOLEAN)
-        changes = read_folders(self.spark, self.folder.path, folders, stored)
+        return read_folders(self.spark, self.folder.path, folders, stored)
+
+    def _resolved(self, changes: DataFrame) -> DataFrame:
         newest = first_per_key(changes, self.key, [F.desc("version")])
         return newest.where("NOT removed").select(self.schema.names)
 
@@ -89,8 +104,8 @@ class ChangeLog:
             {name: value, "generation": generation, "version": version, "removed": F.lit(removed)}
         )
         layout = [name, "generation"]
-        arranged = changes.hint("rebalance", name).sortWithinPartitions(*layout, *self.key)
-        append_rows(arranged, self.folder.path, layout)
+        balanced = rebalanced(changes, [name], names, self.key[0])
+        append_rows(balanced.sortWithinPartitions(*layout, *self.key), self.folder.path, layout)
 
     def _next_place(self, partition: str) -> tuple[int, int]:
         """The generation and version of a partition's next write, compacting first if it is due."""

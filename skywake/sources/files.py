@@ -1,7 +1,8 @@
 """Small conveniences around Spark's file readers and Parquet writer."""
 
+import math
 import secrets
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,22 @@ def read_folders(
     return reader.parquet(*folders).select(schema.names)
 
 
+def rebalanced(
+    rows: DataFrame, partition_by: Sequence[str], partitions: Collection[str], spread_by: str
+) -> DataFrame:
+    """Shuffle rows for writing into `partitions`, which may be left empty if they are not known.
+
+    Spark joins small parts and splits large ones, but leaves a million rows of one partition to one
+    task. So where partitions are fewer than cores, each is dealt out by the column `spread_by`.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if not partition_by or not 0 < len(partitions) < cores:
+        return rows.hint("rebalance", *partition_by)
+    share = F.pmod(F.xxhash64(spread_by), F.lit(math.ceil(2 * cores / len(partitions))))
+    dealt = rows.withColumn("_share", share)
+    return dealt.hint("rebalance", *partition_by, "_share").drop("_share")
+
+
 def parquet_codec(spark: SparkSession) -> str:
     """The codec that the session names, else zstd, which packs tighter than Spark's default."""
     return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")

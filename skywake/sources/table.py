@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, DateType, StructType
 
 from skywake import schemas
 from skywake.functions.time import utc_date
-from skywake.sources.files import append_rows, read_folders
+from skywake.sources.files import append_rows, read_folders, rebalanced
 from skywake.sources.folder import Folder
 from skywake.sources.scratch import staged
 
@@ -99,16 +99,16 @@ class Table:
         """The partitions in which rows belong."""
         return self.partitioning.names_in(rows) if self.partitioning else [_WHOLE]
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows without looking at keys, and count them."""
+    def append(self, rows: DataFrame, partitions: Collection[str] = ()) -> int:
+        """Add rows without looking at keys, and count them. Naming their partitions is faster."""
         if not self.exists():
-            return self.replace(rows, [])
+            return self._write_revision(self._arrange(rows, partitions), [])
         newest, older = self._newest_and_older()
         revision = F.lit(newest)
         if older:
             lookup = F.map_from_arrays(F.lit(list(older)), F.lit(list(older.values())))
             revision = F.coalesce(lookup[self.partitioning.value.cast("string")], revision)
-        placed = self._arrange(rows, revision=revision)
+        placed = self._arrange(rows, partitions, revision=revision)
         return append_rows(placed, self.folder.path, ["revision", *self._partition_columns])
 
     def add_partition(self, name: str, rows: DataFrame) -> None:
@@ -128,7 +128,7 @@ class Table:
         if self.exists():
             partitions = self.partitions_of(rows) if partitions is None else partitions
             rows = self._missing(rows, partitions)
-        return self.append(rows)
+        return self.append(rows, partitions or ())
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Insert or replace rows by key, after taking out the stored rows given in `remove`.
@@ -197,9 +197,11 @@ class Table:
             rows = rows.withColumn(self.partitioning.name, self.partitioning.value)
         return rows.select(self.schema.names).to(self.schema)
 
-    def _arrange(self, rows: DataFrame, **outer_partitions: Column) -> DataFrame:
+    def _arrange(
+        self, rows: DataFrame, partitions: Collection[str] = (), **outer_partitions: Column
+    ) -> DataFrame:
         """Size the files by rebalancing, which splits large partitions, and sort them by key."""
-        balanced = self._conform(rows).hint("rebalance", *self._partition_columns)
+        balanced = rebalanced(self._conform(rows), self._partition_columns, partitions, self.key[0])
         order = [*outer_partitions, *self._partition_columns, *self.key]
         return balanced.withColumns(outer_partitions).sortWithinPartitions(order)
 

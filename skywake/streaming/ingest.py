@@ -13,9 +13,9 @@ from skywake.plans.validate import ValidationStore, check_contacts, is_accepted,
 from skywake.sources.dataset import DATASET_AS_OF, stream_landed
 from skywake.sources.landing import vanished_snapshots
 from skywake.sources.runs import Run
-from skywake.sources.scratch import cached, scratch_path
+from skywake.sources.scratch import cached, scratch_path, staged
 from skywake.streaming.runner import batch_id_of, start
-from skywake.warehouse.deliveries import load_deliveries
+from skywake.warehouse.deliveries import DELIVERED, load_deliveries
 from skywake.warehouse.star import Warehouse
 
 
@@ -65,7 +65,9 @@ def start_warehouse_load(
             )
             dates = sorted(batch.agg(F.collect_set(landing_date)).first()[0])
             for together in [[date] for date in dates] if after_delivery else [dates]:
-                load_deliveries(accepted, together, warehouse)
+                delivered = accepted.where(F.col("delivery").isin(together)).select(*DELIVERED)
+                with staged(delivered) as stored:
+                    load_deliveries(stored, together, warehouse)
                 warehouse.register_views(only_changed=True)
                 if after_delivery:
                     after_delivery(together[0], f"{label}-{together[0]}")

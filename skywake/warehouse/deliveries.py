@@ -31,6 +31,15 @@ from skywake.warehouse.star import LoadReport, Warehouse
 # A longer backlog is loaded in several passes. This bounds how often a row can be repeated in one.
 DELIVERIES_PER_PASS = 16
 
+# All that a load reads of a delivered contact.
+DELIVERED = (
+    *(name for name in HISTORY.names if name != "observed_at"),
+    "observed_ms",
+    "on_ground",
+    "registration",
+    "delivery",
+)
+
 
 def clean_as_delivered(batch: DataFrame, known: DataFrame, deliveries: Sequence[str]) -> DataFrame:
     """The clean row of each new key of a batch, as its first `delivery` would have computed it.
@@ -94,9 +103,7 @@ def load_deliveries(
     times, so they should be stored or cached.
     """
     history = track_history(warehouse)
-    needed = with_observed_at(contacts).select(
-        *HISTORY.names, "on_ground", "registration", "delivery"
-    )
+    needed = with_observed_at(contacts.select(*DELIVERED))
     reports = []
     for start in range(0, len(deliveries), DELIVERIES_PER_PASS):
         group = list(deliveries[start : start + DELIVERIES_PER_PASS])
@@ -105,7 +112,7 @@ def load_deliveries(
         dates = history.dates_of(batch)
         delivered = clean_as_delivered(batch, history.around(batch, dates), group)
         with staged(delivered, parquet_codec(warehouse.spark)) as clean:
-            reports.append(warehouse.load(clean))
+            reports.append(warehouse.load(clean, disjoint=True))
         history.add(batch, dates)
     return LoadReport(*map(sum, zip(*reports)))
 

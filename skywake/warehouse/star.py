@@ -162,17 +162,18 @@ class Warehouse:
         if run_id not in self.withdrawals():
             (self._withdrawn / run_id / stamp_after([])).create()
 
-    def load(self, clean: DataFrame) -> LoadReport:
+    def load(self, clean: DataFrame, disjoint: bool = False) -> LoadReport:
         """Add the unseen aircraft, regions and facts of clean rows that carry their `run_id`.
 
         Where runs share a key, the earliest wins, as if they had been loaded one by one. The
         dimensions go first, so a load that stops anywhere leaves no orphan and can be repeated.
+        Runs that are known to be `disjoint`, sharing no key, are spared a shuffle.
         """
         rows = clean.withColumnRenamed("run_id", "load_id")
         facts = to_facts(rows, "load_id")
         with cached(_references(facts)) as references:
             added = self.insert_dimensions(rows, references)
-            report = LoadReport(*added, self.insert_facts(facts, references))
+            report = LoadReport(*added, self.insert_facts(facts, references, disjoint))
         log.info("loaded: %s", report)
         return report
 
@@ -195,13 +196,15 @@ class Warehouse:
         regions = observations.groupBy("region").agg(F.min("load_id").alias("load_id"))
         return self.locations.insert_missing(regions.where(F.col("region").isNotNull()))
 
-    def insert_facts(self, facts: DataFrame, references: DataFrame | None = None) -> int:
+    def insert_facts(
+        self, facts: DataFrame, references: DataFrame | None = None, disjoint: bool = False
+    ) -> int:
         """Add the facts with unseen keys, or none at all if any is malformed or an orphan.
 
-        The facts of one `load_id` have unique keys, as a clean run has.
+        The facts of one `load_id` have unique keys, as a clean run has; if `disjoint`, all have.
         """
         dates, loads = self._check(_references(facts) if references is None else references)
-        unique = first_per_key(facts, FACT_KEY, ["load_id"]) if loads > 1 else facts
+        unique = facts if disjoint or loads <= 1 else first_per_key(facts, FACT_KEY, ["load_id"])
         return self.facts.insert_missing(unique, dates)
 
     def verify(self) -> None:

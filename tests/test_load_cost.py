@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from skywake.plans.transform import to_clean
-from skywake.schemas import LONG, STRING, schema
+from skywake.schemas import LONG, STRING, TIMESTAMP, schema
 from skywake.sources.scratch import materialize
-from skywake.sources.table import Table
+from skywake.sources.table import Table, by_date
 from skywake.warehouse.deliveries import load_new_runs
 from skywake.warehouse.star import Warehouse
 from skywake.warehouse.withdrawal import withdraw
@@ -79,3 +79,30 @@ def test_an_upsert_leaves_null_keys_and_repeats_of_other_keys(spark, tmp_path):
     table.replace(rows((None, "a"), (1, "b"), (1, "c"), (2, "d"), (2, "e"), (3, "f")))
     table.upsert(rows((None, "g"), (2, "h")), remove=rows((2, "d"), (3, "f")))
     assert column(table.read(), "value", "value") == list("abcgh")
+
+
+def test_a_later_delivery_does_not_sort_the_stored_contacts_by_version(
+    spark, warehouse, written_plans
+):
+    load_new_runs(contacts(spark, TWO_RUNS), ["1"], warehouse)
+    written_plans.clear()
+    load_new_runs(contacts(spark, TWO_RUNS), ["2"], warehouse)
+
+    assert column(warehouse.facts.read(), "climb_rate", "observed_at") == [None, 1500, 1000, 1]
+    assert not re.search(r"Sort \[.*source_file.*version", written_plans[0])
+
+
+def test_a_large_insert_into_one_date_is_written_by_several_tasks(spark, tmp_path, settings):
+    table = Table(spark, str(tmp_path), schema(id=LONG, time=TIMESTAMP), ["id"], by_date("time"))
+    rows = spark.range(20_000).withColumn("time", F.timestamp_seconds("id"))
+    with settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        assert table.insert_missing(rows, ["1970-01-01"]) == 20_000
+    assert len(table.read().inputFiles()) >= min(2, spark.sparkContext.defaultParallelism)
+
+
+def test_the_facts_of_several_runs_are_shuffled_only_for_writing(spark, warehouse, written_plans):
+    assert load_new_runs(contacts(spark, TWO_RUNS * 2), ["1", "2"], warehouse) == (1, 1, 4)
+
+    assert column(warehouse.facts.read(), "load_id", "observed_at") == ["1", "2", "1", "2"]
+    (insert,) = [plan for plan in written_plans if re.search(r"Sort \[activity.*aircraft_id", plan)]
+    assert insert.count("Exchange") == 1

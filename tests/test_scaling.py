@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from skywake.operators.similarity import candidate_pairs
 from skywake.operators.timeline import with_previous, with_recent
 from skywake.plans.features import to_features
 from skywake.plans.transform import read_observations, with_motion
@@ -82,3 +83,10 @@ def test_a_hot_aircraft_is_split_when_the_dimension_is_too_large_to_broadcast(
     }
     with settings(scaled_down):
         assert "skew=true" in final_plan(star._replace(facts=facts).facts_with_aircraft())
+
+
+def test_the_members_of_minhash_buckets_are_shuffled_once(spark, scattered, final_plan):
+    sets = spark.range(6).selectExpr("id", "id AS owner", "sequence(id, id + 19) AS tokens")
+    pairs = candidate_pairs(sets, 0.5)
+    assert final_plan(pairs).count("Exchange hashpartitioning(bucket") == 1
+    assert {row.id for row in pairs.collect()} == set(range(6))
