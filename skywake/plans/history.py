@@ -1,6 +1,7 @@
 """Track history laid out so that new contacts find their neighbours without reading all of it."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from skywake.operators.keys import first_per_key
 from skywake.plans.transform import OBSERVATION_KEY, PRECEDENCE
 from skywake.session import concurrently
 from skywake.sources.changes import ChangeLog
-from skywake.sources.scratch import staged
+from skywake.sources.scratch import cached, staged
 from skywake.sources.table import Partitioning, by_date
 
 # All that rates and features need of an earlier contact.
@@ -60,8 +61,13 @@ class TrackHistory:
         stored = self.contacts.read_with_repeats(dates).unionByName(edges)
         return stored.join(aircraft, "acft_id", "left_semi")
 
-    def add(self, batch: DataFrame, dates: Collection[str]) -> None:
-        """Store a batch, and renew the edges and calendars of just the days that it touches."""
+    def add(
+        self, batch: DataFrame, dates: Collection[str], after: Callable[[], object] | None = None
+    ) -> None:
+        """Store a batch, and renew the edges and calendars of just the days that it touches.
+
+        The action `after` runs while these are worked out. Nothing is stored until it succeeds.
+        """
         days = _days_of(batch)
         old_edges = self.day_edges.read(dates).join(days, _AIRCRAFT_DAY, "left_semi")
         candidates = old_edges.select(F.inline("edges")).unionByName(batch.select(HISTORY.names))
@@ -73,12 +79,17 @@ class TrackHistory:
             .where(F.size(F.array_except("touched", known)) > 0)
             .withColumn("days", F.sort_array(F.array_union("touched", known)))
         )
-        concurrently(
-            batch.sparkSession,
-            lambda: self.contacts.put(batch, dates),
-            lambda: self.day_edges.put(self._edges(candidates), dates),
-            lambda: self.calendar.put(calendars),
-        )
+        edges = self._edges(candidates)
+        with ExitStack() as held:
+            if after:
+                ahead = [held.enter_context(cached(rows)).count for rows in (edges, calendars)]
+                concurrently(batch.sparkSession, after, *ahead)
+            concurrently(
+                batch.sparkSession,
+                lambda: self.contacts.put(batch, dates),
+                lambda: self.day_edges.put(edges, dates),
+                lambda: self.calendar.put(calendars),
+            )
 
     def forget(self, run_id: str, dates: Collection[str]) -> None:
         """Take out a run's contacts on the given dates. They go last, so this can be repeated."""

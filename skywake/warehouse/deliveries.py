@@ -6,6 +6,7 @@ until `skywake.warehouse.maintenance.repair_rates` is run.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,10 +18,12 @@ from skywake.plans.history import HISTORY, TrackHistory
 from skywake.plans.transform import (
     OBSERVATION_KEY,
     PRECEDENCE,
+    merged_in_slices,
     with_labels,
     with_motion,
     with_observed_at,
 )
+from skywake.session import concurrently
 from skywake.sources.dataset import read_contacts
 from skywake.sources.files import parquet_codec
 from skywake.sources.runs import RunStore
@@ -47,7 +50,8 @@ def clean_as_delivered(batch: DataFrame, known: DataFrame, deliveries: Sequence[
     All deliveries are worked out at once. Each gets its own view of the tracks: the `known`
     contacts, its own, and those of the deliveries before it. A view holds only the hours that its
     delivery touches and the occupied hour before each, where a predecessor may lie, so the work
-    follows the size of the batch. The result's `run_id` names the delivery.
+    follows the size of the batch. A single delivery sees all contacts, so its view needs no join.
+    The result's `run_id` names the delivery.
     """
     names = F.lit(list(deliveries))
     contacts = (
@@ -55,21 +59,30 @@ def clean_as_delivered(batch: DataFrame, known: DataFrame, deliveries: Sequence[
         .drop("delivery")
         .unionByName(known.withColumn("step", F.lit(0)), allowMissingColumns=True)
     )
+    if len(deliveries) == 1:
+        merged = merged_in_slices(contacts.dropna(subset=OBSERVATION_KEY), first_step=F.min("step"))
+        observations, timeline = merged.withColumn("view", F.lit(1)), TRACK
+    else:
+        observations = _observations_by_view(contacts, len(deliveries))
+        timeline = Timeline(("acft_id", "view"), "observed_at")
+    clean = with_labels(with_motion(observations, timeline))
+    new = clean.where("first_step = view").withColumn("run_id", F.element_at(names, F.col("view")))
+    return new.select(*[name for name in schemas.CLEAN.names if name in new.columns], "run_id")
 
+
+def _observations_by_view(contacts: DataFrame, steps: int) -> DataFrame:
+    """The observations of every `view`, each with the `first_step` that held its key."""
     # A contact is its key's observation from its own step until one of higher precedence arrives.
     copies = Window.partitionBy("observed_at", "acft_id", SLICE).orderBy(*PRECEDENCE)
     better = copies.rowsBetween(Window.unboundedPreceding, -1)
     every = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     arrival = F.min("step")
-    observations = (
+    return (
         TRACK.partitioned(contacts)
         .withColumns({"beaten_at": arrival.over(better), "first_step": arrival.over(every)})
-        .join(_views(contacts, len(deliveries)), ["acft_id", SLICE])
+        .join(_views(contacts, steps), ["acft_id", SLICE])
         .where("step <= view AND (beaten_at IS NULL OR view < beaten_at)")
     )
-    clean = with_labels(with_motion(observations, Timeline(("acft_id", "view"), "observed_at")))
-    new = clean.where("first_step = view").withColumn("run_id", F.element_at(names, F.col("view")))
-    return new.select(*[name for name in schemas.CLEAN.names if name in new.columns], "run_id")
 
 
 def _views(contacts: DataFrame, steps: int) -> DataFrame:
@@ -105,15 +118,21 @@ def load_deliveries(
     history = track_history(warehouse)
     needed = with_observed_at(contacts.select(*DELIVERED))
     reports = []
-    for start in range(0, len(deliveries), DELIVERIES_PER_PASS):
-        group = list(deliveries[start : start + DELIVERIES_PER_PASS])
-        rows = needed.where(F.col("delivery").isin(group))
-        batch = without_crowds(rows, ["delivery", *OBSERVATION_KEY], PRECEDENCE)
-        dates = history.dates_of(batch)
+
+    def load(batch: DataFrame, dates: Sequence[str], group: Sequence[str]) -> None:
         delivered = clean_as_delivered(batch, history.around(batch, dates), group)
         with staged(delivered, parquet_codec(warehouse.spark)) as clean:
             reports.append(warehouse.load(clean, disjoint=True))
-        history.add(batch, dates)
+
+    for start in range(0, len(deliveries), DELIVERIES_PER_PASS):
+        group = list(deliveries[start : start + DELIVERIES_PER_PASS])
+        rows = needed.where(F.col("delivery").isin(group))
+        batch, dates = concurrently(
+            warehouse.spark,
+            partial(without_crowds, rows, ["delivery", *OBSERVATION_KEY], PRECEDENCE),
+            partial(history.dates_of, rows),
+        )
+        history.add(batch, dates, partial(load, batch, dates, group))
     return LoadReport(*map(sum, zip(*reports)))
 
 

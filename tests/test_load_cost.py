@@ -6,11 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from skywake.plans.transform import to_clean
+from skywake.plans.transform import to_clean, with_observed_at
 from skywake.schemas import LONG, STRING, TIMESTAMP, schema
 from skywake.sources.scratch import materialize
 from skywake.sources.table import Table, by_date
-from skywake.warehouse.deliveries import load_new_runs
+from skywake.warehouse.deliveries import load_new_runs, track_history
 from skywake.warehouse.star import Warehouse
 from skywake.warehouse.withdrawal import withdraw
 from tests.rows import column, contact, contacts, frame
@@ -92,6 +92,27 @@ def test_a_later_delivery_does_not_sort_the_stored_contacts_by_version(
     assert not re.search(r"Sort \[.*source_file.*version", written_plans[0])
 
 
+def test_a_single_delivery_is_cleaned_without_a_join_by_hour(spark, warehouse, written_plans):
+    nameless = contact(None, 0, run_id="2")
+    for run_id in "12":
+        load_new_runs(contacts(spark, [*TWO_RUNS * 2, nameless]), [run_id], warehouse)
+
+    assert column(warehouse.facts.read(), "climb_rate", "observed_at") == [None, 1500, 1000, 1]
+    assert column(warehouse.facts.read(), "load_id", "observed_at") == ["1", "2", "1", "2"]
+    assert not any(re.search(r"Join \[[^]]*time_slice", plan) for plan in written_plans)
+
+
+def test_history_that_is_prepared_during_a_failed_load_is_not_stored(spark, warehouse, tmp_path):
+    history, batch = track_history(warehouse), with_observed_at(contacts(spark, TWO_RUNS))
+
+    def load():
+        raise OSError("no space left")
+
+    with pytest.raises(OSError, match="no space left"):
+        history.add(batch, history.dates_of(batch), after=load)
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
 def test_a_large_insert_into_one_date_is_written_by_several_tasks(spark, tmp_path, settings):
     table = Table(spark, str(tmp_path), schema(id=LONG, time=TIMESTAMP), ["id"], by_date("time"))
     rows = spark.range(20_000).withColumn("time", F.timestamp_seconds("id"))
