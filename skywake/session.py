@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit these jobs, and running actions in it together."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,6 +40,19 @@ def build_session(
     return builder.getOrCreate()
 
 
+@contextmanager
+def tuned(spark: SparkSession, *names: str) -> Iterator[None]:
+    """Apply the named `SETTINGS` for the length of a block, except those that the session sets."""
+    unset = [name for name in names if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, SETTINGS[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones share the cluster.
 

@@ -36,8 +36,10 @@ class _Intermediate(Folder):
     def __init__(self, spark: SparkSession):
         super().__init__(spark, scratch_path(spark, "intermediate"))
 
-    def hold(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
-        rows.write.parquet(self.path, compression=compression)
+    def hold(
+        self, rows: DataFrame, compression: str | None = None, partition_by: str | None = None
+    ) -> DataFrame:
+        rows.write.parquet(self.path, partitionBy=partition_by, compression=compression)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def remove(self) -> None:
@@ -61,11 +63,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
+def staged(
+    rows: DataFrame, compression: str | None = None, partition_by: str | None = None
+) -> Iterator[DataFrame]:
     """Like `materialize`, but the table goes when the block ends, as a long stream needs."""
     folder = _Intermediate(rows.sparkSession)
     try:
-        yield folder.hold(rows, compression)
+        yield folder.hold(rows, compression, partition_by)
     finally:
         folder.remove()
 

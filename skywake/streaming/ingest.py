@@ -64,13 +64,14 @@ def start_warehouse_load(
                 {"run_id": F.lit(run.run_id), "delivery": landing_date}
             )
             dates = sorted(batch.agg(F.collect_set(landing_date)).first()[0])
-            for together in [[date] for date in dates] if after_delivery else [dates]:
-                delivered = accepted.where(F.col("delivery").isin(together)).select(*DELIVERED)
-                with staged(delivered) as stored:
-                    load_deliveries(stored, together, warehouse)
-                warehouse.register_views(only_changed=True)
-                if after_delivery:
-                    after_delivery(together[0], f"{label}-{together[0]}")
+            # Stored by delivery, so that each load reads its own rows and not the whole backlog.
+            with staged(accepted.select(*DELIVERED), partition_by="delivery") as delivered:
+                batch.unpersist()
+                for together in [[date] for date in dates] if after_delivery else [dates]:
+                    load_deliveries(delivered, together, warehouse)
+                    warehouse.register_views(only_changed=True)
+                    if after_delivery:
+                        after_delivery(together[0], f"{label}-{together[0]}")
 
     warehouse.register_views()
     return start(check_contacts(landed, as_of), job, checkpoint_dir, interval)

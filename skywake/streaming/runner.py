@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from skywake.session import tuned
+
 
 def start(
     stream: DataFrame,
@@ -25,13 +27,15 @@ def start(
         job(batch, f"{query_id}-{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger)
-        .start()
     )
+    # A stream keeps the settings that it starts with, also in a session that was built elsewhere.
+    with tuned(stream.sparkSession, "spark.sql.codegen.hugeMethodLimit"):
+        return writer.start()
 
 
 def batch_id_of(label: str) -> int:
