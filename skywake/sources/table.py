@@ -15,6 +15,11 @@ from skywake.sources.scratch import staged
 
 _WHOLE = ""
 
+# Rows are written by the tasks that hold them if that gives files of this many rows on average.
+MIN_FILE_ROWS = 25_000
+# Up to this many changes, about 100 MB, are sent to the stored rows. More meet them in a shuffle.
+MAX_BROADCAST_CHANGES = 1_000_000
+
 
 class Partitioning(NamedTuple):
     """A partition column, and how to compute it from a row."""
@@ -27,6 +32,11 @@ class Partitioning(NamedTuple):
         """The partitions in which rows belong: one name per date or run, so a short list."""
         return sorted(rows.agg(F.collect_set(self.value.cast("string"))).first()[0])
 
+    def fills_files(self, rows: DataFrame) -> bool:
+        """Whether stored or cached rows can be written in place without making many small files."""
+        files = rows.groupBy(F.spark_partition_id(), self.value).count()
+        return files.agg(F.zeroifnull(F.avg("count"))).first()[0] >= MIN_FILE_ROWS
+
 
 def by_date(time: str) -> Partitioning:
     """One partition per UTC date of a timestamp column."""
@@ -38,6 +48,11 @@ def by_run() -> Partitioning:
     return Partitioning("run_id", schemas.STRING, F.col("run_id"))
 
 
+def fits_broadcast(changes: DataFrame) -> bool:
+    """Whether stored changes are few enough to send their keys and a few values to every task."""
+    return changes.count() <= MAX_BROADCAST_CHANGES
+
+
 class Table:
     """A Parquet table in `<path>/revision=<n>/<partition>=<value>/`, for one writer at a time.
 
@@ -144,7 +159,10 @@ class Table:
         with staged(changes) as changed:
             partitions = self.partitions_of(changed)
             if partitions:
-                self._write_revision(self._merged(self.read(partitions), changed), partitions)
+                stored = self.read(partitions)
+                in_place = self.partitioning and self.partitioning.fills_files(stored)
+                merge = self._patched if in_place and fits_broadcast(changed) else self._merged
+                self._write_revision(merge(stored, changed), partitions)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> int:
         """Make rows the whole content of the partitions that they lie in, and count them.
@@ -182,6 +200,13 @@ class Table:
             .sortWithinPartitions(order)
         )
 
+    def _patched(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows of `_merged` for few changes. Stored rows stay on the tasks that read them."""
+        kept = stored.join(F.broadcast(changes.select(self.key)), self.key, "left_anti")
+        added = changes.where("_stays").drop("_stays").hint("rebalance", *self._partition_columns)
+        rows = kept.unionByName(added).select(self.schema.names)
+        return rows.sortWithinPartitions(*self._partition_columns, *self.key)
+
     def _missing(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
         """The rows whose keys are not stored. Those of new partitions skip the join's shuffle."""
         present = list(self._current(partitions))

@@ -15,6 +15,7 @@ from skywake.plans.transform import OBSERVATION_KEY, read_observations, to_clean
 from skywake.sources.dataset import read_contacts, read_table
 from skywake.sources.runs import write_run
 from skywake.sources.scratch import materialize, scratch_path
+from skywake.sources.table import fits_broadcast
 from skywake.warehouse.deliveries import warehouse_loaded_by_run
 from skywake.warehouse.star import FACT_KEY, Warehouse, to_facts
 
@@ -27,7 +28,8 @@ ATTRIBUTES = ("registration", "type_code")
 def repair_rates(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     """Give stored facts the rates of `clean`, the clean rows of all history.
 
-    Only the dates with an outdated fact are rewritten. Returns those facts' old and new rates.
+    Facts are compared by key and rates alone, and only the dates with an outdated one are
+    rewritten. Returns those facts' old and new rates.
     """
     old = {rate: f"old_{rate}" for rate in RATES}
 
@@ -35,13 +37,17 @@ def repair_rates(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
         beyond_tolerance = F.abs(F.col(rate) - F.col(old[rate])) > RATE_TOLERANCE
         return (F.isnull(rate) != F.isnull(old[rate])) | beyond_tolerance
 
+    stored = warehouse.facts.read()
     outdated = materialize(
-        warehouse.facts.read()
+        stored.select(*FACT_KEY, *RATES)
         .withColumnsRenamed(old)
         .join(to_facts(clean).select(*FACT_KEY, *RATES), list(FACT_KEY))
         .where(reduce(operator.or_, map(differs, RATES)))
     )
-    warehouse.facts.upsert(outdated)
+    corrections = outdated.select(*FACT_KEY, *RATES).distinct()
+    if fits_broadcast(outdated):
+        corrections = F.broadcast(corrections)
+    warehouse.facts.upsert(stored.drop(*RATES).join(corrections, list(FACT_KEY)))
     warehouse.read().register_views()
     return outdated.select(*FACT_KEY, *old.values(), *RATES)
 

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from skywake.plans.transform import to_clean, with_observed_at
-from skywake.schemas import LONG, STRING, TIMESTAMP, schema
+from skywake.schemas import FACT, LONG, STRING, TIMESTAMP, schema
 from skywake.sources.scratch import materialize
 from skywake.sources.table import Table, by_date
 from skywake.warehouse.deliveries import load_new_runs, track_history
-from skywake.warehouse.star import Warehouse
+from skywake.warehouse.maintenance import repair_rates
+from skywake.warehouse.star import Warehouse, to_facts
 from skywake.warehouse.withdrawal import withdraw
+from tests.compare import assert_same_rows
 from tests.rows import column, contact, contacts, frame
 
 DAY = 86400
@@ -127,3 +129,51 @@ def test_the_facts_of_several_runs_are_shuffled_only_for_writing(spark, warehous
     assert column(warehouse.facts.read(), "load_id", "observed_at") == ["1", "2", "1", "2"]
     (insert,) = [plan for plan in written_plans if re.search(r"Sort \[activity.*aircraft_id", plan)]
     assert insert.count("Exchange") == 1
+
+
+@pytest.fixture
+def full_files(monkeypatch):
+    """Let a single row fill a file, as the rows of a task do in a large table."""
+    monkeypatch.setattr("skywake.sources.table.MIN_FILE_ROWS", 1)
+
+
+def test_a_repair_compares_facts_by_key_and_rates_alone(spark, warehouse, written_plans):
+    load_new_runs(contacts(spark, TWO_RUNS), ["1", "2"], warehouse)
+    clean = stored_clean_run(spark)
+    written_plans.clear()
+
+    assert column(repair_rates(warehouse, clean), "old_climb_rate") == [1000]
+    assert not re.search(r"\b(lat|lon|region|load_id)#", written_plans[0])
+    assert_same_rows(warehouse.facts.read().select(FACT.names), to_facts(clean))
+
+
+@pytest.mark.parametrize("limit", [1, 0])
+def test_a_repair_shuffles_whole_facts_only_if_too_many_are_outdated(
+    spark, warehouse, full_files, scattered, monkeypatch, written_plans, limit
+):
+    monkeypatch.setattr("skywake.sources.table.MAX_BROADCAST_CHANGES", limit)
+    load_new_runs(contacts(spark, TWO_RUNS), ["1", "2"], warehouse)
+    clean = stored_clean_run(spark)
+    repair_rates(warehouse, clean)
+
+    corrected, rewritten = written_plans[-2:]
+    assert ("SortMergeJoin" in corrected) == ("rangepartitioning" in rewritten) == (limit == 0)
+    assert_same_rows(warehouse.facts.read().select(FACT.names), to_facts(clean))
+    assert column(warehouse.facts.read(), "load_id", "observed_at") == ["1", "2", "1", "2"]
+    assert repair_rates(warehouse, clean).isEmpty()
+
+
+def test_an_upsert_in_place_leaves_null_keys_and_repeats_of_other_keys(
+    spark, tmp_path, full_files, written_plans
+):
+    columns = schema(id=LONG, value=STRING)
+
+    def rows(*pairs):
+        given = frame(spark, [dict(id=key, value=value) for key, value in pairs], columns)
+        return given.withColumn("time", F.timestamp_seconds(F.zeroifnull("id") * DAY / 3))
+
+    table = Table(spark, str(tmp_path), schema(columns, time=TIMESTAMP), ["id"], by_date("time"))
+    table.replace(rows((None, "a"), (1, "b"), (1, "c"), (2, "d"), (2, "e"), (3, "f")))
+    table.upsert(rows((None, "g"), (2, "h")), remove=rows((2, "d"), (3, "f")))
+    assert column(table.read(), "value", "value") == list("abcgh")
+    assert "rangepartitioning" not in written_plans[-1]
