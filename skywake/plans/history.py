@@ -80,13 +80,14 @@ class TrackHistory:
             .withColumn("days", F.sort_array(F.array_union("touched", known)))
         )
         edges = self._edges(candidates)
+        by_time = self.contacts.partitioning
         with ExitStack() as held:
             if after:
                 ahead = [held.enter_context(cached(rows)).count for rows in (edges, calendars)]
                 concurrently(batch.sparkSession, after, *ahead)
             concurrently(
                 batch.sparkSession,
-                lambda: self.contacts.put(batch, dates),
+                lambda: self.contacts.put(batch, dates, by_time.fills_files(batch)),
                 lambda: self.day_edges.put(edges, dates),
                 lambda: self.calendar.put(calendars),
             )

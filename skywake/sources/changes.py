@@ -78,15 +78,26 @@ class ChangeLog:
         newest = first_per_key(changes, self.key, [F.desc("version")])
         return newest.where("NOT removed").select(self.schema.names)
 
-    def put(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Insert or replace rows, one per key. Naming all their partitions saves a pass."""
-        self._append(rows, partitions or self._fixed_partitions, removed=False)
+    def put(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, in_place: bool = False
+    ) -> None:
+        """Insert or replace rows, one per key. Naming all their partitions saves a pass.
+
+        Rows that fill their files can then be written `in_place`, by the tasks that hold them.
+        """
+        self._append(rows, partitions or self._fixed_partitions, removed=False, in_place=in_place)
 
     def remove(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Take out stored rows."""
         self._append(rows, partitions or self._fixed_partitions, removed=True)
 
-    def _append(self, rows: DataFrame, partitions: Collection[str] | None, removed: bool) -> None:
+    def _append(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None,
+        removed: bool,
+        in_place: bool = False,
+    ) -> None:
         if partitions is None:
             with staged(rows.select(self.schema.names)) as stored:
                 self._append(stored, self.partitioning.names_in(stored), removed)
@@ -104,8 +115,8 @@ class ChangeLog:
             {name: value, "generation": generation, "version": version, "removed": F.lit(removed)}
         )
         layout = [name, "generation"]
-        balanced = rebalanced(changes, [name], names, self.key[0])
-        append_rows(balanced.sortWithinPartitions(*layout, *self.key), self.folder.path, layout)
+        sized = changes if in_place else rebalanced(changes, [name], names, self.key[0])
+        append_rows(sized.sortWithinPartitions(*layout, *self.key), self.folder.path, layout)
 
     def _next_place(self, partition: str) -> tuple[int, int]:
         """The generation and version of a partition's next write, compacting first if it is due."""

@@ -114,16 +114,21 @@ class Table:
         """The partitions in which rows belong."""
         return self.partitioning.names_in(rows) if self.partitioning else [_WHOLE]
 
-    def append(self, rows: DataFrame, partitions: Collection[str] = ()) -> int:
-        """Add rows without looking at keys, and count them. Naming their partitions is faster."""
+    def append(
+        self, rows: DataFrame, partitions: Collection[str] = (), in_place: bool = False
+    ) -> int:
+        """Add rows without looking at keys, and count them. Naming their partitions is faster.
+
+        Rows that fill their files can be written `in_place`, by the tasks that hold them.
+        """
         if not self.exists():
-            return self._write_revision(self._arrange(rows, partitions), [])
+            return self._write_revision(self._arrange(rows, partitions, in_place), [])
         newest, older = self._newest_and_older()
         revision = F.lit(newest)
         if older:
             lookup = F.map_from_arrays(F.lit(list(older)), F.lit(list(older.values())))
             revision = F.coalesce(lookup[self.partitioning.value.cast("string")], revision)
-        placed = self._arrange(rows, partitions, revision=revision)
+        placed = self._arrange(rows, partitions, in_place, revision=revision)
         return append_rows(placed, self.folder.path, ["revision", *self._partition_columns])
 
     def add_partition(self, name: str, rows: DataFrame) -> None:
@@ -134,16 +139,19 @@ class Table:
             with self._location(self._revisions()[-1], name).draft() as path:
                 append_rows(self._arrange(rows).drop(*self._partition_columns), path)
 
-    def insert_missing(self, rows: DataFrame, partitions: Collection[str] | None = None) -> int:
+    def insert_missing(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, in_place: bool = False
+    ) -> int:
         """Add the rows, one per key, whose keys are not stored, and count them.
 
         Only the rows' own partitions are searched; pass them if they are known. Repeating an
-        interrupted insert adds just what is still missing.
+        interrupted insert adds just what is still missing. With `in_place`, as in `append`, the
+        rows of new partitions are not shuffled at all.
         """
         if self.exists():
             partitions = self.partitions_of(rows) if partitions is None else partitions
-            rows = self._missing(rows, partitions)
-        return self.append(rows, partitions or ())
+            rows = self._missing(rows, partitions, in_place)
+        return self.append(rows, partitions or (), in_place)
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Insert or replace rows by key, after taking out the stored rows given in `remove`.
@@ -203,32 +211,43 @@ class Table:
     def _patched(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """The rows of `_merged` for few changes. Stored rows stay on the tasks that read them."""
         kept = stored.join(F.broadcast(changes.select(self.key)), self.key, "left_anti")
-        added = changes.where("_stays").drop("_stays").hint("rebalance", *self._partition_columns)
-        rows = kept.unionByName(added).select(self.schema.names)
-        return rows.sortWithinPartitions(*self._partition_columns, *self.key)
+        added = self._balanced(changes.where("_stays"))
+        return self._arrange(kept.unionByName(added), in_place=True)
 
-    def _missing(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+    def _missing(self, rows: DataFrame, partitions: Collection[str], in_place: bool) -> DataFrame:
         """The rows whose keys are not stored. Those of new partitions skip the join's shuffle."""
         present = list(self._current(partitions))
-        stored = self.read(present)
+
+        def unseen(candidates: DataFrame) -> DataFrame:
+            found = candidates.join(self.read(present), self.key, "left_anti")
+            # The join thins out and scatters its rows, so that they no longer fill their files.
+            return self._balanced(found, present) if in_place and present else self._conform(found)
+
         if len(present) in (0, len(partitions)):
-            return rows.join(stored, self.key, "left_anti")
+            return unseen(rows)
         in_doubt = self.partitioning.value.cast("string").isin(present).eqNullSafe(True)
-        unseen = rows.where(in_doubt).join(stored, self.key, "left_anti")
-        return unseen.unionByName(rows.where(~in_doubt))
+        return unseen(rows.where(in_doubt)).unionByName(self._conform(rows.where(~in_doubt)))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self.partitioning:
             rows = rows.withColumn(self.partitioning.name, self.partitioning.value)
         return rows.select(self.schema.names).to(self.schema)
 
+    def _balanced(self, rows: DataFrame, partitions: Collection[str] = ()) -> DataFrame:
+        """Size the files by rebalancing, which splits large partitions."""
+        return rebalanced(self._conform(rows), self._partition_columns, partitions, self.key[0])
+
     def _arrange(
-        self, rows: DataFrame, partitions: Collection[str] = (), **outer_partitions: Column
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] = (),
+        in_place: bool = False,
+        **outer_partitions: Column,
     ) -> DataFrame:
-        """Size the files by rebalancing, which splits large partitions, and sort them by key."""
-        balanced = rebalanced(self._conform(rows), self._partition_columns, partitions, self.key[0])
+        """Size the files, unless they are written `in_place`, and sort them by key."""
+        sized = self._conform(rows) if in_place else self._balanced(rows, partitions)
         order = [*outer_partitions, *self._partition_columns, *self.key]
-        return balanced.withColumns(outer_partitions).sortWithinPartitions(order)
+        return sized.withColumns(outer_partitions).sortWithinPartitions(order)
 
     def _revisions(self) -> list[int]:
         return sorted(_revision_number(name) for name in self.folder.find("revision=*/_SUCCESS"))

@@ -204,8 +204,9 @@ class Warehouse:
         The facts of one `load_id` have unique keys, as a clean run has; if `disjoint`, all have.
         """
         dates, loads = self._check(_references(facts) if references is None else references)
-        unique = facts if disjoint or loads <= 1 else first_per_key(facts, FACT_KEY, ["load_id"])
-        return self.facts.insert_missing(unique, dates)
+        if loads > 1 and not disjoint:
+            return self.facts.insert_missing(first_per_key(facts, FACT_KEY, ["load_id"]), dates)
+        return self.facts.insert_missing(facts, dates, self.facts.partitioning.fills_files(facts))
 
     def verify(self) -> None:
         """Raise unless all keys are unique and non-null, and every loaded fact has its dimensions.

@@ -177,3 +177,40 @@ def test_an_upsert_in_place_leaves_null_keys_and_repeats_of_other_keys(
     table.upsert(rows((None, "g"), (2, "h")), remove=rows((2, "d"), (3, "f")))
     assert column(table.read(), "value", "value") == list("abcgh")
     assert "rangepartitioning" not in written_plans[-1]
+
+
+def fact_and_contact_writes(plans):
+    keys = ("aircraft_id", "source_file")
+    return [p for key in keys for p in plans if re.search(rf"Sort \[.*activity_date.*{key}", p)]
+
+
+def test_a_large_load_writes_facts_and_history_without_a_shuffle(
+    spark, warehouse, full_files, written_plans
+):
+    assert load_new_runs(contacts(spark, TWO_RUNS * 2), ["1", "2"], warehouse) == (1, 1, 4)
+
+    assert [plan.count("Exchange") for plan in fact_and_contact_writes(written_plans)] == [0, 0]
+    assert column(warehouse.facts.read(), "climb_rate", "observed_at") == [None, 1500, 1000, 1]
+    history = track_history(warehouse).contacts
+    assert history.read_with_repeats(history.partitions()).count() == 2 * len(TWO_RUNS)
+
+
+def test_a_large_load_skips_stored_keys_and_finds_stored_predecessors(
+    spark, warehouse, full_files, scattered
+):
+    rows = contacts(spark, TWO_RUNS * 2)
+    assert [load_new_runs(rows, [run_id], warehouse).facts_added for run_id in "12"] == [2, 2]
+    assert warehouse.load(stored_clean_run(spark)) == (0, 0, 0)
+
+    assert column(warehouse.facts.read(), "climb_rate", "observed_at") == [None, 1500, 1000, 1]
+    assert column(warehouse.facts.read(), "load_id", "observed_at") == ["1", "2", "1", "2"]
+
+
+def test_rows_fill_their_files_unless_each_task_holds_a_little_of_many_dates(spark):
+    def over_dates(dates):
+        time = F.timestamp_seconds(F.col("id") % dates * DAY)
+        return spark.range(200_000, numPartitions=2).withColumn("time", time)
+
+    assert by_date("time").fills_files(over_dates(2))
+    assert not by_date("time").fills_files(over_dates(100))
+    assert not by_date("time").fills_files(over_dates(2).limit(0))
