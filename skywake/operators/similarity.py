@@ -13,6 +13,8 @@ _MINHASHES = 64
 _BANDS = {2: 2, 3: 2, 4: 2, 5: 2, 6: 2, 8: 4, 16: 16}
 # One token more or less changes a small set's MinHashes too much, so such sets get exact buckets.
 _SMALL_SET = 16
+# The 64-bit words of a set's parity bitmap, in which each token flips one bit.
+_PARITY = ("parity_0", "parity_1")
 
 
 def best_matches(sets: DataFrame, min_similarity: float) -> DataFrame:
@@ -22,23 +24,36 @@ def best_matches(sets: DataFrame, min_similarity: float) -> DataFrame:
     Returns `id`, `match_id` and their exact `similarity`, which is at least `min_similarity`.
     The match is the best of the set's `candidate_pairs`, and so very likely, but not surely, close
     to the best of all.
+
+    Crowded sets have many candidates, and tokens would be shuffled once for each. So a set's most
+    promising candidate is compared first, and then only those whose `ceiling` reaches its result.
     """
     itself = named(match_id="id", similarity=F.lit(1.0))
     shared = sets.where(F.isnull("owner")).select("id", *itself)
     # An id can be long, and would be shuffled once for each bucket and pair of its set.
     number = F.monotonically_increasing_id().alias("number")
     numbered = materialize(sets.select(number, "id", "tokens", "owner"))
-    tokens = numbered.drop("owner")
+    pairs = materialize(candidate_pairs(numbered, min_similarity, "number"))
+    promising = first_per_key(pairs, ["number"], [F.desc("ceiling"), "match_number"])
+    leaders = materialize(_scored(promising, numbered))
+    to_beat = leaders.select("number", *named(leader="match_number", reached="similarity"))
+    rivals = pairs.join(to_beat, "number").where("ceiling >= reached AND match_number <> leader")
+    scored = leaders.unionByName(_scored(rivals, numbered))
+    best = first_per_key(scored, ["number"], [F.desc("similarity"), "match_id"])
+    found = best.where(F.col("similarity") >= min_similarity)
+    return found.select(shared.columns).unionByName(shared)
+
+
+def _scored(pairs: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Pairs of numbered sets with their ids and their exact `similarity`."""
+    tokens = numbered.select("number", "id", "tokens")
     common = F.size(F.array_intersect("tokens", "match_tokens"))
     similarity = common / (F.size("tokens") + F.size("match_tokens") - common)
-    scored = (
-        candidate_pairs(numbered, min_similarity, "number")
-        .join(tokens.toDF("match_number", "match_id", "match_tokens"), "match_number")
+    return (
+        pairs.join(tokens.toDF("match_number", "match_id", "match_tokens"), "match_number")
         .join(tokens, "number")
-        .select("number", "id", "match_id", *named(similarity=similarity))
+        .select("number", "match_number", "id", "match_id", *named(similarity=similarity))
     )
-    best = first_per_key(scored, ["number"], [F.desc("similarity"), "match_id"]).drop("number")
-    return best.where(F.col("similarity") >= min_similarity).unionByName(shared)
 
 
 def candidate_pairs(sets: DataFrame, min_similarity: float, name: str = "id") -> DataFrame:
@@ -47,26 +62,50 @@ def candidate_pairs(sets: DataFrame, min_similarity: float, name: str = "id") ->
     The two are the ends of a random order that is drawn anew for each bucket. The work per bucket
     is thus linear, however crowded it is. Every set lies in over 170 buckets, so even one that
     holds all sets has less than a hundredth of the rows.
+
+    No pair's similarity exceeds its `ceiling`. Pairs with one below the minimum are left out.
     """
     draw = F.xxhash64("bucket", "id").alias("draw")
-    members = _in_buckets(sets).select("bucket", draw, "owner", name, "size")
+    members = _in_buckets(sets).select("bucket", draw, "owner", name, "size", *_PARITY)
     # Arranged first, or else each row would be shuffled and sorted with the structs built below.
     members = members.repartition("bucket").sortWithinPartitions("bucket")
     # If a bucket has several owners, its first or its last member is of another than one's own.
     owner_draw = F.xxhash64("bucket", "owner").alias("owner_draw")
-    member = F.struct(owner_draw, "draw", "owner", name, "size")
+    member = F.struct(owner_draw, "draw", "owner", name, "size", *_PARITY)
     bucket = Window.partitionBy("bucket")
-    size_ratio = F.least("size", "match.size") / F.greatest("size", "match.size")
     return (
         members.withColumn("ends", F.array(F.min(member).over(bucket), F.max(member).over(bucket)))
         .where(f"owner IS NOT NULL AND ends[0].{name} <> ends[1].{name}")
         .withColumn("match", F.explode("ends"))
-        .where(~F.equal_null("owner", "match.owner") & (size_ratio >= min_similarity))
-        .select(name, F.col("match")[name].alias(f"match_{name}"))
+        .withColumn("ceiling", _ceiling(F.col("match")))
+        .where(~F.equal_null("owner", "match.owner") & (F.col("ceiling") >= min_similarity))
+        .select(name, F.col("match")[name].alias(f"match_{name}"), "ceiling")
         .distinct()
     )
 
 
+def _ceiling(other: Column) -> Column:
+    """The highest similarity that the sizes and parity bitmaps of a row and another allow.
+
+    Shared tokens flip the same bits, so each differing bit takes a token that only one set has.
+    """
+    unshared = sum(F.bit_count(F.col(word).bitwiseXOR(other[word])) for word in _PARITY)
+    sizes = F.col("size") + other["size"]
+    common = F.least("size", other["size"], F.floor((sizes - unshared) / 2))
+    return common / (sizes - common)
+
+
+def _parity(word: int) -> Column:
+    """One word of the parity bitmap of `tokens`."""
+
+    def flipped(bits: Column, token: Column) -> Column:
+        place = F.pmod(F.hash(token), F.lit(64 * len(_PARITY))) - 64 * word
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+        return F.when(place.between(0, 63), bits.bitwiseXOR(bit)).otherwise(bits)
+
+    return F.aggregate("tokens", F.lit(0).cast("long"), flipped)
+
+
 def _in_buckets(sets: DataFrame) -> DataFrame:
     """A row per set and `bucket`: its MinHash bands, itself and, if small, itself less a token."""
     signature = F.transform(
@@ -84,5 +123,6 @@ def _in_buckets(sets: DataFrame) -> DataFrame:
         F.array(F.xxhash64("tokens")),
         F.when(F.col("size") <= _SMALL_SET, less_one).otherwise(F.array()),
     )
-    signed = sets.withColumns({"size": F.size("tokens"), "signature": signature})
+    parity = {name: _parity(word) for word, name in enumerate(_PARITY)}
+    signed = sets.withColumns({"size": F.size("tokens"), "signature": signature, **parity})
     return signed.withColumn("bucket", F.explode(buckets))

@@ -20,7 +20,8 @@ from skywake.analytics.sketches import (
     trailing_aircraft,
 )
 from skywake.definitions import definition, expand
-from skywake.operators.similarity import candidate_pairs
+from skywake.operators import similarity
+from skywake.operators.similarity import best_matches, candidate_pairs
 from skywake.plans.transform import read_observations
 from skywake.sources.dataset import read_contacts
 from skywake.sources.scratch import materialize
@@ -192,3 +193,38 @@ def test_candidates_grow_with_the_routes_of_a_crowded_area_not_with_their_pairs(
         return candidate_pairs(spark.createDataFrame(sets), 0.5).count()
 
     assert candidates(3000) < 2 * 4 * candidates(750)
+
+
+def owned_sets(spark, tokens):
+    ids = range(len(tokens))
+    return spark.createDataFrame(pa.table({"id": ids, "owner": ids, "tokens": tokens}))
+
+
+def test_sets_that_share_buckets_but_too_few_tokens_are_rarely_candidates(spark):
+    tokens = [[*range(6), *range(10 * n, 10 * n + 9)] for n in range(1, 30)]
+    sets = owned_sets(spark, tokens)
+    assert candidate_pairs(sets, 0.5).count() < candidate_pairs(sets, 0.25).count() / 10
+
+
+def test_the_best_of_many_candidates_is_found_by_comparing_few(spark, monkeypatch):
+    rng = random.Random(11)
+    tokens = [sorted(rng.sample(range(30), rng.randint(15, 20))) for _ in range(600)]
+    tokens += [sorted(rng.sample(range(100, 500), 330)) for _ in range(12)]
+    sets, best = owned_sets(spark, tokens), {}
+    candidates = candidate_pairs(sets, 0.0).collect()
+    for own, other, ceiling in candidates:
+        exact = len({*tokens[own]} & {*tokens[other]}) / len({*tokens[own], *tokens[other]})
+        assert exact <= ceiling
+        if exact >= 0.5:
+            best[own] = min(best.get(own, (0, 0)), (-exact, other))
+
+    compared, scored = [], similarity._scored
+
+    def counting(pairs, numbered):
+        compared.append(pairs.count())
+        return scored(pairs, numbered)
+
+    monkeypatch.setattr(similarity, "_scored", counting)
+    matches = best_matches(sets, 0.5).collect()
+    assert {row.id: (-row.similarity, row.match_id) for row in matches} == best
+    assert sum(compared) < len(candidates) / 10
